@@ -36,7 +36,9 @@ WAIT_MINUTES = r"(?iu)(?:en|tarda)\s*(\d+)\s*min"
 
 # The parts of a bus card.
 FIRST_BUS = r"(?iu)(?:en|tarda|:)\s*(\d+)\s*min"
-SECOND_BUS = r"(?iu)(?:siguiente|segundo)(?: bus| autobús)?[\s:]*(?:pasará |llegará |en )?(\d+)\s*min"
+SECOND_BUS = (
+    r"(?iu)(?:siguiente|segundo)(?: bus| autobús)?[\s:]*(?:pasará |llegará |en )?(\d+)\s*min"
+)
 DESTINATION = r"(?iu)(?:con\s+destino|hacia|→)\s+([A-ZÁÉÍÓÚÑ][A-ZÁÉÍÓÚÑ\s-]+)"
 STOP_NAME = r"(?iu)(?:parada|estación)\s+(?:de\s+)?([A-ZÁÉÍÓÚÑ]+(?:\s*[-–—]\s*[A-ZÁÉÍÓÚÑ]+)*+)"
 

@@ -10,6 +10,7 @@ from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.network.feed_checks import require_directions
 from kerbside.operators.network.served import served_stops
 from kerbside.operators.network.service_calendar import service_calendar
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
@@ -30,13 +31,18 @@ def load_catalog(lake: Lakehouse, feed: GtfsFeed, settings: Settings) -> dict[st
         InvalidFeedError: If one of the four files is missing. Nothing has been written then.
     """
     graph = operators.stop_line_graph(feed, settings)
-    report = load_stops(lake, feed, settings)
-    report["stop_lines"] = lake.replace(tables.STOP_LINES, graph)
+    report, edges = side_by_side(
+        lake.spark,
+        lambda: load_stops(lake, feed, settings),
+        lambda: lake.replace(tables.STOP_LINES, graph),
+    )
     stops, names = lake.read(tables.STOPS), operators.line_names(feed.routes, feed.trips)
-    catalog = Catalog(stops, names, lake.read(tables.STOP_LINES))
-    report["lines"] = load_lines(lake, catalog, settings)
-    lake.replace(tables.POLL_LIST, operators.poll_list(stops))
-    return report
+    lines, _ = side_by_side(
+        lake.spark,
+        lambda: load_lines(lake, Catalog(stops, names, lake.read(tables.STOP_LINES)), settings),
+        lambda: lake.replace(tables.POLL_LIST, operators.poll_list(stops)),
+    )
+    return report | {"stop_lines": edges, "lines": lines}
 
 
 def load_stops(lake: Lakehouse, feed: GtfsFeed, settings: Settings) -> dict[str, int]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from kerbside.errors import EmptyResultError
 from kerbside.operators.chat.feedback import IS_VALID, judged_entries
 from kerbside.operators.polls.replies import accepted_polls, envelopes, failed_calls
+from kerbside.session import side_by_side
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
 from kerbside.sources.scratch import cached
@@ -17,10 +18,12 @@ log = logging.getLogger(__name__)
 def append_polls(lake: Lakehouse, replies: DataFrame) -> dict[str, int]:
     """Append the new successful polls to bronze and the new failed calls to their own table."""
     polls = accepted_polls(replies).dropDuplicates(["ingest_id"])
-    report = {
-        "polls": lake.append_new(tables.BRONZE_POLLS, polls).inserted,
-        "failed_calls": lake.append_new(tables.FAILED_CALLS, failed_calls(replies)).inserted,
-    }
+    stored, failed = side_by_side(
+        lake.spark,
+        lambda: lake.append_new(tables.BRONZE_POLLS, polls),
+        lambda: lake.append_new(tables.FAILED_CALLS, failed_calls(replies)),
+    )
+    report = {"polls": stored.inserted, "failed_calls": failed.inserted}
     log.info("ingested %s", report)
     return report
 
@@ -45,6 +48,9 @@ def ingest_replies(lake: Lakehouse, *sources: DataFrame) -> dict[str, int]:
 def ingest_votes(lake: Lakehouse, vote_log: DataFrame) -> dict[str, int]:
     """Append the new valid votes, and set the other lines aside with their reason."""
     with cached(judged_entries(vote_log)) as entries:
-        votes = lake.append_new(tables.VOTES, entries.where(IS_VALID))
-        rejects = lake.append_new(tables.REJECTED_VOTES, entries.where(f"NOT {IS_VALID}"))
+        votes, rejects = side_by_side(
+            lake.spark,
+            lambda: lake.append_new(tables.VOTES, entries.where(IS_VALID)),
+            lambda: lake.append_new(tables.REJECTED_VOTES, entries.where(f"NOT {IS_VALID}")),
+        )
     return {"votes": votes.inserted, "rejected": rejects.inserted}

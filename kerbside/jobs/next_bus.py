@@ -13,8 +13,10 @@ from kerbside.jobs.ingest import ingest_polls
 from kerbside.jobs.integrity import require_unique_keys
 from kerbside.operators.common.keyed import repeated_keys
 from kerbside.operators.network.catalog import Catalog
+from kerbside.operators.polls.latest import latest_poll_times
 from kerbside.operators.polls.observations import observations, rejects, resolved_rows
 from kerbside.operators.serving import next_bus
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
@@ -111,15 +113,6 @@ def load_silver(lake: Lakehouse, catalog: Catalog, incremental: bool = True) ->
         return SilverRun(polls_read, append_observations(lake, resolved), quarantined)
 
 
-def current_board(
-    polls: DataFrame, observed: DataFrame, catalog: Catalog, settings: Settings
-) -> DataFrame:
-    """The rows that the serving table should hold for the stops of these polls."""
-    return next_bus.from_observations(
-        staged(next_bus.latest_poll_times(polls)), observed, catalog, settings
-    )
-
-
 def rebuild_gold(lake: Lakehouse, board: DataFrame) -> int:
     """Replace the whole serving table, and count its rows.
 
@@ -138,17 +131,22 @@ def replace_stops(lake: Lakehouse, board: DataFrame, run_no: int) -> None:
 def transform(lake: Lakehouse, settings: Settings, incremental: bool = True) -> SilverRun:
     """The per-minute job: bronze to silver to gold, each read from storage."""
     catalog = stored_catalog(lake)
-    run = load_silver(lake, catalog, incremental)
-    polls, observed = lake.read(tables.BRONZE_POLLS), lake.read(tables.OBSERVATIONS)
-    rebuild_gold(lake, current_board(polls, observed, catalog, settings))
+    # Bronze is listed for gold first, so silver cannot lack a poll that gold takes as the newest.
+    newest = latest_poll_times(lake.read(tables.BRONZE_POLLS))
+    run, latest = side_by_side(
+        lake.spark, lambda: load_silver(lake, catalog, incremental), lambda: staged(newest)
+    )
+    observed = lake.read(tables.OBSERVATIONS, lake.partitions_of(tables.OBSERVATIONS, latest))
+    rebuild_gold(lake, next_bus.from_observations(latest, observed, catalog, settings))
     return run
 
 
 def run_chain(lake: Lakehouse, feed: GtfsFeed, replies: DataFrame, settings: Settings) -> SilverRun:
     """Run every stage in order. After a stop at any stage, simply run it again."""
     create_tables(lake)
-    load_catalog(lake, feed, settings)
-    ingest_polls(lake, replies)
+    side_by_side(
+        lake.spark, lambda: load_catalog(lake, feed, settings), lambda: ingest_polls(lake, replies)
+    )
     run = transform(lake, settings, incremental=False)
     require_unique_keys(lake, tables.OBSERVATIONS)
     return run

@@ -8,6 +8,7 @@ alert columns. Each leaves the columns of the others as they are stored, so thei
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import col
 
 from kerbside.functions.literals import literal
 from kerbside.jobs import catalog as catalog_jobs
@@ -18,6 +19,7 @@ from kerbside.operators.common.keyed import merge_columns
 from kerbside.operators.polls.facts import poll_facts
 from kerbside.operators.polls.replies import accepted_polls
 from kerbside.operators.serving import alerts, stop_line
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
@@ -35,13 +37,19 @@ _INITIAL_VALUES = {
 
 def run_daily(lake: Lakehouse, feed: GtfsFeed, settings: Settings) -> dict[str, int]:
     """Reload the network from the schedule and from bronze, and align the serving rows with it."""
-    report = catalog_jobs.load_catalog(lake, feed, settings)
+    return catalog_jobs.load_catalog(lake, feed, settings) | _load_services(lake, feed, settings)
+
+
+def _load_services(lake: Lakehouse, feed: GtfsFeed, settings: Settings) -> dict[str, int]:
     replies = lake.read(tables.BRONZE_REPLIES)
     stops, lines = lake.read(tables.STOPS), lake.read(tables.LINES)
-    report["served"] = catalog_jobs.load_served_stops(lake, replies, feed, stops, lines)
-    report["dates"] = catalog_jobs.load_calendar(lake, replies, feed)
+    served, dates = side_by_side(
+        lake.spark,
+        lambda: catalog_jobs.load_served_stops(lake, replies, feed, stops, lines),
+        lambda: catalog_jobs.load_calendar(lake, replies, feed),
+    )
     seed_rows(lake, lake.read(tables.SERVED_STOPS), settings)
-    return report
+    return {"served": served, "dates": dates}
 
 
 def run_arrivals(
@@ -56,11 +64,15 @@ def run_arrivals(
         history: Poll facts from before these tables existed, to count toward the frequencies.
     """
     served, calendar = lake.read(tables.SERVED_STOPS), lake.read(tables.SERVICE_CALENDAR)
-    facts = poll_facts(accepted_polls(replies), catalog_jobs.stored_catalog(lake), served, calendar)
+    polls = accepted_polls(replies)
+    facts = poll_facts(polls, catalog_jobs.stored_catalog(lake), served, calendar)
     appended = lake.append_new(tables.POLL_FACTS, facts)
 
     # The rest works on the facts as stored, also those that a run which then stopped had stored.
-    stored = lake.read(tables.POLL_FACTS, appended.partitions)
+    first_landed = polls.selectExpr("min(ingested_at)").scalar()
+    stored = lake.read(tables.POLL_FACTS, appended.partitions).where(
+        col("ingested_at") >= first_landed
+    )
     seen = stored if history is None else history.unionByName(stored.selectExpr(*history.columns))
     refresh_frequencies(lake, seen, settings)
     merge_arrivals(lake, served, stored, settings)
@@ -85,8 +97,12 @@ def run_all(
     history: DataFrame | None = None,
 ) -> dict[str, int]:
     """Go from landed replies to the full serving table. After a stop, simply run it again."""
-    report = ingest_replies(lake, *landed)
-    report |= run_daily(lake, feed, settings)
+    ingested, loaded = side_by_side(
+        lake.spark,
+        lambda: ingest_replies(lake, *landed),
+        lambda: catalog_jobs.load_catalog(lake, feed, settings),
+    )
+    report = ingested | loaded | _load_services(lake, feed, settings)
     replies = lake.read(tables.BRONZE_REPLIES)
     report |= run_arrivals(lake, replies, settings, history)
     report |= run_alerts(lake, replies, lake.read(tables.LINES), settings)

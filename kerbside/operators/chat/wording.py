@@ -47,7 +47,11 @@ SENTENCES = {
         "There are too few observations yet to give the frequency of line %s.",
         "%s번의 배차 간격을 알려 드리기에는 아직 관측이 부족해요.",
     ),
-    "not_served": ("La línea %s no para en %s.", "Line %s does not call at %s.", "%s번은 %s에 서지 않아요."),
+    "not_served": (
+        "La línea %s no para en %s.",
+        "Line %s does not call at %s.",
+        "%s번은 %s에 서지 않아요.",
+    ),
     "unknown_line": (
         "No tengo datos de la línea %s en esta zona.",
         "I have no data on line %s in this area.",
@@ -68,7 +72,11 @@ SENTENCES = {
         "There are %s stops called %s. What is the number of yours?",
         "%2$s 정류장이 %1$s곳 있어요. 정류장 번호를 알려 주세요.",
     ),
-    "which_line": ("¿A qué línea te refieres?", "Which line do you mean?", "어느 노선을 말씀하시나요?"),
+    "which_line": (
+        "¿A qué línea te refieres?",
+        "Which line do you mean?",
+        "어느 노선을 말씀하시나요?",
+    ),
     "delay_cause": (
         "No tengo datos sobre las causas de los retrasos.",
         "I have no data on the causes of delays.",

@@ -1,7 +1,6 @@
 """Strict reading of JSON text in a single pass."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
 from kerbside.functions.literals import literal
 
@@ -11,9 +10,11 @@ _STRICT = """map(
     'columnNameOfCorruptRecord', 'flawed')"""
 
 
-def with_json_body(rows: DataFrame, text: str, fields: str) -> DataFrame:
+def with_json_body(rows: DataFrame, text: str, fields: str, *columns: str) -> DataFrame:
     """Add ``body``: the given fields of the text if it is one whole JSON object, else null.
 
+    Given ``columns``, which are named expressions over ``body``, add those in its place.
+
     On its own, from_json ignores whatever follows the first value, and answers broken text and a
     field of the wrong type alike. So the text is parsed inside a wrapper whose last field is
     reached only if the text is whole. The few texts that Spark then reports as flawed are parsed
@@ -23,10 +24,11 @@ def with_json_body(rows: DataFrame, text: str, fields: str) -> DataFrame:
     schema = f"items ARRAY<STRUCT<{fields}>>, whole BOOLEAN, flawed STRING"
     parsed = f"from_json({wrapped}, {literal(schema)}, {_STRICT})"
     well_formed = f"from_json({wrapped}, 'whole BOOLEAN', {_STRICT}).whole"
-    readable = f"body.whole AND size(body.items) = 1 AND (body.flawed IS NULL OR {well_formed})"
-    # Filters are not pushed through a generator, so none of them repeats the parse.
-    return rows.selectExpr("*", f"explode(array({parsed})) AS body").withColumn(
-        "body", expr(f"if({readable}, get(body.items, 0), NULL)")
+    readable = f"doc.whole AND size(doc.items) = 1 AND (doc.flawed IS NULL OR {well_formed})"
+    body = f"transform(array({parsed}), doc -> if({readable}, get(doc.items, 0), NULL))"
+    # Filters are not pushed through a generator, so none of them repeats any of this work.
+    return rows.selectExpr(
+        "*", f"inline(transform({body}, body -> struct({', '.join(columns or ['body'])})))"
     )
 
 

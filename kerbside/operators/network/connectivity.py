@@ -65,7 +65,8 @@ def _contractions(links: DataFrame) -> list[DataFrame]:
         maps.append(staged(labels))
         near_end = look_up(links, maps[-1], ["node"], "inner")
         turned = near_end.selectExpr("neighbour AS node", "label AS neighbour")
-        links = look_up(turned, maps[-1], ["node"], "inner").selectExpr("label AS node", "neighbour")
+        far_end = look_up(turned, maps[-1], ["node"], "inner")
+        links = far_end.selectExpr("label AS node", "neighbour")
     return maps
 
 

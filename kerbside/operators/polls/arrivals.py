@@ -37,12 +37,8 @@ def parse_polls(polls: DataFrame, arrival_fields: str = "", entry_fields: str =
         block.append(f"StopInfo ARRAY<STRUCT<lines ARRAY<STRUCT<{entry_fields}>>>>")
         lists.append(f"{flattened(flattened('body.data.StopInfo') + '.lines')} AS entries")
     fields = "datetime STRING" + (f", data ARRAY<STRUCT<{', '.join(block)}>>" if block else "")
-    return with_json_body(polls, "payload_json", fields).selectExpr(
-        "* EXCEPT (payload_json, body)",
-        "body IS NOT NULL AS readable",
-        f"{poll_time('body.datetime')} AS datetime_polling",
-        *lists,
-    )
+    columns = ["body IS NOT NULL AS readable", f"{poll_time('body.datetime')} AS datetime_polling"]
+    return with_json_body(polls, "payload_json", fields, *columns, *lists).drop("payload_json")
 
 
 def poll_times(polls: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from kerbside.operators.polls.arrivals import (
 )
 
 _ROW_KEY = f"{row_key(POLL_FACT_SUBJECT, 'datetime_polling')} AS _rk"
+_MAP_OK = "line_id IS NOT NULL AS map_ok"
 
 
 def bus_facts(polls: DataFrame, catalog: Catalog) -> DataFrame:
@@ -69,14 +70,20 @@ def poll_facts(
     return look_up(dated, served.drop("line_label"), STOP_LINE_KEY).selectExpr(_ROW_KEY, "*")
 
 
+def zone_arrivals(polls: DataFrame, catalog: Catalog) -> DataFrame:
+    """The arrivals behind the bus facts, for uses to which repeats and directions mean nothing."""
+    return _lines_in_zone(usable_arrivals(polls), catalog).selectExpr("*", _MAP_OK)
+
+
+def _lines_in_zone(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    return resolve_lines(look_up(rows, in_scope_ids(catalog.stops), ["stop_id"], "inner"), catalog)
+
+
 def _resolved_in_zone(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    in_zone = look_up(rows, in_scope_ids(catalog.stops), ["stop_id"], "inner")
-    return resolve_directions(resolve_lines(in_zone, catalog), catalog.lines)
+    return resolve_directions(_lines_in_zone(rows, catalog), catalog.lines)
 
 
 def _once_per_key(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["datetime_polling", POLL_FACT_SUBJECT], FIRST_REPORTED).selectExpr(
-        "CAST(stop_id AS STRING) AS stop_id",
-        "* EXCEPT (stop_id)",
-        "line_id IS NOT NULL AS map_ok",
+        "CAST(stop_id AS STRING) AS stop_id", "* EXCEPT (stop_id)", _MAP_OK
     )

@@ -7,23 +7,27 @@ from kerbside.functions.times import is_stale
 from kerbside.operators.common.keyed import first_per_key, look_up
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.polls.arrivals import poll_times, resolve_lines, usable_arrivals
-from kerbside.operators.polls.replies import newest_per_stop
+from kerbside.operators.polls.latest import simultaneous_polls
+from kerbside.operators.polls.observations import observations, resolved_rows
 from kerbside.settings import Settings
 
 _STOP_LINE = ["stop_id", "line_id"]
 _SOONEST = "eta_seconds NULLS LAST, bus_id"
 
 
-def latest_poll_times(polls: DataFrame) -> DataFrame:
-    """The time of each stop's newest poll. A stop whose newest poll has none is left out."""
-    return poll_times(newest_per_stop(polls))
+def from_polls(
+    latest: DataFrame, polls: DataFrame, catalog: Catalog, settings: Settings
+) -> DataFrame:
+    """``from_observations`` for when the observations are not stored."""
+    observed = observations(resolved_rows(simultaneous_polls(polls, latest), catalog))
+    return from_observations(latest, observed, catalog, settings)
 
 
 def from_observations(
-    latest: DataFrame, observations: DataFrame, catalog: Catalog, settings: Settings
+    latest: DataFrame, observed: DataFrame, catalog: Catalog, settings: Settings
 ) -> DataFrame:
     """The board made of whatever was observed at each stop at the time of its newest poll."""
-    current = look_up(observations, latest, ["stop_id", "datetime_polling"], "left_semi")
+    current = look_up(observed, latest, ["stop_id", "datetime_polling"], "left_semi")
     return _board(latest, first_per_key(current, _STOP_LINE, _SOONEST), catalog, settings)
 
 

@@ -1,6 +1,7 @@
 -- The minutes that each answer told, against the latest fresh estimate.
 SELECT message_id, first_minutes AS told_minutes, datetime_polling AS polled_at,
-    trunc(eta_seconds / 60)::INTEGER AS polled_minutes, told_minutes - polled_minutes AS error_minutes
+    trunc(eta_seconds / 60)::INTEGER AS polled_minutes,
+    told_minutes - polled_minutes AS error_minutes
 FROM answer_bus_cards c
 JOIN distinct_answers USING (message_id)
 LEFT JOIN silver_observations_load o ON o.stop_id = try_cast(c.stop_id AS BIGINT)

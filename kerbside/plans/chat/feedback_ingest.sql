@@ -4,10 +4,12 @@ WITH judged AS (
         list_position(if(demo, ['up', 'down'], ['like', 'dislike']),
             lower(trim(j ->> if(demo, 'feedback', 'feedback_type'), $blanks))) AS vote,
         CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
-             WHEN NOT demo AND trim(coalesce(j ->> 'message_id', ''), $blanks) = '' THEN 'missing_id'
+             WHEN NOT demo AND trim(coalesce(j ->> 'message_id', ''), $blanks) = ''
+                THEN 'missing_id'
              WHEN vote IS NULL THEN 'bad_type' ELSE 'ok' END AS status,
         CASE WHEN NOT demo
-                THEN try_cast(regexp_extract(j ->> 'timestamp', $integer, 1) AS BIGINT)::HUGEINT * 1000
+                THEN try_cast(regexp_extract(j ->> 'timestamp', $integer, 1) AS BIGINT)::HUGEINT
+                    * 1000
              WHEN regexp_matches(j ->> 'ts', ':\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\s*$')
                 THEN epoch_us(try_cast(j ->> 'ts' AS TIMESTAMPTZ)) END AS micros
     FROM feedback_log)

@@ -4,6 +4,7 @@ SELECT message_id,
         '(?i)bus|autobús|línea|parada|estación|llegad|tard|minuto'), false) AS is_bus_related,
     coalesce(regexp_matches(message_text, '(?i)incidencia|desv[ií]os|corte|aver[ií]a')
         AND NOT regexp_matches(
-            regexp_extract(message_text, '(?i)([^.,;]*?)(?:incidencia|desv[ií]os|corte|aver[ií]a)', 1),
+            regexp_extract(message_text,
+                '(?i)([^.,;]*?)(?:incidencia|desv[ií]os|corte|aver[ií]a)', 1),
             '(?i)\b(?:no|sin|ningun|ninguna|ninguno)\b'), false) AS has_incident
 FROM distinct_messages

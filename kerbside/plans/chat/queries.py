@@ -21,7 +21,7 @@ def question_batch_answering(
 ) -> DataFrame:
     """Answer every question from the serving table in the rider's language, or decline to."""
     data = Extract(spark, folder, settings)
-    service = staged(data.service(buses=True, frequencies=True, active_alerts=True))
+    service = staged(data.full_service())
     return answer_questions(data.messages, service, data.stops)
 
 

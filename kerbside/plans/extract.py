@@ -6,13 +6,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.history import headways
-from kerbside.operators.network import catalog
+from kerbside.operators.network.catalog import Catalog, line_names, stop_dimension, stop_line_graph
 from kerbside.operators.network.served import served_stops
 from kerbside.operators.network.service_calendar import service_calendar, with_day_types
-from kerbside.operators.polls.facts import polled_services
+from kerbside.operators.polls.facts import polled_services, zone_arrivals
+from kerbside.operators.polls.latest import current_polls, latest_poll_times
 from kerbside.operators.polls.observations import resolved_rows
 from kerbside.operators.polls.replies import accepted_polls
 from kerbside.operators.serving import alerts, stop_line
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import landing
 from kerbside.sources.gtfs import GtfsFeed
@@ -93,28 +95,49 @@ class Extract:
     @cached_property
     def stops(self) -> DataFrame:
         """The stop dimension."""
-        return catalog.stop_dimension(self.feed.stops, self.settings)
+        return stop_dimension(self.feed.stops, self.settings)
 
     @cached_property
     def lines(self) -> DataFrame:
         """The lines with their labels and headsigns."""
-        return catalog.line_names(self.feed.routes, self.feed.trips)
+        return line_names(self.feed.routes, self.feed.trips)
 
     @cached_property
     def stop_lines(self) -> DataFrame:
         """The scheduled combinations of stop, line and direction."""
-        return catalog.stop_line_graph(self.feed, self.settings)
-
-    @cached_property
-    def catalog(self) -> catalog.Catalog:
-        """Stops, lines and their combinations together."""
-        return catalog.Catalog(self.stops, self.lines, self.stop_lines)
+        return stop_line_graph(self.feed, self.settings)
 
     @cached_property
     def served(self) -> DataFrame:
         """The combinations in the zone that the operator serves."""
         return served_stops(self.feed_replies, self.stops, self.lines)
 
+    @cached_property
+    def catalog(self) -> Catalog:
+        """Stops, lines and their combinations together."""
+        return Catalog(self.stops, self.lines, self.stop_lines)
+
+    @cached_property
+    def stored_catalog(self) -> Catalog:
+        """The catalogue in storage, as the jobs have it.
+
+        Spark then knows its size before it reads any poll, and need not shuffle the arrivals in
+        order to find out that it could have broadcast the catalogue.
+        """
+        return Catalog(
+            *side_by_side(
+                self.spark,
+                lambda: staged(self.stops),
+                lambda: staged(self.lines),
+                lambda: staged(self.stop_lines),
+            )
+        )
+
+    @cached_property
+    def stored_served(self) -> DataFrame:
+        """The served combinations in storage, for the same reason."""
+        return staged(self.served)
+
     @cached_property
     def calendar(self) -> DataFrame:
         """The day types."""
@@ -123,34 +146,46 @@ class Extract:
     @cached_property
     def resolved(self) -> DataFrame:
         """All polls and arrivals with their lines."""
-        return resolved_rows(self.polls, self.catalog)
+        return resolved_rows(self.polls, self.stored_catalog)
 
     @cached_property
-    def alerts(self) -> DataFrame:
+    def latest_alerts(self) -> DataFrame:
         """The alerts of each feed's latest snapshot."""
         latest = alerts.latest_per_feed(alerts.snapshots(self.feed_replies))
         return alerts.alert_rows(latest, alerts.known_lines(self.feed.routes))
 
-    def service(
-        self, *, buses: bool = False, frequencies: bool = False, active_alerts: bool = False
-    ) -> DataFrame:
-        """The serving rows per stop, line and direction, with only the column groups asked for."""
-        rows = staged(self.served) if buses else self.served
-        if buses or frequencies:
-            facts = polled_services(self.polls, self.catalog, rows)
-            if buses and frequencies:
-                facts = staged(facts.selectExpr(*_FACT_COLUMNS))
-        if buses:
-            rows = stop_line.with_arrivals(rows, stop_line.leading_facts(facts), self.settings)
-        if frequencies:
-            seen = headways.sightings(with_day_types(facts, self.calendar)).unionByName(
-                headways.sightings(self.read("arrival_history"))
-            )
-            rows = stop_line.with_frequencies(rows, headways.observed_frequencies(seen, self.settings))
-            rows = stop_line.with_day_type(rows, self.calendar, self.settings)
-        if active_alerts:
-            rows = alerts.with_alerts(rows, self.alerts, self.settings)
-        return rows
-
-
-_FACT_COLUMNS = "stop_id line_id direction_id datetime_polling bus_id destination eta_seconds map_ok".split()
+    def latest_times(self, landed: str = "true") -> DataFrame:
+        """The time of each stop's newest poll, among those that meet a condition."""
+        return staged(latest_poll_times(self.unparsed_polls.where(landed)))
+
+    def current_facts(self, with_positions: bool = False) -> DataFrame:
+        """Poll facts that include the latest of every served stop, line and direction."""
+        latest, *_ = side_by_side(
+            self.spark, self.latest_times, lambda: self.stored_catalog, lambda: self.stored_served
+        )
+        polls = current_polls(self.polls, latest)
+        return polled_services(polls, self.stored_catalog, self.stored_served, with_positions)
+
+    def frequencies(self) -> DataFrame:
+        """Each line's observed frequency over the history and the polls together."""
+        recent = with_day_types(zone_arrivals(self.polls, self.stored_catalog), self.calendar)
+        seen = headways.sightings(recent).union(headways.sightings(self.read("arrival_history")))
+        return headways.observed_frequencies(seen, self.settings)
+
+    def with_arrivals(self) -> DataFrame:
+        """The served combinations with their two next buses."""
+        leading = stop_line.leading_facts(self.current_facts())
+        return stop_line.with_arrivals(self.stored_served, leading, self.settings)
+
+    def with_frequencies(self, rows: DataFrame) -> DataFrame:
+        """Serving rows with their line's frequencies and today's day type."""
+        measured = stop_line.with_frequencies(rows, self.frequencies())
+        return stop_line.with_day_type(measured, self.calendar, self.settings)
+
+    def with_alerts(self, rows: DataFrame) -> DataFrame:
+        """Serving rows with their line's active alert."""
+        return alerts.with_alerts(rows, self.latest_alerts, self.settings)
+
+    def full_service(self) -> DataFrame:
+        """The served combinations with all columns of the serving table."""
+        return self.with_alerts(self.with_frequencies(self.with_arrivals()))

@@ -1,6 +1,7 @@
 -- Each line's checks, stops, buses and mean wait per five minutes.
 WITH checks AS (
-    SELECT line_id, stop_id, to_timestamp(floor(epoch(datetime_polling) / 300) * 300) AS window_start,
+    SELECT line_id, stop_id,
+        to_timestamp(floor(epoch(datetime_polling) / 300) * 300) AS window_start,
         min(eta_seconds) FILTER (bus_id IS NOT NULL) AS wait, list(bus_id) AS seen
     FROM arrival_history
     WHERE map_ok AND line_id IS NOT NULL

@@ -12,7 +12,8 @@ scheduled AS (
     SELECT day::DATE AS service_date,
         arg_max(service_id, list_position(['LA', 'SA', 'FE'], service_id)) AS day_type
     FROM gtfs_calendar, unnest(generate_series(
-        try_strptime(start_date, '%Y%m%d'), try_strptime(end_date, '%Y%m%d'), INTERVAL 1 DAY)) u(day)
+        try_strptime(start_date, '%Y%m%d'), try_strptime(end_date, '%Y%m%d'), INTERVAL 1 DAY
+    )) u(day)
     WHERE service_id IN ('LA', 'SA', 'FE')
         AND regexp_full_match(start_date, '\d{8}') AND regexp_full_match(end_date, '\d{8}')
         AND [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(day)] = '1'

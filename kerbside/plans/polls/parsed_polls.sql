@@ -1,8 +1,8 @@
 -- Each poll with its payload as JSON, null if unreadable, and its poll time.
 WITH stamped AS (
     SELECT ingest_id, ingested_at, request_stop_id,
-        if(json_type(try_cast(payload_json AS JSON)) = 'OBJECT', try_cast(payload_json AS JSON), NULL)
-            AS body,
+        if(json_type(try_cast(payload_json AS JSON)) = 'OBJECT',
+            try_cast(payload_json AS JSON), NULL) AS body,
         regexp_extract(trim(body ->> 'datetime', $blanks),
             '^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.\d+)?(Z|[+-]\d\d:\d\d)?$',
             ['day', 'clock', 'zone']) AS stamp,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.literals import literal, literals
 from kerbside.jobs import exports, ingest, next_bus
-from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.polls import arrivals, facts, labels, monitoring, observations, replies
 from kerbside.plans.extract import REPLAY, Extract
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.scratch import staged
@@ -71,13 +71,12 @@ def silver_incremental_append(
 ) -> DataFrame:
     """Load silver after the early polls, after the rest, and once more, and report each run."""
     data = Extract(spark, folder)
-    catalog = Catalog(data.stops, data.lines, staged(data.stop_lines))
     landed, is_early = data.read("raw_arrivals"), f"ingested_at < {literal(first_load_before)}"
     runs = []
     for run_no, new_replies in enumerate([is_early, f"NOT {is_early}", None], start=1):
         if new_replies:
             ingest.append_polls(data.lake, landed.where(new_replies))
-        run = next_bus.load_silver(data.lake, catalog)
+        run = next_bus.load_silver(data.lake, data.stored_catalog)
         total_rows, mark = next_bus.silver_state(data.lake)
         runs.append((run_no, run.polls_read, run.inserted, total_rows, mark))
     return _report(spark, runs, _RUN_COLUMNS)
@@ -95,15 +94,20 @@ def medallion_full_run(spark: SparkSession, folder: str, settings: Settings = RE
 def silver_arrives_load(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Append the wide poll facts, including polls without a bus and arrivals of unknown lines."""
     data = Extract(spark, folder, settings)
-    rows = facts.poll_facts(data.polls, data.catalog, staged(data.served), data.calendar)
-    data.lake.append_new(tables.POLL_FACTS, rows)
+    catalog, served, calendar = side_by_side(
+        spark,
+        lambda: data.stored_catalog,
+        lambda: data.stored_served,
+        lambda: staged(data.calendar),
+    )
+    data.lake.append_new(tables.POLL_FACTS, facts.poll_facts(data.polls, catalog, served, calendar))
     return data.lake.read(tables.POLL_FACTS)
 
 
 def arrival_direction_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten every arrival and tell its line and direction from its label and its sign."""
     data = Extract(spark, folder)
-    return arrivals.directed_arrivals(data.polls, data.catalog)
+    return arrivals.directed_arrivals(data.polls, data.stored_catalog)
 
 
 def line_resolution_report(spark: SparkSession, folder: str) -> DataFrame:

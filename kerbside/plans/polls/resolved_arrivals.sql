@@ -2,7 +2,8 @@
 WITH reported AS (
     SELECT ingest_id, line_label, arg_max(line_id, position) AS by_payload
     FROM listed_stop_lines WHERE line_id IS NOT NULL GROUP BY ALL),
-at_stop AS (SELECT stop_id, line_label, min(line_id) AS by_stop FROM catalog_bootstrap GROUP BY ALL),
+at_stop AS (
+    SELECT stop_id, line_label, min(line_id) AS by_stop FROM catalog_bootstrap GROUP BY ALL),
 anywhere AS (SELECT line_label, min(line_id) AS by_label FROM catalog_lines_dim GROUP BY ALL),
 lined AS (
     SELECT a.*, coalesce(by_payload, by_stop, by_label) AS line_id,

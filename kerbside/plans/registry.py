@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pathlib import Path
 from string import Template
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.chat import queries as chat
 from kerbside.plans.extract import REPLAY
@@ -15,6 +15,7 @@ from kerbside.plans.network import queries as network
 from kerbside.plans.polls import queries as polls
 from kerbside.plans.serving import queries as serving
 from kerbside.plans.streams import queries as streams
+from kerbside.settings import Settings
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -35,6 +36,14 @@ _SQL_CONSTANTS = {
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def run_query(name: str, spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+    """The named query over an extract, with the settings if it depends on any."""
+    query = QUERIES[name]
+    if "settings" in inspect.signature(query).parameters:
+        return query(spark, folder, settings=settings)
+    return query(spark, folder)
+
+
 def check_sql(name: str) -> str:
     """One DuckDB statement over the input tables for the named result.
 

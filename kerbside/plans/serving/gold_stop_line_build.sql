@@ -15,7 +15,8 @@ SELECT stop_id, s.line_id, direction_id, line_label, stop_name, direction_text,
     origin_stop_notice, is_terminus, catalog_loaded_at,
     (SELECT day_type FROM service_calendar_load WHERE service_date = '2026-10-26') AS day_type,
     updated_at, d.minutes AS freq_observed_weekday_min, e.minutes AS freq_observed_weekend_min,
-    coalesce(d.size, 0) AS freq_sample_size_weekday, coalesce(e.size, 0) AS freq_sample_size_weekend,
+    coalesce(d.size, 0) AS freq_sample_size_weekday,
+    coalesce(e.size, 0) AS freq_sample_size_weekend,
     alert_active, alert_header, alert_cause, alert_effect, alert_url
 FROM served_stops_seed s
 JOIN gold_arrivals_merge USING (stop_id, line_id, direction_id)

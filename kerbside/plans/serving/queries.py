@@ -9,12 +9,11 @@ from kerbside.functions.literals import literal
 from kerbside.jobs import next_bus as next_bus_jobs
 from kerbside.jobs import stop_line as stop_line_jobs
 from kerbside.operators.network import shapes
-from kerbside.operators.network.catalog import Catalog, line_dimension
+from kerbside.operators.network.catalog import line_dimension
 from kerbside.operators.network.served import STOP_LINE_KEY
-from kerbside.operators.polls.facts import polled_services
-from kerbside.operators.polls.observations import observations, resolved_rows
-from kerbside.operators.serving import alerts, lookups, measures, stop_line, stop_search
+from kerbside.operators.serving import alerts, lookups, measures, next_bus, stop_line, stop_search
 from kerbside.plans.extract import REPLAY, Extract
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.scratch import staged
@@ -22,15 +21,17 @@ from kerbside.sources.scratch import staged
 EARLIER_RUN = timedelta(minutes=5)
 
 
-def _next_bus_board(data: Extract) -> DataFrame:
-    observed = observations(data.resolved)
-    return next_bus_jobs.current_board(data.unparsed_polls, observed, data.catalog, data.settings)
+def _next_bus_board(data: Extract, settings: Settings, landed: str = "true") -> DataFrame:
+    latest, catalog = side_by_side(
+        data.spark, lambda: data.latest_times(landed), lambda: data.stored_catalog
+    )
+    return next_bus.from_polls(latest, data.polls.where(landed), catalog, settings)
 
 
 def gold_eta_rebuild(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Rebuild the table with the next bus of every line at every polled stop."""
     data = Extract(spark, folder, settings)
-    next_bus_jobs.rebuild_gold(data.lake, _next_bus_board(data))
+    next_bus_jobs.rebuild_gold(data.lake, _next_bus_board(data, settings))
     return data.lake.read(tables.NEXT_BUS)
 
 
@@ -39,25 +40,18 @@ def gold_eta_partial_rebuild(
 ) -> DataFrame:
     """Update the next-bus table stop by stop in two runs, five minutes apart."""
     data = Extract(spark, folder, settings)
-    catalog = Catalog(data.stops, data.lines, staged(data.stop_lines))
-    # An observation dates from the first poll that reported it, so one load serves both runs.
-    next_bus_jobs.append_observations(data.lake, resolved_rows(data.polls, catalog))
-    observed = data.lake.read(tables.OBSERVATIONS)
     earlier = replace(settings, as_of=settings.now() - EARLIER_RUN)
     runs = [(earlier, f"ingested_at < {literal(earlier.now())}"), (settings, "true")]
     for run_no, (judged_by, landed) in enumerate(runs, start=1):
-        polls = data.unparsed_polls.where(landed)
-        board = next_bus_jobs.current_board(polls, observed.where(landed), catalog, judged_by)
-        next_bus_jobs.replace_stops(data.lake, board, run_no)
+        next_bus_jobs.replace_stops(data.lake, _next_bus_board(data, judged_by, landed), run_no)
     return data.lake.read(tables.NEXT_BUS_BY_RUN)
 
 
 def gold_arrivals_merge(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Merge the two next buses of each stop, line and direction into the serving table."""
     data = Extract(spark, folder, settings)
-    served = staged(data.served)
-    facts = polled_services(data.polls, data.catalog, served)
-    stop_line_jobs.merge_arrivals(data.lake, served, facts, settings)
+    facts = data.current_facts()
+    stop_line_jobs.merge_arrivals(data.lake, data.stored_served, facts, settings)
     service = data.lake.read(tables.STOP_LINE_SERVICE)
     return service.selectExpr(*STOP_LINE_KEY, *stop_line.ARRIVAL_COLUMNS)
 
@@ -65,9 +59,8 @@ def gold_arrivals_merge(spark: SparkSession, folder: str, settings: Settings = R
 def gold_bus_positions(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Locate each served stop and its two next buses, for the map."""
     data = Extract(spark, folder, settings)
-    served = staged(data.served)
-    facts = polled_services(data.polls, data.catalog, served, with_positions=True)
-    return stop_line.bus_positions(served, stop_line.leading_facts(facts))
+    facts = data.current_facts(with_positions=True)
+    return stop_line.bus_positions(data.stored_served, stop_line.leading_facts(facts))
 
 
 def silver_alerts_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,25 +93,25 @@ def gold_stop_line_build(
 def board_measures(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Show each serving row as minutes, today's frequency, its alert and one status."""
     data = Extract(spark, folder, settings)
-    return measures.business_view(data.service(buses=True, frequencies=True, active_alerts=True))
+    return measures.business_view(data.full_service())
 
 
 def board_badges(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Prepare each serving row's display card: rounded minutes and status badges."""
     data = Extract(spark, folder, settings)
-    return measures.display_cards(data.service(buses=True, active_alerts=True))
+    return measures.display_cards(data.with_alerts(data.with_arrivals()))
 
 
 def request_line_eta(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Answer all requests for when a line reaches a stop."""
     data = Extract(spark, folder, settings)
-    return lookups.line_etas(data.read("rider_requests"), data.service(buses=True))
+    return lookups.line_etas(data.read("rider_requests"), data.with_arrivals())
 
 
 def request_stop_board(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Answer all requests for the full board of a stop."""
     data = Extract(spark, folder, settings)
-    return lookups.stop_boards(data.read("rider_requests"), _next_bus_board(data))
+    return lookups.stop_boards(data.read("rider_requests"), _next_bus_board(data, settings))
 
 
 def request_stop_search(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
@@ -139,7 +132,7 @@ def request_lines_by_name(
 def request_line_alert(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Answer all requests for a line's active alert."""
     data = Extract(spark, folder, settings)
-    return lookups.line_alerts(data.read("rider_requests"), data.service(active_alerts=True))
+    return lookups.line_alerts(data.read("rider_requests"), data.with_alerts(data.served))
 
 
 def request_line_frequency(
@@ -147,7 +140,7 @@ def request_line_frequency(
 ) -> DataFrame:
     """Answer all requests for how often a line runs."""
     data = Extract(spark, folder, settings)
-    return lookups.line_frequencies(data.read("rider_requests"), data.service(frequencies=True))
+    return lookups.line_frequencies(data.read("rider_requests"), data.with_frequencies(data.served))
 
 
 def request_route_shape(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_silver_arrivals(
 ) -> DataFrame:
     """Turn polls into bus facts, storing each row key once."""
     data = Extract(spark, folder, settings)
-    arrivals.store_bus_facts(data.lake, _poll_stream(data), data.catalog).awaitTermination()
+    arrivals.store_bus_facts(data.lake, _poll_stream(data), data.stored_catalog).awaitTermination()
     return data.lake.read(tables.BUS_FACTS)
 
 

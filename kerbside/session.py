@@ -1,9 +1,13 @@
-"""A Spark session tuned for the jobs. Results are the same on any other session."""
+"""Starting a Spark session for the jobs, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These only make the jobs faster; results are the same on any session.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,3 +23,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Get or create the session; without a master, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("kerbside").config(map={**TUNING, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results in order.
+
+    Small tables leave most executors idle when they are written one after another. If a step
+    fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

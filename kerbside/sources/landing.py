@@ -5,6 +5,8 @@ from posixpath import split
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.literals import literal
+
 REPLIES = """
     ingest_id STRING, ingested_at TIMESTAMP, resource_kind STRING, resource_key STRING,
     http_status INT, api_code STRING, api_description STRING, payload STRING"""
@@ -42,6 +44,44 @@ class Landing:
         return spark.readStream.load(pattern, self.format, self.schema, **options)
 
 
+def read_vote_lines(spark: SparkSession, path: str, channel: str) -> DataFrame:
+    """Closed log files of one front end, one JSON object per line, as rows of the vote log.
+
+    A line is identified by its file, its text and how often that text occurs before it there.
+    """
+    return (
+        spark.read.text(path)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_modification_time AS received_at",
+            "value AS entry_json",
+        )
+        .groupBy("file", "received_at", "entry_json")
+        .count()
+        .selectExpr("*", "explode(sequence(1, count)) AS occurrence")
+        .selectExpr(
+            "xxhash64(file, entry_json, occurrence) AS entry_id",
+            "received_at",
+            f"{literal(channel)} AS channel",
+            "entry_json",
+        )
+    )
+
+
+def read_alert_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """Binary alert snapshots, in one folder per feed, as replies with ``content`` for a payload."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "sha2(concat(path, unix_micros(modificationTime)), 256) AS ingest_id",
+        "modificationTime AS ingested_at",
+        "split_part(path, '/', -2) AS resource_key",
+        "'servicealerts' AS resource_kind",
+        "200 AS http_status",
+        "CAST(NULL AS STRING) AS api_code",
+        "CAST(NULL AS STRING) AS api_description",
+        "content",
+    )
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of very few splits out to all cores before its texts are parsed.
 

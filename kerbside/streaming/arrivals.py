@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.jobs.frequencies import refresh_frequencies
 from kerbside.jobs.ingest import append_polls
-from kerbside.jobs.stop_line import run_arrivals
+from kerbside.jobs.stop_line import run_alerts, run_arrivals
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.polls.facts import bus_facts
 from kerbside.operators.polls.replies import newest_per_stop
@@ -58,10 +58,11 @@ def serve_next_bus(
 def serve_stop_lines(
     lake: Lakehouse, replies: DataFrame, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Run the arrivals job on each batch, with the catalogue that the daily job last stored."""
+    """Run the arrivals and alert jobs on each batch, with the latest stored catalogue."""
 
     def store(batch: DataFrame) -> None:
         run_arrivals(lake, spread(batch), settings)
+        run_alerts(lake, batch, lake.read(tables.LINES), settings)
 
     return start("serve_stop_lines", lake, replies, store, every)
 

@@ -18,7 +18,7 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def expected(name: str, folder: Path | str) -> pa.Table:
