@@ -7,13 +7,16 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.errors import KerbsideError
 from kerbside.functions.literals import literal
-from kerbside.jobs import catalog, exports, ingest, next_bus, scoring, stop_line
+from kerbside.jobs import answers, catalog, exports, ingest, next_bus, scoring, stop_line
+from kerbside.operators.network.catalog import Catalog
+from kerbside.operators.network.feed_checks import feed_report
 from kerbside.operators.network.stop_names import map_markers
 from kerbside.operators.serving.alert_feeds import decoded_snapshots
 from kerbside.plans.registry import QUERIES, run_query
@@ -48,6 +51,8 @@ _OPTIONS = {
     "--history": {"help": "Parquet poll facts from earlier systems, to count toward frequencies"},
     "--since": {"type": _instant, "help": "read only the replies that landed from this time on"},
     "--full": {"action": "store_true", "help": "read all of bronze, not only what is new"},
+    "--by-stop": {"action": "store_true", "help": "stops without a usable poll keep their rows"},
+    "--answers": {"required": True, "help": "new folder for the answers"},
     "--override": {"default": "", "help": "comma-separated stops to poll instead"},
     "--channel": {"help": "read plain JSON lines that this front end wrote"},
     "--train-before": {"type": _instant, "required": True, "help": "later rows are held out"},
@@ -83,6 +88,10 @@ class Run:
         """The stored tables."""
         return Lakehouse(self.spark, self.args.lake)
 
+    def stored_catalog(self) -> Catalog:
+        """The catalogue as the last load left it."""
+        return catalog.stored_catalog(self.lake)
+
     def feed(self) -> GtfsFeed:
         """The schedule."""
         return GtfsFeed(self.spark, self.args.feed)
@@ -132,6 +141,12 @@ def create_tables(run: Run) -> dict:
     return {row.table_name: row.row_count for row in next_bus.table_sizes(run.lake).collect()}
 
 
+@_command("--feed")
+def check_feed(run: Run) -> dict:
+    """Count the rows of a schedule feed that the catalogue would skip or drop."""
+    return {row.check_name: row.asDict() for row in feed_report(run.feed()).collect()}
+
+
 @_command("--lake", "--feed")
 def load_catalog(run: Run) -> dict:
     """Load stops, lines and the list of stops to poll from a schedule feed."""
@@ -144,10 +159,11 @@ def ingest_polls(run: Run) -> dict:
     return ingest.ingest_polls(run.lake, run.landed(landing.REPLIES))
 
 
-@_command("--lake", "--full")
+@_command("--lake", "--full", "--by-stop")
 def transform(run: Run) -> dict:
     """Turn new bronze polls into observations and rebuild the next-bus table."""
-    return asdict(next_bus.transform(run.lake, run.settings, incremental=not run.args.full))
+    incremental, by_stop = not run.args.full, run.args.by_stop
+    return asdict(next_bus.transform(run.lake, run.settings, incremental, by_stop))
 
 
 @_command(*_LANDED, "--feed")
@@ -196,6 +212,18 @@ def build_stop_lines(run: Run) -> dict:
     return stop_line.run_all(run.lake, run.feed(), landed, run.settings, run.history())
 
 
+@_command(*_LANDED, "--answers")
+def answer_requests(run: Run) -> dict:
+    """Answer riders' lookups from the stored tables."""
+    return answers.answer_requests(run.lake, run.landed(landing.REQUESTS), run.args.answers)
+
+
+@_command(*_LANDED, "--answers")
+def answer_questions(run: Run) -> dict:
+    """Answer riders' free-text questions from the stored tables."""
+    return answers.answer_questions(run.lake, run.landed(landing.MESSAGES), run.args.answers)
+
+
 @_command(*_LANDED, "--channel")
 def ingest_votes(run: Run) -> dict:
     """Store valid votes and set the other lines aside."""
@@ -215,7 +243,7 @@ def export_poll_list(run: Run) -> dict:
 @_command("--lake", "--feed")
 def export_map(run: Run) -> dict:
     """Write the stop markers and route polylines for the map."""
-    stored = catalog.stored_catalog(run.lake)
+    stored = run.stored_catalog()
     markers = map_markers(stored.stops, stored.stop_lines)
     return {
         "markers": exports.export_stop_markers(run.lake, markers),
@@ -250,15 +278,17 @@ def stream_polls(run: Run) -> StreamingQuery:
 @_command("--lake", "--every")
 def stream_bus_facts(run: Run) -> StreamingQuery:
     """Stream bronze polls into bus facts."""
-    polls, stored = run.lake.stream(tables.BRONZE_POLLS), catalog.stored_catalog(run.lake)
-    return arrivals.store_bus_facts(run.lake, polls, stored, run.args.every)
+    polls = run.lake.stream(tables.BRONZE_POLLS)
+    return arrivals.store_bus_facts(run.lake, polls, run.stored_catalog, run.args.every)
 
 
 @_command("--lake", "--every")
 def stream_next_bus(run: Run) -> StreamingQuery:
     """Stream bronze polls into the next-bus table."""
-    polls, stored = run.lake.stream(tables.BRONZE_POLLS), catalog.stored_catalog(run.lake)
-    return arrivals.serve_next_bus(run.lake, polls, stored, run.settings, run.args.every)
+    polls = run.lake.stream(tables.BRONZE_POLLS)
+    return arrivals.serve_next_bus(
+        run.lake, polls, run.stored_catalog, run.settings, run.args.every
+    )
 
 
 @_command("--lake", "--every")
@@ -278,7 +308,7 @@ def stream_frequencies(run: Run) -> StreamingQuery:
 @_command("--lake", "--every")
 def stream_alerts(run: Run) -> StreamingQuery:
     """Stream bronze replies into the alerts and each line's active alert."""
-    replies, lines = run.lake.stream(tables.BRONZE_REPLIES), run.lake.read(tables.LINES)
+    replies, lines = run.lake.stream(tables.BRONZE_REPLIES), partial(run.lake.read, tables.LINES)
     return alerts.track_alerts(run.lake, replies, lines, run.settings, run.args.every)
 
 
@@ -291,7 +321,7 @@ def stream_minute_counts(run: Run) -> StreamingQuery:
 @_command("--lake", "--every")
 def stream_freshness(run: Run) -> StreamingQuery:
     """Stream bronze polls into the age of each stop's data."""
-    polls, stops = run.lake.stream(tables.BRONZE_POLLS), run.lake.read(tables.STOPS)
+    polls, stops = run.lake.stream(tables.BRONZE_POLLS), partial(run.lake.read, tables.STOPS)
     return monitors.watch_freshness(run.lake, polls, stops, run.settings, run.args.every)
 
 

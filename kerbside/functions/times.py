@@ -17,7 +17,8 @@ _LAST_EPOCH_S = 253_402_300_799
 _YEAR = r"(?!0000)\d{4}"
 _POLL_TIME = rf"^\s*({_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d)(?:\.\d+)?(Z|[+-]\d\d:\d\d|)\s*\z"
 _ZONE_SUFFIX = r"(?:Z|[+-]\d\d:\d\d)\s*\z"
-_OFFSET_TIME = rf"^\s*{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\s*\z"
+_OFFSET_TIME = rf"^\s*{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\s*\z"
+_WITHOUT_SECONDS = r"[T ]\d\d:\d\d(?!:)"
 _DAY_FIRST_DATE = rf"^(\d\d)/(\d\d)/({_YEAR})\z"
 _COMPACT_DATE = rf"^({_YEAR})(\d\d)(\d\d)\z"
 
@@ -34,7 +35,7 @@ def poll_time(text: str) -> str:
 
 def offset_time(text: str) -> str:
     """An ISO 8601 time that names its offset, if it lies in the years 1970 to 9999."""
-    instant = f"try_cast({text} AS TIMESTAMP)"
+    instant = f"try_cast({replaced(text, _WITHOUT_SECONDS, '$0:00')} AS TIMESTAMP)"
     in_range = f"unix_seconds({instant}) BETWEEN 0 AND {_LAST_EPOCH_S}"
     return f"if({matches(text, _OFFSET_TIME)} AND {in_range}, {instant}, NULL)"
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from kerbside.functions.times import utc_date
 from kerbside.operators.common.keyed import look_up
 from kerbside.operators.history import headways
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
@@ -20,15 +21,24 @@ def refresh_frequencies(lake: Lakehouse, facts: DataFrame, settings: Settings) -
     touched lines are recounted from their samples, and the medians come from the daily counts.
     Offering the same facts again changes nothing.
     """
-    day = f"{utc_date('observed_at')} AS day"
-    with cached(headways.samples(headways.sightings(facts))) as offered:
-        months = lake.append_new(tables.BUS_SAMPLES, offered).partitions
-        touched = offered.selectExpr("line_id", day).distinct()
-
-        samples = lake.read(tables.BUS_SAMPLES, months).selectExpr("*", day)
-        recounted = headways.daily_gaps(look_up(samples, touched, _LINE_DAY, "left_semi"))
-        lake.upsert(tables.DAILY_GAPS, recounted, by=_LINE_DAY)
-
+    with cached(headways.samples(headways.sightings(facts)).drop("source_rows")) as offered:
+        side_by_side(
+            lake.spark,
+            lambda: lake.append_new(tables.BUS_SAMPLES, offered),
+            lambda: _recount_days(lake, offered),
+        )
         lines = offered.selectExpr("line_id").distinct()
         daily = look_up(lake.read(tables.DAILY_GAPS), lines, ["line_id"], "left_semi")
         lake.upsert(tables.LINE_FREQUENCIES, headways.frequencies(daily, settings))
+
+
+def _recount_days(lake: Lakehouse, offered: DataFrame) -> None:
+    """Whether the offered samples are stored yet does not matter, as repeats count once."""
+    samples = offered
+    if lake.is_written(tables.BUS_SAMPLES):
+        day = f"{utc_date('observed_at')} AS day"
+        stored = lake.read(tables.BUS_SAMPLES, lake.partitions_of(tables.BUS_SAMPLES, offered))
+        touched = offered.selectExpr("line_id", day).distinct()
+        same_days = look_up(stored.selectExpr("*", day), touched, _LINE_DAY, "left_semi")
+        samples = offered.unionByName(same_days.drop("day"))
+    lake.upsert(tables.DAILY_GAPS, headways.daily_gaps(samples), by=_LINE_DAY)

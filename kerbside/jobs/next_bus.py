@@ -20,7 +20,7 @@ from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
-from kerbside.sources.lakehouse import Lakehouse
+from kerbside.sources.lakehouse import Lakehouse, Table
 from kerbside.sources.scratch import cached, staged
 
 log = logging.getLogger(__name__)
@@ -94,7 +94,9 @@ def silver_state(lake: Lakehouse) -> tuple[int, datetime | None]:
     return count, datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
 
 
-def load_silver(lake: Lakehouse, catalog: Catalog, incremental: bool = True) -> SilverRun:
+def load_silver(
+    lake: Lakehouse, catalog: Catalog, incremental: bool = True, keep_rejects: bool = True
+) -> SilverRun:
     """Turn bronze polls into observations: those past the high-water mark, or else all.
 
     A poll that reaches bronze with an ``ingested_at`` below the mark is found only by a full
@@ -107,8 +109,11 @@ def load_silver(lake: Lakehouse, catalog: Catalog, incremental: bool = True) ->
     polls_read = polls.count()
     if not polls_read:
         return SilverRun(0, 0, 0)
+    resolved = resolved_rows(polls, catalog)
+    if not keep_rejects:
+        return SilverRun(polls_read, append_observations(lake, resolved), 0)
     # Rejects go first: the observations move the mark, after which nothing is read again.
-    with cached(resolved_rows(polls, catalog)) as resolved:
+    with cached(resolved):
         quarantined = sum(quarantine(lake, resolved).values())
         return SilverRun(polls_read, append_observations(lake, resolved), quarantined)
 
@@ -122,13 +127,14 @@ def rebuild_gold(lake: Lakehouse, board: DataFrame) -> int:
     return lake.replace(tables.NEXT_BUS, board, allow_empty=False)
 
 
-def replace_stops(lake: Lakehouse, board: DataFrame, run_no: int) -> None:
+def replace_stops(lake: Lakehouse, board: DataFrame, table: Table = tables.NEXT_BUS) -> None:
     """Replace the serving rows of the stops on the board; all other stops keep theirs."""
-    stamped = board.selectExpr("*", f"{run_no} AS written_by_run")
-    lake.upsert(tables.NEXT_BUS_BY_RUN, stamped, by=["stop_id"])
+    lake.upsert(table, board, by=["stop_id"])
 
 
-def transform(lake: Lakehouse, settings: Settings, incremental: bool = True) -> SilverRun:
+def transform(
+    lake: Lakehouse, settings: Settings, incremental: bool = True, by_stop: bool = False
+) -> SilverRun:
     """The per-minute job: bronze to silver to gold, each read from storage."""
     catalog = stored_catalog(lake)
     # Bronze is listed for gold first, so silver cannot lack a poll that gold takes as the newest.
@@ -137,7 +143,8 @@ def transform(lake: Lakehouse, settings: Settings, incremental: bool = True) ->
         lake.spark, lambda: load_silver(lake, catalog, incremental), lambda: staged(newest)
     )
     observed = lake.read(tables.OBSERVATIONS, lake.partitions_of(tables.OBSERVATIONS, latest))
-    rebuild_gold(lake, next_bus.from_observations(latest, observed, catalog, settings))
+    store = replace_stops if by_stop else rebuild_gold
+    store(lake, next_bus.from_observations(latest, observed, catalog, settings))
     return run
 
 

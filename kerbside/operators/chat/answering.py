@@ -18,6 +18,7 @@ from kerbside.operators.serving.measures import ARRIVING_NOW_S, in_window
 from kerbside.operators.serving.stop_line import FREQUENCY_COLUMNS
 
 _ALL_LINES = "'*'"
+_BY_LINE = f"explode(array_union({LINE_REFS}, array({_ALL_LINES}))) AS line_ref"
 
 
 def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame) -> DataFrame:
@@ -31,13 +32,11 @@ def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame)
         "if(intent IN ('eta', 'board', 'lines'), place, NULL) AS place",
         f"if(intent IN ('board', 'lines'), {_ALL_LINES}, lower(asked_line)) AS line_ref",
     )
-    boards = _boards(service)
-    places = boards.where(f"line_ref = {_ALL_LINES}").selectExpr("place", "lang", "place_name")
     lines = lines_by_ref(service, "day_type", *FREQUENCY_COLUMNS, *ALERT_COLUMNS)
-
-    known = look_up(look_up(asked, lines, ["line_ref"]), places, ["place", "lang"])
+    known = look_up(look_up(asked, lines, ["line_ref"]), _places(service), ["place"])
+    located = look_up(known, _stops_by_line(service), ["place", "line_ref"])
     return (
-        look_up(known, boards.drop("place_name"), ["place", "line_ref", "lang"])
+        look_up(located, _boards(service), ["stop_id", "line_ref", "lang"])
         .selectExpr(
             "*",
             f"coalesce(asked_window, {day_window('answer.day_type')}) AS day_window",
@@ -49,7 +48,7 @@ def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame)
             "lang",
             "intent",
             "reply.status",
-            "if(stops = 1, stop_id, NULL) AS stop_id",
+            "stop_id",
             "coalesce(answer.line_label, asked_line) AS line_label",
             "reply.answer_text",
         )
@@ -89,34 +88,49 @@ def _reply() -> str:
     return f"CASE {' '.join(branches)} END"
 
 
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Each row twice: under its stop's number and under its stop's name."""
+    named = rows.selectExpr("*", f"{words('stop_name')} AS name")
+    return named.selectExpr("*", "explode(array(stop_id, name)) AS place")
+
+
+def _places(service: DataFrame) -> DataFrame:
+    """Each place's name, and its lines if all stops of that name have the same."""
+    per_stop = service.groupBy("stop_id", "stop_name").agg(
+        expr("sort_array(collect_set(line_label)) AS labels")
+    )
+    return (
+        _with_place(per_stop)
+        .groupBy("place")
+        .agg(
+            expr("min(coalesce(nullif(stop_name, ''), stop_id)) AS place_name"),
+            expr("if(min(labels) = max(labels), min(labels), NULL) AS common_labels"),
+        )
+    )
+
+
+def _stops_by_line(service: DataFrame) -> DataFrame:
+    """Per place and line, how many ``stops`` fit, and the ``stop_id`` if only one does."""
+    return (
+        _with_place(service.selectExpr("*", _BY_LINE))
+        .groupBy("place", "line_ref")
+        .agg(expr("count(DISTINCT stop_id) AS stops"), expr("min(stop_id) AS first_stop"))
+        .selectExpr("place", "line_ref", "stops", "if(stops = 1, first_stop, NULL) AS stop_id")
+    )
+
+
 def _boards(service: DataFrame) -> DataFrame:
-    """Per place, line and language: how many ``stops`` fit, and the ``board`` of the first."""
+    """The text of the ``board`` of each stop, line and language."""
     listed = "sort_array(collect_list(struct(line_label, line_id, direction_id, entry))).entry"
-    per_stop = (
+    return (
         service.selectExpr("*", f"explode(array({literals(LANGUAGES)})) AS lang")
-        .selectExpr(
-            "*",
-            f"{_board_entry()} AS entry",
-            f"explode(array_append({LINE_REFS}, {_ALL_LINES})) AS line_ref",
-        )
+        .selectExpr("*", f"{_board_entry()} AS entry")
+        .selectExpr("*", _BY_LINE)
         .groupBy("stop_id", "stop_name", "line_ref", "lang")
         .agg(
             expr(f"concat_ws('\\n', {say('stop', 'stop_id', 'stop_name')}, {listed}) AS board"),
             expr("bool_or(has_upcoming_bus) AS has_bus"),
-            expr("sort_array(collect_set(line_label)) AS labels"),
-        )
-    )
-    return (
-        per_stop.selectExpr("*", f"{words('stop_name')} AS name")
-        .selectExpr("*", "explode(array(stop_id, name)) AS place")
-        .groupBy("place", "line_ref", "lang")
-        .agg(
-            expr("count(*) AS stops"),
-            expr("min(coalesce(nullif(stop_name, ''), stop_id)) AS place_name"),
-            expr("if(min(labels) = max(labels), min(labels), NULL) AS common_labels"),
-            expr("min(struct(stop_id, has_bus, board)) AS first_stop"),
         )
-        .selectExpr("* EXCEPT (first_stop)", "first_stop.*")
     )
 
 

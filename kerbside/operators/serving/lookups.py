@@ -10,6 +10,7 @@ from pyspark.sql.functions import expr
 from kerbside.functions.numbers import integer, nearest_minutes, whole_minutes
 from kerbside.functions.text import non_blank, trimmed
 from kerbside.operators.common.keyed import look_up
+from kerbside.operators.network.catalog import Catalog, with_line_labels
 from kerbside.operators.network.service_calendar import day_window
 from kerbside.operators.serving.alerts import ALERT_COLUMNS, ALERT_TEXTS
 from kerbside.operators.serving.measures import in_window
@@ -73,6 +74,18 @@ def stop_boards(requests: DataFrame, board: DataFrame) -> DataFrame:
     )
 
 
+def scheduled_lines(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """The lines of each stop whose board is asked for, which is known even if it is not polled."""
+    asked = requests.where("intent = 'board'").selectExpr("request_id", _ASKED_STOP)
+    stops = with_line_labels(catalog.stops, catalog.stop_lines)
+    return look_up(asked, stops, ["stop_id"]).selectExpr(
+        "request_id",
+        "if(line_labels IS NULL, 'unknown_stop', 'answered') AS status",
+        "stop_name",
+        "coalesce(line_labels, array()) AS line_labels",
+    )
+
+
 def line_alerts(requests: DataFrame, service: DataFrame) -> DataFrame:
     """Whether a line has an active alert, and which."""
     asked = requests.where("intent = 'alert'").selectExpr("request_id", _ASKED_LINE)

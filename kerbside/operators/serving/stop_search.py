@@ -10,7 +10,7 @@ from pyspark.sql.functions import expr
 from kerbside.functions.text import folded
 from kerbside.operators.common.keyed import look_up
 from kerbside.operators.common.substrings import find_needles
-from kerbside.operators.network.catalog import with_line_labels
+from kerbside.operators.network.catalog import Catalog, with_line_labels
 
 
 def matching_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
@@ -24,11 +24,11 @@ def matching_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def lines_at_named_stops(requests: DataFrame, stops: DataFrame, stop_lines: DataFrame) -> DataFrame:
+def lines_at_named_stops(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """The lines at the stops in the zone that each search finds; 'ask_back' if those differ."""
-    searches, zone_stops = _searches(requests), stops.where("in_scope")
+    searches, zone_stops = _searches(requests), catalog.stops.where("in_scope")
     labels_by_name = (
-        with_line_labels(_by_name(zone_stops), stop_lines)
+        with_line_labels(_by_name(zone_stops), catalog.stop_lines)
         .selectExpr("*", "sha2(to_json(line_labels), 256) AS label_set")
         .selectExpr("name", "label_set", "posexplode_outer(line_labels) AS (position, label)")
         .groupBy("name", "label")

@@ -76,7 +76,7 @@ def silver_incremental_append(
     for run_no, new_replies in enumerate([is_early, f"NOT {is_early}", None], start=1):
         if new_replies:
             ingest.append_polls(data.lake, landed.where(new_replies))
-        run = next_bus.load_silver(data.lake, data.stored_catalog)
+        run = next_bus.load_silver(data.lake, data.stored_catalog, keep_rejects=False)
         total_rows, mark = next_bus.silver_state(data.lake)
         runs.append((run_no, run.polls_read, run.inserted, total_rows, mark))
     return _report(spark, runs, _RUN_COLUMNS)

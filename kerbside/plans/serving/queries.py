@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit
 
 from kerbside.functions.literals import literal
 from kerbside.jobs import next_bus as next_bus_jobs
@@ -43,7 +44,8 @@ def gold_eta_partial_rebuild(
     earlier = replace(settings, as_of=settings.now() - EARLIER_RUN)
     runs = [(earlier, f"ingested_at < {literal(earlier.now())}"), (settings, "true")]
     for run_no, (judged_by, landed) in enumerate(runs, start=1):
-        next_bus_jobs.replace_stops(data.lake, _next_bus_board(data, judged_by, landed), run_no)
+        board = _next_bus_board(data, judged_by, landed).withColumn("written_by_run", lit(run_no))
+        next_bus_jobs.replace_stops(data.lake, board, tables.NEXT_BUS_BY_RUN)
     return data.lake.read(tables.NEXT_BUS_BY_RUN)
 
 
@@ -114,6 +116,12 @@ def request_stop_board(spark: SparkSession, folder: str, settings: Settings = RE
     return lookups.stop_boards(data.read("rider_requests"), _next_bus_board(data, settings))
 
 
+def request_stop_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """List the scheduled lines of each stop whose board was requested, polled or not."""
+    data = Extract(spark, folder)
+    return lookups.scheduled_lines(data.read("rider_requests"), data.catalog)
+
+
 def request_stop_search(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Find all stops whose name contains each searched text."""
     data = Extract(spark, folder, settings)
@@ -125,8 +133,7 @@ def request_lines_by_name(
 ) -> DataFrame:
     """Answer which lines call at each stop that was searched by name."""
     data = Extract(spark, folder, settings)
-    requests = data.read("rider_requests")
-    return stop_search.lines_at_named_stops(requests, data.stops, data.stop_lines)
+    return stop_search.lines_at_named_stops(data.read("rider_requests"), data.catalog)
 
 
 def request_line_alert(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.jobs.ingest import ingest_replies
+from kerbside.jobs.stop_line import run_daily
 from kerbside.operators.polls.replies import accepted_polls
-from kerbside.operators.serving.alerts import known_lines
+from kerbside.operators.serving.alerts import ALERT_COLUMNS, known_lines
+from kerbside.operators.serving.stop_line import ARRIVAL_COLUMNS
 from kerbside.plans.extract import REPLAY, Extract
 from kerbside.settings import Settings
 from kerbside.sources import tables
@@ -32,7 +35,8 @@ def stream_silver_arrivals(
 ) -> DataFrame:
     """Turn polls into bus facts, storing each row key once."""
     data = Extract(spark, folder, settings)
-    arrivals.store_bus_facts(data.lake, _poll_stream(data), data.stored_catalog).awaitTermination()
+    polls = _poll_stream(data)
+    arrivals.store_bus_facts(data.lake, polls, lambda: data.stored_catalog).awaitTermination()
     return data.lake.read(tables.BUS_FACTS)
 
 
@@ -40,10 +44,23 @@ def stream_gold_eta(spark: SparkSession, folder: str, settings: Settings = REPLA
     """Keep the next-bus table current; an empty poll clears the buses of its stop."""
     data = Extract(spark, folder, settings)
     polls = _poll_stream(data)
-    arrivals.serve_next_bus(data.lake, polls, data.catalog, settings).awaitTermination()
+    arrivals.serve_next_bus(data.lake, polls, lambda: data.catalog, settings).awaitTermination()
     return data.lake.read(tables.NEXT_BUS)
 
 
+def stream_stop_line_service(
+    spark: SparkSession, folder: str, settings: Settings = REPLAY
+) -> DataFrame:
+    """After the daily job, keep the buses and alerts of each stop, line and direction current."""
+    data = Extract(spark, folder, settings)
+    ingest_replies(data.lake, data.read("raw_arrivals"), data.read("raw_feeds"))
+    run_daily(data.lake, data.feed, settings)
+    replies = data.lake.stream(tables.BRONZE_REPLIES)
+    arrivals.serve_stop_lines(data.lake, replies, settings).awaitTermination()
+    service = data.lake.read(tables.STOP_LINE_SERVICE)
+    return service.selectExpr(*tables.STOP_LINE_SERVICE.key, *ARRIVAL_COLUMNS, *ALERT_COLUMNS)
+
+
 def stream_arrivals_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Count polls and arrivals per stop and minute."""
     data = Extract(spark, folder)
@@ -66,8 +83,8 @@ def stream_alerts_refresh(
 ) -> DataFrame:
     """Apply alert snapshots to the alert table and to every line's active alert."""
     data = Extract(spark, folder, settings)
-    lines = known_lines(data.feed.routes)
-    alerts.track_alerts(data.lake, data.stream("raw_feeds"), lines, settings).awaitTermination()
+    replies, lines = data.stream("raw_feeds"), known_lines(data.feed.routes)
+    alerts.track_alerts(data.lake, replies, lambda: lines, settings).awaitTermination()
     return data.lake.read(tables.LINE_ALERTS)
 
 
@@ -76,7 +93,8 @@ def stream_stop_freshness(
 ) -> DataFrame:
     """Flag the stops that have gone too long without a good poll."""
     data = Extract(spark, folder, settings)
-    monitors.watch_freshness(data.lake, _poll_stream(data), data.stops, settings).awaitTermination()
+    polls = _poll_stream(data)
+    monitors.watch_freshness(data.lake, polls, lambda: data.stops, settings).awaitTermination()
     return data.lake.read(tables.STOP_FRESHNESS)
 
 

@@ -14,6 +14,11 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # The hub stop is worth splitting even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Polls and facts compress so well that a megabyte of them is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # A per-minute job has more stages than the default cache of generated code can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -3,4 +3,7 @@
 Spark's checkpoints decide which files a batch holds, and every sink here is idempotent, so a
 restart loses and repeats nothing. No job uses a watermark: replies can be days late and must
 still count, so keys that were seen are kept in date-partitioned tables instead of in memory.
+
+Catalogue tables are passed as functions and asked for in every batch, because a stream outlives
+the daily load.
 """

@@ -1,5 +1,7 @@
 """The stream of alert snapshots."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,15 +16,15 @@ from kerbside.streaming.runner import start
 def track_alerts(
     lake: Lakehouse,
     replies: DataFrame,
-    lines: DataFrame,
+    lines: Callable[[], DataFrame],
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
     """In each batch, update the stored alerts and then every line's active alert."""
 
     def store(batch: DataFrame) -> None:
-        store_alerts(lake, batch, lines)
-        per_line = with_alerts(lines.selectExpr("line_id"), lake.read(tables.ALERTS), settings)
-        lake.replace(tables.LINE_ALERTS, per_line)
+        known = lines().selectExpr("line_id")
+        store_alerts(lake, batch, known)
+        lake.replace(tables.LINE_ALERTS, with_alerts(known, lake.read(tables.ALERTS), settings))
 
     return start("track_alerts", lake, replies, store, every)

@@ -1,5 +1,7 @@
 """Streams that carry polls from landing to the serving tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,12 +25,12 @@ def ingest_polls(lake: Lakehouse, replies: DataFrame, every: str | None = None)
 
 
 def store_bus_facts(
-    lake: Lakehouse, polls: DataFrame, catalog: Catalog, every: str | None = None
+    lake: Lakehouse, polls: DataFrame, catalog: Callable[[], Catalog], every: str | None = None
 ) -> StreamingQuery:
     """Append each bus fact once, however late its poll is replayed."""
 
     def store(batch: DataFrame) -> None:
-        lake.append_new(tables.BUS_FACTS, bus_facts(spread(batch), catalog))
+        lake.append_new(tables.BUS_FACTS, bus_facts(spread(batch), catalog()))
 
     return start("store_bus_facts", lake, polls, store, every)
 
@@ -36,7 +38,7 @@ def store_bus_facts(
 def serve_next_bus(
     lake: Lakehouse,
     polls: DataFrame,
-    catalog: Catalog,
+    catalog: Callable[[], Catalog],
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -49,7 +51,7 @@ def serve_next_bus(
         touched = batch.selectExpr("request_stop_id", "request_stop_id AS stop_id").distinct()
         newest = lake.read(tables.NEWEST_POLLS).join(touched, "request_stop_id", "left_semi")
         untouched = lake.read(tables.NEXT_BUS).join(touched, "stop_id", "left_anti")
-        board = next_bus.from_newest_polls(newest, catalog, settings)
+        board = next_bus.from_newest_polls(newest, catalog(), settings)
         lake.replace(tables.NEXT_BUS, board.unionByName(next_bus.judged_anew(untouched, settings)))
 
     return start("serve_next_bus", lake, polls, store, every)

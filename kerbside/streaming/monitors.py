@@ -1,5 +1,7 @@
 """Streams that keep the monitoring tables current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +39,20 @@ def count_arrivals(lake: Lakehouse, polls: DataFrame, every: str | None = None)
 def watch_freshness(
     lake: Lakehouse,
     polls: DataFrame,
-    stops: DataFrame,
+    stops: Callable[[], DataFrame],
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each stop's latest poll time, and judge all stops anew in every batch."""
+    """Keep each stop's latest poll time, and judge all stops anew in every batch.
+
+    While nothing lands at all there is no batch, so an alarm should also watch ``last_poll_at``.
+    """
 
     def store(batch: DataFrame) -> None:
         known = lake.read(tables.STOP_FRESHNESS).where("last_poll_at IS NOT NULL")
         times = known.selectExpr("stop_id", "last_poll_at").union(poll_times(spread(batch)))
         latest = times.groupBy("stop_id").agg(expr("max(last_poll_at) AS last_poll_at"))
-        lake.replace(tables.STOP_FRESHNESS, monitoring.freshness(latest, stops, settings))
+        lake.replace(tables.STOP_FRESHNESS, monitoring.freshness(latest, stops(), settings))
 
     return start("watch_freshness", lake, polls, store, every)
 

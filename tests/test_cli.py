@@ -31,7 +31,7 @@ def test_next_bus_commands(run, lake, odd_folder):
     assert run("export-map", "--feed", odd_folder)["markers"] == 10
 
 
-def test_stop_line_commands(run, lake, odd_folder):
+def test_stop_line_commands(spark, run, lake, odd_folder, tmp_path):
     landings = [f"{odd_folder}/raw_{name}.parquet" for name in ("arrivals", "feeds")]
     run("ingest-replies", "--landings", *landings)
     run("daily", "--feed", odd_folder)
@@ -40,6 +40,10 @@ def test_stop_line_commands(run, lake, odd_folder):
     run("merge-alerts")
     assert_same(lake.read(tables.STOP_LINE_SERVICE), expected("gold_stop_line_build", odd_folder))
 
+    requests = f"{odd_folder}/rider_requests.parquet"
+    folders = run("answer-requests", "--landing", requests, "--answers", str(tmp_path / "answers"))
+    assert_same(spark.read.parquet(folders["line_etas"]), expected("request_line_eta", odd_folder))
+
 
 def test_a_query_can_be_written_to_a_folder(spark, odd_folder, tmp_path):
     output = str(tmp_path / "result")

@@ -79,6 +79,14 @@ def test_poll_times_are_local_unless_they_name_a_zone(check):
     check(times.poll_time, readable | dict.fromkeys(other))
 
 
+def test_vote_times_need_an_offset(check):
+    readable = {
+        "2026-07-13T10:19:32.25+02:00": utc(2026, 7, 13, 8, 19, 32, 250_000),
+        "2026-07-13T10:19+0200": utc(2026, 7, 13, 8, 19),
+    }
+    check(times.offset_time, readable | dict.fromkeys(["2026-07-13T10:19", "1969-07-13T10:19Z"]))
+
+
 def test_calendar_parts_do_not_follow_the_session_zone(check):
     late = utc(2026, 10, 22, 22, 30)
     days = {late: date(2026, 10, 22), utc(1969, 12, 31, 1): date(1969, 12, 31)}

@@ -59,6 +59,7 @@ def test_an_empty_poll_clears_the_board_and_no_poll_time_keeps_it(lake, land, od
     land(reply("arrives", 101, "{}"))
     with pytest.raises(EmptyResultError):
         next_bus.transform(lake, REPLAY)
+    next_bus.transform(lake, REPLAY, by_stop=True)
     assert line_12() == [(None, True)]
 
 

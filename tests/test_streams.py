@@ -51,7 +51,7 @@ def test_polls_and_failed_calls_are_stored_once(replay, lake, odd_folder):
 
 def test_each_bus_fact_is_stored_once(replay, lake, odd):
     def start(stream):
-        return arrivals.store_bus_facts(lake, accepted_polls(stream), odd.stored_catalog)
+        return arrivals.store_bus_facts(lake, accepted_polls(stream), lambda: odd.stored_catalog)
 
     stored = replay("raw_arrivals", start, tables.BUS_FACTS)
     candidates = expected("bus_fact_candidates", odd.folder)
@@ -61,7 +61,8 @@ def test_each_bus_fact_is_stored_once(replay, lake, odd):
 
 def test_the_newest_poll_wins_whenever_it_lands(replay, lake, odd):
     def start(stream):
-        return arrivals.serve_next_bus(lake, accepted_polls(stream), odd.stored_catalog, REPLAY)
+        polls = accepted_polls(stream)
+        return arrivals.serve_next_bus(lake, polls, lambda: odd.stored_catalog, REPLAY)
 
     board = replay("raw_arrivals", start, tables.NEXT_BUS)
     assert_same(board, expected("stream_gold_eta", odd.folder))
@@ -77,7 +78,7 @@ def test_copies_in_later_batches_are_not_counted(replay, lake, odd_folder):
 
 def test_freshness_keeps_the_greatest_poll_time(replay, lake, odd):
     def start(stream):
-        return monitors.watch_freshness(lake, accepted_polls(stream), odd.stops, REPLAY)
+        return monitors.watch_freshness(lake, accepted_polls(stream), lambda: odd.stops, REPLAY)
 
     ages = replay("raw_arrivals", start, tables.STOP_FRESHNESS)
     assert_same(ages, expected("stream_stop_freshness", odd.folder))
@@ -93,7 +94,7 @@ def test_late_facts_split_the_stored_gaps(replay, lake, odd_folder):
 
 def test_only_the_latest_snapshot_of_a_feed_stays(replay, lake, odd):
     def start(stream):
-        return alerts.track_alerts(lake, stream, known_lines(odd.feed.routes), REPLAY)
+        return alerts.track_alerts(lake, stream, lambda: known_lines(odd.feed.routes), REPLAY)
 
     per_line = replay("raw_feeds", start, tables.LINE_ALERTS)
     assert_same(per_line, expected("stream_alerts_refresh", odd.folder))
