@@ -7,8 +7,8 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
-from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -201,7 +201,7 @@ def merge_arrivals(run: Run) -> dict:
 @_command("--lake", "--since")
 def merge_alerts(run: Run) -> dict:
     """Store the latest alerts and merge them into the serving table."""
-    lines = run.lake.read(tables.LINES)
+    lines = run.stored_catalog().lines
     return stop_line.run_alerts(run.lake, run.bronze_replies(), lines, run.settings)
 
 
@@ -308,8 +308,10 @@ def stream_frequencies(run: Run) -> StreamingQuery:
 @_command("--lake", "--every")
 def stream_alerts(run: Run) -> StreamingQuery:
     """Stream bronze replies into the alerts and each line's active alert."""
-    replies, lines = run.lake.stream(tables.BRONZE_REPLIES), partial(run.lake.read, tables.LINES)
-    return alerts.track_alerts(run.lake, replies, lines, run.settings, run.args.every)
+    replies = run.lake.stream(tables.BRONZE_REPLIES)
+    return alerts.track_alerts(
+        run.lake, replies, lambda: run.stored_catalog().lines, run.settings, run.args.every
+    )
 
 
 @_command("--lake", "--every")
@@ -321,8 +323,10 @@ def stream_minute_counts(run: Run) -> StreamingQuery:
 @_command("--lake", "--every")
 def stream_freshness(run: Run) -> StreamingQuery:
     """Stream bronze polls into the age of each stop's data."""
-    polls, stops = run.lake.stream(tables.BRONZE_POLLS), partial(run.lake.read, tables.STOPS)
-    return monitors.watch_freshness(run.lake, polls, stops, run.settings, run.args.every)
+    polls = run.lake.stream(tables.BRONZE_POLLS)
+    return monitors.watch_freshness(
+        run.lake, polls, lambda: run.stored_catalog().stops, run.settings, run.args.every
+    )
 
 
 @_command(*_LANDED, "--every")
@@ -363,7 +367,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     try:
         outcome = args.handler(Run(args, SparkSession.getActiveSession() or build_session()))
-    except KerbsideError as error:
+    except (KerbsideError, AnalysisException) as error:
         print(f"kerbside: {error}", file=sys.stderr)
         return 1
     if isinstance(outcome, StreamingQuery):

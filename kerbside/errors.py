@@ -9,6 +9,10 @@ class InvalidFeedError(KerbsideError):
     """A schedule feed lacks a file, a column or the directions that the jobs depend on."""
 
 
+class MissingTableError(KerbsideError):
+    """A job was started before the job whose table it needs had ever run."""
+
+
 class EmptyResultError(KerbsideError):
     """A job produced nothing where nothing means that its input is broken."""
 

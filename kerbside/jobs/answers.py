@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from kerbside.jobs.catalog import stored_catalog
+from kerbside.jobs.integrity import require_written
 from kerbside.operators.chat import answering
 from kerbside.operators.serving import lookups, stop_search
 from kerbside.session import side_by_side
@@ -13,7 +14,12 @@ from kerbside.sources.lakehouse import Lakehouse
 
 
 def answer_requests(lake: Lakehouse, requests: DataFrame, output: str) -> dict[str, str]:
-    """Write the answers to each kind of lookup to a new folder under ``output``, and name those."""
+    """Write the answers to each kind of lookup to a new folder under ``output``, and name those.
+
+    Boards come from the next-bus table and polylines from the map export; where those jobs are not
+    run, such requests find nothing.
+    """
+    require_written(lake, tables.STOP_LINE_SERVICE)
     service, catalog = lake.read(tables.STOP_LINE_SERVICE), stored_catalog(lake)
     answers = {
         "line_etas": lookups.line_etas(requests, service),
@@ -33,6 +39,7 @@ def answer_requests(lake: Lakehouse, requests: DataFrame, output: str) -> dict[s
 
 def answer_questions(lake: Lakehouse, messages: DataFrame, output: str) -> dict[str, str]:
     """Write a reply to every free-text question to the new folder ``output``."""
-    service, stops = lake.read(tables.STOP_LINE_SERVICE), lake.read(tables.STOPS)
+    require_written(lake, tables.STOP_LINE_SERVICE)
+    service, stops = lake.read(tables.STOP_LINE_SERVICE), stored_catalog(lake).stops
     answering.answer_questions(messages, service, stops).write.parquet(output)
     return {"replies": output}

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from kerbside.functions.numbers import stop_number
+from kerbside.jobs.integrity import require_written
 from kerbside.operators.network import catalog as operators
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.network.feed_checks import require_directions
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def stored_catalog(lake: Lakehouse) -> Catalog:
-    """The catalogue as the last load left it."""
+    """The catalogue as the last load left it; ``MissingTableError`` if there was none."""
+    require_written(lake, tables.STOPS, tables.LINES, tables.STOP_LINES)
     return Catalog(lake.read(tables.STOPS), lake.read(tables.LINES), lake.read(tables.STOP_LINES))
 
 

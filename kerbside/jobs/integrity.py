@@ -1,10 +1,17 @@
-"""Checks that a job runs on what it has stored."""
+"""Checks that a job runs on the stored tables before and after its work."""
 
-from kerbside.errors import DuplicateKeyError
+from kerbside.errors import DuplicateKeyError, MissingTableError
 from kerbside.operators.common.keyed import repeated_keys
 from kerbside.sources.lakehouse import Lakehouse, Table
 
 
+def require_written(lake: Lakehouse, *needed: Table) -> None:
+    """Raise ``MissingTableError`` rather than let a job take a missing table for an empty one."""
+    missing = [table.name for table in needed if not lake.is_written(table)]
+    if missing:
+        raise MissingTableError(f"not loaded yet: {', '.join(missing)}")
+
+
 def require_unique_keys(lake: Lakehouse, table: Table) -> None:
     """Raise ``DuplicateKeyError``, with an example, if the table holds any key twice."""
     example = repeated_keys(lake.read(table), table.key).first()

@@ -13,8 +13,9 @@ from kerbside.jobs.ingest import ingest_polls
 from kerbside.jobs.integrity import require_unique_keys
 from kerbside.operators.common.keyed import repeated_keys
 from kerbside.operators.network.catalog import Catalog
-from kerbside.operators.polls.latest import latest_poll_times
+from kerbside.operators.polls.arrivals import poll_times
 from kerbside.operators.polls.observations import observations, rejects, resolved_rows
+from kerbside.operators.polls.replies import newest_per_stop
 from kerbside.operators.serving import next_bus
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
@@ -33,6 +34,7 @@ CHAIN_TABLES = (
     tables.STOP_LINES,
     tables.NEXT_BUS,
 )
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 @dataclass(frozen=True)
@@ -80,18 +82,27 @@ def quarantine(lake: Lakehouse, resolved: DataFrame) -> dict[str, int]:
     return reasons
 
 
-def high_water_mark(lake: Lakehouse) -> datetime | None:
-    """When the last poll that gave a stored observation had landed."""
-    return silver_state(lake)[1]
+def size_and_mark(lake: Lakehouse, table: Table) -> tuple[int, datetime | None]:
+    """A table's number of rows, and its high-water mark: the greatest ``ingested_at`` in it."""
+    if not lake.is_written(table):
+        return 0, None
+    count, micros = lake.read(table).selectExpr("count(*)", "unix_micros(max(ingested_at))").first()
+    return count, _EPOCH + timedelta(microseconds=micros) if count else None
 
 
-def silver_state(lake: Lakehouse) -> tuple[int, datetime | None]:
-    """The number of stored observations, and their high-water mark."""
-    if not lake.is_written(tables.OBSERVATIONS):
-        return 0, None
-    stored = lake.read(tables.OBSERVATIONS)
-    count, micros = stored.selectExpr("count(*)", "unix_micros(max(ingested_at))").first()
-    return count, datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+def _unread_polls(lake: Lakehouse, table: Table, incremental: bool) -> DataFrame:
+    """The bronze polls past the table's high-water mark, or all of them."""
+    mark = size_and_mark(lake, table)[1] if incremental else None
+    if mark is None:
+        return lake.read(tables.BRONZE_POLLS)
+    return lake.read(tables.BRONZE_POLLS, since=mark.date()).where(f"ingested_at > {literal(mark)}")
+
+
+def keep_newest_polls(lake: Lakehouse, polls: DataFrame) -> DataFrame:
+    """Update and return the newest poll of each stop, so that no run searches bronze for it."""
+    candidates = lake.read(tables.NEWEST_POLLS).unionByName(polls)
+    lake.replace(tables.NEWEST_POLLS, newest_per_stop(candidates))
+    return lake.read(tables.NEWEST_POLLS)
 
 
 def load_silver(
@@ -102,10 +113,7 @@ def load_silver(
     A poll that reaches bronze with an ``ingested_at`` below the mark is found only by a full
     run, which adds nothing twice. The streaming jobs have no such gap.
     """
-    mark = high_water_mark(lake) if incremental else None
-    polls = lake.read(tables.BRONZE_POLLS, since=mark and mark.date())
-    if mark:
-        polls = polls.where(f"ingested_at > {literal(mark)}")
+    polls = _unread_polls(lake, tables.OBSERVATIONS, incremental)
     polls_read = polls.count()
     if not polls_read:
         return SilverRun(0, 0, 0)
@@ -138,9 +146,11 @@ def transform(
     """The per-minute job: bronze to silver to gold, each read from storage."""
     catalog = stored_catalog(lake)
     # Bronze is listed for gold first, so silver cannot lack a poll that gold takes as the newest.
-    newest = latest_poll_times(lake.read(tables.BRONZE_POLLS))
+    polls = _unread_polls(lake, tables.NEWEST_POLLS, incremental)
     run, latest = side_by_side(
-        lake.spark, lambda: load_silver(lake, catalog, incremental), lambda: staged(newest)
+        lake.spark,
+        lambda: load_silver(lake, catalog, incremental),
+        lambda: staged(poll_times(keep_newest_polls(lake, polls))),
     )
     observed = lake.read(tables.OBSERVATIONS, lake.partitions_of(tables.OBSERVATIONS, latest))
     store = replace_stops if by_stop else rebuild_gold

@@ -14,7 +14,7 @@ from kerbside.functions.literals import literal
 from kerbside.jobs import catalog as catalog_jobs
 from kerbside.jobs.frequencies import refresh_frequencies
 from kerbside.jobs.ingest import ingest_replies
-from kerbside.jobs.integrity import require_unique_keys
+from kerbside.jobs.integrity import require_unique_keys, require_written
 from kerbside.operators.common.keyed import merge_columns
 from kerbside.operators.polls.facts import poll_facts
 from kerbside.operators.polls.replies import accepted_polls
@@ -63,6 +63,7 @@ def run_arrivals(
         settings: What the run is judged by.
         history: Poll facts from before these tables existed, to count toward the frequencies.
     """
+    require_written(lake, tables.SERVED_STOPS, tables.SERVICE_CALENDAR)
     served, calendar = lake.read(tables.SERVED_STOPS), lake.read(tables.SERVICE_CALENDAR)
     polls = accepted_polls(replies)
     facts = poll_facts(polls, catalog_jobs.stored_catalog(lake), served, calendar)

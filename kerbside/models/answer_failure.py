@@ -15,7 +15,7 @@ from kerbside.functions.literals import literal
 from kerbside.operators.chat.quality import IS_SUCCESS, timed_answers
 
 FEATURES = 1 << 14
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 10
 L2_PENALTY = 0.002
 # Scores are ranked to this many decimals when the area under the ROC curve is measured.
 _SCORE_DECIMALS = 5

@@ -17,6 +17,11 @@ from kerbside.operators.serving.lookups import LINE_REFS, lines_by_ref
 from kerbside.operators.serving.measures import ARRIVING_NOW_S, in_window
 from kerbside.operators.serving.stop_line import FREQUENCY_COLUMNS
 
+# Stops on both sides of a street share a name, and a reply covers them all. Where more than this
+# many fit, the rider is asked for the stop number instead.
+MOST_STOPS_IN_A_REPLY = 4
+
+_PLACE_LINE = ["place", "line_ref"]
 _ALL_LINES = "'*'"
 _BY_LINE = f"explode(array_union({LINE_REFS}, array({_ALL_LINES}))) AS line_ref"
 
@@ -34,9 +39,10 @@ def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame)
     )
     lines = lines_by_ref(service, "day_type", *FREQUENCY_COLUMNS, *ALERT_COLUMNS)
     known = look_up(look_up(asked, lines, ["line_ref"]), _places(service), ["place"])
-    located = look_up(known, _stops_by_line(service), ["place", "line_ref"])
+    fitting = _stops_by_line(service)
+    located = look_up(known, fitting, _PLACE_LINE)
     return (
-        look_up(located, _boards(service), ["stop_id", "line_ref", "lang"])
+        look_up(located, _boards(service, fitting), [*_PLACE_LINE, "lang"])
         .selectExpr(
             "*",
             f"coalesce(asked_window, {day_window('answer.day_type')}) AS day_window",
@@ -68,6 +74,7 @@ def _reply() -> str:
         ("intent = 'alert' AND answer.alert_active", "answered", say("alert", label, alert)),
         ("intent = 'alert'", "answered", say("no_alert", label)),
         (f"{about_line} AND headway IS NULL", "not_enough_data", say("not_enough_data", label)),
+        (f"{about_line} AND headway < 1", "answered", say("high_frequency", label, window)),
         (about_line, "answered", say("frequency", label, "round(headway, 1)", window)),
         ("place IS NULL", "ask_back", say("which_stop")),
         ("place_name IS NULL", "unknown_stop", say("unknown_stop")),
@@ -77,7 +84,11 @@ def _reply() -> str:
             "answered",
             say("lines", "place_name", "array_join(common_labels, ', ')"),
         ),
-        ("stops > 1", "ask_back", say("which_of_stops", "stops", "place_name")),
+        (
+            f"intent = 'lines' OR stops > {MOST_STOPS_IN_A_REPLY}",
+            "ask_back",
+            say("which_of_stops", "stops", "place_name"),
+        ),
         ("has_bus", "answered", "board"),
         ("NOT has_bus", "no_bus", "board"),
     ]
@@ -113,16 +124,16 @@ def _stops_by_line(service: DataFrame) -> DataFrame:
     """Per place and line, how many ``stops`` fit, and the ``stop_id`` if only one does."""
     return (
         _with_place(service.selectExpr("*", _BY_LINE))
-        .groupBy("place", "line_ref")
+        .groupBy(*_PLACE_LINE)
         .agg(expr("count(DISTINCT stop_id) AS stops"), expr("min(stop_id) AS first_stop"))
         .selectExpr("place", "line_ref", "stops", "if(stops = 1, first_stop, NULL) AS stop_id")
     )
 
 
-def _boards(service: DataFrame) -> DataFrame:
-    """The text of the ``board`` of each stop, line and language."""
+def _boards(service: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Per place, line and language, the text of the ``board`` of each stop that fits."""
     listed = "sort_array(collect_list(struct(line_label, line_id, direction_id, entry))).entry"
-    return (
+    per_stop = (
         service.selectExpr("*", f"explode(array({literals(LANGUAGES)})) AS lang")
         .selectExpr("*", f"{_board_entry()} AS entry")
         .selectExpr("*", _BY_LINE)
@@ -132,6 +143,15 @@ def _boards(service: DataFrame) -> DataFrame:
             expr("bool_or(has_upcoming_bus) AS has_bus"),
         )
     )
+    few = fitting.where(f"stops <= {MOST_STOPS_IN_A_REPLY}")
+    return (
+        look_up(_with_place(per_stop), few, _PLACE_LINE, "left_semi")
+        .groupBy(*_PLACE_LINE, "lang")
+        .agg(
+            expr("concat_ws('\\n', sort_array(collect_list(board))) AS board"),
+            expr("bool_or(has_bus) AS has_bus"),
+        )
+    )
 
 
 def _board_entry() -> str:

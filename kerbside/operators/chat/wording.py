@@ -42,6 +42,11 @@ SENTENCES = {
         "Line %s is observed every %s min %s.",
         "%1$s번은 %3$s에 %2$s분 간격으로 관측돼요.",
     ),
+    "high_frequency": (
+        "Veo buses de la línea %s con menos de un minuto de diferencia %s.",
+        "I see buses of line %s less than a minute apart %s.",
+        "%s번은 %s에 1분 미만 간격으로 관측돼요.",
+    ),
     "not_enough_data": (
         "Aún faltan observaciones para dar la frecuencia de la línea %s.",
         "There are too few observations yet to give the frequency of line %s.",

@@ -1,6 +1,7 @@
 """Picking, looking up and merging rows by key."""
 
 from collections.abc import Collection, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
@@ -17,7 +18,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, limit: int =
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["left", "inner", "left_semi"] = "left",
 ) -> DataFrame:
     """Join rows that may have a hot key to a lookup of any size. Null keys match nothing.
 
@@ -25,12 +29,19 @@ def look_up(
     the hot key, but it does so only when both sides come straight from a shuffle, which a lookup
     that was just grouped by the same keys does not. The null-safe comparison hashes the keys
     differently and so gives the lookup that shuffle.
+
+    An inner lookup is a filtered left join, so that Spark never broadcasts the rows instead,
+    as it would when their files are well compressed.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    columns = [f"{name} AS {renamed.get(name, name)}" for name in lookup.columns]
-    keyed = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).selectExpr(*columns)
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(keyed, expr(condition), how).drop(*renamed.values())
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    keyed = lookup.where(has_key).withColumnsRenamed(renamed)
+    if how == "inner":
+        joined = rows.join(keyed, expr(same_key), "left").where(f"{has_key} AND {same_key}")
+    else:
+        joined = rows.join(keyed, expr(same_key), how)
+    return joined.drop(*renamed.values())
 
 
 def merge_columns(

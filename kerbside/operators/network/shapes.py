@@ -70,22 +70,27 @@ def clipped(shapes: DataFrame, zone: Zone) -> DataFrame:
 def thinned(shapes: DataFrame, tolerance: float = THINNING_DEGREES) -> DataFrame:
     """Drop the points that lie within the tolerance of the last point kept; both ends survive.
 
-    Appending to an array copies it, so the fold works through short blocks, each starting from
-    the last point that the blocks before it kept. That keeps long shapes close to linear.
+    Spark copies a fold's state at every step. So the state is only the last point kept and one
+    character per point, and an inner fold over short blocks keeps even that from growing.
     """
-    moved = f"""greatest(abs(p.lon - element_at(kept, -1).lon),
-                         abs(p.lat - element_at(kept, -1).lat)) > {literal(tolerance)}"""
-    thinned_block = f"""aggregate(
+    moved = f"greatest(abs(p.lon - s.last.lon), abs(p.lat - s.last.lat)) > {literal(tolerance)}"
+    after_block = f"""aggregate(
         slice(points, block_start, {_THINNING_BLOCK}),
-        array(element_at(element_at(blocks, -1), -1)),
-        (kept, p) -> if({moved}, concat(kept, array(p)), kept))"""
-    kept_points = f"""aggregate(
+        struct(before.last AS last, '' AS marks),
+        (s, p) -> if({moved},
+            struct(p AS last, concat(s.marks, '+') AS marks),
+            struct(s.last AS last, concat(s.marks, '-') AS marks)),
+        s -> struct(s.last AS last, concat(before.marks, s.marks) AS marks))"""
+    marks = f"""aggregate(
         sequence(1, size(points), {_THINNING_BLOCK}),
-        array(array(get(points, 0))),
-        (blocks, block_start) -> concat(blocks, array({thinned_block})),
-        blocks -> concat(blocks[0], flatten(transform(blocks, b -> slice(b, 2, size(b))))))"""
+        struct(get(points, 0) AS last, '' AS marks),
+        (before, block_start) -> {after_block},
+        s -> split(s.marks, ''))"""
+    # As the argument of a lambda the marks are computed once, not again for every point.
+    spaced = f"""transform(array({marks}),
+        marks -> filter(points, (p, i) -> i = 0 OR marks[i] = '+'))[0]"""
     return (
-        shapes.selectExpr("*", f"{kept_points} AS spaced")
+        shapes.selectExpr("*", f"{spaced} AS spaced")
         .withColumn(
             "points",
             expr("""CASE WHEN size(points) <= 2 THEN points

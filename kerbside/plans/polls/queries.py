@@ -77,7 +77,7 @@ def silver_incremental_append(
         if new_replies:
             ingest.append_polls(data.lake, landed.where(new_replies))
         run = next_bus.load_silver(data.lake, data.stored_catalog, keep_rejects=False)
-        total_rows, mark = next_bus.silver_state(data.lake)
+        total_rows, mark = next_bus.size_and_mark(data.lake, tables.OBSERVATIONS)
         runs.append((run_no, run.polls_read, run.inserted, total_rows, mark))
     return _report(spark, runs, _RUN_COLUMNS)
 

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.jobs.frequencies import refresh_frequencies
 from kerbside.jobs.ingest import append_polls
+from kerbside.jobs.next_bus import keep_newest_polls
 from kerbside.jobs.stop_line import run_alerts, run_arrivals
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.polls.facts import bus_facts
-from kerbside.operators.polls.replies import newest_per_stop
 from kerbside.operators.serving import next_bus
 from kerbside.settings import Settings
 from kerbside.sources import tables
@@ -45,11 +45,8 @@ def serve_next_bus(
     """Keep each stop's rows in the next-bus table equal to what its newest poll says."""
 
     def store(batch: DataFrame) -> None:
-        known = lake.read(tables.NEWEST_POLLS)
-        lake.replace(tables.NEWEST_POLLS, newest_per_stop(known.unionByName(batch)))
-
         touched = batch.selectExpr("request_stop_id", "request_stop_id AS stop_id").distinct()
-        newest = lake.read(tables.NEWEST_POLLS).join(touched, "request_stop_id", "left_semi")
+        newest = keep_newest_polls(lake, batch).join(touched, "request_stop_id", "left_semi")
         untouched = lake.read(tables.NEXT_BUS).join(touched, "stop_id", "left_anti")
         board = next_bus.from_newest_polls(newest, catalog(), settings)
         lake.replace(tables.NEXT_BUS, board.unionByName(next_bus.judged_anew(untouched, settings)))

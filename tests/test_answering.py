@@ -10,6 +10,7 @@ from tests.builders import frame, message
 from tests.comparison import expected, records, tuples
 
 STOPS = {101: "Plaza Álamo", 102: "Plaza Álamo - Mercado", 103: "Río", 104: "Río", 105: "Para"}
+STOPS |= dict.fromkeys(range(110, 115), "Gran Ronda")
 FLAGS = dict.fromkeys(["is_stale", "origin_stop_notice", "alert_active"], False)
 LINES = {
     "5": {"line_id": "005", "freq_observed_weekday_min": 7.5},
@@ -22,6 +23,8 @@ CALLS = [
     (103, "5", {"eta_seconds_1": 45}),
     (104, "5", {}),
     (105, "N1", {"eta_seconds_1": 45}),
+    (110, "N1", {}),
+    *((stop, "5", {}) for stop in range(110, 115)),
 ]
 # Question, language, intent, status, stop, and a piece of the answer.
 CASES = [
@@ -32,7 +35,10 @@ CASES = [
     ("Estoy en Para esperando el n1", "es", "eta", "answered", "105", "menos de 1 min [con aviso]"),
     ("el N1 en Plaza Álamo", "es", "eta", "no_bus", "101", "no viene ningún bus [cabecera"),
     ("el 5 en la parada 105", "es", "eta", "not_served", None, "La línea 5 no para en Para."),
-    ("el 5 en Río", "es", "eta", "ask_back", None, "Hay 2 paradas llamadas Río"),
+    ("el 5 en Río", "es", "eta", "answered", None, "menos de 1 min\nParada 104 (Río)"),
+    ("el 5 en Gran Ronda", "es", "eta", "ask_back", None, "Hay 5 paradas llamadas Gran Ronda"),
+    ("el N1 en Gran Ronda", "es", "eta", "no_bus", "110", "Parada 110"),
+    ("que lineas paran en gran ronda", "es", "lines", "ask_back", None, "Hay 5 paradas"),
     ("el 5 en Campo Lejano", "es", "eta", "unknown_stop", None, "solo cubro el centro"),
     ("¿viene ya el mío?", "es", "eta", "ask_back", None, "¿En qué parada estás?"),
     ("Ponme el panel de la parada 101", "es", "board", "answered", "101", "9 min)\nLínea N1"),

@@ -51,6 +51,15 @@ def test_a_query_can_be_written_to_a_folder(spark, odd_folder, tmp_path):
     assert_same(spark.read.parquet(output), expected("headway_observed", odd_folder))
 
 
-def test_a_broken_input_gives_a_message_and_a_failing_status(lake, tmp_path, capsys):
-    assert main(["load-catalog", "--lake", lake.root, "--feed", f"{tmp_path}/missing.zip"]) == 1
-    assert "no feed at" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("words", "reason"),
+    [
+        (["load-catalog", "--feed", "missing.zip"], "no feed at"),
+        (["ingest-polls", "--landing", "missing"], "does not exist"),
+        (["merge-arrivals"], "not loaded yet: silver_served_stops"),
+        (["transform"], "not loaded yet: silver_stops_dim"),
+    ],
+)
+def test_a_missing_input_gives_a_message_and_a_failing_status(lake, capsys, words, reason):
+    assert main([*words, "--lake", lake.root]) == 1
+    assert reason in capsys.readouterr().err

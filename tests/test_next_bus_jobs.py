@@ -6,7 +6,7 @@ import pytest
 
 from kerbside.errors import DuplicateKeyError, EmptyResultError
 from kerbside.jobs import exports, next_bus
-from kerbside.jobs.catalog import load_catalog, stored_catalog
+from kerbside.jobs.catalog import load_catalog
 from kerbside.jobs.ingest import ingest_polls
 from kerbside.jobs.integrity import require_unique_keys
 from kerbside.plans.extract import REPLAY
@@ -84,10 +84,10 @@ def test_a_repeated_key_is_reported(spark, lake):
 
 
 def test_exports_refuse_an_empty_zone(lake, odd):
-    nothing = stored_catalog(lake)
+    no_stops, no_lines = lake.read(tables.STOPS), lake.read(tables.LINES)
     with pytest.raises(EmptyResultError):
-        exports.export_poll_list(lake, nothing.stops, " , ")
+        exports.export_poll_list(lake, no_stops, " , ")
     with pytest.raises(EmptyResultError):
-        exports.export_route_shapes(lake, odd.feed, nothing.lines, REPLAY)
-    exports.export_poll_list(lake, nothing.stops, "7, 5,7")
+        exports.export_route_shapes(lake, odd.feed, no_lines, REPLAY)
+    exports.export_poll_list(lake, no_stops, "7, 5,7")
     assert tuples(lake.read(tables.POLL_LIST)) == [("7,5,7",)]

@@ -32,6 +32,11 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in executed_plan(joined)
 
 
+def test_only_the_lookup_is_ever_broadcast(spark):
+    rows, lookup = spark.range(10), spark.range(10_000).selectExpr("id", "-id AS value")
+    assert "BuildLeft" not in executed_plan(look_up(rows, lookup, ["id"], "inner"))
+
+
 def test_observations_take_one_parse_and_one_shuffle_of_the_arrivals(odd):
     plan = executed_plan(observations(odd.resolved))
     assert plan.count("raw_arrivals.parquet") == 1
