@@ -22,4 +22,8 @@ class DuplicateKeyError(KerbsideError):
 
 
 class StorageError(KerbsideError):
-    """Storage is not configured, or another writer got to a table first."""
+    """Storage is not configured, or refused a write."""
+
+
+class WriteConflictError(StorageError):
+    """Another job got to a table first."""

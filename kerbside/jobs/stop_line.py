@@ -2,7 +2,8 @@
 
 The daily job decides which rows exist and owns their catalogue columns. The arrivals job, run
 every minute, owns the buses and frequencies. The alert job, run every five minutes, owns the
-alert columns. Each leaves the columns of the others as they are stored, so their order is free.
+alert columns. Each leaves the columns of the others as they are stored, so they may run in any
+order and may overlap.
 """
 
 from collections.abc import Collection
@@ -16,6 +17,7 @@ from kerbside.jobs.frequencies import refresh_frequencies
 from kerbside.jobs.ingest import ingest_replies
 from kerbside.jobs.integrity import require_unique_keys, require_written
 from kerbside.operators.common.keyed import merge_columns
+from kerbside.operators.network.feed_checks import require_directions
 from kerbside.operators.polls.facts import poll_facts
 from kerbside.operators.polls.replies import accepted_polls
 from kerbside.operators.serving import alerts, stop_line
@@ -36,7 +38,13 @@ _INITIAL_VALUES = {
 
 
 def run_daily(lake: Lakehouse, feed: GtfsFeed, settings: Settings) -> dict[str, int]:
-    """Reload the network from the schedule and from bronze, and align the serving rows with it."""
+    """Reload the network from the schedule and from bronze, and align the serving rows with it.
+
+    Raises:
+        InvalidFeedError: If no trip has a direction. Nothing has been written then.
+    """
+    require_written(lake, tables.BRONZE_REPLIES)
+    require_directions(feed.trips)
     return catalog_jobs.load_catalog(lake, feed, settings) | _load_services(lake, feed, settings)
 
 
@@ -98,6 +106,7 @@ def run_all(
     history: DataFrame | None = None,
 ) -> dict[str, int]:
     """Go from landed replies to the full serving table. After a stop, simply run it again."""
+    require_directions(feed.trips)
     ingested, loaded = side_by_side(
         lake.spark,
         lambda: ingest_replies(lake, *landed),
@@ -156,7 +165,8 @@ def _merge(
             for name in SERVICE.columns
         )
     )
-    stored = lake.read(SERVICE)
-    lake.replace(
-        SERVICE, merge_columns(stored, changes, SERVICE.key, owned, insert=insert, delete=delete)
-    )
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return merge_columns(stored, changes, SERVICE.key, owned, insert=insert, delete=delete)
+
+    lake.update(SERVICE, merged)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.times import utc_date
 from kerbside.jobs.ingest import ingest_replies
 from kerbside.jobs.stop_line import run_daily
 from kerbside.operators.polls.replies import accepted_polls
@@ -24,7 +25,7 @@ def stream_poll_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return data.lake.read(tables.BRONZE_POLLS).selectExpr(
         "ingest_id",
         "ingested_at",
-        f"{tables.BRONZE_POLLS.partition.expression} AS ingested_date",
+        f"{utc_date('ingested_at')} AS ingested_date",
         "request_stop_id",
         "payload_json",
     )

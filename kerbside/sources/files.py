@@ -6,7 +6,7 @@ from posixpath import basename
 
 from pyspark.sql import SparkSession
 
-from kerbside.errors import StorageError
+from kerbside.errors import StorageError, WriteConflictError
 
 _COPY_BUFFER_BYTES = 1 << 16
 
@@ -48,8 +48,14 @@ class Files:
 
     def publish(self, draft: str, target: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        if self.exists(target) or not self._fs.rename(self._path(draft), self._path(target)):
-            raise StorageError(f"cannot publish {target}: is another job writing there?")
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        is_free = not self.exists(target)
+        if is_free and not self._fs.rename(self._path(draft), destination):
+            raise StorageError(f"cannot rename {draft} to {target}")
+        # Had the target appeared in between, Hadoop would have moved the draft into it.
+        if not is_free or self.exists(f"{target}/{basename(draft)}"):
+            raise WriteConflictError(f"another job has written {target}")
 
     def remove_draft(self, draft: str) -> None:
         """Delete a folder that this run wrote and will not publish."""

@@ -1,13 +1,17 @@
 """Stored tables as plain folders that Spark writes.
 
 Every write goes to a hidden folder and gets its visible name when it is complete, so a job that
-stops half-way leaves nothing behind that readers see. An append-only table is all of its
-``batch=...`` folders; any other table is its newest ``version=...`` folder. Published folders are
-never changed or deleted, which lets a job read a table while it writes the next version.
+stops half-way leaves nothing behind that readers see. Published folders are never changed or
+deleted, which lets a job read a table while it writes the next version::
+
+    append-only table   through=LAST_DATE/batch=ID/PARTITION=DATE/   all batches count
+    any other table     [PARTITION=DATE/]version=N/                  the newest version counts
+
+Batches are filed under the last date that they hold, so reading recent dates lists few of them.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructField, StructType
 
-from kerbside.errors import EmptyResultError
+from kerbside.errors import EmptyResultError, WriteConflictError
 from kerbside.functions.literals import literal, literals
 from kerbside.sources.files import Files
 from kerbside.sources.scratch import cached
@@ -34,13 +38,24 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a stored table. Rows with equal keys must share their partition."""
+    """The definition of a stored table.
+
+    Attributes:
+        name: The name of its folder.
+        ddl: Its columns and their types.
+        key: The columns that identify a row. Rows with equal keys must share their partition.
+        partition: How it is split. An append-only table must be.
+        append_only: Whether rows are added to it, rather than replaced.
+        sorted_by: Columns to sort the files of a partition by, so that filters skip most of them.
+        format: Spark's name for its file format.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition: Partition | None = None
     append_only: bool = False
+    sorted_by: tuple[str, ...] = ()
     format: str = "parquet"
 
     @cached_property
@@ -62,6 +77,13 @@ class Appended:
     partitions: list[date] | None
 
 
+@dataclass(frozen=True)
+class _Draft:
+    folder: str
+    rows: int
+    last_date: date | None = None
+
+
 class Lakehouse:
     """The tables under one root folder."""
 
@@ -74,7 +96,7 @@ class Lakehouse:
         """Record the table's schema unless the table exists."""
         schema_file = f"{self._folder(table)}/_schema.json"
         if not self._files.exists(schema_file):
-            draft = self._draft(table)
+            draft = self._hidden_path(table)
             self._files.write_text(draft, table.schema.json())
             self._files.publish(draft, schema_file)
 
@@ -85,27 +107,27 @@ class Lakehouse:
 
     def is_written(self, table: Table) -> bool:
         """Whether any job has written to the table yet."""
-        return self._last_write(table) is not None
+        return self._files.last_matching(f"{self._folder(table)}/*=*") is not None
 
-    def locations(self, table: Table) -> list[str]:
-        """The folders that hold the table's current rows."""
-        last_write = self._last_write(table)
-        if last_write is None:
-            return []
+    def locations(self, table: Table, since: date = date.min) -> list[str]:
+        """The folders that hold the table's current rows, of at least all dates from one on."""
+        folders = [self._folder(table)]
+        if table.partition:
+            dated = self._files.matching(f"{self._folder(table)}/*=*")
+            folders = [folder for folder in dated if _value(folder) >= since.isoformat()]
         if table.append_only:
-            return [self._folder(table)]
-        if table.partition is None:
-            return [last_write]
-        versions = self._files.matching(f"{self._folder(table)}/version=*/*=*")
-        return list({basename(folder): folder for folder in versions}.values())
+            return folders
+        return list(filter(None, map(self._newest_version, folders)))
 
     def read(
         self, table: Table, partitions: Sequence[date] | None = None, since: date | None = None
     ) -> DataFrame:
         """The current rows: all, those of some partitions, or those from one partition on."""
-        locations = self.locations(table)
-        if not locations or partitions == []:
-            return self._no_rows(table)
+        first = (since or date.min) if partitions is None else min(partitions, default=None)
+        locations = self.locations(table, first) if first else []
+        if not locations:
+            columns = ", ".join(_typed("NULL", field) for field in table.schema)
+            return self.spark.sql(f"SELECT {columns} WHERE false")
         schema = f"{table.ddl}, {table.partition.column} DATE" if table.partition else table.ddl
         rows = self.spark.read.load(locations, table.format, schema, basePath=self._folder(table))
         if partitions:
@@ -123,30 +145,46 @@ class Lakehouse:
 
     def append_new(self, table: Table, rows: DataFrame) -> Appended:
         """Append those rows whose key is not stored yet. Each key may be offered only once."""
-        target = f"{self._folder(table)}/batch={uuid4()}"
         if not self.is_written(table):
-            return Appended(self._write(table, rows, target, keep_empty=False), None)
+            return Appended(self._append(table, rows), None)
         key = list(table.key)
         with cached(rows):
             partitions = self.partitions_of(table, rows)
             # Narrowing the stored keys first spares shuffling them when few rows are offered.
             known = self.read(table, partitions).join(rows, key, "left_semi")
-            new_rows = rows.join(known, key, "left_anti")
-            return Appended(self._write(table, new_rows, target, keep_empty=False), partitions)
+            return Appended(self._append(table, rows.join(known, key, "left_anti")), partitions)
 
     def replace(self, table: Table, rows: DataFrame, allow_empty: bool = True) -> int:
-        """Replace the table, or the partitions that the rows fall into, and count the rows.
+        """Replace the table, or each partition that the rows fall into, and count the rows.
 
         Raises:
             EmptyResultError: If there are no rows and that is not allowed. The table stays.
         """
-        previous = self._last_write(table)
-        version = int(previous.rpartition("=")[2]) + 1 if previous else 1
-        target = f"{self._folder(table)}/version={version:010d}"
-        count = self._write(table, rows, target, keep_empty=allow_empty)
-        if not count and not allow_empty:
+        draft = self._write(table, rows)
+        if not draft.rows and not allow_empty:
+            self._files.remove_draft(draft.folder)
             raise EmptyResultError(f"no rows for {table.name}; the stored table was kept")
-        return count
+        if table.partition:
+            for part in self._files.matching(f"{draft.folder}/*=*"):
+                partition = f"{self._folder(table)}/{basename(part)}"
+                self._files.publish(part, self._next_version(partition))
+            self._files.remove_draft(draft.folder)
+        else:
+            self._files.publish(draft.folder, self._next_version(self._folder(table)))
+        return draft.rows
+
+    def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace an unpartitioned table by a function of its rows.
+
+        If another job stores a version in the meantime, the change is applied to that one.
+        """
+        target = self._next_version(self._folder(table))
+        draft = self._write(table, change(self.read(table)))
+        try:
+            self._files.publish(draft.folder, target)
+        except WriteConflictError:
+            self._files.remove_draft(draft.folder)
+            self.update(table, change)
 
     def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> None:
         """Store the rows in place of those that agree with one of them on ``by``, or the key."""
@@ -169,35 +207,46 @@ class Lakehouse:
         """Where a stream that writes these tables keeps its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _write(self, table: Table, rows: DataFrame, target: str, keep_empty: bool) -> int:
-        self.create(table)
-        columns = [_typed(field.name, field) for field in table.schema]
-        folders = []
-        if table.partition:
-            columns.append(f"{table.partition.expression} AS {table.partition.column}")
-            folders.append(table.partition.column)
-        draft, written = self._draft(table), Observation()
-        counted = rows.selectExpr(*columns).observe(written, expr("count(*) AS rows"))
-        counted.write.save(draft, table.format, partitionBy=folders)
-        count = written.get["rows"]
-        if count or keep_empty:
-            self._files.publish(draft, target)
+    def _append(self, table: Table, rows: DataFrame) -> int:
+        draft = self._write(table, rows)
+        if draft.rows:
+            batch = f"{self._folder(table)}/through={draft.last_date}/batch={uuid4()}"
+            self._files.publish(draft.folder, batch)
         else:
-            self._files.remove_draft(draft)
-        return count
+            self._files.remove_draft(draft.folder)
+        return draft.rows
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        columns = ", ".join(_typed("NULL", field) for field in table.schema)
-        return self.spark.sql(f"SELECT {columns} WHERE false")
+    def _write(self, table: Table, rows: DataFrame) -> _Draft:
+        self.create(table)
+        typed = rows.selectExpr(*(_typed(field.name, field) for field in table.schema))
+        split_by, measures = [], [expr("count(*) AS rows")]
+        if table.partition:
+            split_by = [table.partition.column]
+            typed = typed.withColumn(table.partition.column, expr(table.partition.expression))
+            measures.append(expr(f"max({table.partition.column}) AS last_date"))
+        folder, written = self._hidden_path(table), Observation()
+        measured = typed.observe(written, *measures)
+        if table.sorted_by:
+            measured = measured.sortWithinPartitions(*split_by, *table.sorted_by)
+        measured.write.save(folder, table.format, partitionBy=split_by)
+        return _Draft(folder, **written.get)
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _draft(self, table: Table) -> str:
+    def _hidden_path(self, table: Table) -> str:
         return f"{self._folder(table)}/_draft-{uuid4().hex}"
 
-    def _last_write(self, table: Table) -> str | None:
-        return self._files.last_matching(f"{self._folder(table)}/*=*")
+    def _newest_version(self, folder: str) -> str | None:
+        return self._files.last_matching(f"{folder}/version=*")
+
+    def _next_version(self, folder: str) -> str:
+        newest = self._newest_version(folder)
+        return f"{folder}/version={int(_value(newest)) + 1 if newest else 1:010d}"
+
+
+def _value(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _typed(value: str, field: StructField) -> str:

@@ -7,9 +7,16 @@ one ready answer per key. Tables that grow with time are partitioned by date.
 from kerbside.functions.times import utc_date
 from kerbside.sources.lakehouse import Partition, Table
 
-_BY_INGEST_DATE = Partition("ingested_date", utc_date("ingested_at"))
-_BY_POLL_DATE = Partition("poll_date", utc_date("datetime_polling"))
-_BY_RECEIPT_DATE = Partition("received_date", utc_date("received_at"))
+
+def _by_day(column: str, instant: str) -> Partition:
+    """By UTC date. Absurd times share the outermost partitions, so that none can stop a run."""
+    day = f"least(greatest({utc_date(instant)}, DATE '1970-01-01'), DATE '9999-12-31')"
+    return Partition(column, day)
+
+
+_BY_INGEST_DATE = _by_day("ingested_date", "ingested_at")
+_BY_POLL_DATE = _by_day("poll_date", "datetime_polling")
+_BY_RECEIPT_DATE = _by_day("received_date", "received_at")
 _STOP_LINE_DIRECTION = ("stop_id", "line_id", "direction_id")
 
 # Bronze
@@ -38,6 +45,7 @@ BRONZE_REPLIES = Table(
     key=("ingest_id", "resource_kind", "resource_key"),
     partition=_BY_INGEST_DATE,
     append_only=True,
+    sorted_by=("resource_kind",),
 )
 
 # Catalogue
@@ -196,7 +204,7 @@ POLL_SIZES = Table(
     "silver_poll_sizes",
     "ingest_id STRING, stop_id BIGINT, window_start TIMESTAMP, arrivals INT",
     key=("ingest_id",),
-    partition=Partition("poll_date", utc_date("window_start")),
+    partition=_by_day("poll_date", "window_start"),
     append_only=True,
 )
 MINUTE_COUNTS = Table(

@@ -43,6 +43,13 @@ def test_a_full_run_finds_what_landed_below_the_high_water_mark(lake, land, odd)
     assert next_bus.load_silver(lake, odd.stored_catalog, False) == next_bus.SilverRun(2, 1, 1)
 
 
+def test_an_absurd_poll_time_does_not_stop_the_load(lake, land, odd):
+    for seconds, stamp in enumerate(["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-05:00"]):
+        payload = {"datetime": stamp, "data": [{"Arrive": [arrival("12", 5, 100)]}]}
+        land(reply("arrives", 1, payload, ago(-seconds)))
+        assert next_bus.load_silver(lake, odd.stored_catalog, incremental=False).inserted == 1
+
+
 def test_an_empty_poll_clears_the_board_and_no_poll_time_keeps_it(lake, land, odd):
     def line_12() -> list[tuple]:
         return tuples(lake.read(tables.NEXT_BUS).where("line_id = '12'"), "eta_seconds", "is_stale")

@@ -121,7 +121,29 @@ def test_an_upsert_keeps_the_rows_that_it_does_not_name(spark, lake, table):
     lake.upsert(table, frame(spark, [(3, NOW, "new"), (4, NOW, "d")], DDL))
     lake.upsert(table, frame(spark, [], DDL))
     assert tuples(lake.read(table), "id", "note") == [(1, "a"), (2, "b"), (3, "new"), (4, "d")]
-    assert len(list(Path(lake.root).glob("*/version=*/day=2026-10-25"))) <= 1
+    assert len(list(Path(lake.root).glob("*/day=2026-10-25/version=*"))) <= 1
+
+
+def test_an_update_is_redone_on_top_of_one_that_overtook_it(spark, lake):
+    def adding(row_id: int):
+        return lambda stored: stored.union(frame(spark, [(row_id, NOW, "")], DDL))
+
+    rivals = [adding(1)]
+
+    def slow_change(stored):
+        if rivals:
+            lake.update(STATE, rivals.pop())
+        return adding(2)(stored)
+
+    lake.update(STATE, slow_change)
+    assert tuples(lake.read(STATE), "id") == [(1,), (2,)]
+
+
+def test_batches_that_end_before_the_wanted_dates_are_not_listed(spark, lake):
+    lake.append_new(LOG, frame(spark, [(1, YESTERDAY, "a")], DDL))
+    lake.append_new(LOG, frame(spark, [(2, YESTERDAY, "late"), (3, NOW, "b")], DDL))
+    assert len(lake.locations(LOG, NOW.date())) == 1
+    assert tuples(lake.read(LOG, [YESTERDAY.date()]), "id") == [(1,), (2,)]
 
 
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):

@@ -94,7 +94,11 @@ def test_a_feed_without_directions_is_refused(lake, odd):
     odd.feed.trips = odd.feed.trips.withColumn("direction_id", lit(" "))
     with pytest.raises(InvalidFeedError):
         load_served_stops(lake, odd.feed_replies, odd.feed, odd.stops, odd.lines)
+    ingest_replies(lake, odd.read("raw_feeds"))
+    with pytest.raises(InvalidFeedError):
+        stop_line.run_daily(lake, odd.feed, REPLAY)
     assert not lake.is_written(tables.SERVED_STOPS)
+    assert not lake.is_written(tables.STOP_LINES)
 
 
 def test_order_of_jobs_and_restarts_do_not_change_the_table(lake, odd, odd_folder, crash_once):
