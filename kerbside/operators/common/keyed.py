@@ -17,31 +17,45 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, limit: int =
     return rows.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {limit}").drop("_rank")
 
 
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split. Null keys match nothing.
+
+    Spark splits a hot key only when both sides come straight from a shuffle, which a side that
+    was just grouped by the same keys does not. The null-safe comparison hashes the keys
+    differently and so gives that side its shuffle, unless it is small enough to be broadcast.
+    """
+    joined, right_keys, _ = _null_safe_join(left, right, keys, how)
+    return joined.drop(*right_keys)
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: Literal["left", "inner", "left_semi"] = "left",
 ) -> DataFrame:
-    """Join rows that may have a hot key to a lookup of any size. Null keys match nothing.
-
-    Spark broadcasts the lookup if it finds it small enough. Otherwise adaptive execution splits
-    the hot key, but it does so only when both sides come straight from a shuffle, which a lookup
-    that was just grouped by the same keys does not. The null-safe comparison hashes the keys
-    differently and so gives the lookup that shuffle.
+    """A ``splittable_join`` of which only the lookup may be broadcast, if Spark finds it small.
 
-    An inner lookup is a filtered left join, so that Spark never broadcasts the rows instead,
-    as it would when their files are well compressed.
+    In an inner join Spark would broadcast the rows instead when their files are well compressed,
+    so an inner lookup is a left join with a filter that the optimiser does not see through.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    if how != "inner":
+        return splittable_join(rows, lookup, keys, how)
+    joined, lookup_keys, matched = _null_safe_join(rows, lookup, keys, "left")
+    return joined.where(matched).drop(*lookup_keys)
+
+
+def _null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
+) -> tuple[DataFrame, list[str], str]:
+    """The joined rows, the names of the right side's keys in them, and the test for a match."""
+    renamed = {key: f"_right_{key}" for key in keys}
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    keyed = lookup.where(has_key).withColumnsRenamed(renamed)
-    if how == "inner":
-        joined = rows.join(keyed, expr(same_key), "left").where(f"{has_key} AND {same_key}")
-    else:
-        joined = rows.join(keyed, expr(same_key), how)
-    return joined.drop(*renamed.values())
+    joined = left.join(right.where(has_key).withColumnsRenamed(renamed), expr(same_key), how)
+    return joined, list(renamed.values()), f"{has_key} AND {same_key}"
 
 
 def merge_columns(

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.functions import expr
 
-from kerbside.operators.common.keyed import look_up
+from kerbside.operators.common.keyed import look_up, splittable_join
 from kerbside.sources.scratch import staged
 
 STEPS_PER_JOB = 4
@@ -52,24 +52,25 @@ def _contractions(links: DataFrame) -> list[DataFrame]:
         links, remaining = _staged_with(_both_ways(links), "count(*)")
         if not remaining:
             break
-        labels = None
-        for _ in range(STEPS_PER_JOB):
-            offers = (
-                links.withColumn("label", expr("node"))
-                if labels is None
-                else look_up(links, labels, ["node"], "inner")
-            )
-            labels = offers.groupBy(expr("neighbour AS node")).agg(
-                expr(f"min_by(label, xxhash64({seed}, label)) AS label")
-            )
-        maps.append(staged(labels))
-        near_end = look_up(links, maps[-1], ["node"], "inner")
-        turned = near_end.selectExpr("neighbour AS node", "label AS neighbour")
-        far_end = look_up(turned, maps[-1], ["node"], "inner")
-        links = far_end.selectExpr("label AS node", "neighbour")
+        labels = _first_label(links.withColumn("label", expr("node")), seed)
+        for _ in range(STEPS_PER_JOB - 1):
+            labels = _first_label(splittable_join(links, labels, ["node"]), seed)
+        labels = staged(labels)
+        maps.append(labels)
+        links = _relabelled_and_turned(_relabelled_and_turned(links, labels), labels)
     return maps
 
 
+def _first_label(labelled_links: DataFrame, seed: int) -> DataFrame:
+    return labelled_links.groupBy(expr("neighbour AS node")).agg(
+        expr(f"min_by(label, xxhash64({seed}, label)) AS label")
+    )
+
+
+def _relabelled_and_turned(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return look_up(links, labels, ["node"]).selectExpr("neighbour AS node", "label AS neighbour")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each real link once in each direction, and each linked node as its own neighbour."""
     return (
@@ -104,8 +105,8 @@ def rides_from_busiest_stop(stop_lines: DataFrame) -> DataFrame:
 
 
 def _one_more_ride(lines: DataFrame, transfers: DataFrame) -> DataFrame:
-    at_stops = _fewest(look_up(transfers, lines, ["line_id"], "inner"), "stop_id")
-    onward = look_up(transfers, at_stops, ["stop_id"], "inner")
+    at_stops = _fewest(splittable_join(transfers, lines, ["line_id"]), "stop_id")
+    onward = splittable_join(transfers, at_stops, ["stop_id"])
     return onward.selectExpr("line_id", "rides + 1 AS rides")
 
 

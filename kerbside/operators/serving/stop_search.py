@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from kerbside.functions.text import folded
-from kerbside.operators.common.keyed import look_up
+from kerbside.operators.common.keyed import look_up, splittable_join
 from kerbside.operators.common.substrings import find_needles
 from kerbside.operators.network.catalog import Catalog, with_line_labels
 
@@ -16,10 +16,10 @@ from kerbside.operators.network.catalog import Catalog, with_line_labels
 def matching_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per search and stop whose name contains its text."""
     searches, named = _searches(requests), _by_name(stops)
-    hits = look_up(named, _matching_names(searches, named), ["name"], "inner")
+    hits = splittable_join(named, _matching_names(searches, named), ["name"])
     counts = hits.groupBy("needle").agg(expr("count(*) AS candidates"))
     counted = look_up(searches, counts, ["needle"], "inner")
-    return look_up(counted, hits, ["needle"], "inner").selectExpr(
+    return splittable_join(counted, hits, ["needle"]).selectExpr(
         "request_id", "stop_id", "stop_name", "in_scope", "candidates"
     )
 
@@ -40,7 +40,7 @@ def lines_at_named_stops(requests: DataFrame, catalog: Catalog) -> DataFrame:
     )
     found = _matching_names(searches, _by_name(zone_stops))
     answers = (
-        look_up(found, labels_by_name, ["name"], "inner")
+        splittable_join(found, labels_by_name, ["name"])
         .groupBy("needle")
         .agg(
             expr("if(min(least_set) = max(greatest_set), 'answered', 'ask_back') AS status"),
