@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql.functions import expr
 
 from kerbside.functions.literals import literal
 from kerbside.jobs.catalog import load_catalog, stored_catalog
@@ -14,7 +15,12 @@ from kerbside.jobs.integrity import require_unique_keys
 from kerbside.operators.common.keyed import repeated_keys
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.polls.arrivals import poll_times
-from kerbside.operators.polls.observations import observations, rejects, resolved_rows
+from kerbside.operators.polls.observations import (
+    REJECT_REASONS,
+    observations,
+    rejects,
+    resolved_rows,
+)
 from kerbside.operators.polls.replies import newest_per_stop
 from kerbside.operators.serving import next_bus
 from kerbside.session import side_by_side
@@ -74,12 +80,11 @@ def append_observations(lake: Lakehouse, resolved: DataFrame) -> int:
 
 def quarantine(lake: Lakehouse, resolved: DataFrame) -> dict[str, int]:
     """Keep the rejected polls and arrivals, and count them per reason."""
-    with cached(rejects(resolved)) as rejected:
-        reasons = dict(rejected.groupBy("reason").count().collect())
-        if reasons:
-            lake.append_new(tables.QUARANTINE, rejected)
-            log.info("quarantined %s", reasons)
-    return reasons
+    reasons = Observation()
+    counts = (expr(f"count_if(reason = '{name}') AS {name}") for name in REJECT_REASONS)
+    lake.append_new(tables.QUARANTINE, rejects(resolved).observe(reasons, *counts))
+    log.info("quarantined %s", reasons.get)
+    return reasons.get
 
 
 def size_and_mark(lake: Lakehouse, table: Table) -> tuple[int, datetime | None]:

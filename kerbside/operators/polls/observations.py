@@ -14,6 +14,14 @@ from kerbside.operators.polls.arrivals import (
     resolve_lines,
 )
 
+# Why a poll or an arrival is rejected; the first reason that fits counts.
+REJECT_REASONS = {
+    "bad_json": "position = 0 AND NOT readable",
+    "bad_datetime": f"position = 0 AND NOT {IS_TIMED}",
+    "missing_keys": f"position > 0 AND {IS_TIMED} AND NOT {HAS_KEYS}",
+    "unresolved_line": f"position > 0 AND {IS_TIMED} AND line_id IS NULL",
+}
+
 _ACCEPTED = f"{IS_TIMED} AND {HAS_KEYS} AND line_id IS NOT NULL"
 _ROW_KEY = f"{row_key(OBSERVATION_SUBJECT, 'datetime_polling')} AS _rk"
 
@@ -43,18 +51,13 @@ def observations(resolved: DataFrame) -> DataFrame:
 
 def rejects(resolved: DataFrame) -> DataFrame:
     """Each poll (at position 0) and each arrival that gives no observation, with the reason."""
-    reason = f"""CASE
-        WHEN position = 0 AND NOT readable THEN 'bad_json'
-        WHEN position = 0 AND NOT {IS_TIMED} THEN 'bad_datetime'
-        WHEN position = 0 OR NOT {IS_TIMED} THEN NULL
-        WHEN NOT {HAS_KEYS} THEN 'missing_keys'
-        WHEN line_id IS NULL THEN 'unresolved_line' END"""
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECT_REASONS.items())
     return (
         resolved.selectExpr(
             "ingest_id",
             "position",
             "request_stop_id",
-            f"{reason} AS reason",
+            f"CASE {cases} END AS reason",
             "line_label",
             "bus_id",
             "ingested_at",

@@ -48,14 +48,17 @@ class Files:
 
     def publish(self, draft: str, target: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
-        destination = self._path(target)
+        source, destination = self._path(draft), self._path(target)
         self._fs.mkdirs(destination.getParent())
-        is_free = not self.exists(target)
-        if is_free and not self._fs.rename(self._path(draft), destination):
-            raise StorageError(f"cannot rename {draft} to {target}")
-        # Had the target appeared in between, Hadoop would have moved the draft into it.
-        if not is_free or self.exists(f"{target}/{basename(draft)}"):
-            raise WriteConflictError(f"another job has written {target}")
+        if not self.exists(target):
+            if not self._fs.rename(source, destination):
+                raise StorageError(f"cannot rename {draft} to {target}")
+            # Had the target appeared in between, Hadoop would have moved the draft into it.
+            misplaced = self._path(destination, source.getName())
+            if not self._fs.exists(misplaced):
+                return
+            self._fs.rename(misplaced, source)
+        raise WriteConflictError(f"another job has written {target}")
 
     def remove_draft(self, draft: str) -> None:
         """Delete a folder that this run wrote and will not publish."""

@@ -71,17 +71,16 @@ class Table:
 
 @dataclass(frozen=True)
 class Appended:
-    """How many rows were new, and the partitions that hold all offered keys (None for all)."""
+    """How many rows were new, and the partitions that hold all offered keys."""
 
     inserted: int
-    partitions: list[date] | None
+    partitions: list[date]
 
 
 @dataclass(frozen=True)
 class _Draft:
     folder: str
     rows: int
-    last_date: date | None = None
 
 
 class Lakehouse:
@@ -144,15 +143,20 @@ class Lakehouse:
         )
 
     def append_new(self, table: Table, rows: DataFrame) -> Appended:
-        """Append those rows whose key is not stored yet. Each key may be offered only once."""
-        if not self.is_written(table):
-            return Appended(self._append(table, rows), None)
-        key = list(table.key)
-        with cached(rows):
-            partitions = self.partitions_of(table, rows)
-            # Narrowing the stored keys first spares shuffling them when few rows are offered.
-            known = self.read(table, partitions).join(rows, key, "left_semi")
-            return Appended(self._append(table, rows.join(known, key, "left_anti")), partitions)
+        """Append those rows whose key is not stored yet. Each key may be offered only once.
+
+        Mostly all keys are new, so the rows are written first and rewritten only if some are not.
+        """
+        draft = self._write(table, rows)
+        dates = [date.fromisoformat(_value(part)) for part in self._parts(draft)]
+        if dates and self.is_written(table):
+            draft = self._without_stored_keys(table, draft, dates)
+        if draft.rows:
+            batch = f"{self._folder(table)}/through={max(dates)}/batch={uuid4()}"
+            self._files.publish(draft.folder, batch)
+        else:
+            self._files.remove_draft(draft.folder)
+        return Appended(draft.rows, dates)
 
     def replace(self, table: Table, rows: DataFrame, allow_empty: bool = True) -> int:
         """Replace the table, or each partition that the rows fall into, and count the rows.
@@ -165,7 +169,7 @@ class Lakehouse:
             self._files.remove_draft(draft.folder)
             raise EmptyResultError(f"no rows for {table.name}; the stored table was kept")
         if table.partition:
-            for part in self._files.matching(f"{draft.folder}/*=*"):
+            for part in self._parts(draft):
                 partition = f"{self._folder(table)}/{basename(part)}"
                 self._files.publish(part, self._next_version(partition))
             self._files.remove_draft(draft.folder)
@@ -207,35 +211,36 @@ class Lakehouse:
         """Where a stream that writes these tables keeps its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _append(self, table: Table, rows: DataFrame) -> int:
-        draft = self._write(table, rows)
-        if draft.rows:
-            batch = f"{self._folder(table)}/through={draft.last_date}/batch={uuid4()}"
-            self._files.publish(draft.folder, batch)
-        else:
-            self._files.remove_draft(draft.folder)
-        return draft.rows
+    def _without_stored_keys(self, table: Table, draft: _Draft, dates: list[date]) -> _Draft:
+        offered = self.spark.read.load(draft.folder, table.format, table.ddl)
+        # Narrowing the stored keys first spares shuffling them when few rows are offered.
+        known = self.read(table, dates).join(offered, list(table.key), "left_semi")
+        if not known.count():
+            return draft
+        unknown = self._write(table, offered.join(known, list(table.key), "left_anti"))
+        self._files.remove_draft(draft.folder)
+        return unknown
 
     def _write(self, table: Table, rows: DataFrame) -> _Draft:
         self.create(table)
-        typed = rows.selectExpr(*(_typed(field.name, field) for field in table.schema))
-        split_by, measures = [], [expr("count(*) AS rows")]
+        folder, written, split_by = self._hidden_path(table), Observation(), []
+        rows = rows.selectExpr(*(_typed(field.name, field) for field in table.schema))
+        rows = rows.observe(written, expr("count(*) AS rows"))
         if table.partition:
             split_by = [table.partition.column]
-            typed = typed.withColumn(table.partition.column, expr(table.partition.expression))
-            measures.append(expr(f"max({table.partition.column}) AS last_date"))
-        folder, written = self._hidden_path(table), Observation()
-        measured = typed.observe(written, *measures)
-        if table.sorted_by:
-            measured = measured.sortWithinPartitions(*split_by, *table.sorted_by)
-        measured.write.save(folder, table.format, partitionBy=split_by)
-        return _Draft(folder, **written.get)
+            rows = rows.withColumn(table.partition.column, expr(table.partition.expression))
+            rows = rows.sortWithinPartitions(*split_by, *table.sorted_by)
+        rows.write.save(folder, table.format, partitionBy=split_by)
+        return _Draft(folder, written.get["rows"])
+
+    def _parts(self, draft: _Draft) -> list[str]:
+        return self._files.matching(f"{draft.folder}/*=*")
 
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
     def _hidden_path(self, table: Table) -> str:
-        return f"{self._folder(table)}/_draft-{uuid4().hex}"
+        return f"{self._folder(table)}/_drafts/{uuid4().hex}"
 
     def _newest_version(self, folder: str) -> str | None:
         return self._files.last_matching(f"{folder}/version=*")

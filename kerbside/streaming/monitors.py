@@ -7,31 +7,26 @@ from pyspark.sql.functions import expr
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.chat import feedback
-from kerbside.operators.common.keyed import look_up
 from kerbside.operators.polls import monitoring
 from kerbside.operators.polls.arrivals import poll_times
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
 from kerbside.sources.landing import spread
-from kerbside.sources.scratch import cached
 from kerbside.streaming.runner import start
 
 
 def count_arrivals(lake: Lakehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count polls and arrivals per stop and minute.
 
-    Each poll is recorded once and the minutes that a batch touches are recounted from that record,
+    Each poll is recorded once and the days that a batch touches are recounted from that record,
     so neither a copy nor a replayed batch counts twice.
     """
-    stop_minute = tables.MINUTE_COUNTS.key
 
     def store(batch: DataFrame) -> None:
-        with cached(monitoring.poll_sizes(spread(batch))) as offered:
-            days = lake.append_new(tables.POLL_SIZES, offered).partitions
-            touched = offered.selectExpr(*stop_minute).distinct()
-            sizes = look_up(lake.read(tables.POLL_SIZES, days), touched, stop_minute, "left_semi")
-            lake.upsert(tables.MINUTE_COUNTS, monitoring.minute_counts(sizes))
+        days = lake.append_new(tables.POLL_SIZES, monitoring.poll_sizes(spread(batch))).partitions
+        sizes = lake.read(tables.POLL_SIZES, days)
+        lake.replace(tables.MINUTE_COUNTS, monitoring.minute_counts(sizes))
 
     return start("count_arrivals", lake, polls, store, every)
 

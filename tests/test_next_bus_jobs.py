@@ -1,5 +1,6 @@
 """The chain from landed polls to the next-bus table."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -43,6 +44,11 @@ def test_a_full_run_finds_what_landed_below_the_high_water_mark(lake, land, odd)
     assert next_bus.load_silver(lake, odd.stored_catalog, False) == next_bus.SilverRun(2, 1, 1)
 
 
+def test_rejects_are_counted_per_reason(lake, odd, odd_folder):
+    reasons = expected("silver_quarantine", odd_folder)["reason"].to_pylist()
+    assert next_bus.quarantine(lake, odd.resolved) == Counter(reasons)
+
+
 def test_an_absurd_poll_time_does_not_stop_the_load(lake, land, odd):
     for seconds, stamp in enumerate(["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-05:00"]):
         payload = {"datetime": stamp, "data": [{"Arrive": [arrival("12", 5, 100)]}]}
