@@ -13,8 +13,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
-from kerbside.errors import KerbsideError
-
 # The part of the public GTFS-Realtime schema that alerts use: number, name and type of each field,
 # with [] marking a repeated one.
 MESSAGES = {
@@ -58,7 +56,7 @@ def feed_message_class() -> type:
     try:
         from google.protobuf import descriptor_pb2, message_factory
     except ImportError as missing:
-        raise KerbsideError("decoding alert feeds needs the protobuf package") from missing
+        raise ImportError("decoding alert feeds needs the protobuf package") from missing
 
     schema = descriptor_pb2.FileDescriptorProto(name="alerts.proto", package="alerts")
     for name, values in ENUMS.items():

@@ -1,13 +1,18 @@
 """Properties of the physical plans that decide how the jobs behave on large or skewed data."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from kerbside.operators.common.keyed import look_up
 from kerbside.operators.polls.facts import poll_facts
 from kerbside.operators.polls.observations import observations
+from kerbside.operators.polls.redaction import redact
+from kerbside.operators.serving.alert_feeds import feed_message_class
 from kerbside.plans.registry import QUERIES
 
 
@@ -68,3 +73,10 @@ def test_reports_on_envelopes_do_not_read_payloads(spark, odd_folder, name):
 def test_substring_and_time_range_matches_are_equi_joins(spark, odd_folder, name):
     plan = executed_plan(QUERIES[name](spark, odd_folder))
     assert not re.search("NestedLoop|Cartesian|Python", plan)
+
+
+@pytest.mark.parametrize("function", [redact, feed_message_class])
+def test_code_that_runs_on_executors_loads_without_the_package(function, tmp_path):
+    load = "import pickle, sys; sys.modules['kerbside'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(function)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
