@@ -92,12 +92,13 @@ def rides_from_busiest_stop(stop_lines: DataFrame) -> DataFrame:
     transfers = staged(look_up(pairs, stops.where("count > 1"), ["stop_id"], "left_semi"))
 
     boarded = pairs.where(f"stop_id = {origin}").selectExpr("line_id", "1 AS rides")
-    for horizon in count(1 + STEPS_PER_JOB, STEPS_PER_JOB):
-        reached = boarded
-        for _ in range(STEPS_PER_JOB):
-            reached = _fewest(_one_more_ride(reached, transfers).union(boarded), "line_id")
+    for depth in count(1, STEPS_PER_JOB):
+        reached = frontier = boarded.where(f"rides = {depth}")
+        for _ in range(STEPS_PER_JOB - 1):
+            reached = _fewest(_one_more_ride(reached, transfers).union(frontier), "line_id")
+        reached = _fewest(_one_more_ride(reached, transfers).union(boarded), "line_id")
         boarded, farthest = _staged_with(reached, "max(rides)")
-        if farthest != horizon:
+        if farthest != depth + STEPS_PER_JOB:
             break
     return _fewest(look_up(pairs, boarded, ["line_id"]), "stop_id").selectExpr(
         "stop_id", f"{origin} AS origin_stop_id", f"if(stop_id = {origin}, 0, rides) AS rides"

@@ -55,7 +55,7 @@ def served_stops(replies: DataFrame, stops: DataFrame, lines: DataFrame) -> Data
     """One row per stop in the zone, line and direction that the operator serves.
 
     Path 1 is direction 0. The operator names a line's ends so that direction 0 runs toward
-    ``name_b``, the other way round from the line dimension.
+    ``name_b``, which is the reverse of the line dimension.
     """
     in_zone = look_up(_path_stops(replies), stops.where("in_scope"), ["stop_id"], "inner")
     names = lines.selectExpr("line_id", "line_label", "name_a AS toward_0", "name_b AS toward_1")

@@ -172,7 +172,7 @@ class Extract:
         seen = headways.sightings(recent).union(headways.sightings(self.read("arrival_history")))
         return headways.observed_frequencies(seen, self.settings)
 
-    def with_arrivals(self) -> DataFrame:
+    def served_with_buses(self) -> DataFrame:
         """The served combinations with their two next buses."""
         leading = stop_line.leading_facts(self.current_facts())
         return stop_line.with_arrivals(self.stored_served, leading, self.settings)
@@ -188,4 +188,4 @@ class Extract:
 
     def full_service(self) -> DataFrame:
         """The served combinations with all columns of the serving table."""
-        return self.with_alerts(self.with_frequencies(self.with_arrivals()))
+        return self.with_alerts(self.with_frequencies(self.served_with_buses()))

@@ -15,6 +15,7 @@ from kerbside.sources.scratch import staged
 
 FIRST_LOAD_BEFORE = datetime(2026, 10, 24, tzinfo=UTC)
 
+_METRIC_COLUMNS = "metric STRING, value BIGINT"
 _RUN_COLUMNS = """run_no INT, polls_read BIGINT, inserted BIGINT, total_rows BIGINT,
     high_water_mark TIMESTAMP"""
 
@@ -87,7 +88,7 @@ def medallion_full_run(spark: SparkSession, folder: str, settings: Settings = RE
     data = Extract(spark, folder, settings)
     next_bus.run_chain(data.lake, data.feed, data.read("raw_arrivals"), settings)
     repeat = next_bus.transform(data.lake, settings)
-    repeated = _report(spark, [("second_run_inserted", repeat.inserted)], "m STRING, v BIGINT")
+    repeated = _report(spark, [("second_run_inserted", repeat.inserted)], _METRIC_COLUMNS)
     return next_bus.chain_summary(data.lake).union(repeated)
 
 

@@ -101,13 +101,13 @@ def board_measures(spark: SparkSession, folder: str, settings: Settings = REPLAY
 def board_badges(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Prepare each serving row's display card: rounded minutes and status badges."""
     data = Extract(spark, folder, settings)
-    return measures.display_cards(data.with_alerts(data.with_arrivals()))
+    return measures.display_cards(data.with_alerts(data.served_with_buses()))
 
 
 def request_line_eta(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Answer all requests for when a line reaches a stop."""
     data = Extract(spark, folder, settings)
-    return lookups.line_etas(data.read("rider_requests"), data.with_arrivals())
+    return lookups.line_etas(data.read("rider_requests"), data.served_with_buses())
 
 
 def request_stop_board(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:

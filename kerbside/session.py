@@ -16,7 +16,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Polls and facts compress so well that a megabyte of them is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "512k",
     # Otherwise a cached batch is written as one small file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A per-minute job has more stages than the default cache of generated code can hold.
