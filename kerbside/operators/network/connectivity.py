@@ -7,13 +7,12 @@ shared storage, which keeps plans short and survives lost executors.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
+from kerbside.operators.common.graphs import STEPS_PER_JOB, contractions
 from kerbside.operators.common.keyed import look_up, splittable_join
-from kerbside.sources.scratch import staged
-
-STEPS_PER_JOB = 4
+from kerbside.sources.scratch import staged, staged_with
 
 
 def components(stop_lines: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def components(stop_lines: DataFrame) -> DataFrame:
     members = stops.selectExpr("stop_id", "neighbour AS node").union(
         lines.selectExpr("NULL AS stop_id", "node")
     )
-    for merged in _contractions(links):
+    for merged in contractions(links):
         members = look_up(members, merged, ["node"]).selectExpr(
             "stop_id", "coalesce(label, node) AS node"
         )
@@ -40,49 +39,6 @@ def components(stop_lines: DataFrame) -> DataFrame:
     return look_up(members.where("stop_id IS NOT NULL"), sizes, ["node"], "inner").drop("node")
 
 
-def _contractions(links: DataFrame) -> list[DataFrame]:
-    """Successive maps from ``node`` to ``label`` that shrink each component to a single node.
-
-    Every node takes the first label within a few links, in an order that is hashed anew each
-    time. That is randomised contraction (Bögeholz, Brand and Todor, 2020), which is expected to
-    need logarithmically many passes on any graph, long chains included.
-    """
-    maps = []
-    for seed in count():
-        links, remaining = _staged_with(_both_ways(links), "count(*)")
-        if not remaining:
-            break
-        labels = _first_label(links.withColumn("label", expr("node")), seed)
-        for _ in range(STEPS_PER_JOB - 1):
-            labels = _first_label(splittable_join(links, labels, ["node"]), seed)
-        labels = staged(labels)
-        maps.append(labels)
-        links = _relabelled_and_turned(_relabelled_and_turned(links, labels), labels)
-    return maps
-
-
-def _first_label(labelled_links: DataFrame, seed: int) -> DataFrame:
-    return labelled_links.groupBy(expr("neighbour AS node")).agg(
-        expr(f"min_by(label, xxhash64({seed}, label)) AS label")
-    )
-
-
-def _relabelled_and_turned(links: DataFrame, labels: DataFrame) -> DataFrame:
-    return look_up(links, labels, ["node"]).selectExpr("neighbour AS node", "label AS neighbour")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each real link once in each direction, and each linked node as its own neighbour."""
-    return (
-        links.where("node != neighbour")
-        .selectExpr(
-            """stack(4, node, neighbour, neighbour, node, node, node, neighbour, neighbour)
-            AS (node, neighbour)"""
-        )
-        .distinct()
-    )
-
-
 def rides_from_busiest_stop(stop_lines: DataFrame) -> DataFrame:
     """The fewest rides to each stop from the stop with the most lines; null if unreachable."""
     pairs = staged(stop_lines.selectExpr("stop_id", "line_id").distinct())
@@ -97,7 +53,7 @@ def rides_from_busiest_stop(stop_lines: DataFrame) -> DataFrame:
         for _ in range(STEPS_PER_JOB - 1):
             reached = _fewest(_one_more_ride(reached, transfers).union(frontier), "line_id")
         reached = _fewest(_one_more_ride(reached, transfers).union(boarded), "line_id")
-        boarded, farthest = _staged_with(reached, "max(rides)")
+        boarded, farthest = staged_with(reached, "max(rides)")
         if farthest != depth + STEPS_PER_JOB:
             break
     return _fewest(look_up(pairs, boarded, ["line_id"]), "stop_id").selectExpr(
@@ -113,9 +69,3 @@ def _one_more_ride(lines: DataFrame, transfers: DataFrame) -> DataFrame:
 
 def _fewest(rides: DataFrame, key: str) -> DataFrame:
     return rides.groupBy(key).agg(expr("min(rides) AS rides"))
-
-
-def _staged_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
-    """Stage the rows, and take an aggregate of them on the way."""
-    seen = Observation()
-    return staged(rows.observe(seen, expr(f"{aggregate} AS value"))), seen.get["value"]

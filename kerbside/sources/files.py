@@ -24,6 +24,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in ascending order."""
         return [status.getPath().toString() for status in self._glob(pattern)]

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.functions import expr
 
 from kerbside.errors import StorageError
 from kerbside.sources.files import Files
@@ -40,6 +41,12 @@ def staged(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def staged_with(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
+    """Stage the rows, and take an aggregate of them on the way."""
+    seen = Observation()
+    return staged(rows.observe(seen, expr(f"{aggregate} AS value"))), seen.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions use them."""
