@@ -1,18 +1,23 @@
-"""A naive Bayes classifier that tells to which domains a text belongs, with built-in functions.
+"""A linear classifier that tells to which domains a text belongs, with built-in functions.
 
 A token is a run of letters, of digits or of other visible characters. A text's features are its
 distinct tokens, and one more that says how varied they are.
 """
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from math import log
+from math import inf, log
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, expr
 
 from kerbside.functions.literals import literal, literals
 from kerbside.sources.scratch import staged
 
+L2_PENALTY = 0.1
+TOLERANCE = 1e-4
+
 _TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
 
 
@@ -21,8 +26,8 @@ class DomainModel:
     """Log-odds per domain: of a text without features, and what each feature adds."""
 
     domains: tuple[str, ...]
-    baseline: tuple[float, ...]
-    weights: dict[str, tuple[float, ...]]
+    baseline: list[float]
+    weights: dict[str, list[float]]
 
 
 def fit_domain_model(
@@ -30,8 +35,9 @@ def fit_domain_model(
 ) -> DomainModel:
     """Learn the ``domain`` of at most ``sample_rows`` labelled ``doc_id``, chosen by hash.
 
-    Null domains teach nothing, and equal texts count once per domain. The model keeps the given
-    number of features that depend most on the domain by the G-test, if they do so beyond chance.
+    Null domains teach nothing, and equal texts count once per domain. Spark picks the given number
+    of features that depend most on the domain, and only the sample's table of those is fetched to
+    fit a logistic regression.
     """
     sample = (
         labels.where("domain IS NOT NULL")
@@ -43,52 +49,36 @@ def fit_domain_model(
     examples = staged(_with_features(texts.distinct()).select("domain", "features"))
     sizes = dict(sorted(examples.groupBy("domain").count().collect()))
     if not sizes:
-        return DomainModel((), (), {})
-
-    total = sum(sizes.values())
-    holders = ", ".join(f"count_if(domain = {literal(domain)})" for domain in sizes)
-    evidence = " + ".join(
-        f"{_surprise(f'holders[{place}]', f'{size} * share')}"
-        f" + {_surprise(f'{size} - holders[{place}]', f'{size} * (1 - share)')}"
-        for place, size in enumerate(sizes.values())
-    )
-    chosen = (
-        examples.selectExpr("domain", "explode(features) AS feature")
-        .groupBy("feature")
-        .agg(expr(f"array({holders}) AS holders"), expr(f"count(*) / {total} AS share"))
-        .withColumn("evidence", expr(evidence))
-        .where(f"evidence > {1.5 * log(total)}D")
-        .orderBy(expr("-evidence"), "feature")
-        .limit(features)
-        .collect()
-    )
+        return DomainModel((), [], {})
 
-    baseline = [log(size / total) for size in sizes.values()]
-    weights = {}
-    for row in chosen:
-        pairs = zip(row.holders, sizes.values(), strict=True)
-        chances = [(held + row.share) / (size + 1) for held, size in pairs]
-        weights[row.feature] = tuple(log(chance / (1 - chance)) for chance in chances)
-        baseline = [odds + log(1 - chance) for odds, chance in zip(baseline, chances, strict=True)]
-    return DomainModel(tuple(sizes), tuple(baseline), weights)
+    domains, chosen = tuple(sizes), _telling_features(examples, sizes, features)
+    columns = {feature: column for column, feature in enumerate(chosen, start=1)}
+    present = rf"array_join(array_intersect(features, {_array(chosen, 'STRING')}), '\n')"
+    rows = sorted(examples.selectExpr("domain", present).collect())
+    inputs, wanted = np.zeros((len(rows), len(chosen) + 1)), np.zeros((len(rows), len(domains)))
+    for row, (domain, own) in enumerate(rows):
+        inputs[row, [0, *(columns[feature] for feature in own.split("\n") if feature)]] = 1
+        wanted[row, domains.index(domain)] = 1
+    baseline, *weights = _logistic_regression(inputs, wanted).tolist()
+    return DomainModel(domains, baseline, dict(zip(chosen, weights, strict=True)))
 
 
-def domain_posteriors(docs: DataFrame, model: DomainModel, temperature: float = 2.0) -> DataFrame:
+def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``posterior``, one probability per domain, of each row.
 
-    The temperature softens naive Bayes, which counts related features as if they were unrelated.
     A null or empty text has no tokens. Nothing is shuffled.
     """
-    odds = _doubles(model.baseline)
+    odds = _array(model.baseline, "DOUBLE")
     if model.weights:
-        known = f"array({literals(model.weights)})"
-        table = f"map_from_arrays({known}, array({', '.join(map(_doubles, model.weights.values()))}))"
+        known = _array(model.weights, "STRING")
+        weights = ", ".join(_array(own, "DOUBLE") for own in model.weights.values())
+        added = f"map_from_arrays({known}, array({weights}))[feature]"
         odds = f"""aggregate(array_intersect(features, {known}), {odds},
-            (odds, feature) -> zip_with(odds, {table}[feature], (sum, weight) -> sum + weight))"""
+            (odds, feature) -> zip_with(odds, {added}, (sum, weight) -> sum + weight))"""
     return (
         _with_features(docs.select("doc_id", "text"))
         .selectExpr("doc_id", "n_tokens", f"{odds} AS odds")
-        .withColumn("mass", expr(f"transform(odds, x -> exp((x - array_max(odds)) / {temperature}))"))
+        .withColumn("mass", expr("transform(odds, x -> exp(x - array_max(odds)))"))
         .selectExpr(
             "doc_id",
             "n_tokens",
@@ -103,14 +93,49 @@ def _with_features(texts: DataFrame) -> DataFrame:
     variety = "concat('variety ', 10 * size(kinds) div greatest(n_tokens, 1))"
     return (
         texts.withColumn("tokens", expr(tokens))
-        .selectExpr("*", "CAST(size(tokens) AS BIGINT) AS n_tokens", "array_distinct(tokens) AS kinds")
+        .selectExpr("*", "bigint(size(tokens)) AS n_tokens", "array_distinct(tokens) AS kinds")
         .withColumn("features", expr(f"concat(kinds, array({variety}))"))
     )
 
 
-def _surprise(observed: str, expected: str) -> str:
-    return f"if({observed} = 0, 0D, ({observed}) * ln(({observed}) / ({expected})))"
+def _telling_features(examples: DataFrame, sizes: Mapping[str, int], limit: int) -> list[str]:
+    """The features with the highest G statistic, among those where it is beyond chance."""
+
+    def surprise(observed: str, expected: str) -> str:
+        return f"if({observed} = 0, 0D, ({observed}) * ln(({observed}) / ({expected})))"
+
+    total = sum(sizes.values())
+    holders = ", ".join(f"count_if(domain = {literal(domain)})" for domain in sizes)
+    evidence = " + ".join(
+        f"{surprise(f'holders[{place}]', f'{size} * share')}"
+        f" + {surprise(f'{size} - holders[{place}]', f'{size} * (1 - share)')}"
+        for place, size in enumerate(sizes.values())
+    )
+    best = (
+        examples.selectExpr("domain", "explode(features) AS feature")
+        .groupBy("feature")
+        .agg(expr(f"array({holders}) AS holders"), expr(f"count(*) / {total} AS share"))
+        .withColumn("evidence", expr(evidence))
+        .where(f"evidence > {literal(1.5 * log(total))}")
+        .orderBy(expr("-evidence"), "feature")
+        .limit(limit)
+    )
+    return [row.feature for row in best.collect()]
+
+
+def _logistic_regression(inputs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Newton steps under a fixed bound on the curvature (Böhning, 1992), which never overshoot."""
+    inverse = np.linalg.inv(inputs.T @ inputs / 2 + L2_PENALTY * np.eye(inputs.shape[1]))
+    weights, last_loss = np.zeros((inputs.shape[1], wanted.shape[1])), inf
+    while True:
+        odds = inputs @ weights
+        odds -= np.logaddexp.reduce(odds, axis=1, keepdims=True)
+        loss = L2_PENALTY * np.sum(weights**2) / 2 - np.sum(wanted * odds)
+        if loss >= (1 - TOLERANCE) * last_loss:
+            return weights
+        weights += inverse @ (inputs.T @ (wanted - np.exp(odds)) - L2_PENALTY * weights)
+        last_loss = loss
 
 
-def _doubles(numbers: tuple[float, ...]) -> str:
-    return f"CAST(array({literals(numbers)}) AS ARRAY<DOUBLE>)"
+def _array(values: Iterable[str | float], kind: str) -> str:
+    return f"CAST(array({literals(values)}) AS ARRAY<{kind}>)"
