@@ -39,11 +39,15 @@ class Router:
 
 
 def fit_router(sample: np.ndarray, parts: int, degree: int = 12) -> Router:
-    """Partition the graph of each sampled vector's ``degree`` neighbours, and learn the parts."""
-    if parts == 1:
-        return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
+    """Partition the graph of each sampled vector's ``degree`` neighbours, and learn the parts.
+
+    Equal directions are one node, as no classifier could tell the parts that they would fill.
+    """
     directions = _directions(sample)
-    graph = neighbour_graph(directions, min(degree, len(sample) - 1))
+    directions = directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])]
+    if min(parts, len(directions)) <= 1:
+        return Router(np.zeros((sample.shape[1], parts)), np.zeros(parts))
+    graph = neighbour_graph(directions, min(degree, len(directions) - 1))
     membership = np.eye(parts, dtype=np.float32)[balanced_parts(graph, parts)]
     return _fit_softmax(directions, _diffused(membership, graph))
 
