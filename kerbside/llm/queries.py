@@ -1,6 +1,7 @@
 """Each corpus operator, with its production parameters, over the whole tables of a folder."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -30,6 +31,11 @@ CONTEXT_TOKENS = 2048
 _SMALL_TABLE_BYTES_PER_CORE = 3 << 20
 
 
+def check_sql(name: str) -> str:
+    """The DuckDB statement over the same tables that states the named query's result."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of the folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
