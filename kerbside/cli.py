@@ -7,18 +7,30 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.errors import KerbsideError
-from kerbside.functions.literals import literal
-from kerbside.jobs import answers, catalog, exports, ingest, next_bus, scoring, stop_line
+from kerbside.jobs import (
+    answers,
+    catalog,
+    clock,
+    exports,
+    frequencies,
+    ingest,
+    next_bus,
+    scoring,
+    stop_line,
+)
+from kerbside.operators.chat.intents import chat_questions, inbox_questions
 from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.network.feed_checks import feed_report
 from kerbside.operators.network.stop_names import map_markers
 from kerbside.operators.serving.alert_feeds import decoded_snapshots
+from kerbside.operators.serving.stop_line import served_changes
 from kerbside.plans.registry import QUERIES, run_query
 from kerbside.session import build_session
 from kerbside.settings import Settings, Zone
@@ -42,6 +54,7 @@ _SETTING_OPTIONS = {
     "--stale-multiplier": {"type": int, "default": Settings.stale_multiplier},
     "--min-samples": {"type": int, "default": Settings.min_headway_samples},
 }
+_APPEND_ONLY = [name for name, table in tables.BY_NAME.items() if table.append_only]
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--feed": {"required": True, "help": "GTFS zip or folder"},
@@ -49,19 +62,23 @@ _OPTIONS = {
     "--landings": {"required": True, "nargs": "+", "help": "files or folders of landed replies"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of landed files"},
     "--history": {"help": "Parquet poll facts from earlier systems, to count toward frequencies"},
-    "--since": {"type": _instant, "help": "read only the replies that landed from this time on"},
     "--full": {"action": "store_true", "help": "read all of bronze, not only what is new"},
     "--by-stop": {"action": "store_true", "help": "stops without a usable poll keep their rows"},
     "--answers": {"required": True, "help": "new folder for the answers"},
+    "--inbox": {"action": "store_true", "help": "the rows are single questions, not transcripts"},
+    "--table": {"required": True, "choices": _APPEND_ONLY, "metavar": "NAME", "help": "%(choices)s"},
+    "--keep-versions": {"type": int, "help": "how many versions of a table count as still in use"},
     "--override": {"default": "", "help": "comma-separated stops to poll instead"},
     "--channel": {"help": "read plain JSON lines that this front end wrote"},
     "--train-before": {"type": _instant, "required": True, "help": "later rows are held out"},
     "--every": {"help": "keep running at this interval, such as '60 seconds'"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "a Spark SQL query"},
     "--extract": {"required": True, "help": "folder with one Parquet table per input"},
     "--output": {"help": "new folder for the result; without it the first rows are shown"},
 }
 _LANDED = ("--lake", "--landing", "--format")
+_STREAM = ("--every", "--keep-versions")
 
 
 @dataclass(frozen=True)
@@ -83,10 +100,10 @@ class Run:
             min_headway_samples=self.args.min_samples,
         )
 
-    @property
+    @cached_property
     def lake(self) -> Lakehouse:
         """The stored tables."""
-        return Lakehouse(self.spark, self.args.lake)
+        return Lakehouse(self.spark, self.args.lake, getattr(self.args, "keep_versions", None))
 
     def stored_catalog(self) -> Catalog:
         """The catalogue as the last load left it."""
@@ -108,12 +125,6 @@ class Run:
         """The replies of each source, by its path."""
         return {path: self.landed(landing.REPLIES, path) for path in self.args.landings}
 
-    def bronze_replies(self) -> DataFrame:
-        """The stored replies, or only the recent ones."""
-        since = self.args.since
-        replies = self.lake.read(tables.BRONZE_REPLIES, since=since and since.date())
-        return replies.where(f"ingested_at >= {literal(since)}") if since else replies
-
     def history(self) -> DataFrame | None:
         """The poll facts of earlier systems, if any were named."""
         path = self.args.history
@@ -153,6 +164,12 @@ def load_catalog(run: Run) -> dict:
     return catalog.load_catalog(run.lake, run.feed(), run.settings)
 
 
+@_command("--lake", "--feed")
+def load_shapes(run: Run) -> dict:
+    """Load the readable points of every route shape from a schedule feed."""
+    return {"points": catalog.load_shape_points(run.lake, run.feed())}
+
+
 @_command(*_LANDED)
 def ingest_polls(run: Run) -> dict:
     """Append successful polls to bronze and record the failed calls."""
@@ -189,20 +206,40 @@ def ingest_alert_downloads(run: Run) -> dict:
 @_command("--lake", "--feed")
 def daily(run: Run) -> dict:
     """Reload catalogue, served stops and calendar, and align the serving rows with them."""
-    return stop_line.run_daily(run.lake, run.feed(), run.settings)
+    before = run.lake.read(tables.STOP_LINE_SERVICE)
+    report = stop_line.run_daily(run.lake, run.feed(), run.settings)
+    changes = served_changes(before, run.lake.read(tables.STOP_LINE_SERVICE))
+    return report | dict(changes.groupBy("change").count().collect())
 
 
-@_command("--lake", "--since", "--history")
+@_command("--lake", "--full", "--history")
 def merge_arrivals(run: Run) -> dict:
-    """Store poll facts and merge buses and frequencies into the serving table."""
-    return stop_line.run_arrivals(run.lake, run.bronze_replies(), run.settings, run.history())
+    """Store the facts of new polls and merge buses and frequencies into the serving table."""
+    if not run.args.full:
+        return stop_line.catch_up_arrivals(run.lake, run.settings, run.history())
+    replies = run.lake.read(tables.BRONZE_REPLIES)
+    return stop_line.run_arrivals(run.lake, replies, run.settings, run.history())
 
 
-@_command("--lake", "--since")
+@_command("--lake", "--full")
 def merge_alerts(run: Run) -> dict:
     """Store the latest alerts and merge them into the serving table."""
-    lines = run.stored_catalog().lines
-    return stop_line.run_alerts(run.lake, run.bronze_replies(), lines, run.settings)
+    if not run.args.full:
+        return stop_line.catch_up_alerts(run.lake, run.settings)
+    replies, lines = run.lake.read(tables.BRONZE_REPLIES), run.stored_catalog().lines
+    return stop_line.run_alerts(run.lake, replies, lines, run.settings)
+
+
+@_command("--lake")
+def refresh_clock(run: Run) -> dict:
+    """Judge staleness, alerts and the day type anew, without reading any reply."""
+    return {"refreshed": clock.refresh_clock(run.lake, run.settings)}
+
+
+@_command("--lake", "--history")
+def measure_headways(run: Run) -> dict:
+    """Measure the minutes between passing buses, which answers to questions quote."""
+    return {"headways": frequencies.measure_headways(run.lake, run.settings, run.history())}
 
 
 @_command("--lake", "--feed", "--landings", "--format", "--history")
@@ -218,21 +255,39 @@ def answer_requests(run: Run) -> dict:
     return answers.answer_requests(run.lake, run.landed(landing.REQUESTS), run.args.answers)
 
 
-@_command(*_LANDED, "--answers")
+@_command(*_LANDED, "--answers", "--inbox")
 def answer_questions(run: Run) -> dict:
     """Answer riders' free-text questions from the stored tables."""
-    return answers.answer_questions(run.lake, run.landed(landing.MESSAGES), run.args.answers)
+    if run.args.inbox:
+        questions = inbox_questions(run.landed(landing.QUESTIONS))
+    else:
+        questions = chat_questions(run.landed(landing.MESSAGES))
+    return answers.answer_questions(run.lake, questions, run.args.answers)
 
 
 @_command(*_LANDED, "--channel")
 def ingest_votes(run: Run) -> dict:
     """Store valid votes and set the other lines aside."""
     if run.args.channel:
-        lines = landing.read_vote_lines(run.spark, run.args.landing, run.args.channel)
-        return ingest.ingest_votes(run.lake, lines)
+        return ingest.ingest_vote_lines(run.lake, run.args.landing, run.args.channel)
     return ingest.ingest_votes(run.lake, run.landed(landing.VOTE_LOG))
 
 
+@_command("--lake", "--table")
+def compact(run: Run) -> dict:
+    """Rewrite each day's small files of an append-only table as fewer, larger ones."""
+    days = run.lake.compact(tables.BY_NAME[run.args.table])
+    return {"compacted_days": [day.isoformat() for day in days]}
+
+
+@_command("--lake", "--keep-versions")
+def list_superseded(run: Run) -> dict:
+    """Name the folders that later versions and compactions have made needless; none is removed."""
+    keep = run.args.keep_versions or 1
+    listed = {name: run.lake.superseded(table, keep) for name, table in tables.BY_NAME.items()}
+    return {name: folders for name, folders in listed.items() if folders}
+
+
 @_command("--lake", "--override")
 def export_poll_list(run: Run) -> dict:
     """Write the stops to poll as one line of text."""
@@ -269,20 +324,20 @@ def score_answers(run: Run) -> dict:
     return scoring.score_answers(run.lake, run.landed(landing.MESSAGES), run.args.train_before)
 
 
-@_command(*_LANDED, "--every")
+@_command(*_LANDED, *_STREAM)
 def stream_polls(run: Run) -> StreamingQuery:
     """Stream landed polls into bronze."""
     return arrivals.ingest_polls(run.lake, run.landing_stream(landing.REPLIES), run.args.every)
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_bus_facts(run: Run) -> StreamingQuery:
     """Stream bronze polls into bus facts."""
     polls = run.lake.stream(tables.BRONZE_POLLS)
     return arrivals.store_bus_facts(run.lake, polls, run.stored_catalog, run.args.every)
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_next_bus(run: Run) -> StreamingQuery:
     """Stream bronze polls into the next-bus table."""
     polls = run.lake.stream(tables.BRONZE_POLLS)
@@ -291,21 +346,21 @@ def stream_next_bus(run: Run) -> StreamingQuery:
     )
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_stop_lines(run: Run) -> StreamingQuery:
     """Stream bronze replies through the arrivals and alert jobs into the serving table."""
     replies = run.lake.stream(tables.BRONZE_REPLIES)
     return arrivals.serve_stop_lines(run.lake, replies, run.settings, run.args.every)
 
 
-@_command(*_LANDED, "--every")
+@_command(*_LANDED, *_STREAM)
 def stream_frequencies(run: Run) -> StreamingQuery:
     """Stream landed poll facts into the frequency of each line."""
     facts = run.landing_stream(landing.HISTORY)
     return arrivals.track_frequencies(run.lake, facts, run.settings, run.args.every)
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_alerts(run: Run) -> StreamingQuery:
     """Stream bronze replies into the alerts and each line's active alert."""
     replies = run.lake.stream(tables.BRONZE_REPLIES)
@@ -314,13 +369,13 @@ def stream_alerts(run: Run) -> StreamingQuery:
     )
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_minute_counts(run: Run) -> StreamingQuery:
     """Stream bronze polls into counts per stop and minute."""
     return monitors.count_arrivals(run.lake, run.lake.stream(tables.BRONZE_POLLS), run.args.every)
 
 
-@_command("--lake", "--every")
+@_command("--lake", *_STREAM)
 def stream_freshness(run: Run) -> StreamingQuery:
     """Stream bronze polls into the age of each stop's data."""
     polls = run.lake.stream(tables.BRONZE_POLLS)
@@ -329,7 +384,7 @@ def stream_freshness(run: Run) -> StreamingQuery:
     )
 
 
-@_command(*_LANDED, "--every")
+@_command(*_LANDED, *_STREAM)
 def stream_votes(run: Run) -> StreamingQuery:
     """Stream the vote log into counts per channel and hour."""
     return monitors.count_votes(run.lake, run.landing_stream(landing.VOTE_LOG), run.args.every)
@@ -338,12 +393,23 @@ def stream_votes(run: Run) -> StreamingQuery:
 @_command("name", "--extract", "--output")
 def query(run: Run) -> dict:
     """Run a named query over an extract."""
-    result = run_query(run.args.name, run.spark, run.args.extract, run.settings)
-    if run.args.output:
-        result.write.parquet(run.args.output)
+    _deliver(run_query(run.args.name, run.spark, run.args.extract, run.settings), run.args.output)
+    return {"query": run.args.name, "output": run.args.output}
+
+
+@_command("statement", "--lake", "--output")
+def sql(run: Run) -> dict:
+    """Run a SQL query over the current rows of the stored tables, by their names."""
+    run.lake.name_in_sql(tables.BY_NAME.values())
+    _deliver(run.spark.sql(run.args.statement), run.args.output)
+    return {"output": run.args.output}
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
-    return {"query": run.args.name, "output": run.args.output}
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -21,18 +21,10 @@ def integer(text: str, kind: str = "INT") -> str:
     return f"if({matches(text, _DECIMAL)}, {whole}, NULL)"
 
 
-def json_number(leaf: str) -> str:
-    """Like ``number``, for a JSON leaf that may have been a string or a number."""
-    return f"coalesce({number(leaf)}, {_respelled(leaf)})"
-
-
-def json_integer(leaf: str, kind: str = "INT") -> str:
-    """Like ``integer``, for a JSON leaf that may have been a string or a number."""
-    return f"coalesce({integer(leaf, kind)}, try_cast({_respelled(leaf)} AS {kind}))"
-
-
-def _respelled(leaf: str) -> str:
-    return f"if({matches(leaf, _RESPELLED_DECIMAL)}, try_cast({leaf} AS DOUBLE), NULL)"
+def listed_number(entry: str) -> str:
+    """Like ``number``, for an entry of a JSON list, which may have been a string or a number."""
+    respelled = f"if({matches(entry, _RESPELLED_DECIMAL)}, try_cast({entry} AS DOUBLE), NULL)"
+    return f"coalesce({number(entry)}, {respelled})"
 
 
 def stop_number(stop_id: str) -> str:

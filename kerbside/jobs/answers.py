@@ -37,9 +37,13 @@ def answer_requests(lake: Lakehouse, requests: DataFrame, output: str) -> dict[s
     return folders
 
 
-def answer_questions(lake: Lakehouse, messages: DataFrame, output: str) -> dict[str, str]:
-    """Write a reply to every free-text question to the new folder ``output``."""
+def answer_questions(lake: Lakehouse, questions: DataFrame, output: str) -> dict[str, str]:
+    """Write a reply to every free-text question to the new folder ``output``.
+
+    Until headways have been measured, riders are told that a frequency is not known yet.
+    """
     require_written(lake, tables.STOP_LINE_SERVICE)
     service, stops = lake.read(tables.STOP_LINE_SERVICE), stored_catalog(lake).stops
-    answering.answer_questions(messages, service, stops).write.parquet(output)
+    headways = lake.read(tables.PASSAGE_HEADWAYS)
+    answering.answer_questions(questions, service, stops, headways).write.parquet(output)
     return {"replies": output}

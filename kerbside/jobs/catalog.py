@@ -11,6 +11,7 @@ from kerbside.operators.network.catalog import Catalog
 from kerbside.operators.network.feed_checks import require_directions
 from kerbside.operators.network.served import served_stops
 from kerbside.operators.network.service_calendar import service_calendar
+from kerbside.operators.network.shapes import numbered_points
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
@@ -79,3 +80,8 @@ def load_served_stops(
 def load_calendar(lake: Lakehouse, replies: DataFrame, feed: GtfsFeed) -> int:
     """Replace the day types, and count the dates that have one."""
     return lake.replace(tables.SERVICE_CALENDAR, service_calendar(replies, feed.calendar))
+
+
+def load_shape_points(lake: Lakehouse, feed: GtfsFeed) -> int:
+    """Replace the typed and ordered route points, skipping unreadable rows, and count them."""
+    return lake.replace(tables.SHAPE_POINTS, numbered_points(feed.shapes))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.functions.times import utc_date
 from kerbside.operators.common.keyed import look_up
-from kerbside.operators.history import headways
+from kerbside.operators.history import headways, passages
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
@@ -32,6 +32,13 @@ def refresh_frequencies(lake: Lakehouse, facts: DataFrame, settings: Settings) -
         lake.upsert(tables.LINE_FREQUENCIES, headways.frequencies(daily, settings))
 
 
+def measure_headways(lake: Lakehouse, settings: Settings, history: DataFrame | None = None) -> int:
+    """Replace the minutes between passing buses that riders are told, and count the rows."""
+    facts = lake.read(tables.POLL_FACTS)
+    seen = facts if history is None else history.unionByName(facts.selectExpr(*history.columns))
+    return lake.replace(tables.PASSAGE_HEADWAYS, passages.window_headways(seen, settings))
+
+
 def _recount_days(lake: Lakehouse, offered: DataFrame) -> None:
     """Whether the offered samples are stored yet does not matter, as repeats count once."""
     samples = offered

@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from kerbside.errors import EmptyResultError
-from kerbside.operators.chat.feedback import IS_VALID, judged_entries
+from kerbside.functions.literals import literal
+from kerbside.operators.chat.feedback import DISLIKES, IS_VALID, LIKES, judged_entries
 from kerbside.operators.polls.replies import accepted_polls, envelopes, failed_calls
 from kerbside.session import side_by_side
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
+from kerbside.sources.landing import read_vote_lines
 from kerbside.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -54,3 +56,16 @@ def ingest_votes(lake: Lakehouse, vote_log: DataFrame) -> dict[str, int]:
             lambda: lake.append_new(tables.REJECTED_VOTES, entries.where(f"NOT {IS_VALID}")),
         )
     return {"votes": votes.inserted, "rejected": rejects.inserted}
+
+
+def ingest_vote_lines(lake: Lakehouse, logs: str, channel: str) -> dict[str, int]:
+    """``ingest_votes`` for a front end's JSON-lines files, which may have grown since last time."""
+    return ingest_votes(lake, read_vote_lines(lake.spark, logs, channel))
+
+
+def stored_vote_counts(lake: Lakehouse, channel: str) -> DataFrame:
+    """One row with the stored ``likes``, ``dislikes`` and ``rejects`` of a channel."""
+    votes = lake.read(tables.VOTES).selectExpr("channel", "feedback_type")
+    rejects = lake.read(tables.REJECTED_VOTES).selectExpr("channel", "NULL")
+    own = votes.union(rejects).where(f"channel = {literal(channel)}")
+    return own.selectExpr(LIKES, DISLIKES, "count_if(feedback_type IS NULL) AS rejects")

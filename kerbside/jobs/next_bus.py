@@ -1,11 +1,11 @@
 """The chain from landed polls to the next bus of each stop and line."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 
 from kerbside.functions.literals import literal
@@ -29,6 +29,7 @@ from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
 from kerbside.sources.lakehouse import Lakehouse, Table
 from kerbside.sources.scratch import cached, staged
+from kerbside.streaming.runner import catch_up
 
 log = logging.getLogger(__name__)
 
@@ -95,14 +96,6 @@ def size_and_mark(lake: Lakehouse, table: Table) -> tuple[int, datetime | None]:
     return count, _EPOCH + timedelta(microseconds=micros) if count else None
 
 
-def _unread_polls(lake: Lakehouse, table: Table, incremental: bool) -> DataFrame:
-    """The bronze polls past the table's high-water mark, or all of them."""
-    mark = size_and_mark(lake, table)[1] if incremental else None
-    if mark is None:
-        return lake.read(tables.BRONZE_POLLS)
-    return lake.read(tables.BRONZE_POLLS, since=mark.date()).where(f"ingested_at > {literal(mark)}")
-
-
 def keep_newest_polls(lake: Lakehouse, polls: DataFrame) -> DataFrame:
     """Update and return the newest poll of each stop, so that no run searches bronze for it."""
     candidates = lake.read(tables.NEWEST_POLLS).unionByName(polls)
@@ -115,10 +108,18 @@ def load_silver(
 ) -> SilverRun:
     """Turn bronze polls into observations: those past the high-water mark, or else all.
 
-    A poll that reaches bronze with an ``ingested_at`` below the mark is found only by a full
-    run, which adds nothing twice. The streaming jobs have no such gap.
+    The mark needs no state beside the table, but a poll that reaches bronze below it is found only
+    by a full run, which adds nothing twice. ``transform`` and the streams have no such gap.
     """
-    polls = _unread_polls(lake, tables.OBSERVATIONS, incremental)
+    mark = size_and_mark(lake, tables.OBSERVATIONS)[1] if incremental else None
+    polls = lake.read(tables.BRONZE_POLLS, since=mark and mark.date())
+    unread = polls.where(f"ingested_at > {literal(mark)}") if mark else polls
+    return _store_observations(lake, unread, catalog, keep_rejects)
+
+
+def _store_observations(
+    lake: Lakehouse, polls: DataFrame, catalog: Catalog, keep_rejects: bool = True
+) -> SilverRun:
     polls_read = polls.count()
     if not polls_read:
         return SilverRun(0, 0, 0)
@@ -148,19 +149,26 @@ def replace_stops(lake: Lakehouse, board: DataFrame, table: Table = tables.NEXT_
 def transform(
     lake: Lakehouse, settings: Settings, incremental: bool = True, by_stop: bool = False
 ) -> SilverRun:
-    """The per-minute job: bronze to silver to gold, each read from storage."""
+    """The per-minute job: the bronze polls that it has not seen, or all, to silver and gold."""
     catalog = stored_catalog(lake)
-    # Bronze is listed for gold first, so silver cannot lack a poll that gold takes as the newest.
-    polls = _unread_polls(lake, tables.NEWEST_POLLS, incremental)
-    run, latest = side_by_side(
-        lake.spark,
-        lambda: load_silver(lake, catalog, incremental),
-        lambda: staged(poll_times(keep_newest_polls(lake, polls))),
-    )
-    observed = lake.read(tables.OBSERVATIONS, lake.partitions_of(tables.OBSERVATIONS, latest))
+
+    def take_in(polls: DataFrame) -> SilverRun:
+        run, _ = side_by_side(
+            lake.spark,
+            lambda: _store_observations(lake, polls, catalog),
+            lambda: keep_newest_polls(lake, polls),
+        )
+        return run
+
+    if incremental:
+        runs = catch_up("transform", lake, lake.stream(tables.BRONZE_POLLS), take_in)
+    else:
+        runs = [take_in(lake.read(tables.BRONZE_POLLS))]
+    latest = staged(poll_times(lake.read(tables.NEWEST_POLLS)))
+    observed = lake.read_around(tables.OBSERVATIONS, latest)
     store = replace_stops if by_stop else rebuild_gold
     store(lake, next_bus.from_observations(latest, observed, catalog, settings))
-    return run
+    return SilverRun(*map(sum, zip((0, 0, 0), *map(astuple, runs), strict=True)))
 
 
 def run_chain(lake: Lakehouse, feed: GtfsFeed, replies: DataFrame, settings: Settings) -> SilverRun:
@@ -169,7 +177,7 @@ def run_chain(lake: Lakehouse, feed: GtfsFeed, replies: DataFrame, settings: Set
     side_by_side(
         lake.spark, lambda: load_catalog(lake, feed, settings), lambda: ingest_polls(lake, replies)
     )
-    run = transform(lake, settings, incremental=False)
+    run = transform(lake, settings)
     require_unique_keys(lake, tables.OBSERVATIONS)
     return run
 
@@ -194,3 +202,30 @@ def _metrics(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
     return rows.selectExpr(f"map({counts}) AS counts").selectExpr(
         "explode(counts) AS (metric, value)"
     )
+
+
+def line_summary(spark: SparkSession) -> DataFrame:
+    """Each line's stops, observations and serving rows, from the tables that the session names."""
+    return spark.sql(
+        """
+        WITH calls AS (
+            SELECT line_id, count(DISTINCT stop_id) AS stops,
+                count(DISTINCT stop_id) FILTER (WHERE in_scope) AS stops_in_scope
+            FROM silver_stop_lines LEFT JOIN silver_stops_dim USING (stop_id) GROUP BY line_id),
+        seen AS (
+            SELECT line_id, count(*) AS observations, max(datetime_polling) AS last_observed_at
+            FROM silver_arrival_observations GROUP BY line_id),
+        shown AS (
+            SELECT line_id, count(*) AS board_rows, count_if(has_upcoming_bus) AS rows_with_bus,
+                count_if(is_stale) AS stale_rows
+            FROM gold_stop_line_eta_latest GROUP BY line_id)
+        SELECT line_id, line_label, coalesce(stops, 0) AS stops,
+            coalesce(stops_in_scope, 0) AS stops_in_scope,
+            coalesce(observations, 0) AS observations, last_observed_at,
+            coalesce(board_rows, 0) AS board_rows, coalesce(rows_with_bus, 0) AS rows_with_bus,
+            coalesce(stale_rows, 0) AS stale_rows
+        FROM silver_lines_dim
+        LEFT JOIN calls USING (line_id)
+        LEFT JOIN seen USING (line_id)
+        LEFT JOIN shown USING (line_id)"""
+    )

@@ -32,7 +32,9 @@ def score_answers(
     """Score the answers that were not trained on, and measure the ranking on the judged ones."""
     examples = staged(answer_failure.examples(messages))
     model_folder = f"{lake.root}/_models/answer_failure-{uuid4().hex}"
-    lake.replace(tables.FAILURE_SCORES, answer_failure.scores(examples, train_before, model_folder))
-    report = {"area_under_roc": answer_failure.area_under_roc(lake.read(tables.FAILURE_SCORES))}
+    scores, iterations = answer_failure.scores(examples, train_before, model_folder)
+    lake.replace(tables.FAILURE_SCORES, scores)
+    area = answer_failure.area_under_roc(lake.read(tables.FAILURE_SCORES))
+    report = {"area_under_roc": area, "iterations": iterations}
     log.info("answer failure model: %s", report)
     return report

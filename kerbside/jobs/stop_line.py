@@ -9,7 +9,6 @@ order and may overlap.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import col
 
 from kerbside.functions.literals import literal
 from kerbside.jobs import catalog as catalog_jobs
@@ -19,13 +18,14 @@ from kerbside.jobs.integrity import require_unique_keys, require_written
 from kerbside.operators.common.keyed import merge_columns
 from kerbside.operators.network.feed_checks import require_directions
 from kerbside.operators.polls.facts import poll_facts
-from kerbside.operators.polls.replies import accepted_polls
+from kerbside.operators.polls.replies import IS_ALERTS_CALL, IS_ARRIVALS_CALL, accepted_polls
 from kerbside.operators.serving import alerts, stop_line
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.gtfs import GtfsFeed
 from kerbside.sources.lakehouse import Lakehouse
+from kerbside.streaming.runner import catch_up, with_heartbeat
 
 SERVICE = tables.STOP_LINE_SERVICE
 
@@ -78,10 +78,7 @@ def run_arrivals(
     appended = lake.append_new(tables.POLL_FACTS, facts)
 
     # The rest works on the facts as stored, also those that a run which then stopped had stored.
-    first_landed = polls.selectExpr("min(ingested_at)").scalar()
-    stored = lake.read(tables.POLL_FACTS, appended.partitions).where(
-        col("ingested_at") >= first_landed
-    )
+    stored = lake.read(tables.POLL_FACTS, appended.partitions).where(appended.times)
     seen = stored if history is None else history.unionByName(stored.selectExpr(*history.columns))
     refresh_frequencies(lake, seen, settings)
     merge_arrivals(lake, served, stored, settings)
@@ -98,6 +95,28 @@ def run_alerts(
     return {"alerts": count}
 
 
+def catch_up_arrivals(
+    lake: Lakehouse, settings: Settings, history: DataFrame | None = None
+) -> dict[str, int]:
+    """``run_arrivals`` on the bronze replies that it has not seen, however late they landed."""
+    require_written(lake, tables.SERVED_STOPS, tables.SERVICE_CALENDAR)
+    unread = with_heartbeat(lake.stream(tables.BRONZE_REPLIES).where(IS_ARRIVALS_CALL))
+    reports = catch_up(
+        "merge_arrivals", lake, unread, lambda batch: run_arrivals(lake, batch, settings, history)
+    )
+    return {"facts": sum(report["facts"] for report in reports)}
+
+
+def catch_up_alerts(lake: Lakehouse, settings: Settings) -> dict[str, int]:
+    """``run_alerts`` on the bronze replies that it has not seen, however late they landed."""
+    lines = catalog_jobs.stored_catalog(lake).lines
+    unread = with_heartbeat(lake.stream(tables.BRONZE_REPLIES).where(IS_ALERTS_CALL))
+    reports = catch_up(
+        "merge_alerts", lake, unread, lambda batch: run_alerts(lake, batch, lines, settings)
+    )
+    return reports[-1]
+
+
 def run_all(
     lake: Lakehouse,
     feed: GtfsFeed,
@@ -113,9 +132,8 @@ def run_all(
         lambda: catalog_jobs.load_catalog(lake, feed, settings),
     )
     report = ingested | loaded | _load_services(lake, feed, settings)
-    replies = lake.read(tables.BRONZE_REPLIES)
-    report |= run_arrivals(lake, replies, settings, history)
-    report |= run_alerts(lake, replies, lake.read(tables.LINES), settings)
+    report |= catch_up_arrivals(lake, settings, history)
+    report |= catch_up_alerts(lake, settings)
     require_unique_keys(lake, SERVICE)
     return report
 

@@ -6,19 +6,20 @@ A logistic regression over the answer's words, its language, its backend and its
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr, lit
+from pyspark.sql.functions import lit
 
 from kerbside.functions.literals import literal
 from kerbside.operators.chat.quality import IS_SUCCESS, timed_answers
 
 FEATURES = 1 << 14
-MAX_ITERATIONS = 10
 L2_PENALTY = 0.002
-# Scores are ranked to this many decimals when the area under the ROC curve is measured.
-_SCORE_DECIMALS = 5
+# Training ends when the loss changes by less than this share, however many iterations that takes.
+TOLERANCE = 1e-5
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 
 def examples(messages: DataFrame) -> DataFrame:
@@ -36,8 +37,10 @@ def examples(messages: DataFrame) -> DataFrame:
     )
 
 
-def scores(all_examples: DataFrame, train_before: datetime, model_folder: str) -> DataFrame:
-    """Learn from the judged answers before the given time, and score all other answers.
+def scores(
+    all_examples: DataFrame, train_before: datetime, model_folder: str
+) -> tuple[DataFrame, int]:
+    """Learn from the judged answers before a time; give all others' scores, and the iterations.
 
     Without both failures and successes to learn from, every answer gets the same score.
     """
@@ -48,23 +51,22 @@ def scores(all_examples: DataFrame, train_before: datetime, model_folder: str) -
 
     judged, failures = training.selectExpr("count(*)", "count_if(failed)").first()
     if failures in (0, judged):
-        return others.withColumn("failure_score", lit((failures + 1) / (judged + 2)))
+        return others.withColumn("failure_score", lit((failures + 1) / (judged + 2))), 0
     model = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=L2_PENALTY, standardization=False
+        maxIter=_NO_ITERATION_LIMIT, tol=TOLERANCE, regParam=L2_PENALTY, standardization=False
     ).fit(training.selectExpr("features", "CAST(failed AS DOUBLE) AS label"))
     # A fresh model holds on to its training data and session; a stored one is only its weights.
     model.save(model_folder)
-    model = LogisticRegressionModel.load(model_folder)
-    return model.transform(others).withColumn("failure_score", vector_to_array("probability")[1])
+    scored = LogisticRegressionModel.load(model_folder).transform(others)
+    failure = vector_to_array("probability")[1]
+    return scored.withColumn("failure_score", failure), model.summary.totalIterations
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
     """The chance that a failed answer outranks a good one, ties counting half."""
-    per_score = (
-        scored.where("failed IS NOT NULL")
-        .groupBy(expr(f"round(failure_score, {_SCORE_DECIMALS}) AS score"))
-        .agg(expr("double(count_if(failed)) AS bad"), expr("double(count_if(NOT failed)) AS good"))
+    judged = scored.where("failed IS NOT NULL").selectExpr(
+        "CAST(failed AS DOUBLE) AS label", "failure_score AS rawPrediction"
     )
-    # The rounding bounds this window to 100,001 rows.
-    ranked = per_score.selectExpr("*", "sum(good) OVER (ORDER BY score) - good / 2 AS outranked")
-    return ranked.selectExpr("try_divide(sum(bad * outranked), sum(bad) * sum(good))").first()[0]
+    if judged.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(numBins=0).evaluate(judged)

@@ -1,4 +1,4 @@
-"""Answers to free-text questions, taken from the serving table and from nothing else.
+"""Answers to free-text questions, taken from the serving tables and from nothing else.
 
 Replies are worded once per stop, line and language, and questions are joined to them.
 """
@@ -8,53 +8,66 @@ from pyspark.sql.functions import expr
 
 from kerbside.functions.literals import literals
 from kerbside.functions.numbers import whole_minutes
-from kerbside.operators.chat.intents import understood_questions, words
-from kerbside.operators.chat.wording import LANGUAGES, say
+from kerbside.functions.text import folded
+from kerbside.operators.chat.stop_phrases import SAME_LINES, name_phrases, stops_with_line_sets
+from kerbside.operators.chat.understanding import understood_questions, words
+from kerbside.operators.chat.wording import LANGUAGES, alert_term, say
 from kerbside.operators.common.keyed import look_up
 from kerbside.operators.network.service_calendar import day_window
 from kerbside.operators.serving.alerts import ALERT_COLUMNS
 from kerbside.operators.serving.lookups import LINE_REFS, lines_by_ref
-from kerbside.operators.serving.measures import ARRIVING_NOW_S, in_window
-from kerbside.operators.serving.stop_line import FREQUENCY_COLUMNS
-
-# Stops on both sides of a street share a name, and a reply covers them all. Where more than this
-# many fit, the rider is asked for the stop number instead.
-MOST_STOPS_IN_A_REPLY = 4
+from kerbside.operators.serving.measures import ARRIVING_NOW_S
+from kerbside.sources.scratch import staged
 
 _PLACE_LINE = ["place", "line_ref"]
 _ALL_LINES = "'*'"
 _BY_LINE = f"explode(array_union({LINE_REFS}, array({_ALL_LINES}))) AS line_ref"
 
 
-def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame) -> DataFrame:
-    """One reply per question, in its language, with what it asked and how that turned out.
+def answer_questions(
+    questions: DataFrame, service: DataFrame, stops: DataFrame, headways: DataFrame
+) -> DataFrame:
+    """The reply to each question in its language: one row, or one for each stop that it covers.
+
+    However many stops fit a name, all are answered if they have the same lines; otherwise the
+    rider is asked back. ``intent`` is eta, board, lines, alert, frequency, unsupported or
+    off_topic. ``status`` is answered, no_bus, not_served, not_enough_data, unknown_line,
+    unknown_stop, ask_back or refused.
 
-    ``intent`` is eta, board, lines, alert, frequency, delay_cause or other. ``status`` is answered,
-    no_bus, not_served, not_enough_data, unknown_line, unknown_stop, ask_back or refused.
+    Args:
+        questions: Rows of ``question_key``, ``question_text`` and ``lang``; copies count once.
+        service: The serving table of stops, lines and directions.
+        stops: All stops with their names, also those outside the zone.
+        headways: The ``headway_min`` between passing buses per ``line_id`` and ``day_window``.
     """
-    asked = understood_questions(messages, stops).selectExpr(
+    places = staged(_places(stops_with_line_sets(service)))
+    phrases = places.where("is_phrase").selectExpr("place AS phrase")
+    asked = understood_questions(questions, stops, phrases).selectExpr(
         "* EXCEPT (place)",
         "if(intent IN ('eta', 'board', 'lines'), place, NULL) AS place",
         f"if(intent IN ('board', 'lines'), {_ALL_LINES}, lower(asked_line)) AS line_ref",
     )
-    lines = lines_by_ref(service, "day_type", *FREQUENCY_COLUMNS, *ALERT_COLUMNS)
-    known = look_up(look_up(asked, lines, ["line_ref"]), _places(service), ["place"])
-    fitting = _stops_by_line(service)
-    located = look_up(known, fitting, _PLACE_LINE)
-    return (
-        look_up(located, _boards(service, fitting), [*_PLACE_LINE, "lang"])
-        .selectExpr(
+    with_line = look_up(asked, lines_by_ref(service, "day_type", *ALERT_COLUMNS), ["line_ref"])
+    with_headway = look_up(
+        with_line.selectExpr(
             "*",
+            "answer.line_id",
             f"coalesce(asked_window, {day_window('answer.day_type')}) AS day_window",
-            f"{in_window('day_window', 'answer.freq_observed_{}_min')} AS headway",
-            f"{_reply()} AS reply",
-        )
+        ),
+        headways.selectExpr("line_id", "day_window", "headway_min AS headway"),
+        ["line_id", "day_window"],
+    )
+    located = _with_stops(with_headway, places, service)
+    return (
+        look_up(located, _boards(service), ["stop_id", "line_ref", "lang"])
+        .selectExpr("*", f"{_reply()} AS reply")
         .selectExpr(
-            "message_id",
+            "question_key",
             "lang",
             "intent",
             "reply.status",
             "stop_id",
+            "stop_name",
             "coalesce(answer.line_label, asked_line) AS line_label",
             "reply.answer_text",
         )
@@ -64,31 +77,24 @@ def answer_questions(messages: DataFrame, service: DataFrame, stops: DataFrame)
 def _reply() -> str:
     """A struct of the status and the text of the first case that fits the question."""
     about_line, label = "intent IN ('alert', 'frequency')", "answer.line_label"
-    alert = "coalesce(answer.alert_header, answer.alert_effect, '')"
+    alert = f"""concat_ws(' ', answer.alert_header,
+        if(answer.alert_cause IS NULL, NULL, {say("cause", alert_term("answer.alert_cause"))}),
+        if(answer.alert_effect IS NULL, NULL, {say("effect", alert_term("answer.alert_effect"))}))"""
     window = f"if(day_window = 'weekday', {say('weekday')}, {say('weekend')})"
     cases = [
-        ("intent = 'other'", "refused", say("off_topic")),
-        ("intent = 'delay_cause'", "refused", say("delay_cause")),
+        ("intent = 'off_topic'", "refused", say("off_topic")),
+        ("intent = 'unsupported'", "refused", say("unsupported")),
         (f"{about_line} AND (line_ref IS NULL OR matches > 1)", "ask_back", say("which_line")),
         (f"{about_line} AND matches IS NULL", "unknown_line", say("unknown_line", "asked_line")),
         ("intent = 'alert' AND answer.alert_active", "answered", say("alert", label, alert)),
         ("intent = 'alert'", "answered", say("no_alert", label)),
         (f"{about_line} AND headway IS NULL", "not_enough_data", say("not_enough_data", label)),
-        (f"{about_line} AND headway < 1", "answered", say("high_frequency", label, window)),
         (about_line, "answered", say("frequency", label, "round(headway, 1)", window)),
         ("place IS NULL", "ask_back", say("which_stop")),
         ("place_name IS NULL", "unknown_stop", say("unknown_stop")),
         ("stops IS NULL", "not_served", say("not_served", "asked_line", "place_name")),
-        (
-            "intent = 'lines' AND common_labels IS NOT NULL",
-            "answered",
-            say("lines", "place_name", "array_join(common_labels, ', ')"),
-        ),
-        (
-            f"intent = 'lines' OR stops > {MOST_STOPS_IN_A_REPLY}",
-            "ask_back",
-            say("which_of_stops", "stops", "place_name"),
-        ),
+        ("NOT same_lines", "ask_back", say("which_of_stops", "stops", "place_name")),
+        ("intent = 'lines'", "answered", say("lines", "stop_id", "stop_name", "labels")),
         ("has_bus", "answered", "board"),
         ("NOT has_bus", "no_bus", "board"),
     ]
@@ -99,59 +105,47 @@ def _reply() -> str:
     return f"CASE {' '.join(branches)} END"
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    """Each row twice: under its stop's number and under its stop's name."""
-    named = rows.selectExpr("*", f"{words('stop_name')} AS name")
-    return named.selectExpr("*", "explode(array(stop_id, name)) AS place")
+def _places(stops: DataFrame) -> DataFrame:
+    """Each stop under every ``place`` that may mean it: its number, its name and parts of that."""
+    named = stops.selectExpr("*", f"{words(folded('stop_name'))} AS name")
+    whole = named.selectExpr(*stops.columns, "explode(array(stop_id, name)) AS place")
+    return whole.selectExpr("*", "false AS is_phrase").union(
+        name_phrases(stops).selectExpr("*", "true")
+    )
 
 
-def _places(service: DataFrame) -> DataFrame:
-    """Each place's name, and its lines if all stops of that name have the same."""
-    per_stop = service.groupBy("stop_id", "stop_name").agg(
-        expr("sort_array(collect_set(line_label)) AS labels")
-    )
-    return (
-        _with_place(per_stop)
-        .groupBy("place")
-        .agg(
-            expr("min(coalesce(nullif(stop_name, ''), stop_id)) AS place_name"),
-            expr("if(min(labels) = max(labels), min(labels), NULL) AS common_labels"),
+def _with_stops(asked: DataFrame, places: DataFrame, service: DataFrame) -> DataFrame:
+    """Add how many ``stops`` of the place have the line, and each one if they have ``same_lines``."""
+    name = "coalesce(nullif(stop_name, ''), stop_id)"
+    names = places.groupBy("place").agg(
+        expr(
+            f"if(bool_or(is_phrase) AND min({name}) != max({name}), initcap(place), min({name}))"
+            " AS place_name"
         )
     )
-
-
-def _stops_by_line(service: DataFrame) -> DataFrame:
-    """Per place and line, how many ``stops`` fit, and the ``stop_id`` if only one does."""
-    return (
-        _with_place(service.selectExpr("*", _BY_LINE))
-        .groupBy(*_PLACE_LINE)
-        .agg(expr("count(DISTINCT stop_id) AS stops"), expr("min(stop_id) AS first_stop"))
-        .selectExpr("place", "line_ref", "stops", "if(stops = 1, first_stop, NULL) AS stop_id")
+    calls = places.join(service.selectExpr("stop_id", _BY_LINE).distinct(), "stop_id")
+    verdicts = calls.groupBy(*_PLACE_LINE).agg(
+        expr("count(*) AS stops"), expr(f"{SAME_LINES} AS same_lines")
     )
+    alike = calls.selectExpr(*_PLACE_LINE, "true AS same_lines", "stop_id", "stop_name")
+    fitting = verdicts.join(alike, [*_PLACE_LINE, "same_lines"], "left")
+    return look_up(look_up(asked, names, ["place"]), fitting, _PLACE_LINE)
 
 
-def _boards(service: DataFrame, fitting: DataFrame) -> DataFrame:
-    """Per place, line and language, the text of the ``board`` of each stop that fits."""
+def _boards(service: DataFrame) -> DataFrame:
+    """Per stop, line and language, the text of the ``board`` and the ``labels`` on it."""
     listed = "sort_array(collect_list(struct(line_label, line_id, direction_id, entry))).entry"
-    per_stop = (
+    return (
         service.selectExpr("*", f"explode(array({literals(LANGUAGES)})) AS lang")
         .selectExpr("*", f"{_board_entry()} AS entry")
         .selectExpr("*", _BY_LINE)
-        .groupBy("stop_id", "stop_name", "line_ref", "lang")
+        .groupBy("stop_id", "line_ref", "lang")
         .agg(
-            expr(f"concat_ws('\\n', {say('stop', 'stop_id', 'stop_name')}, {listed}) AS board"),
+            expr(f"concat_ws('\\n', {say('stop', 'stop_id', 'min(stop_name)')}, {listed}) AS board"),
+            expr("array_join(sort_array(collect_set(line_label)), ', ') AS labels"),
             expr("bool_or(has_upcoming_bus) AS has_bus"),
         )
     )
-    few = fitting.where(f"stops <= {MOST_STOPS_IN_A_REPLY}")
-    return (
-        look_up(_with_place(per_stop), few, _PLACE_LINE, "left_semi")
-        .groupBy(*_PLACE_LINE, "lang")
-        .agg(
-            expr("concat_ws('\\n', sort_array(collect_list(board))) AS board"),
-            expr("bool_or(has_bus) AS has_bus"),
-        )
-    )
 
 
 def _board_entry() -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from kerbside.functions.numbers import json_integer
+from kerbside.functions.numbers import integer
 from kerbside.functions.text import is_filled, trimmed
 from kerbside.functions.times import from_epoch_millis, offset_time, utc_date
 from kerbside.operators.common.json_objects import with_json_body
@@ -14,8 +14,8 @@ IS_VALID = "status = 'ok'"
 _FIELDS = """question STRING, message_id STRING, backend STRING,
     feedback_type STRING, answer_text STRING, timestamp STRING,
     feedback STRING, answer STRING, ts STRING"""
-_LIKES = "count_if(feedback_type = 'like') AS likes"
-_DISLIKES = "count_if(feedback_type = 'dislike') AS dislikes"
+LIKES = "count_if(feedback_type = 'like') AS likes"
+DISLIKES = "count_if(feedback_type = 'dislike') AS dislikes"
 
 
 def judged_entries(log: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def judged_entries(log: DataFrame) -> DataFrame:
     vote = f"""if({is_demo},
         decode(lower({trimmed("body.feedback")}), 'up', 'like', 'down', 'dislike'),
         decode(lower({trimmed("body.feedback_type")}), 'like', 'like', 'dislike', 'dislike'))"""
-    app_time = from_epoch_millis(json_integer("body.timestamp", "BIGINT"))
+    app_time = from_epoch_millis(integer("body.timestamp", "BIGINT"))
     normalised = {
         "message_id": "body.message_id",
         "feedback_type": "vote",
@@ -63,7 +63,7 @@ def daily_summary(entries: DataFrame, messages: DataFrame) -> DataFrame:
             expr("coalesce(backend, answered_by, 'unknown') AS backend"),
             expr(f"{utc_date('voted_at')} AS vote_date"),
         )
-        .agg(expr(_LIKES), expr(_DISLIKES))
+        .agg(expr(LIKES), expr(DISLIKES))
         .selectExpr("*", "likes / (likes + dislikes) AS like_share")
     )
 
@@ -72,6 +72,6 @@ def hourly_counts(entries: DataFrame) -> DataFrame:
     """Likes, dislikes and rejects per channel and hour of receipt; works on streams too."""
     return (
         entries.groupBy("channel", expr("window(received_at, '1 hour')"))
-        .agg(expr(_LIKES), expr(_DISLIKES), expr(f"count_if(NOT {IS_VALID}) AS rejected"))
+        .agg(expr(LIKES), expr(DISLIKES), expr(f"count_if(NOT {IS_VALID}) AS rejected"))
         .selectExpr("channel", "window.start AS window_start", "likes", "dislikes", "rejected")
     )

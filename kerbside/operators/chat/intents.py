@@ -1,110 +1,105 @@
-"""What a rider's free-text question asks for, in Spanish, English or Korean."""
+"""What a rider's free-text question asks for, in Spanish, English or Korean.
+
+A question has a ``question_key``, a ``question_text`` and a ``lang``, and is read on its own.
+"""
 
 import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
-from kerbside.functions.literals import literals
-from kerbside.functions.text import captured, folded, matches, replaced
+from kerbside.functions.literals import literal, literals
+from kerbside.functions.text import folded, matches
 from kerbside.operators.chat.extraction import IS_QUESTION
-from kerbside.operators.chat.places import COMMON_WORDS, SHORTEST_NAME
 from kerbside.operators.chat.wording import LANGUAGES
-from kerbside.operators.common.keyed import first_per_key, look_up
-from kerbside.operators.common.substrings import find_needles
-
-# All patterns run on the output of ``words``: upper case, no accents, single spaces all around.
-_LABEL = r"[A-Z]{0,2}\d+[A-Z]?"
-_NOT_A_LINE = r"(?! (?:MIN|DE (?:ENE|FEB|MAR|ABR|MAY|JUN|JUL|AGO|SEP|OCT|NOV|DIC)))"
-_STOP = (r" (?:PARADA|STOP)(?: NUMERO| NUMBER| NUM| NO)? (\d+) ", r" (\d+)(?:번)? ?정류")
-_LINE = (
-    rf" (?:LINEA|LINE|ROUTE|BUS|AUTOBUS) ({_LABEL}) ",
-    rf" (?:EL|AL|DEL|THE) ({_LABEL}){_NOT_A_LINE} ",
-    rf" ({_LABEL})번(?! ?정류)",
-)
-_WEEKEND = r" (?:SABADOS?|DOMINGOS?|FESTIVOS?|FIN(?:ES)? DE SEMANA|WEEKENDS?|S(?:ATUR|UN)DAYS?) |주말"
-_WEEKDAY = (
-    r" (?:ENTRE SEMANA|LABORABLES?|LUNES|MARTES|MIERCOLES|JUEVES|VIERNES"
-    r"|(?:WEEK|MON|TUES|WEDNES|THURS|FRI)DAYS?) |평일"
-)
-_TRAVEL = r" (?:(?:AUTO)?BUS(?:ES)?|LINEA?S?|PARADAS?|STOPS?|VIENE|LLEGA|COJO|COGER) |버스|정류|노선"
-# The intents that are told by their wording; the first that fits counts.
+
+
+def any_word(words: str, *korean: str) -> str:
+    """A pattern for any of the words between ASCII word boundaries, or any of the Korean ones."""
+    return "|".join([rf"(?<!\w)(?:{words})(?!\w)", *korean])
+
+
+# The cues in folded text for a stop, a line, an intent, a kind of day and a language.
+_LABEL = r"([A-Z]?\d+[A-Z]?)"
+_STOP_REF = any_word(r"(?:PARADA|STOP)\s+(\d+)", r"(?<!\w)(\d+)\s*정류장")
+_LINE_REF = any_word(rf"(?:LINEA?|(?:AUTO)?BUS|EL|AL|LA)\s+{_LABEL}", rf"(?<!\w){_LABEL}번")
 _WORDED_INTENTS = {
-    "delay_cause": r" (?:POR QUE(?! (?:PARADA|CALLE))|WHY|왜) ",
-    "frequency": r" (?:FRECUENCIA|CADA CUANTO|FREQUENCY|HOW OFTEN) |배차|간격|자주",
-    "alert": (
-        r" (?:INCIDENCIAS?|DESVIOS?|AVERIAS?|CORTES?|AVISOS?|NORMAL(?:LY)?"
-        r"|ALERTS?|DIVERSIONS?|DISRUPTIONS?) |우회|사고"
+    "unsupported": any_word(
+        r"BILLETES?|TARIFAS?|CUANTO\s+CUESTA|LLEN[OA]|OCUPACION|POR\s+QUE"
+        r"|TICKETS?|FARES?|CROWDED|WHY",
+        "요금",
     ),
-    "lines": r" (?:QUE LINEAS|(?:WHICH|WHAT) LINES) |노선",
+    "alert": any_word(r"INCIDENCIAS?|DESVIOS?|AVERIAS?|VA\s+NORMAL|ALERTS?|DISRUPTIONS?", "우회"),
+    "frequency": any_word(r"FRECUENCIA|CADA\s+CUANTO|HOW\s+OFTEN", "배차"),
+}
+_TRAVEL = any_word(
+    "(AUTO)?BUS(ES)?|LINEA?S?|PARADA|STOP|(LLEGA|PASA|TARDA|VIENE)N?|QUEDA|FALTA|VOY|COJO",
+    "버스",
+    "정류장",
+    "노선",
+)
+_LINES = any_word("LINEA?S?", "노선")
+_DAY_WINDOWS = {
+    "weekend": any_word(r"FIN(ES)?\s+DE\s+SEMANA|SABADOS?|DOMINGOS?|FESTIVOS?|WEEKENDS?", "주말"),
+    "weekday": any_word(r"ENTRE\s+SEMANA|LABORABLES?|WEEKDAYS?", "평일"),
+}
+_LANGUAGE_CUES = {
+    "ko": r"[\x{1100}-\x{11FF}]",
+    "en": any_word("HOW|WHAT|WHICH|WHEN|WHERE|WHY|ANY|IS|THE"),
 }
-# A stop whose name is very short or an everyday word is recognised only after one of these.
-_PLACE_CUES = ("EN", "DE", "DESDE", "A", "POR", "PARADA", "AT", "FROM", "NEAR", "TO")
 
 
-def words(text: str) -> str:
-    """An expression for the folded words of a text, each between single spaces."""
-    return replaced(f"concat(' ', {folded(text)}, ' ')", r"[^\p{L}\p{N}]+", " ")
+def chat_questions(messages: DataFrame) -> DataFrame:
+    """The riders' messages of chat transcripts as questions, copies included."""
+    return messages.where(IS_QUESTION).selectExpr(
+        "concat('chat:', message_id) AS question_key", "message_text AS question_text", "lang"
+    )
 
 
-def _says(pattern: str) -> str:
-    return matches("text", _decomposed(pattern))
+def inbox_questions(inbox: DataFrame) -> DataFrame:
+    """The rows of the table of waiting questions."""
+    return inbox.selectExpr("concat('inbox:', question_id) AS question_key", "question_text", "lang")
 
 
-def _first_of(patterns: tuple[str, ...]) -> str:
-    return f"coalesce({', '.join(captured('text', _decomposed(p)) for p in patterns)})"
+def routed(questions: DataFrame) -> DataFrame:
+    """Each row's ``intent``, ``stop_ref``, ``line_ref``, ``day_window``, ``reply_lang`` and ``text``.
 
+    The intent is the first that fits of unsupported (fares, crowding, causes), alert, frequency,
+    off_topic (no word about travelling), eta (a line is named), lines and board. The language is
+    the question's own if that is a known one, else guessed from the folded ``text``.
+    """
+    folded_questions = questions.selectExpr("*", f"coalesce({folded('question_text')}, '') AS text")
+    return folded_questions.selectExpr("*", f"{leftmost(_LINE_REF)} AS line_ref").selectExpr(
+        "question_key",
+        f"""coalesce({first_cue(_WORDED_INTENTS)},
+            CASE WHEN NOT {_says(_TRAVEL)} THEN 'off_topic'
+                 WHEN line_ref IS NOT NULL THEN 'eta'
+                 WHEN {_says(_LINES)} THEN 'lines'
+                 ELSE 'board' END) AS intent""",
+        f"{leftmost(_STOP_REF)} AS stop_ref",
+        "line_ref",
+        f"{first_cue(_DAY_WINDOWS)} AS day_window",
+        f"""if(lang IN ({literals(LANGUAGES)}), lang,
+            coalesce({first_cue(_LANGUAGE_CUES)}, '{LANGUAGES[0]}')) AS reply_lang""",
+        "text",
+    )
 
-def _decomposed(pattern: str) -> str:
-    """Folding splits Korean syllables into letters, so the patterns must be split likewise."""
-    return unicodedata.normalize("NFD", pattern)
 
+def first_cue(cues: Mapping[str, str]) -> str:
+    """An expression for the first name whose pattern occurs in ``text``, or else null."""
+    return f"CASE {' '.join(f'WHEN {_says(cue)} THEN {literal(k)}' for k, cue in cues.items())} END"
 
-def understood_questions(messages: DataFrame, stops: DataFrame) -> DataFrame:
-    """Each question's ``lang``, ``intent``, ``place``, ``asked_line`` and ``asked_window``.
 
-    ``place`` is the stop number if one is given, else the ``words`` of the stop name that comes
-    first in the question, which is where a rider says they are. Stops outside the zone count too,
-    so that the rider can be told so.
-    """
-    texts = messages.where(IS_QUESTION).selectExpr(
-        "message_id AS text_id", "lang", f"{words('message_text')} AS text"
-    )
-    worded = " ".join(f"WHEN {_says(cue)} THEN '{name}'" for name, cue in _WORDED_INTENTS.items())
-    parsed = texts.selectExpr(
-        "text_id",
-        f"if(lang IN ({literals(LANGUAGES)}), lang, '{LANGUAGES[0]}') AS lang",
-        f"CAST(try_cast({_first_of(_STOP)} AS BIGINT) AS STRING) AS number",
-        f"{_first_of(_LINE)} AS asked_line",
-        f"""CASE WHEN {_says(_WEEKEND)} THEN 'weekend'
-                 WHEN {_says(_WEEKDAY)} THEN 'weekday' END AS asked_window""",
-        f"CASE {worded} END AS worded_intent",
-        f"{_says(_TRAVEL)} AS about_travel",
-    ).distinct()
-    return parsed.join(_first_names(texts, stops), "text_id", "left").selectExpr(
-        "text_id AS message_id",
-        "lang",
-        "coalesce(number, name) AS place",
-        "asked_line",
-        "asked_window",
-        """CASE WHEN coalesce(place, asked_line) IS NULL AND about_travel IS NOT TRUE THEN 'other'
-                WHEN worded_intent IS NOT NULL THEN worded_intent
-                WHEN asked_line IS NULL AND place IS NOT NULL THEN 'board'
-                ELSE 'eta' END AS intent""",
-    )
+def leftmost(pattern: str) -> str:
+    """An expression for whichever of a pattern's two groups its leftmost match in ``text`` fills."""
+    groups = (f"regexp_extract(text, {literal(_decomposed(pattern))}, {n})" for n in (1, 2))
+    return f"nullif(concat({', '.join(groups)}), '')"
 
 
-def _first_names(texts: DataFrame, stops: DataFrame) -> DataFrame:
-    """The stop ``name`` that starts first in each text; of several there, the longest."""
-    doubtful = f"length(trim(name)) < {SHORTEST_NAME} OR trim(name) IN ({literals(COMMON_WORDS)})"
-    after_cues = f"transform(array({literals(_PLACE_CUES)}), cue -> concat(' ', cue, name))"
-    needles = (
-        stops.selectExpr(f"{words('stop_name')} AS name")
-        .where("name != ' '")
-        .selectExpr("name", f"explode(if({doubtful}, {after_cues}, array(name))) AS needle")
-        .groupBy("needle")
-        .agg(expr("max_by(name, length(name)) AS name"))
-    )
-    found = find_needles(texts, needles.selectExpr("needle"), SHORTEST_NAME + 1)
-    first = first_per_key(found, ["text_id"], "start, length(needle) DESC")
-    return look_up(first, needles, ["needle"], "inner").selectExpr("text_id", "name")
+def _says(pattern: str) -> str:
+    return matches("text", _decomposed(pattern))
+
+
+def _decomposed(pattern: str) -> str:
+    """Folding splits Korean syllables into letters, so the patterns must be split likewise."""
+    return unicodedata.normalize("NFD", pattern)

@@ -1,6 +1,6 @@
 """The sentences that answers are made of."""
 
-from kerbside.functions.literals import literal
+from kerbside.functions.literals import literal, literals
 
 LANGUAGES = ("es", "en", "ko")
 
@@ -24,12 +24,18 @@ SENTENCES = {
     ),
     "stale": ("[dato quizá desactualizado]", "[may be out of date]", "[오래된 정보일 수 있어요]"),
     "flagged": ("[con aviso]", "[alert in force]", "[운행 알림 있음]"),
-    "lines": ("En %s paran estas líneas: %s.", "These lines call at %s: %s.", "%s 정차 노선: %s."),
+    "lines": (
+        "En la parada %s (%s) paran estas líneas: %s.",
+        "These lines call at stop %s (%s): %s.",
+        "%s 정류장 (%s) 정차 노선: %s.",
+    ),
     "alert": (
         "La línea %s tiene un aviso activo: %s",
         "Line %s has an active alert: %s",
         "%s번에 운행 알림이 있어요: %s",
     ),
+    "cause": ("(causa: %s)", "(cause: %s)", "(원인: %s)"),
+    "effect": ("(efecto: %s)", "(effect: %s)", "(영향: %s)"),
     "no_alert": (
         "La línea %s no tiene avisos activos.",
         "Line %s has no active alerts.",
@@ -38,14 +44,9 @@ SENTENCES = {
     "weekday": ("entre semana", "on weekdays", "평일"),
     "weekend": ("en fin de semana", "at weekends", "주말"),
     "frequency": (
-        "La línea %s se observa cada %s min %s.",
-        "Line %s is observed every %s min %s.",
-        "%1$s번은 %3$s에 %2$s분 간격으로 관측돼요.",
-    ),
-    "high_frequency": (
-        "Veo buses de la línea %s con menos de un minuto de diferencia %s.",
-        "I see buses of line %s less than a minute apart %s.",
-        "%s번은 %s에 1분 미만 간격으로 관측돼요.",
+        "La línea %s pasa cada %s min %s.",
+        "Line %s runs every %s min %s.",
+        "%1$s번은 %3$s에 %2$s분 간격으로 다녀요.",
     ),
     "not_enough_data": (
         "Aún faltan observaciones para dar la frecuencia de la línea %s.",
@@ -82,10 +83,10 @@ SENTENCES = {
         "Which line do you mean?",
         "어느 노선을 말씀하시나요?",
     ),
-    "delay_cause": (
-        "No tengo datos sobre las causas de los retrasos.",
-        "I have no data on the causes of delays.",
-        "지연 원인에 대한 정보는 없어요.",
+    "unsupported": (
+        "No tengo datos de tarifas, billetes, ocupación ni causas de retrasos.",
+        "I have no data on fares, tickets, crowding or the causes of delays.",
+        "요금, 승차권, 혼잡도, 지연 원인에 대한 정보는 없어요.",
     ),
     "off_topic": (
         "Solo puedo ayudarte con las líneas y paradas de autobús del centro.",
@@ -94,9 +95,38 @@ SENTENCES = {
     ),
 }
 
+# The causes and effects of GTFS-Realtime alerts in riders' words, in the order of LANGUAGES.
+ALERT_TERMS = {
+    "ACCIDENT": ("accidente", "accident", "사고"),
+    "CONSTRUCTION": ("obras", "roadworks", "공사"),
+    "DEMONSTRATION": ("manifestación", "demonstration", "집회"),
+    "HOLIDAY": ("festivo", "holiday", "공휴일"),
+    "MAINTENANCE": ("mantenimiento", "maintenance", "정비"),
+    "STRIKE": ("huelga", "strike", "파업"),
+    "TECHNICAL_PROBLEM": ("avería", "technical problem", "고장"),
+    "WEATHER": ("mal tiempo", "weather", "기상 악화"),
+    "ADDITIONAL_SERVICE": ("refuerzo", "extra buses", "증편"),
+    "DETOUR": ("desvío", "diversion", "우회"),
+    "MODIFIED_SERVICE": ("servicio modificado", "changed service", "운행 변경"),
+    "NO_SERVICE": ("sin servicio", "no service", "운행 중단"),
+    "REDUCED_SERVICE": ("servicio reducido", "fewer buses", "감축 운행"),
+    "SIGNIFICANT_DELAYS": ("retrasos", "delays", "지연"),
+    "STOP_MOVED": ("parada trasladada", "stop moved", "정류장 이전"),
+}
+
 
 def say(sentence: str, *values: str) -> str:
     """An expression for the sentence in the row's ``lang``, filled with the given expressions."""
-    versions = zip(LANGUAGES, SENTENCES[sentence], strict=True)
-    template = f"decode(lang, {', '.join(f'{literal(k)}, {literal(v)}' for k, v in versions)})"
+    template = _in_language(f"array({literals(SENTENCES[sentence])})")
     return f"format_string({', '.join([template, *values])})" if values else template
+
+
+def alert_term(code: str) -> str:
+    """An expression for a cause or effect in the row's ``lang``; an unknown one is spelled out."""
+    terms = ", ".join(f"{literal(name)}, array({literals(v)})" for name, v in ALERT_TERMS.items())
+    known = _in_language(f"try_element_at(map({terms}), {code})")
+    return f"coalesce({known}, lower(replace({code}, '_', ' ')))"
+
+
+def _in_language(versions: str) -> str:
+    return f"get({versions}, int(array_position(array({literals(LANGUAGES)}), lang)) - 1)"

@@ -3,35 +3,52 @@
 from pyspark.sql import DataFrame
 
 from kerbside.functions.literals import literal
+from kerbside.functions.text import replaced
 
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'flawed')"""
 
+# A key's value that is a number with a fraction or an exponent. Spark would respell it, 1.50 as
+# 1.5, so it is put in quotes first. Inside a string a quote follows a backslash, never a letter.
+_FRACTIONAL_VALUE = (
+    r':(?=\s*+-?\d++[.eE])(?<=\w"\s{0,16}:)[ \t\n\r]*+'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+)
+
 
 def with_json_body(rows: DataFrame, text: str, fields: str, *columns: str) -> DataFrame:
     """Add ``body``: the given fields of the text if it is one whole JSON object, else null.
 
-    Given ``columns``, which are named expressions over ``body``, add those in its place.
+    Given ``columns``, which are named expressions over ``body``, add those in its place. A value
+    of the wrong type is null and costs nothing else: the entries around it keep their positions.
 
     On its own, from_json ignores whatever follows the first value, and answers broken text and a
     field of the wrong type alike. So the text is parsed inside a wrapper whose last field is
     reached only if the text is whole. The few texts that Spark then reports as flawed are parsed
-    once more without types, to tell bad syntax from a mere wrong type.
+    once more without types, and typed value by value.
     """
-    wrapped = f"""concat('{{"items":[', {text}, '],"whole":true}}')"""
-    schema = f"items ARRAY<STRUCT<{fields}>>, whole BOOLEAN, flawed STRING"
-    parsed = f"from_json({wrapped}, {literal(schema)}, {_STRICT})"
-    well_formed = f"from_json({wrapped}, 'whole BOOLEAN', {_STRICT}).whole"
-    readable = f"doc.whole AND size(doc.items) = 1 AND (doc.flawed IS NULL OR {well_formed})"
-    body = f"transform(array({parsed}), doc -> if({readable}, get(doc.items, 0), NULL))"
+    spelled = replaced(text, _FRACTIONAL_VALUE, ':"$1"')
+    wrapped = f"""concat('{{"items":[', {spelled}, '],"whole":true}}')"""
+    schema = f"items ARRAY<STRUCT<{fields}>>, whole BOOLEAN"
+    parsed = f"from_json({wrapped}, {literal(f'{schema}, flawed STRING')}, {_STRICT})"
+    retyped = f"try_variant_get(try_parse_json(doc.flawed), '$', {literal(f'STRUCT<{schema}>')})"
+    mended = f"transform(array({retyped}), again -> {_sole_item('again')})[0]"
+    # A variant cannot hold a repeated key; such a text keeps what the first parse made of it.
+    well_formed = f"from_json(doc.flawed, 'whole BOOLEAN', {_STRICT}).whole"
+    body = f"""transform(array({parsed}), doc -> if(doc.flawed IS NULL, {_sole_item("doc")},
+        coalesce({mended}, if({well_formed}, {_sole_item("doc")}, NULL))))"""
     # Filters are not pushed through a generator, so none of them repeats any of this work.
     return rows.selectExpr(
         "*", f"inline(transform({body}, body -> struct({', '.join(columns or ['body'])})))"
     )
 
 
+def _sole_item(wrapper: str) -> str:
+    return f"if({wrapper}.whole AND size({wrapper}.items) = 1, get({wrapper}.items, 0), NULL)"
+
+
 def flattened(lists: str) -> str:
     """An expression for the entries of a list of lists; missing lists count as empty."""
     return f"coalesce(flatten(array_compact({lists})), array())"

@@ -7,6 +7,7 @@ from kerbside.operators.common.keyed import look_up
 
 PIECE_CHARS = 32
 CHUNK_CHARS = 64
+HEAD_CHARS = 4
 HEAD_BUCKETS = 1 << 16
 
 
@@ -24,14 +25,17 @@ def find_needles(texts: DataFrame, needles: DataFrame, min_chars: int = 1) -> Da
         min_chars: The length of the shortest needle; shorter ones are ignored.
     """
     pieces = _pieces(needles.where(f"length(needle) >= {min_chars}"))
+    # Only needles too short for a full head go by a shorter one, which rules out fewer positions.
+    head_sizes = sorted({min_chars, max(min_chars, HEAD_CHARS)})
+    head = f"left(piece, if(length(piece) < {head_sizes[-1]}, {head_sizes[0]}, {head_sizes[-1]}))"
     # At most HEAD_BUCKETS rows of at most PIECE_CHARS integers, whatever the needles are.
     widths = (
-        pieces.selectExpr(f"{_bucket(f'left(piece, {min_chars})')} AS head", "piece")
+        pieces.selectExpr(f"{_bucket(head)} AS head", "piece")
         .groupBy("head")
         .agg(expr("collect_set(length(piece)) AS widths"))
     )
     candidates = (
-        _positions(texts, min_chars)
+        _positions(texts, head_sizes)
         .join(broadcast(widths), "head")
         .selectExpr("*", "explode(widths) AS width")
         .where("position + width - 1 <= chunk_chars")
@@ -62,16 +66,17 @@ def _pieces(needles: DataFrame) -> DataFrame:
     )
 
 
-def _positions(texts: DataFrame, min_chars: int) -> DataFrame:
+def _positions(texts: DataFrame, head_sizes: list[int]) -> DataFrame:
     """One row per position, with a short chunk around it, since substring scans from the start."""
     overlapping = f"(?s)(?=(.{{1,{CHUNK_CHARS + PIECE_CHARS - 1}}})).{{1,{CHUNK_CHARS}}}"
+    heads = (_bucket(f"substring(chunk, position, {size})") for size in head_sizes)
     return (
         texts.selectExpr(
             "text_id", f"posexplode(regexp_extract_all(text, '{overlapping}')) AS (chunk_no, chunk)"
         )
         .selectExpr("*", "length(chunk) AS chunk_chars")
         .selectExpr("*", f"explode(sequence(1, least(chunk_chars, {CHUNK_CHARS}))) AS position")
-        .selectExpr("*", f"{_bucket(f'substring(chunk, position, {min_chars})')} AS head")
+        .selectExpr("*", f"explode(array({', '.join(heads)})) AS head")
     )
 
 

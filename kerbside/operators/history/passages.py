@@ -33,7 +33,9 @@ def passages(facts: DataFrame) -> DataFrame:
     """
     single_sightings = (
         facts.where("map_ok AND line_id IS NOT NULL AND bus_id IS NOT NULL AND eta_seconds >= 0")
-        .groupBy(*_BUS_AT_STOP, expr("datetime_polling AS first_seen_at"))
+        .selectExpr("*", f"{utc_date('datetime_polling')} AS day")
+        .repartition(*_BUS_AT_STOP, "day")
+        .groupBy(*_BUS_AT_STOP, "day", expr("datetime_polling AS first_seen_at"))
         .agg(
             expr("min(eta_seconds) AS first_eta_seconds"),
             expr("min(direction_id) AS direction_id"),
@@ -44,7 +46,6 @@ def passages(facts: DataFrame) -> DataFrame:
             "first_seen_at AS last_seen_at",
             "first_eta_seconds AS last_eta_seconds",
             "1L AS sightings",
-            f"{utc_date('first_seen_at')} AS day",
         )
     )
     approaches = _chained(_chained(single_sightings, [*_BUS_AT_STOP, "day"]), _BUS_AT_STOP)
@@ -80,7 +81,7 @@ def _chained(approaches: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def line_headways(passed: DataFrame, settings: Settings) -> DataFrame:
+def line_headways(passed: DataFrame, settings: Settings, *also_by: str) -> DataFrame:
     """Per line, the exact median minutes between two buses passing the same stop the same way.
 
     The median keeps one counter per distinct gap, and whole-second gaps up to an hour are few.
@@ -91,10 +92,17 @@ def line_headways(passed: DataFrame, settings: Settings) -> DataFrame:
         with_previous_time(directed, ["stop_id", "line_id", "direction_id"], "passed_at")
         .selectExpr("*", f"{micros_between('previous_at', 'passed_at')} AS gap_micros")
         .where(f"gap_micros <= {LONGEST_HEADWAY_MIN * MICROS_PER_MINUTE}")
-        .groupBy("line_id")
+        .groupBy("line_id", *also_by)
         .agg(
             expr("count(*) AS gaps"),
             expr("count(DISTINCT stop_id) AS stops"),
             expr(f"if(count(*) >= {settings.min_headway_samples}, {median}, NULL) AS headway_min"),
         )
     )
+
+
+def window_headways(facts: DataFrame, settings: Settings) -> DataFrame:
+    """``line_headways`` of poll facts for each ``day_window``, which is what riders are told."""
+    window = "CASE on_working_day WHEN true THEN 'weekday' WHEN false THEN 'weekend' END"
+    passed = passages(facts).selectExpr("*", f"{window} AS day_window")
+    return line_headways(passed, settings, "day_window").where("day_window IS NOT NULL")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from kerbside.functions.keys import POLL_FACT_SUBJECT, row_key
-from kerbside.functions.times import MINUTE_S, slot_start
+from kerbside.functions.times import MINUTE_S, slot_start, utc_date
 from kerbside.operators.history.headways import QUANTILE_ACCURACY
 from kerbside.operators.network.served import STOP_LINE_KEY
 
@@ -102,3 +102,18 @@ def wait_percentiles(facts: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (at)", "at[0] AS p50_seconds", "at[1] AS p90_seconds")
     )
+
+
+def day_totals(facts: DataFrame) -> DataFrame:
+    """Figures per UTC date of polling that show whether any row was lost, repeated or changed."""
+    return (
+        facts.groupBy(*facts.columns)
+        .agg(expr("count(*) AS copies"))
+        .groupBy(expr(f"{utc_date('datetime_polling')} AS poll_date"))
+        .agg(
+            expr("sum(copies) AS row_count"),
+            expr("count(*) AS distinct_rows"),
+            expr("sum(copies * eta_seconds) AS eta_sum"),
+            expr("max(ingested_at) AS last_ingested_at"),
+        )
+    )

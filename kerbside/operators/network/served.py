@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from kerbside.functions.numbers import json_integer
+from kerbside.functions.numbers import integer
 from kerbside.functions.text import is_filled, non_blank
 from kerbside.operators.common.json_objects import flattened
 from kerbside.operators.common.keyed import first_per_key, look_up
@@ -38,7 +38,7 @@ def _path_stops(replies: DataFrame) -> DataFrame:
             f"{line_id} AS line_id",
             "if(endswith(resource_key, '1'), 1, 2) AS path",
             "stops.name AS names",
-            f"transform(stops.stop, stop -> {json_integer('stop', 'BIGINT')}) AS numbers",
+            f"transform(stops.stop, stop -> {integer('stop', 'BIGINT')}) AS numbers",
         )
         .selectExpr("*", "posexplode_outer(numbers) AS (position, number)")
         .selectExpr(

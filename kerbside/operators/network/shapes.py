@@ -1,6 +1,6 @@
 """Route polylines for the map.
 
-A polyline is a single value in every result here, so its points are gathered once, in the only
+A polyline is a single value, so its points are gathered once, in the only
 shuffle, and clipped and thinned in place.
 """
 
@@ -16,21 +16,34 @@ from kerbside.settings import Zone
 
 THINNING_DEGREES = 0.00005
 _THINNING_BLOCK = 128
+_IS_READABLE = " AND ".join(f"{name} IS NOT NULL" for name in ("shape_id", "sequence", "lon", "lat"))
 
 
-def polylines(feed_shapes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Each shape's readable ``points`` in route order, optionally only for the wanted ids."""
-    points = feed_shapes.selectExpr(
+def _typed_points(feed_shapes: DataFrame) -> DataFrame:
+    return feed_shapes.selectExpr(
         f"{non_blank('shape_id')} AS shape_id",
         f"{integer('shape_pt_sequence', 'BIGINT')} AS sequence",
         f"{number('shape_pt_lon')} AS lon",
         f"{number('shape_pt_lat')} AS lat",
     )
+
+
+def numbered_points(feed_shapes: DataFrame) -> DataFrame:
+    """Every readable point, repeated ones too, with its ``position`` along its shape from 1."""
+    position = "row_number() OVER (PARTITION BY shape_id ORDER BY sequence, lon, lat)"
+    readable = _typed_points(feed_shapes).where(_IS_READABLE)
+    return readable.selectExpr(
+        "shape_id", f"{position} AS position", "sequence AS point_sequence", "lon", "lat"
+    )
+
+
+def polylines(feed_shapes: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each shape's readable ``points`` in route order, optionally only for the wanted ids."""
+    points = _typed_points(feed_shapes)
     if wanted is not None:
         points = look_up(points, wanted.selectExpr("shape_id"), ["shape_id"], "left_semi")
     # Unreadable points are skipped inside the aggregate; a filter would parse each value twice.
-    readable = "sequence IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL"
-    point = f"if(shape_id IS NOT NULL AND {readable}, struct(sequence, lon, lat), NULL)"
+    point = f"if({_IS_READABLE}, struct(sequence, lon, lat), NULL)"
     return (
         points.groupBy("shape_id")
         .agg(expr(f"sort_array(collect_list({point})) AS ordered"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from kerbside.functions.numbers import json_integer
+from kerbside.functions.numbers import integer
 from kerbside.functions.text import is_filled, non_blank, trimmed
 from kerbside.operators.network.catalog import with_line_labels
 from kerbside.operators.network.served import stop_lists
@@ -18,7 +18,7 @@ def search_catalog(stops: DataFrame, replies: DataFrame) -> DataFrame:
         .selectExpr("ingested_at", "ingest_id", "posexplode(stops) AS (position, entry)")
         .selectExpr(
             "*",
-            f"{json_integer('entry.stop', 'BIGINT')} AS stop_id",
+            f"{integer('entry.stop', 'BIGINT')} AS stop_id",
             f"{non_blank('entry.name')} AS api_name",
             f"{non_blank('entry.postalAddress')} AS address",
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from kerbside.functions.numbers import json_integer, json_number
+from kerbside.functions.numbers import integer, listed_number
 from kerbside.functions.text import folded, is_filled, non_blank, trimmed
 from kerbside.functions.times import poll_time
 from kerbside.operators.common.json_objects import flattened, with_json_body
@@ -77,11 +77,11 @@ def poll_rows(polls: DataFrame, with_positions: bool = False) -> DataFrame:
             "datetime_polling",
             "size(arrivals) AS arrival_count",
             "position",
-            f"coalesce({json_integer('arrival.stop', 'BIGINT')}, request_stop_id) AS stop_id",
+            f"coalesce({integer('arrival.stop', 'BIGINT')}, request_stop_id) AS stop_id",
             f"{label} AS line_label",
             f"{non_blank('arrival.bus')} AS bus_id",
             f"{non_blank('arrival.destination')} AS destination",
-            f"{json_integer('arrival.estimateArrive')} AS eta_seconds",
+            f"{integer('arrival.estimateArrive')} AS eta_seconds",
             trimmed("get(named, array_position(labels, line_label) - 1).line")
             + " AS reported_line_id",
             *located,
@@ -92,7 +92,7 @@ def poll_rows(polls: DataFrame, with_positions: bool = False) -> DataFrame:
 def _bus_position() -> str:
     """A struct of lon and lat if the arrival's coordinates are exactly two numbers, else null."""
     pair = "arrival.geometry.coordinates"
-    lon, lat = json_number(f"get({pair}, 0)"), json_number(f"get({pair}, 1)")
+    lon, lat = listed_number(f"get({pair}, 0)"), listed_number(f"get({pair}, 1)")
     complete = f"array_size({pair}) = 2 AND {lon} + {lat} IS NOT NULL"
     return f"if({complete}, struct({lon} AS lon, {lat} AS lat), NULL)"
 
@@ -126,11 +126,19 @@ def resolve_lines(arrivals: DataFrame, catalog: Catalog) -> DataFrame:
 def resolve_directions(arrivals: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the ``direction_id`` whose headsign the bus shows; null if it shows neither or both."""
     headsigns = lines.selectExpr(
-        "line_id", f"{folded('name_a')} AS sign_0", f"{folded('name_b')} AS sign_1"
+        "line_id",
+        f"{folded('name_a')} AS sign_0",
+        f"{folded('name_b')} AS sign_1",
+        "array(name_a, upper(name_a)) AS spellings_0",
+        "array(name_b, upper(name_b)) AS spellings_1",
     )
-    shown = arrivals.selectExpr("*", f"{folded('destination')} AS sign")
-    return look_up(shown, headsigns, ["line_id"]).selectExpr(
-        "* EXCEPT (sign, sign_0, sign_1)",
+    # Folding is slow, and a sign that is spelled as the schedule has it can do without.
+    sign = f"""CASE WHEN array_contains(spellings_0, destination) THEN sign_0
+                    WHEN array_contains(spellings_1, destination) THEN sign_1
+                    ELSE {folded("destination")} END"""
+    shown = look_up(arrivals, headsigns, ["line_id"]).selectExpr("*", f"{sign} AS sign")
+    return shown.selectExpr(
+        "* EXCEPT (sign, sign_0, sign_1, spellings_0, spellings_1)",
         """CASE WHEN sign_0 = sign_1 THEN NULL
                 WHEN sign = sign_0 THEN 0
                 WHEN sign = sign_1 THEN 1 END AS direction_id""",

@@ -33,7 +33,30 @@ def bus_facts(polls: DataFrame, catalog: Catalog) -> DataFrame:
 def polled_services(
     polls: DataFrame, catalog: Catalog, served: DataFrame, with_positions: bool = False
 ) -> DataFrame:
-    """The bus facts, and a row without a bus for every served line and direction at each poll.
+    """The bus facts, and a row without a bus for every served line and direction at each poll."""
+    return _once_per_key(_reported_services(polls, catalog, served, with_positions))
+
+
+def poll_facts(
+    polls: DataFrame, catalog: Catalog, served: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """The wide fact: a row per bus, or one without a bus where none came, with its attributes."""
+    # One shuffle by poll serves both the choice among repeats and the count of buses.
+    by_poll = _reported_services(polls, catalog, served).repartition("datetime_polling", "stop_id")
+    same_poll = f"PARTITION BY datetime_polling, {', '.join(STOP_LINE_KEY)}"
+    facts = _as_stored(
+        _first_reported(by_poll)
+        .selectExpr("*", f"count(bus_id) OVER ({same_poll}) AS buses")
+        .where("bus_id IS NOT NULL OR buses = 0")
+    )
+    dated = with_day_types(facts, calendar)
+    return look_up(dated, served.drop("line_label"), STOP_LINE_KEY).selectExpr(_ROW_KEY, "*")
+
+
+def _reported_services(
+    polls: DataFrame, catalog: Catalog, served: DataFrame, with_positions: bool = False
+) -> DataFrame:
+    """Rows with and without a bus, repeats included.
 
     Both kinds come out of one pass over the payloads: the row that stands for the poll itself
     is multiplied by what the stop serves.
@@ -44,7 +67,7 @@ def polled_services(
         "0 AS position",
         "struct(line_id, line_label, direction_id) AS service",
     )
-    return _once_per_key(
+    return (
         look_up(_resolved_in_zone(rows, catalog), expected, ["stop_id", "position"])
         .where("position > 0 OR service IS NOT NULL")
         .selectExpr(
@@ -56,20 +79,6 @@ def polled_services(
     )
 
 
-def poll_facts(
-    polls: DataFrame, catalog: Catalog, served: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """The wide fact: a row per bus, or one without a bus where none came, with its attributes."""
-    same_poll = f"PARTITION BY datetime_polling, {', '.join(STOP_LINE_KEY)}"
-    facts = (
-        polled_services(polls, catalog, served)
-        .selectExpr("*", f"count(bus_id) OVER ({same_poll}) AS buses")
-        .where("bus_id IS NOT NULL OR buses = 0")
-    )
-    dated = with_day_types(facts, calendar)
-    return look_up(dated, served.drop("line_label"), STOP_LINE_KEY).selectExpr(_ROW_KEY, "*")
-
-
 def zone_arrivals(polls: DataFrame, catalog: Catalog) -> DataFrame:
     """The arrivals behind the bus facts, for uses to which repeats and directions mean nothing."""
     return _lines_in_zone(usable_arrivals(polls), catalog).selectExpr("*", _MAP_OK)
@@ -84,6 +93,12 @@ def _resolved_in_zone(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _once_per_key(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["datetime_polling", POLL_FACT_SUBJECT], FIRST_REPORTED).selectExpr(
-        "CAST(stop_id AS STRING) AS stop_id", "* EXCEPT (stop_id)", _MAP_OK
-    )
+    return _as_stored(_first_reported(rows))
+
+
+def _first_reported(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["datetime_polling", "stop_id", POLL_FACT_SUBJECT], FIRST_REPORTED)
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("CAST(stop_id AS STRING) AS stop_id", "* EXCEPT (stop_id)", _MAP_OK)

@@ -5,7 +5,7 @@ A light parse of every payload decides which few are worth flattening, resolving
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.numbers import json_integer
+from kerbside.functions.numbers import integer
 from kerbside.functions.times import poll_time
 from kerbside.operators.common.json_objects import flattened, with_json_body
 from kerbside.operators.common.keyed import look_up
@@ -32,7 +32,7 @@ def simultaneous_polls(polls: DataFrame, latest: DataFrame) -> DataFrame:
 
 def current_polls(polls: DataFrame, latest: DataFrame) -> DataFrame:
     """All polls but those that are older than their stop's latest and speak of no other stop."""
-    elsewhere = f"stop -> {json_integer('stop', 'BIGINT')} != request_stop_id"
+    elsewhere = f"stop -> {integer('stop', 'BIGINT')} != request_stop_id"
     skimmed = with_json_body(
         polls,
         "payload_json",

@@ -198,9 +198,15 @@ def coverage(polls: DataFrame, stops: DataFrame, settings: Settings) -> DataFram
 def freshness(last_polls: DataFrame, stops: DataFrame, settings: Settings) -> DataFrame:
     """The age of the data of every stop that is in the zone or has a ``last_poll_at``."""
     zone = stops.where("in_scope").selectExpr("stop_id", "in_scope")
-    return zone.join(last_polls, "stop_id", "full").selectExpr(
+    known = zone.join(last_polls, "stop_id", "full")
+    return with_ages(known.withColumn("in_scope", expr("in_scope IS NOT NULL")), settings)
+
+
+def with_ages(stops: DataFrame, settings: Settings) -> DataFrame:
+    """How old each stop's ``last_poll_at`` is now, and whether that is stale."""
+    return stops.selectExpr(
         "stop_id",
-        "in_scope IS NOT NULL AS in_scope",
+        "in_scope",
         "last_poll_at",
         f"{seconds_between('last_poll_at', literal(settings.now()))} AS age_seconds",
         f"{is_stale('last_poll_at', settings)} AS is_stale",

@@ -5,7 +5,7 @@ from pyspark.sql.functions import expr
 
 from kerbside.functions.keys import ALERT_SUBJECT, row_key
 from kerbside.functions.literals import literal
-from kerbside.functions.numbers import json_integer
+from kerbside.functions.numbers import integer
 from kerbside.functions.text import is_filled, non_blank
 from kerbside.functions.times import from_epoch_seconds, slot_start
 from kerbside.operators.common.json_objects import with_json_body
@@ -24,7 +24,7 @@ _ENTITY_FIELDS = f"""entity ARRAY<STRUCT<id STRING, alert STRUCT<
 
 
 def _instant(leaf: str) -> str:
-    return from_epoch_seconds(json_integer(leaf, "BIGINT"))
+    return from_epoch_seconds(integer(leaf, "BIGINT"))
 
 
 def snapshots(replies: DataFrame) -> DataFrame:

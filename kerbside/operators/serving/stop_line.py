@@ -119,3 +119,17 @@ def with_day_type(rows: DataFrame, calendar: DataFrame, settings: Settings) -> D
     """Add the type of the day of the run, null if the calendar lacks it."""
     today = calendar.where(f"service_date = {literal(settings.service_date())}")
     return rows.withColumn("day_type", today.selectExpr("day_type").scalar())
+
+
+def served_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each combination that either state of the serving table has, as added, removed or kept."""
+    earlier = before.selectExpr(*STOP_LINE_KEY, "is_terminus AS was_terminus", "true AS was_served")
+    later = after.selectExpr(*STOP_LINE_KEY, "is_terminus", "true AS is_served")
+    return earlier.join(later, STOP_LINE_KEY, "full").selectExpr(
+        *STOP_LINE_KEY,
+        """CASE WHEN was_served IS NULL THEN 'added'
+                WHEN is_served IS NULL THEN 'removed'
+                ELSE 'kept' END AS change""",
+        "was_terminus",
+        "is_terminus",
+    )

@@ -11,12 +11,14 @@ from kerbside.functions.text import folded
 from kerbside.operators.common.keyed import look_up, splittable_join
 from kerbside.operators.common.substrings import find_needles
 from kerbside.operators.network.catalog import Catalog, with_line_labels
+from kerbside.session import side_by_side
+from kerbside.sources.scratch import staged
 
 
 def matching_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """One row per search and stop whose name contains its text."""
-    searches, named = _searches(requests), _by_name(stops)
-    hits = splittable_join(named, _matching_names(searches, named), ["name"])
+    searches, named = _folded_once(requests, stops)
+    hits = staged(splittable_join(named, _matching_names(searches, named), ["name"]))
     counts = hits.groupBy("needle").agg(expr("count(*) AS candidates"))
     counted = look_up(searches, counts, ["needle"], "inner")
     return splittable_join(counted, hits, ["needle"]).selectExpr(
@@ -26,9 +28,9 @@ def matching_stops(requests: DataFrame, stops: DataFrame) -> DataFrame:
 
 def lines_at_named_stops(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """The lines at the stops in the zone that each search finds; 'ask_back' if those differ."""
-    searches, zone_stops = _searches(requests), catalog.stops.where("in_scope")
+    searches, named = _folded_once(requests, catalog.stops.where("in_scope"))
     labels_by_name = (
-        with_line_labels(_by_name(zone_stops), catalog.stop_lines)
+        with_line_labels(named, catalog.stop_lines)
         .selectExpr("*", "sha2(to_json(line_labels), 256) AS label_set")
         .selectExpr("name", "label_set", "posexplode_outer(line_labels) AS (position, label)")
         .groupBy("name", "label")
@@ -38,7 +40,7 @@ def lines_at_named_stops(requests: DataFrame, catalog: Catalog) -> DataFrame:
             expr("max(label_set) AS greatest_set"),
         )
     )
-    found = _matching_names(searches, _by_name(zone_stops))
+    found = _matching_names(searches, named)
     answers = (
         splittable_join(found, labels_by_name, ["name"])
         .groupBy("needle")
@@ -56,14 +58,13 @@ def lines_at_named_stops(requests: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _searches(requests: DataFrame) -> DataFrame:
-    return requests.where("intent = 'search'").selectExpr(
+def _folded_once(requests: DataFrame, stops: DataFrame) -> list[DataFrame]:
+    """The searches with their ``needle`` and the stops with their ``name``, from one scan each."""
+    searches = requests.where("intent = 'search'").selectExpr(
         "request_id", f"{folded('stop_text')} AS needle"
     )
-
-
-def _by_name(stops: DataFrame) -> DataFrame:
-    return stops.selectExpr("stop_id", "stop_name", "in_scope", f"{folded('stop_name')} AS name")
+    named = stops.selectExpr("stop_id", "stop_name", "in_scope", f"{folded('stop_name')} AS name")
+    return side_by_side(requests.sparkSession, lambda: staged(searches), lambda: staged(named))
 
 
 def _matching_names(searches: DataFrame, named: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """The assistant's transcripts and the votes on its answers."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs import ingest, scoring
-from kerbside.operators.chat import extraction, feedback, places, quality
+from kerbside.operators.chat import extraction, feedback, intents, places, quality, stop_phrases
 from kerbside.operators.chat.answering import answer_questions
+from kerbside.operators.history.passages import window_headways
 from kerbside.operators.polls.observations import observations
+from kerbside.operators.serving.stop_line import with_day_type
 from kerbside.plans.extract import REPLAY, Extract
+from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.scratch import staged
@@ -16,13 +20,45 @@ from kerbside.sources.scratch import staged
 TRAIN_BEFORE = datetime(2026, 10, 26, tzinfo=UTC)
 
 
+def _answers(data: Extract, questions: DataFrame) -> DataFrame:
+    def service() -> DataFrame:
+        rows = data.with_alerts(data.served_with_buses())
+        return staged(with_day_type(rows, data.calendar, data.settings))
+
+    headways = window_headways(data.read("arrival_history"), data.settings)
+    rows, headways = side_by_side(data.spark, service, partial(staged, headways))
+    return answer_questions(questions, rows, data.stored_catalog.stops, headways)
+
+
 def question_batch_answering(
     spark: SparkSession, folder: str, settings: Settings = REPLAY
 ) -> DataFrame:
-    """Answer every question from the serving table in the rider's language, or decline to."""
+    """Answer every chat question from the serving table in the rider's language, or decline to."""
+    data = Extract(spark, folder, settings)
+    return _answers(data, intents.chat_questions(data.messages)).selectExpr(
+        "substring(question_key, length('chat:') + 1) AS message_id", "* EXCEPT (question_key)"
+    )
+
+
+def inbox_question_answering(
+    spark: SparkSession, folder: str, settings: Settings = REPLAY
+) -> DataFrame:
+    """Answer every waiting free-text question in the same way."""
+    data = Extract(spark, folder, settings)
+    return _answers(data, intents.inbox_questions(data.read_texts("rider_questions")))
+
+
+def question_intent_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell what each question asks for and in which language, setting apart what has no answer."""
+    return intents.routed(Extract(spark, folder).questions).drop("text").distinct()
+
+
+def question_stop_resolution(
+    spark: SparkSession, folder: str, settings: Settings = REPLAY
+) -> DataFrame:
+    """Find the stops that each question means, and tell when the rider must be asked back."""
     data = Extract(spark, folder, settings)
-    service = staged(data.full_service())
-    return answer_questions(data.messages, service, data.stops)
+    return stop_phrases.resolve_stops(intents.routed(data.questions), data.served)
 
 
 def question_enrich(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
@@ -106,7 +142,7 @@ def feedback_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and store the vote log, and return its votes and rejects side by side."""
     data = Extract(spark, folder)
     ingest.ingest_votes(data.lake, data.vote_log)
-    votes = data.lake.read(tables.VOTES).drop("received_at")
+    votes = data.lake.read(tables.VOTES).drop("channel", "received_at")
     rejects = data.lake.read(tables.REJECTED_VOTES).selectExpr("entry_id", "status")
     return votes.unionByName(rejects, allowMissingColumns=True)
 

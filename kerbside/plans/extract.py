@@ -1,10 +1,11 @@
 """The inputs in an extract folder, and the tables that follow from them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.operators.chat.intents import chat_questions, inbox_questions
 from kerbside.operators.history import headways
 from kerbside.operators.network.catalog import Catalog, line_names, stop_dimension, stop_line_graph
 from kerbside.operators.network.served import served_stops
@@ -23,6 +24,8 @@ from kerbside.sources.scratch import scratch_folder, staged
 
 # Queries are judged at a fixed instant unless told otherwise, so that they can be repeated.
 REPLAY = Settings(as_of=datetime(2026, 10, 26, 9, tzinfo=UTC))
+# How long before that instant the first of two runs of a per-minute job takes place.
+EARLIER_RUN = timedelta(minutes=5)
 
 SCHEMAS = {
     "raw_arrivals": landing.REPLIES,
@@ -30,6 +33,7 @@ SCHEMAS = {
     "arrival_history": landing.HISTORY,
     "rider_requests": landing.REQUESTS,
     "chat_messages": landing.MESSAGES,
+    "rider_questions": landing.QUESTIONS,
     "feedback_log": landing.VOTE_LOG,
 }
 
@@ -77,6 +81,12 @@ class Extract:
         """The chat transcripts."""
         return self.read_texts("chat_messages")
 
+    @cached_property
+    def questions(self) -> DataFrame:
+        """The free-text questions of the chats and of the inbox, copies included."""
+        inbox = inbox_questions(self.read_texts("rider_questions"))
+        return chat_questions(self.messages).union(inbox)
+
     @cached_property
     def vote_log(self) -> DataFrame:
         """The raw lines of the vote log."""
@@ -143,6 +153,11 @@ class Extract:
         """The day types."""
         return service_calendar(self.feed_replies, self.feed.calendar)
 
+    @cached_property
+    def stored_calendar(self) -> DataFrame:
+        """The day types in storage, so that arrivals are never shuffled by their few dates."""
+        return staged(self.calendar)
+
     @cached_property
     def resolved(self) -> DataFrame:
         """All polls and arrivals with their lines."""
@@ -168,7 +183,10 @@ class Extract:
 
     def frequencies(self) -> DataFrame:
         """Each line's observed frequency over the history and the polls together."""
-        recent = with_day_types(zone_arrivals(self.polls, self.stored_catalog), self.calendar)
+        catalog, calendar = side_by_side(
+            self.spark, lambda: self.stored_catalog, lambda: self.stored_calendar
+        )
+        recent = with_day_types(zone_arrivals(self.polls, catalog), calendar)
         seen = headways.sightings(recent).union(headways.sightings(self.read("arrival_history")))
         return headways.observed_frequencies(seen, self.settings)
 
@@ -180,7 +198,7 @@ class Extract:
     def with_frequencies(self, rows: DataFrame) -> DataFrame:
         """Serving rows with their line's frequencies and today's day type."""
         measured = stop_line.with_frequencies(rows, self.frequencies())
-        return stop_line.with_day_type(measured, self.calendar, self.settings)
+        return stop_line.with_day_type(measured, self.stored_calendar, self.settings)
 
     def with_alerts(self, rows: DataFrame) -> DataFrame:
         """Serving rows with their line's active alert."""

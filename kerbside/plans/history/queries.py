@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.times import HOUR_S
 from kerbside.jobs import scoring
 from kerbside.operators.history import headways, passages, rollups
 from kerbside.plans.extract import REPLAY, Extract
@@ -42,6 +43,20 @@ def history_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.duplicate_keys(_history(spark, folder))
 
 
+def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history by quarter of an hour, compact it, and report each day before and after."""
+    data, table = Extract(spark, folder), tables.POLL_HISTORY
+    history = data.read("arrival_history")
+    quarter = f"pmod(unix_seconds(ingested_at), {HOUR_S}) DIV {HOUR_S // 4}"
+    for number in range(4):
+        data.lake.append(table, history.where(f"{quarter} = {number}"))
+    before = data.lake.files_per_day(table).selectExpr("day AS poll_date", "files AS files_before")
+    data.lake.compact(table)
+    after = data.lake.files_per_day(table).selectExpr("day AS poll_date", "files AS files_after")
+    days = rollups.day_totals(data.lake.read(table))
+    return days.join(before, "poll_date").join(after, "poll_date")
+
+
 def eta_slot_history(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the two next buses that the serving table would have shown at every poll."""
     return rollups.slot_history(_history(spark, folder))

@@ -1,13 +1,16 @@
 """Landed replies, the facts made of them, and the health of polling."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.errors import EmptyResultError
 from kerbside.functions.literals import literal, literals
 from kerbside.jobs import exports, ingest, next_bus
 from kerbside.operators.polls import arrivals, facts, labels, monitoring, observations, replies
-from kerbside.plans.extract import REPLAY, Extract
+from kerbside.plans.extract import EARLIER_RUN, REPLAY, Extract
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
@@ -92,6 +95,21 @@ def medallion_full_run(spark: SparkSession, folder: str, settings: Settings = RE
     return next_bus.chain_summary(data.lake).union(repeated)
 
 
+def tables_query_by_name(
+    spark: SparkSession, folder: str, settings: Settings = REPLAY
+) -> DataFrame:
+    """Name the tables in SQL, load them twice, and summarise each line by those names alone."""
+    # A session of its own keeps the names from clashing with those of the caller.
+    data = Extract(spark.newSession(), folder, settings)
+    data.lake.name_in_sql(next_bus.CHAIN_TABLES)
+    landed, earlier = data.read("raw_arrivals"), replace(settings, as_of=settings.now() - EARLIER_RUN)
+    with suppress(EmptyResultError):
+        early = landed.where(f"ingested_at < {literal(earlier.now())}")
+        next_bus.run_chain(data.lake, data.feed, early, earlier)
+    next_bus.run_chain(data.lake, data.feed, landed, settings)
+    return staged(next_bus.line_summary(data.spark), spark)
+
+
 def silver_arrives_load(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Append the wide poll facts, including polls without a bus and arrivals of unknown lines."""
     data = Extract(spark, folder, settings)
@@ -99,7 +117,7 @@ def silver_arrives_load(spark: SparkSession, folder: str, settings: Settings = R
         spark,
         lambda: data.stored_catalog,
         lambda: data.stored_served,
-        lambda: staged(data.calendar),
+        lambda: data.stored_calendar,
     )
     data.lake.append_new(tables.POLL_FACTS, facts.poll_facts(data.polls, catalog, served, calendar))
     return data.lake.read(tables.POLL_FACTS)

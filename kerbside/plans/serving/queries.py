@@ -1,7 +1,8 @@
 """The serving tables, and riders' lookups on them."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
@@ -9,17 +10,20 @@ from pyspark.sql.functions import lit
 from kerbside.functions.literals import literal
 from kerbside.jobs import next_bus as next_bus_jobs
 from kerbside.jobs import stop_line as stop_line_jobs
+from kerbside.jobs.catalog import load_served_stops
+from kerbside.jobs.clock import refresh_clock
 from kerbside.operators.network import shapes
 from kerbside.operators.network.catalog import line_dimension
 from kerbside.operators.network.served import STOP_LINE_KEY
 from kerbside.operators.serving import alerts, lookups, measures, next_bus, stop_line, stop_search
-from kerbside.plans.extract import REPLAY, Extract
+from kerbside.plans.extract import EARLIER_RUN, REPLAY, Extract
 from kerbside.session import side_by_side
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.scratch import staged
 
-EARLIER_RUN = timedelta(minutes=5)
+# How long after the tables were built they are refreshed, with nothing landing meanwhile.
+IDLE_SPANS = (timedelta(minutes=2), timedelta(hours=1), timedelta(days=4, hours=14))
 
 
 def _next_bus_board(data: Extract, settings: Settings, landed: str = "true") -> DataFrame:
@@ -29,6 +33,12 @@ def _next_bus_board(data: Extract, settings: Settings, landed: str = "true") ->
     return next_bus.from_polls(latest, data.polls.where(landed), catalog, settings)
 
 
+def _build_service(data: Extract) -> None:
+    landed = [data.read("raw_arrivals"), data.read("raw_feeds")]
+    history = data.read("arrival_history")
+    stop_line_jobs.run_all(data.lake, data.feed, landed, data.settings, history)
+
+
 def gold_eta_rebuild(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Rebuild the table with the next bus of every line at every polled stop."""
     data = Extract(spark, folder, settings)
@@ -87,11 +97,44 @@ def gold_stop_line_build(
 ) -> DataFrame:
     """Run the daily, arrivals and alert jobs from landed replies to the full serving table."""
     data = Extract(spark, folder, settings)
-    landed = [data.read("raw_arrivals"), data.read("raw_feeds")]
-    stop_line_jobs.run_all(data.lake, data.feed, landed, settings, data.read("arrival_history"))
+    _build_service(data)
     return data.lake.read(tables.STOP_LINE_SERVICE)
 
 
+def gold_clock_refresh(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
+    """Build the serving table, and show it after each of three refreshes while nothing lands."""
+    data = Extract(spark, folder, settings)
+    _build_service(data)
+    states = []
+    for as_of in (settings.now() + idle for idle in IDLE_SPANS):
+        refresh_clock(data.lake, replace(settings, as_of=as_of))
+        states.append(
+            data.lake.read(tables.STOP_LINE_SERVICE).selectExpr(
+                f"{literal(as_of)} AS as_of",
+                *STOP_LINE_KEY,
+                "updated_at",
+                "eta_seconds_1",
+                "is_stale",
+                "day_type",
+                *alerts.ALERT_COLUMNS,
+            )
+        )
+    return reduce(DataFrame.union, states)
+
+
+def gold_daily_reseed(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
+    """Seed the serving table as of midnight and again as of now, and report what changed."""
+    data = Extract(spark, folder, settings)
+    midnight = datetime.combine(settings.now().astimezone(UTC), time(), UTC)
+    states = []
+    for landed in (f"ingested_at < {literal(midnight)}", "true"):
+        replies = data.feed_replies.where(landed)
+        load_served_stops(data.lake, replies, data.feed, data.stops, data.lines)
+        stop_line_jobs.seed_rows(data.lake, data.lake.read(tables.SERVED_STOPS), settings)
+        states.append(data.lake.read(tables.STOP_LINE_SERVICE))
+    return stop_line.served_changes(*states)
+
+
 def board_measures(spark: SparkSession, folder: str, settings: Settings = REPLAY) -> DataFrame:
     """Show each serving row as minutes, today's frequency, its alert and one status."""
     data = Extract(spark, folder, settings)

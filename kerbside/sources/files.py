@@ -24,6 +24,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, as listings spell it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -45,6 +49,13 @@ class Files:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file, without a byte-order mark."""
+        io = self._jvm.java.io
+        text = io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8")
+        with closing(io.BufferedReader(text)) as lines:
+            return (lines.readLine() or "").removeprefix("\ufeff")
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file; it must not exist yet."""
         with closing(self._fs.create(self._path(path), False)) as stream:
@@ -64,9 +75,9 @@ class Files:
             self._fs.rename(misplaced, source)
         raise WriteConflictError(f"another job has written {target}")
 
-    def remove_draft(self, draft: str) -> None:
-        """Delete a folder that this run wrote and will not publish."""
-        self._fs.delete(self._path(draft), True)
+    def remove_own(self, path: str) -> None:
+        """Delete a file or folder that this run has written."""
+        self._fs.delete(self._path(path), True)
 
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that goes away when the application ends."""

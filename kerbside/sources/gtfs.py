@@ -1,6 +1,8 @@
 """Schedule feeds in GTFS format."""
 
-from functools import cached_property
+import csv
+from collections import defaultdict
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,15 +74,28 @@ class GtfsFeed:
 
 
 def _read_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Pick the columns by header, as GTFS fixes neither their order nor their number."""
-    rows = spark.read.csv(path, header=True, inferSchema=False, escape='"')
-    header = [name.strip("\ufeff \t") for name in rows.columns]
-    missing = set(columns) - set(header) - OPTIONAL_COLUMNS
-    if missing:
-        raise InvalidFeedError(f"{path} lacks the columns {', '.join(sorted(missing))}")
-    return rows.toDF(*header).selectExpr(
-        *(name if name in header else f"CAST(NULL AS STRING) AS {name}" for name in columns)
-    )
+    """Pick the columns by each file's own header, as GTFS fixes neither their order nor number."""
+    files, by_header = Files(spark, path), defaultdict(list)
+    for file in files.matching(f"{path}/[^_.]*") or [path]:
+        names = next(csv.reader([files.first_line(file)]), [])
+        by_header[tuple(name.strip() for name in names)].append(file)
+    # Spark splits a large file only if told that no field runs over a line's end.
+    open_quotes = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    options = {"header": True, "escape": '"', "multiLine": not open_quotes.isEmpty()}
+
+    def read(header: tuple[str, ...]) -> DataFrame:
+        missing = set(columns) - set(header) - OPTIONAL_COLUMNS
+        if missing:
+            raise InvalidFeedError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+        fields = (
+            f"{name if name in columns and header.index(name) == place else f'_{place}'} STRING"
+            for place, name in enumerate(header)
+        )
+        return spark.read.csv(by_header[header], ", ".join(fields), **options).selectExpr(
+            *(name if name in header else f"CAST(NULL AS STRING) AS {name}" for name in columns)
+        )
+
+    return reduce(DataFrame.union, map(read, by_header))
 
 
 def _unpacked(spark: SparkSession, archive: str) -> str:

@@ -1,39 +1,52 @@
 """Stored tables as plain folders that Spark writes.
 
 Every write goes to a hidden folder and gets its visible name when it is complete, so a job that
-stops half-way leaves nothing behind that readers see. Published folders are never changed or
-deleted, which lets a job read a table while it writes the next version::
+stops half-way leaves nothing behind that readers see. Published folders are never changed, which
+lets a job read a table while it writes the next version::
 
-    append-only table   through=LAST_DATE/batch=ID/PARTITION=DATE/   all batches count
-    any other table     [PARTITION=DATE/]version=N/                  the newest version counts
+    append-only table   through=LAST_DATE/batch=N/PARTITION=DATE/   all batches count ...
+                        _compacted/version=N/PARTITION=DATE/        ... unless this holds their rows
+    any other table     [PARTITION=VALUE/]version=N/                the newest version counts
 
 Batches are filed under the last date that they hold, so reading recent dates lists few of them.
+Streams see the batches alone, so compaction repeats nothing in them.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
-from posixpath import basename
+from functools import cached_property, reduce
+from itertools import groupby
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.functions import expr
 from pyspark.sql.types import StructField, StructType
 
-from kerbside.errors import EmptyResultError, WriteConflictError
+from kerbside.errors import EmptyResultError, StorageError, WriteConflictError
 from kerbside.functions.literals import literal, literals
+from kerbside.sources.compacted import INDEX_FILE, CompactedDays
 from kerbside.sources.files import Files
 from kerbside.sources.scratch import cached
 
 
 @dataclass(frozen=True)
 class Partition:
-    """A date, derived from each row, by which a table is split into folders."""
+    """A value, derived from each row's time, by which a table is split into folders.
+
+    Attributes:
+        column: The name that the folders go by.
+        expression: The value; as text, it must sort in the order of time.
+        instant: The timestamp column behind it, if rows with equal keys agree in that too.
+        kind: The value's type. Append-only tables are split by DATE.
+    """
 
     column: str
     expression: str
+    instant: str | None = None
+    kind: str = "DATE"
 
 
 @dataclass(frozen=True)
@@ -71,10 +84,11 @@ class Table:
 
 @dataclass(frozen=True)
 class Appended:
-    """How many rows were new, and the partitions that hold all offered keys."""
+    """How many rows were new, and the partitions and ``times`` that hold all offered keys."""
 
     inserted: int
     partitions: list[date]
+    times: str = "true"
 
 
 @dataclass(frozen=True)
@@ -84,12 +98,18 @@ class _Draft:
 
 
 class Lakehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    With ``keep_versions``, each write removes those older versions that this object has written.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
+        self._keep_versions = keep_versions
+        self._named: set[Table] = set()
+        self._published: set[str] = set()
 
     def create(self, table: Table) -> None:
         """Record the table's schema unless the table exists."""
@@ -106,34 +126,47 @@ class Lakehouse:
 
     def is_written(self, table: Table) -> bool:
         """Whether any job has written to the table yet."""
-        return self._files.last_matching(f"{self._folder(table)}/*=*") is not None
+        return self._files.last_matching(f"{self._folder(table)}/{{*=*,_compacted}}") is not None
 
-    def locations(self, table: Table, since: date = date.min) -> list[str]:
-        """The folders that hold the table's current rows, of at least all dates from one on."""
-        folders = [self._folder(table)]
-        if table.partition:
-            dated = self._files.matching(f"{self._folder(table)}/*=*")
-            folders = [folder for folder in dated if _value(folder) >= since.isoformat()]
-        if table.append_only:
-            return folders
-        return list(filter(None, map(self._newest_version, folders)))
+    def name_in_sql(self, tables: Iterable[Table]) -> None:
+        """Give the session a view of each table's current rows, under the table's name.
+
+        The views follow this object's writes. Call this again to see those of other processes.
+        """
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name)
+            self._named.add(table)
+
+    def locations(self, table: Table, since: date | str = "") -> list[str]:
+        """The newest versions, or the batches, of at least all partitions from one on."""
+        folder = self._folder(table)
+        if not table.partition:
+            return list(filter(None, [self._newest_version(folder)]))
+        dated = [path for path in self._files.matching(f"{folder}/*=*") if _value(path) >= str(since)]
+        return dated if table.append_only else list(filter(None, map(self._newest_version, dated)))
 
     def read(
-        self, table: Table, partitions: Sequence[date] | None = None, since: date | None = None
+        self,
+        table: Table,
+        partitions: Sequence[date | str] | None = None,
+        since: date | None = None,
     ) -> DataFrame:
         """The current rows: all, those of some partitions, or those from one partition on."""
-        first = (since or date.min) if partitions is None else min(partitions, default=None)
-        locations = self.locations(table, first) if first else []
-        if not locations:
+        first = (since or "") if partitions is None else min(partitions, default=None)
+        scans = [] if first is None else self._scans(table, first, self._compacted_days(table))
+        if not scans:
             columns = ", ".join(_typed("NULL", field) for field in table.schema)
             return self.spark.sql(f"SELECT {columns} WHERE false")
-        schema = f"{table.ddl}, {table.partition.column} DATE" if table.partition else table.ddl
-        rows = self.spark.read.load(locations, table.format, schema, basePath=self._folder(table))
         if partitions:
-            rows = rows.where(f"{table.partition.column} IN ({literals(partitions)})")
+            scans = [s.where(f"{table.partition.column} IN ({literals(partitions)})") for s in scans]
         if since:
-            rows = rows.where(f"{table.partition.column} >= {literal(since)}")
-        return rows.selectExpr(*table.columns)
+            scans = [s.where(f"{table.partition.column} >= {literal(since)}") for s in scans]
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that lie, in each partition, within the times of the given ones."""
+        partitions, times = _spans(table, rows)
+        return self.read(table, partitions).where(times)
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they are appended."""
@@ -142,21 +175,31 @@ class Lakehouse:
             self._folder(table), table.format, table.ddl, recursiveFileLookup=True
         )
 
+    def append(self, table: Table, rows: DataFrame) -> Appended:
+        """Append all rows, repeated ones too, in as few files per date as their size allows."""
+        dated = rows.withColumn(table.partition.column, expr(table.partition.expression))
+        draft = self._write(table, dated.hint("rebalance", table.partition.column))
+        dates = self._dates(draft)
+        return Appended(self._publish_batch(table, draft, dates), dates)
+
     def append_new(self, table: Table, rows: DataFrame) -> Appended:
         """Append those rows whose key is not stored yet. Each key may be offered only once.
 
         Mostly all keys are new, so the rows are written first and rewritten only if some are not.
         """
-        draft = self._write(table, rows)
-        dates = [date.fromisoformat(_value(part)) for part in self._parts(draft)]
+        draft, times = self._write(table, rows), "true"
+        dates = self._dates(draft)
         if dates and self.is_written(table):
-            draft = self._without_stored_keys(table, draft, dates)
-        if draft.rows:
-            batch = f"{self._folder(table)}/through={max(dates)}/batch={uuid4()}"
-            self._files.publish(draft.folder, batch)
-        else:
-            self._files.remove_draft(draft.folder)
-        return Appended(draft.rows, dates)
+            offered = self.spark.read.load(draft.folder, table.format, table.ddl)
+            times = _spans(table, offered)[1]
+            stored = self.read(table, dates).where(times).selectExpr(*table.key)
+            # Narrowing the stored keys first spares shuffling them when few rows are offered.
+            with cached(stored.join(offered, list(table.key), "left_semi")) as known:
+                if known.count():
+                    unknown = self._write(table, offered.join(known, list(table.key), "left_anti"))
+                    self._files.remove_own(draft.folder)
+                    draft = unknown
+        return Appended(self._publish_batch(table, draft, dates), dates, times)
 
     def replace(self, table: Table, rows: DataFrame, allow_empty: bool = True) -> int:
         """Replace the table, or each partition that the rows fall into, and count the rows.
@@ -166,15 +209,15 @@ class Lakehouse:
         """
         draft = self._write(table, rows)
         if not draft.rows and not allow_empty:
-            self._files.remove_draft(draft.folder)
+            self._files.remove_own(draft.folder)
             raise EmptyResultError(f"no rows for {table.name}; the stored table was kept")
         if table.partition:
             for part in self._parts(draft):
-                partition = f"{self._folder(table)}/{basename(part)}"
-                self._files.publish(part, self._next_version(partition))
-            self._files.remove_draft(draft.folder)
+                self._publish(part, self._next_version(f"{self._folder(table)}/{basename(part)}"))
+            self._files.remove_own(draft.folder)
         else:
-            self._files.publish(draft.folder, self._next_version(self._folder(table)))
+            self._publish(draft.folder, self._next_version(self._folder(table)))
+        self._after_write(table)
         return draft.rows
 
     def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -185,10 +228,11 @@ class Lakehouse:
         target = self._next_version(self._folder(table))
         draft = self._write(table, change(self.read(table)))
         try:
-            self._files.publish(draft.folder, target)
+            self._publish(draft.folder, target)
         except WriteConflictError:
-            self._files.remove_draft(draft.folder)
+            self._files.remove_own(draft.folder)
             self.update(table, change)
+        self._after_write(table)
 
     def upsert(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> None:
         """Store the rows in place of those that agree with one of them on ``by``, or the key."""
@@ -200,8 +244,73 @@ class Lakehouse:
             untouched = stored.join(rows, list(by or table.key), "left_anti")
             self.replace(table, untouched.unionByName(rows.selectExpr(*table.columns)))
 
+    def files_per_day(self, table: Table) -> DataFrame:
+        """The ``rows`` and current ``files`` of each ``day`` of an append-only table."""
+        return _files_per_day(self._located(table, self._compacted_days(table)))
+
+    def compact(self, table: Table, rows_per_file: int = 5_000_000) -> list[date]:
+        """Rewrite the days of an append-only table that have more files than they need.
+
+        All of them change over in one step, and are returned. Appends may go on meanwhile.
+
+        Raises:
+            StorageError: If a day's row count would change. The table stays as it was.
+        """
+        target = self._next_version(self._compacted_folder(table))
+        before = self._compacted_days(table)
+        stored = self._located(table, before)
+        needed = f"ceil(rows / {rows_per_file})"
+        crowded = _files_per_day(stored).where(f"files > {needed}").selectExpr("day", "rows", needed)
+        if not (days := sorted(crowded.collect())):
+            return []
+
+        files = f"map({literals(value for day, _, n in days for value in (day, n))})[day]"
+        taken = stored.where(f"day IN ({literals(day for day, *_ in days)})")
+        dealt = taken.repartition("day", expr(f"pmod(xxhash64(file, place), {files})"))
+        draft = self._write(table, dealt.selectExpr("row.*"))
+        written = self.spark.read.load(draft.folder, table.format).groupBy(table.partition.column)
+        if dict(written.count().collect()) != {day: rows for day, rows, _ in days}:
+            self._files.remove_own(draft.folder)
+            raise StorageError(f"compacting {table.name} would change its row counts")
+
+        batches = taken.groupBy("day", "through").agg(expr("max(batch)")).collect()
+        after = before.after(basename(target), batches)
+        self._files.write_text(f"{draft.folder}/{INDEX_FILE}", after.to_json())
+        self._publish(draft.folder, target)
+        self._after_write(table)
+        return [day for day, *_ in days]
+
+    def superseded(self, table: Table, keep_versions: int = 1) -> list[str]:
+        """The folders that reading the table no longer needs.
+
+        A stream that has yet to see a compacted batch still needs that batch.
+        """
+        folder = self._folder(table)
+        if not table.append_only:
+            versions = self._files.matching(f"{folder}{'/*=*' if table.partition else ''}/version=*")
+            histories = (list(paths) for _, paths in groupby(versions, dirname))
+            return [path for paths in histories for path in paths[: -max(1, keep_versions)]]
+        days, found = self._compacted_days(table), []
+        for path in self._files.matching(f"{folder}/through=*/batch=*/*=*"):
+            through, batch, day = map(_value, path.split("/")[-3:])
+            found += [path] * days.covers(day, through, int(batch))
+        for path in self._files.matching(f"{self._compacted_folder(table)}/version=*/*=*"):
+            found += [path] * (basename(dirname(path)) < days.versions.get(_value(path), ""))
+        return found
+
+    def remove_superseded(self, table: Table, keep_versions: int = 1) -> list[str]:
+        """Remove the superseded folders that this object has written, and name the others."""
+        others = []
+        for path in self.superseded(table, keep_versions):
+            if self._published.isdisjoint((path, dirname(path))):
+                others.append(path)
+            else:
+                self._files.remove_own(path)
+                self._published.discard(path)
+        return others
+
     @staticmethod
-    def partitions_of(table: Table, rows: DataFrame) -> list[date] | None:
+    def partitions_of(table: Table, rows: DataFrame) -> list[date | str] | None:
         """The table's partitions that the rows fall into; None if it has no partitions."""
         if table.partition is None:
             return None
@@ -211,15 +320,41 @@ class Lakehouse:
         """Where a stream that writes these tables keeps its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _without_stored_keys(self, table: Table, draft: _Draft, dates: list[date]) -> _Draft:
-        offered = self.spark.read.load(draft.folder, table.format, table.ddl)
-        # Narrowing the stored keys first spares shuffling them when few rows are offered.
-        known = self.read(table, dates).join(offered, list(table.key), "left_semi")
-        if not known.count():
-            return draft
-        unknown = self._write(table, offered.join(known, list(table.key), "left_anti"))
-        self._files.remove_draft(draft.folder)
-        return unknown
+    def _scans(self, table: Table, since: date | str, compacted: CompactedDays) -> list[DataFrame]:
+        def scan(folders: list[str], base: str) -> DataFrame:
+            schema = [table.ddl]
+            if table.partition:
+                schema.append(f"{table.partition.column} {table.partition.kind}")
+            if table.append_only:
+                schema.append("through DATE, batch BIGINT")
+            return self.spark.read.load(folders, table.format, ", ".join(schema), basePath=base)
+
+        locations = self.locations(table, since)
+        scans = [scan(locations, self._folder(table))] if locations else []
+        if days := [day for day in compacted.versions if day >= str(since)]:
+            column, base = table.partition.column, self._compacted_folder(table)
+            scans = [batches.where(compacted.uncovered(column, days)) for batches in scans]
+            scans.append(scan([f"{base}/{compacted.versions[d]}/{column}={d}" for d in days], base))
+        return scans
+
+    def _located(self, table: Table, compacted: CompactedDays) -> DataFrame:
+        """Each current ``row`` of an append-only table, and where it lies."""
+        columns = [
+            f"struct({', '.join(table.columns)}) AS row",
+            f"{table.partition.column} AS day",
+            "through",
+            "batch",
+            "_metadata.file_path AS file",
+            "_metadata.row_index AS place",
+        ]
+        if scans := self._scans(table, "", compacted):
+            return reduce(DataFrame.union, (scan.selectExpr(*columns) for scan in scans))
+        return self.spark.sql("SELECT date(NULL) AS day, string(NULL) AS file WHERE false")
+
+    def _compacted_days(self, table: Table) -> CompactedDays:
+        if table.append_only and (newest := self._newest_version(self._compacted_folder(table))):
+            return CompactedDays.from_json(self._files.read_text(f"{newest}/{INDEX_FILE}"))
+        return CompactedDays()
 
     def _write(self, table: Table, rows: DataFrame) -> _Draft:
         self.create(table)
@@ -233,12 +368,47 @@ class Lakehouse:
         rows.write.save(folder, table.format, partitionBy=split_by)
         return _Draft(folder, written.get["rows"])
 
+    def _publish_batch(self, table: Table, draft: _Draft, dates: list[date]) -> int:
+        if not draft.rows:
+            self._files.remove_own(draft.folder)
+            return 0
+        folder = f"{self._folder(table)}/through={max(dates)}"
+        newest = self._files.last_matching(f"{folder}/batch=*")
+        # A number is never given twice, even if its folder was removed after a compaction.
+        removed = self._compacted_days(table).last_batch(str(max(dates)))
+        try:
+            self._publish(draft.folder, f"{folder}/batch={max(_number(newest), removed) + 1:010d}")
+        except WriteConflictError:
+            return self._publish_batch(table, draft, dates)
+        self._after_write(table)
+        return draft.rows
+
+    def _publish(self, draft: str, target: str) -> None:
+        self._files.publish(draft, target)
+        self._published.add(self._qualified_root + target.removeprefix(self.root))
+
+    def _after_write(self, table: Table) -> None:
+        if table in self._named:
+            self.name_in_sql([table])
+        if self._keep_versions and not table.append_only:
+            self.remove_superseded(table, self._keep_versions)
+
+    @cached_property
+    def _qualified_root(self) -> str:
+        return self._files.qualified(self.root)
+
     def _parts(self, draft: _Draft) -> list[str]:
         return self._files.matching(f"{draft.folder}/*=*")
 
+    def _dates(self, draft: _Draft) -> list[date]:
+        return [date.fromisoformat(_value(part)) for part in self._parts(draft)]
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def _compacted_folder(self, table: Table) -> str:
+        return f"{self._folder(table)}/_compacted"
+
     def _hidden_path(self, table: Table) -> str:
         return f"{self._folder(table)}/_drafts/{uuid4().hex}"
 
@@ -246,13 +416,35 @@ class Lakehouse:
         return self._files.last_matching(f"{folder}/version=*")
 
     def _next_version(self, folder: str) -> str:
-        newest = self._newest_version(folder)
-        return f"{folder}/version={int(_value(newest)) + 1 if newest else 1:010d}"
+        return f"{folder}/version={_number(self._newest_version(folder)) + 1:010d}"
+
+
+def _spans(table: Table, rows: DataFrame) -> tuple[list[date | str], str]:
+    """The rows' partitions, and a condition for their times in each by which files are skipped."""
+    instant = table.partition.instant
+    if instant is None:
+        return Lakehouse.partitions_of(table, rows), "true"
+    bounds = (expr(f"unix_micros({bound}({instant}))") for bound in ("min", "max"))
+    spans = rows.groupBy(expr(table.partition.expression)).agg(*bounds).collect()
+    ranges = [
+        f"{instant} >= timestamp_micros({first}) AND {instant} <= timestamp_micros({last})"
+        for _, first, last in spans
+        if first is not None
+    ]
+    return [partition for partition, *_ in spans], " OR ".join([*ranges, f"{instant} IS NULL"])
+
+
+def _files_per_day(located: DataFrame) -> DataFrame:
+    return located.groupBy("day").agg(expr("count(*) AS rows"), expr("count(DISTINCT file) AS files"))
 
 
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _number(folder: str | None) -> int:
+    return int(_value(folder)) if folder else 0
+
+
 def _typed(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"

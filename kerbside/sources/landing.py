@@ -6,6 +6,7 @@ from posixpath import split
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.literals import literal
+from kerbside.functions.text import is_filled
 
 REPLIES = """
     ingest_id STRING, ingested_at TIMESTAMP, resource_kind STRING, resource_key STRING,
@@ -20,6 +21,7 @@ REQUESTS = """
 MESSAGES = """
     message_id STRING, conv_id BIGINT, turn INT, speaker STRING, message_text STRING,
     lang STRING, sent_at TIMESTAMP, reply_to STRING, backend STRING, review STRING"""
+QUESTIONS = "question_id BIGINT, asked_at TIMESTAMP, question_text STRING, lang STRING"
 VOTE_LOG = "entry_id BIGINT, received_at TIMESTAMP, channel STRING, entry_json STRING"
 
 
@@ -45,23 +47,21 @@ class Landing:
 
 
 def read_vote_lines(spark: SparkSession, path: str, channel: str) -> DataFrame:
-    """Closed log files of one front end, one JSON object per line, as rows of the vote log.
+    """Log files of one front end, one JSON object per line, as rows of the vote log.
 
-    A line is identified by its file, its text and how often that text occurs before it there.
+    A line is identified by its file, its text and how often that text occurs before it there, none
+    of which changes as the file grows. When a line was received is unknown. Blank lines are skipped.
     """
     return (
         spark.read.text(path)
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_modification_time AS received_at",
-            "value AS entry_json",
-        )
-        .groupBy("file", "received_at", "entry_json")
+        .where(is_filled("value"))
+        .selectExpr("_metadata.file_path AS file", "value AS entry_json")
+        .groupBy("file", "entry_json")
         .count()
         .selectExpr("*", "explode(sequence(1, count)) AS occurrence")
         .selectExpr(
             "xxhash64(file, entry_json, occurrence) AS entry_id",
-            "received_at",
+            "CAST(NULL AS TIMESTAMP) AS received_at",
             f"{literal(channel)} AS channel",
             "entry_json",
         )

@@ -30,12 +30,12 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage and read them back.
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into shared storage and read them back, in their session or another.
 
     This cuts the lineage and shows Spark their real size, by which it decides on broadcasts.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -4,19 +4,29 @@ Bronze holds replies as they landed, silver holds cleaned facts and dimensions,
 one ready answer per key. Tables that grow with time are partitioned by date.
 """
 
-from kerbside.functions.times import utc_date
+from kerbside.functions.times import utc_date, utc_text
 from kerbside.sources.lakehouse import Partition, Table
+from kerbside.sources.landing import HISTORY
+
+
+def _storable(day: str) -> str:
+    """Absurd and missing dates share the outermost partitions, so that none can stop a run."""
+    return f"least(greatest({day}, DATE '1970-01-01'), DATE '9999-12-31')"
 
 
 def _by_day(column: str, instant: str) -> Partition:
-    """By UTC date. Absurd times share the outermost partitions, so that none can stop a run."""
-    day = f"least(greatest({utc_date(instant)}, DATE '1970-01-01'), DATE '9999-12-31')"
-    return Partition(column, day)
+    return Partition(column, _storable(utc_date(instant)), instant)
+
+
+def _by_hour(column: str, instant: str) -> Partition:
+    """By UTC hour, for a table whose newest rows are replaced every minute."""
+    first, last = "TIMESTAMP '1970-01-01 00:00:00Z'", "TIMESTAMP '9999-12-31 23:00:00Z'"
+    hour = f"left({utc_text(f'least(greatest({instant}, {first}), {last})')}, 13)"
+    return Partition(column, hour, instant, "STRING")
 
 
 _BY_INGEST_DATE = _by_day("ingested_date", "ingested_at")
 _BY_POLL_DATE = _by_day("poll_date", "datetime_polling")
-_BY_RECEIPT_DATE = _by_day("received_date", "received_at")
 _STOP_LINE_DIRECTION = ("stop_id", "line_id", "direction_id")
 
 # Bronze
@@ -80,6 +90,11 @@ SERVICE_CALENDAR = Table(
     "service_date DATE, day_type STRING, source STRING",
     key=("service_date",),
 )
+SHAPE_POINTS = Table(
+    "silver_shape_points",
+    "shape_id STRING, position INT, point_sequence BIGINT, lon DOUBLE, lat DOUBLE",
+    key=("shape_id", "position"),
+)
 
 # Next bus per stop and line
 
@@ -177,11 +192,12 @@ LINE_ALERTS = Table(
 
 # Observed frequency
 
+POLL_HISTORY = Table("silver_arrival_history", HISTORY, partition=_BY_POLL_DATE, append_only=True)
 BUS_SAMPLES = Table(
     "silver_bus_samples",
     "line_id STRING, day_window STRING, bus_id STRING, observed_at TIMESTAMP",
     key=("line_id", "day_window", "bus_id", "observed_at"),
-    partition=Partition("month", f"trunc({utc_date('observed_at')}, 'month')"),
+    partition=_by_day("sample_date", "observed_at"),
     append_only=True,
 )
 DAILY_GAPS = Table(
@@ -189,7 +205,7 @@ DAILY_GAPS = Table(
     """line_id STRING, day_window STRING, day DATE, gap_micros BIGINT, events BIGINT,
     last_at TIMESTAMP""",
     key=("line_id", "day_window", "day", "gap_micros"),
-    partition=Partition("month", "trunc(day, 'month')"),
+    partition=Partition("sample_date", _storable("day")),
 )
 LINE_FREQUENCIES = Table(
     "gold_line_frequencies",
@@ -197,6 +213,11 @@ LINE_FREQUENCIES = Table(
     freq_sample_size_weekday BIGINT, freq_sample_size_weekend BIGINT""",
     key=("line_id",),
 )
+PASSAGE_HEADWAYS = Table(
+    "gold_passage_headways",
+    "line_id STRING, day_window STRING, gaps BIGINT, stops BIGINT, headway_min DOUBLE",
+    key=("line_id", "day_window"),
+)
 
 # Monitoring
 
@@ -211,7 +232,7 @@ MINUTE_COUNTS = Table(
     "gold_arrivals_per_minute",
     "stop_id BIGINT, window_start TIMESTAMP, polls BIGINT, arrivals BIGINT, empty_polls BIGINT",
     key=("stop_id", "window_start"),
-    partition=POLL_SIZES.partition,
+    partition=_by_hour("poll_hour", "window_start"),
 )
 STOP_FRESHNESS = Table(
     "gold_stop_freshness",
@@ -225,16 +246,17 @@ STOP_FRESHNESS = Table(
 VOTES = Table(
     "silver_feedback",
     """entry_id BIGINT, status STRING, message_id STRING, feedback_type STRING, question STRING,
-    answer_text STRING, backend STRING, voted_at TIMESTAMP, received_at TIMESTAMP""",
+    answer_text STRING, backend STRING, voted_at TIMESTAMP, channel STRING,
+    received_at TIMESTAMP""",
     key=("entry_id",),
-    partition=_BY_RECEIPT_DATE,
+    partition=_by_day("vote_date", "voted_at"),
     append_only=True,
 )
 REJECTED_VOTES = Table(
     "silver_feedback_rejects",
     "entry_id BIGINT, status STRING, channel STRING, entry_json STRING, received_at TIMESTAMP",
     key=("entry_id",),
-    partition=_BY_RECEIPT_DATE,
+    partition=_by_day("received_date", "received_at"),
     append_only=True,
 )
 HOURLY_VOTES = Table(
@@ -272,3 +294,5 @@ FAILURE_SCORES = Table(
     "message_id STRING, failed BOOLEAN, failure_score DOUBLE",
     key=("message_id",),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

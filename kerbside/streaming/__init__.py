@@ -5,5 +5,6 @@ restart loses and repeats nothing. No job uses a watermark: replies can be days
 still count, so keys that were seen are kept in date-partitioned tables instead of in memory.
 
 Catalogue tables are passed as functions and asked for in every batch, because a stream outlives
-the daily load.
+the daily load. Streams that judge by the clock have a batch at every trigger, so staleness and the
+end of an alert show even while nothing lands.
 """

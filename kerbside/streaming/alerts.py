@@ -10,7 +10,7 @@ from kerbside.operators.serving.alerts import with_alerts
 from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
-from kerbside.streaming.runner import start
+from kerbside.streaming.runner import start, with_heartbeat
 
 
 def track_alerts(
@@ -20,11 +20,11 @@ def track_alerts(
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
-    """In each batch, update the stored alerts and then every line's active alert."""
+    """At every trigger, update the stored alerts and then every line's active alert."""
 
     def store(batch: DataFrame) -> None:
         known = lines().selectExpr("line_id")
         store_alerts(lake, batch, known)
         lake.replace(tables.LINE_ALERTS, with_alerts(known, lake.read(tables.ALERTS), settings))
 
-    return start("track_alerts", lake, replies, store, every)
+    return start("track_alerts", lake, with_heartbeat(replies), store, every)

@@ -16,7 +16,7 @@ from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
 from kerbside.sources.landing import spread
-from kerbside.streaming.runner import start
+from kerbside.streaming.runner import start, with_heartbeat
 
 
 def ingest_polls(lake: Lakehouse, replies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -51,7 +51,7 @@ def serve_next_bus(
         board = next_bus.from_newest_polls(newest, catalog(), settings)
         lake.replace(tables.NEXT_BUS, board.unionByName(next_bus.judged_anew(untouched, settings)))
 
-    return start("serve_next_bus", lake, polls, store, every)
+    return start("serve_next_bus", lake, with_heartbeat(polls), store, every)
 
 
 def serve_stop_lines(
@@ -63,7 +63,7 @@ def serve_stop_lines(
         run_arrivals(lake, spread(batch), settings)
         run_alerts(lake, batch, lake.read(tables.LINES), settings)
 
-    return start("serve_stop_lines", lake, replies, store, every)
+    return start("serve_stop_lines", lake, with_heartbeat(replies), store, every)
 
 
 def track_frequencies(

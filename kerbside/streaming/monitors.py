@@ -13,20 +13,23 @@ from kerbside.settings import Settings
 from kerbside.sources import tables
 from kerbside.sources.lakehouse import Lakehouse
 from kerbside.sources.landing import spread
-from kerbside.streaming.runner import start
+from kerbside.sources.scratch import cached
+from kerbside.streaming.runner import start, with_heartbeat
 
 
 def count_arrivals(lake: Lakehouse, polls: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count polls and arrivals per stop and minute.
 
-    Each poll is recorded once and the days that a batch touches are recounted from that record,
+    Each poll is recorded once and the minutes that a batch touches are recounted from that record,
     so neither a copy nor a replayed batch counts twice.
     """
 
     def store(batch: DataFrame) -> None:
-        days = lake.append_new(tables.POLL_SIZES, monitoring.poll_sizes(spread(batch))).partitions
-        sizes = lake.read(tables.POLL_SIZES, days)
-        lake.replace(tables.MINUTE_COUNTS, monitoring.minute_counts(sizes))
+        with cached(monitoring.poll_sizes(spread(batch))) as offered:
+            appended = lake.append_new(tables.POLL_SIZES, offered)
+            nearby = lake.read(tables.POLL_SIZES, appended.partitions).where(appended.times)
+            touched = nearby.join(offered, list(tables.MINUTE_COUNTS.key), "left_semi")
+            lake.upsert(tables.MINUTE_COUNTS, monitoring.minute_counts(touched))
 
     return start("count_arrivals", lake, polls, store, every)
 
@@ -38,10 +41,7 @@ def watch_freshness(
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each stop's latest poll time, and judge all stops anew in every batch.
-
-    While nothing lands at all there is no batch, so an alarm should also watch ``last_poll_at``.
-    """
+    """Keep each stop's latest poll time, and judge all stops anew at every trigger."""
 
     def store(batch: DataFrame) -> None:
         known = lake.read(tables.STOP_FRESHNESS).where("last_poll_at IS NOT NULL")
@@ -49,7 +49,7 @@ def watch_freshness(
         latest = times.groupBy("stop_id").agg(expr("max(last_poll_at) AS last_poll_at"))
         lake.replace(tables.STOP_FRESHNESS, monitoring.freshness(latest, stops(), settings))
 
-    return start("watch_freshness", lake, polls, store, every)
+    return start("watch_freshness", lake, with_heartbeat(polls), store, every)
 
 
 def count_votes(lake: Lakehouse, vote_log: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,3 +32,36 @@ def start(
         .trigger(**trigger)
         .start(checkpointLocation=lake.checkpoint(name))
     )
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch at every trigger, even if nothing has landed.
+
+    What is judged by the clock changes most when nothing lands, as in an outage.
+    """
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return stream.unionByName(beats.where("false").select(), allowMissingColumns=True)
+
+
+def catch_up[Report](
+    name: str, lake: Lakehouse, stream: DataFrame, store: Callable[[DataFrame], Report]
+) -> list[Report]:
+    """Let a scheduled job work through what it has not seen yet, and return each batch's report.
+
+    Progress is kept by file, not by time, so a row is found however late it lands.
+    """
+    reports: list[Report] = []
+    failures: list[Exception] = []
+
+    def record(batch: DataFrame) -> None:
+        try:
+            reports.append(store(batch))
+        except Exception as error:
+            failures.append(error)
+            raise
+
+    try:
+        start(name, lake, stream, record).awaitTermination()
+    except StreamingQueryException as wrapped:
+        raise next(iter(failures), wrapped) from None
+    return reports

@@ -83,6 +83,20 @@ QUESTIONS = [
     " ",
     None,
 ]
+INBOX = [
+    "¿Cuánto tarda la n1 en llegar a la parada 0101?",
+    "¿Por\tqué no viene el 12? ¿Hay desvíos?",
+    "el 12b va normal los sábados o entre semana",
+    "cada cuanto pasa el 3º en laborables",
+    "¿Qué líneas pasan por el Puente Viejo del Sol?",
+    "Which bus stops at Álamo?",
+    "añoparada 12 y bus_7",
+    "stop 99999999999999999999",
+    "101정류장에 12번 언제 와요",
+    "주말 배차 간격",
+    "voy al río sur",
+    "Una receta para Santa Marta",
+]
 ANSWERS = [
     "La línea 12 llega a la parada 101 (Plaza Álamo) en 3 min. Siguiente bus: 9 min.",
     "Segundo autobús en 8 min; antes la LÍNEA n1 con destino Río Sur tarda 2 min a la parada 102",
@@ -119,6 +133,10 @@ def write_odd_extract(folder: Path, seed: int = 7) -> None:
     }
     answers = [row["message_id"] for row in tables["chat_messages"] if row["speaker"] == "agent"]
     tables["feedback_log"] = [_vote(random, number, answers[:25]) for number in range(150)]
+    tables["rider_questions"] = [
+        (number, NOW, text, random.choice(["es", "en", "ko", "ES", "", None, None]))
+        for number, text in enumerate((QUESTIONS + INBOX) * 3)
+    ]
     for name, rows in tables.items():
         pq.write_table(table(rows, DDL[name]), folder / f"{name}.parquet")
 
@@ -181,7 +199,7 @@ def _poll(random: Random) -> dict:
     spellings = [f"{local:%FT%T}.9999999", f" {local:%F %T} ", f"{at:%FT%T}Z", local.isoformat()]
     payload = {
         "datetime": pick(spellings * 12 + BAD_TIMES + CLOCK_CHANGES),
-        "data": [_block(random) for _ in range(pick([0, 1, 1, 1, 2]))] + pick([[], [], [None]]),
+        "data": [_block(random) for _ in range(pick([0, 1, 1, 1, 2]))] + pick([[], [], [None, "junk"]]),
     }
     text = json.dumps(payload, ensure_ascii=pick([True, False]))
     return reply(
@@ -214,8 +232,8 @@ def _block(random: Random) -> dict:
     ]
     info = {"lines": entries}
     return {
-        "Arrive": pick([arrivals] * 9 + [[None, *arrivals], None]),
-        "StopInfo": pick([[info], [{}, info, info], None]),
+        "Arrive": pick([arrivals] * 9 + [[None, *arrivals[:1], "junk", 7, [8], *arrivals[1:]], None]),
+        "StopInfo": pick([[info], [{}, info, 7, {"lines": ["junk", *entries]}], None]),
     }
 
 
@@ -231,7 +249,7 @@ def _feeds(random: Random) -> list[dict]:
             }
             for stop in random.choices([*POLLED, 104, 105, "", None], k=12)
         ]
-        payload = {"data": [{"stops": stops[:5]}, {}, {"stops": stops[5:]}]}
+        payload = {"data": [{"stops": stops[:5]}, {}, {"stops": [[], *stops[5:], 7]}]}
         status = pick([200] * 8 + [503])
         replies.append(reply("line_stops", key, payload, ago(pick([60, DAY])), http_status=status))
     replies.append(reply("line_stops", "40:1", {"data": []}))
@@ -239,7 +257,7 @@ def _feeds(random: Random) -> list[dict]:
     dates = ["23/10/2026", "25/10/2026", "26/10/2026", "31/11/2026", "1/10/2026", " 24/10/2026"]
     for _ in range(4):
         days = [{"date": pick(dates), "dayType": pick(["LA", "SA", "FE", "la"])} for _ in range(5)]
-        replies.append(reply("calendar", "20261023", {"data": days}, ago(pick([60, DAY]))))
+        replies.append(reply("calendar", "20261023", {"data": ["junk", *days]}, ago(pick([60, DAY]))))
     now = int(NOW.timestamp())
     bounds = [now - 60, str(now - 600), now, now + 60, now + 600, None]
     for feed in ["north", "south", "east"] * 3:
@@ -253,7 +271,7 @@ def _feeds(random: Random) -> list[dict]:
             )
             for _ in range(6)
         ]
-        replies.append(snapshot(feed, ago(pick([300, 600])), *alerts, landed=ago(pick([10, 20]))))
+        replies.append(snapshot(feed, ago(pick([300, 600])), 7, *alerts, landed=ago(pick([10, 20]))))
     replies.append(reply("servicealerts", "east", {"header": {}}, ago(0.5)))
     replies.append(reply("servicealerts", "north", "<html>", ago(0)))
     return replies

@@ -18,7 +18,7 @@ def run(lake, capsys):
     return command
 
 
-def test_next_bus_commands(run, lake, odd_folder):
+def test_next_bus_commands(spark, run, lake, odd_folder, tmp_path):
     assert set(run("create-tables").values()) == {0}
     assert run("load-catalog", "--feed", odd_folder, "--radius", "20000")["stops_in_scope"] == 10
     run("ingest-polls", "--landing", f"{odd_folder}/raw_arrivals.parquet")
@@ -26,8 +26,11 @@ def test_next_bus_commands(run, lake, odd_folder):
     assert inserted == expected("silver_observations_load", odd_folder).num_rows
     assert_same(lake.read(tables.NEXT_BUS), expected("gold_eta_rebuild", odd_folder))
 
+    run("compact", "--table", "bronze_raw")
     run("stream-next-bus")
-    assert_same(lake.read(tables.NEXT_BUS), expected("stream_gold_eta", odd_folder))
+    run("sql", "SELECT * FROM gold_stop_line_eta_latest", "--output", str(tmp_path / "board"))
+    assert_same(spark.read.parquet(str(tmp_path / "board")), expected("stream_gold_eta", odd_folder))
+    assert len(run("list-superseded")["gold_stop_line_eta_latest"]) == 1
     assert run("export-map", "--feed", odd_folder)["markers"] == 10
 
 
@@ -36,14 +39,21 @@ def test_stop_line_commands(spark, run, lake, odd_folder, tmp_path):
     run("ingest-replies", "--landings", *landings)
     run("daily", "--feed", odd_folder)
     run("merge-arrivals", "--history", f"{odd_folder}/arrival_history.parquet")
-    assert run("merge-arrivals", "--since", "2026-10-26T08:55") == {"facts": 0}
+    assert run("merge-arrivals") == {"facts": 0}
     run("merge-alerts")
+    assert run("refresh-clock") == {"refreshed": ["gold_stop_line"]}
     assert_same(lake.read(tables.STOP_LINE_SERVICE), expected("gold_stop_line_build", odd_folder))
 
     requests = f"{odd_folder}/rider_requests.parquet"
     folders = run("answer-requests", "--landing", requests, "--answers", str(tmp_path / "answers"))
     assert_same(spark.read.parquet(folders["line_etas"]), expected("request_line_eta", odd_folder))
 
+    assert run("measure-headways", "--history", f"{odd_folder}/arrival_history.parquet")["headways"]
+    inbox, replies = f"{odd_folder}/rider_questions.parquet", str(tmp_path / "replies")
+    run("answer-questions", "--inbox", "--landing", inbox, "--answers", replies)
+    answered = spark.read.parquet(replies).select("question_key").distinct()
+    assert answered.count() == spark.read.parquet(inbox).count()
+
 
 def test_a_query_can_be_written_to_a_folder(spark, odd_folder, tmp_path):
     output = str(tmp_path / "result")

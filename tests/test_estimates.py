@@ -114,7 +114,8 @@ def test_failure_scores_rank_held_out_failures_first(spark, lake, data_dir):
     assert all(0 <= score <= 1 for _, _, score in scores)
     bad, good = ([s for _, failed, s in scores if failed is kind] for kind in (True, False))
     area = sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good))
-    assert report["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert report["area_under_roc"] == pytest.approx(area, abs=1e-9)
+    assert report["iterations"] > 10
     assert area >= 0.75
 
 

@@ -54,7 +54,7 @@ def test_numbers_exclude_what_only_java_would_read(check):
 
 
 def test_json_numbers_survive_being_respelled(check):
-    check(numbers.json_number, {"1.0E-4": 0.0001, "1.7929E12": 1.7929e12, "1.0E3": None})
+    check(numbers.listed_number, {"1.0E-4": 0.0001, "1.7929E12": 1.7929e12, "1.0E3": None})
 
 
 def test_stop_numbers(check):

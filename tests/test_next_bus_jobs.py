@@ -44,6 +44,18 @@ def test_a_full_run_finds_what_landed_below_the_high_water_mark(lake, land, odd)
     assert next_bus.load_silver(lake, odd.stored_catalog, False) == next_bus.SilverRun(2, 1, 1)
 
 
+def test_a_poll_that_lands_late_reaches_gold_and_nothing_is_read_twice(lake, land, odd):
+    load_catalog(lake, odd.feed, REPLAY)
+    land(poll(101, ago(60), arrival("12", 5, 100)))
+    next_bus.transform(lake, REPLAY)
+    land(poll(1, ago(61), arrival("12", 6, 200), "junk", arrival("12", 7, 150)))
+
+    assert next_bus.transform(lake, REPLAY) == next_bus.SilverRun(1, 2, 1)
+    board = lake.read(tables.NEXT_BUS).where("line_id = '12'")
+    assert tuples(board, "stop_id", "eta_seconds") == [(1, 150), (101, 100)]
+    assert tuples(lake.read(tables.QUARANTINE), "position", "reason") == [(2, "missing_keys")]
+
+
 def test_rejects_are_counted_per_reason(lake, odd, odd_folder):
     reasons = expected("silver_quarantine", odd_folder)["reason"].to_pylist()
     assert next_bus.quarantine(lake, odd.resolved) == Counter(reasons)

@@ -12,8 +12,10 @@ from kerbside.operators.common.keyed import look_up
 from kerbside.operators.polls.facts import poll_facts
 from kerbside.operators.polls.observations import observations
 from kerbside.operators.polls.redaction import redact
+from kerbside.operators.serving import stop_search
 from kerbside.operators.serving.alert_feeds import feed_message_class
 from kerbside.plans.registry import QUERIES
+from kerbside.sources.scratch import staged
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -51,9 +53,28 @@ def test_observations_take_one_parse_and_one_shuffle_of_the_arrivals(odd):
     assert re.search(r"WindowGroupLimit \[datetime_polling.*Partial", plan)
 
 
-def test_rows_with_and_without_a_bus_come_from_the_same_parse(odd):
-    plan = executed_plan(poll_facts(odd.polls, odd.stored_catalog, odd.stored_served, odd.calendar))
+def test_rows_with_and_without_a_bus_take_one_parse_and_one_shuffle(odd):
+    facts = poll_facts(odd.polls, odd.stored_catalog, odd.stored_served, odd.stored_calendar)
+    plan = executed_plan(facts)
     assert plan.count("raw_arrivals.parquet") == 1
+    assert plan.count("Exchange hashpartitioning(datetime_polling") == 1
+    assert "SortMergeJoin" not in plan
+
+
+def test_passages_shuffle_the_sightings_once_and_then_only_their_chains(spark, odd_folder):
+    assert executed_plan(QUERIES["bus_passages"](spark, odd_folder)).count("Exchange hash") == 2
+
+
+def test_a_stop_search_scans_each_input_once(odd, monkeypatch):
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return staged(rows)
+
+    monkeypatch.setattr(stop_search, "staged", recording)
+    recording(stop_search.matching_stops(odd.read("rider_requests"), odd.stops))
+    assert ["".join(plans).count(name) for name in ("rider_requests", "gtfs_stops")] == [1, 1]
 
 
 @pytest.mark.parametrize("name", ["poll_outages", "headway_gaps", "passage_headways"])

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,10 @@ import pytest
 
 from kerbside.errors import EmptyResultError, InvalidFeedError, StorageError
 from kerbside.functions.times import utc_date
-from kerbside.jobs.catalog import load_catalog
+from kerbside.jobs.catalog import load_catalog, load_shape_points
+from kerbside.jobs.ingest import ingest_vote_lines, stored_vote_counts
 from kerbside.plans.extract import REPLAY
+from kerbside.plans.network.queries import route_shapes_extract
 from kerbside.sources import landing, tables
 from kerbside.sources.gtfs import GtfsFeed
 from kerbside.sources.lakehouse import Partition, Table
@@ -83,6 +86,40 @@ def test_equal_lines_of_a_vote_log_get_their_own_stable_ids(spark, tmp_path):
     assert len({row[0] for row in first}) == 3
 
 
+def test_a_vote_log_that_grows_on_a_later_day_adds_only_its_new_lines(lake, tmp_path):
+    log, like = tmp_path / "votes.jsonl", '{"feedback": "up", "ts": "2026-10-25T10:00:00Z"}\n'
+    log.write_text(like + '{"feedback": "down"}\n\ncut {\n', encoding="utf-8-sig")
+    os.utime(log, (YESTERDAY.timestamp(),) * 2)
+    assert ingest_vote_lines(lake, str(log), "demo") == {"votes": 2, "rejected": 1}
+    with log.open("a") as file:
+        file.write(like)
+    assert ingest_vote_lines(lake, str(log), "demo") == {"votes": 1, "rejected": 0}
+    assert tuples(stored_vote_counts(lake, "demo")) == [(2, 1, 1)]
+
+
+def test_shapes_are_read_by_each_files_own_header(spark, lake, tmp_path):
+    files = {
+        "a.csv": '"shape_id",shape_pt_lat,shape_pt_lon,shape_pt_sequence\r\n" x ",1,2,10\r\nx,1,?,3\r\n',
+        "b.csv": 'shape_pt_sequence,note,shape_pt_lon,shape_pt_lat,shape_id\n9.7,"a,\n""b""",4,3,x\n'
+        '10,,2,1,x\n1,,6,5,"y,\nz"\n2,,6,5,\n7\n',
+    }
+    (tmp_path / "shapes.txt").mkdir()
+    for name, text in files.items():
+        (tmp_path / "shapes.txt" / name).write_bytes(text.encode("utf-8-sig"))
+    assert load_shape_points(lake, GtfsFeed(spark, str(tmp_path))) == 4
+    assert tuples(lake.read(tables.SHAPE_POINTS)) == [
+        ("x", 1, 9, 4.0, 3.0),
+        ("x", 2, 10, 2.0, 1.0),
+        ("x", 3, 10, 2.0, 1.0),
+        ("y,\nz", 1, 1, 6.0, 5.0),
+    ]
+
+
+def test_route_shapes_are_the_same_from_csv(spark, odd_folder, tmp_path):
+    drawn = route_shapes_extract(spark, write_csv_feed(odd_folder, tmp_path / "feed"))
+    assert_same(drawn, expected("route_shapes_extract", odd_folder))
+
+
 def test_appending_skips_stored_keys_and_reads_only_their_partitions(spark, lake):
     assert lake.append_new(LOG, frame(spark, [], DDL)).inserted == 0
     assert not lake.is_written(LOG)

@@ -1,5 +1,6 @@
 """Streams give the batch result for shuffled input, in several batches, with a crash on the way."""
 
+from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -43,6 +44,17 @@ def replay(spark, lake, odd_folder, tmp_path, crash_once):
     return run
 
 
+@pytest.fixture
+def idle(spark, tmp_path):
+    """Start a replayed stream again an hour later, without anything having landed."""
+
+    def run(source: str, start) -> None:
+        stream = Landing(str(tmp_path / "landing"), SCHEMAS[source]).stream(spark, 1)
+        start(stream, replace(REPLAY, as_of=ago(-3_600))).awaitTermination()
+
+    return run
+
+
 def test_polls_and_failed_calls_are_stored_once(replay, lake, odd_folder):
     bronze = replay("raw_arrivals", lambda s: arrivals.ingest_polls(lake, s), tables.BRONZE_POLLS)
     assert_same(bronze, expected("bronze_poll_ingest", odd_folder))
@@ -76,12 +88,15 @@ def test_copies_in_later_batches_are_not_counted(replay, lake, odd_folder):
     assert_same(counts, expected("stream_arrivals_per_minute", odd_folder))
 
 
-def test_freshness_keeps_the_greatest_poll_time(replay, lake, odd):
-    def start(stream):
-        return monitors.watch_freshness(lake, accepted_polls(stream), lambda: odd.stops, REPLAY)
+def test_freshness_keeps_the_greatest_poll_time_and_shows_an_outage(replay, idle, lake, odd):
+    def start(stream, settings=REPLAY):
+        return monitors.watch_freshness(lake, accepted_polls(stream), lambda: odd.stops, settings)
 
     ages = replay("raw_arrivals", start, tables.STOP_FRESHNESS)
     assert_same(ages, expected("stream_stop_freshness", odd.folder))
+    assert (False,) in tuples(ages, "is_stale")
+    idle("raw_arrivals", start)
+    assert set(tuples(lake.read(tables.STOP_FRESHNESS), "is_stale")) == {(True,)}
 
 
 def test_late_facts_split_the_stored_gaps(replay, lake, odd_folder):
@@ -92,13 +107,16 @@ def test_late_facts_split_the_stored_gaps(replay, lake, odd_folder):
     assert_same(frequencies, expected("headway_observed", odd_folder))
 
 
-def test_only_the_latest_snapshot_of_a_feed_stays(replay, lake, odd):
-    def start(stream):
-        return alerts.track_alerts(lake, stream, lambda: known_lines(odd.feed.routes), REPLAY)
+def test_only_the_latest_snapshot_of_a_feed_stays_and_its_alerts_expire(replay, idle, lake, odd):
+    def start(stream, settings=REPLAY):
+        return alerts.track_alerts(lake, stream, lambda: known_lines(odd.feed.routes), settings)
 
     per_line = replay("raw_feeds", start, tables.LINE_ALERTS)
     assert_same(per_line, expected("stream_alerts_refresh", odd.folder))
     assert_same(lake.read(tables.ALERTS), expected("silver_alerts_load", odd.folder))
+    idle("raw_feeds", start)
+    open_ended = lake.read(tables.ALERTS).where("map_ok AND active_period_end IS NULL").count()
+    assert tuples(lake.read(tables.LINE_ALERTS).selectExpr("sum(active_alerts)")) == [(open_ended,)]
 
 
 def test_every_vote_counts_once(replay, lake, odd_folder):
