@@ -58,6 +58,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z\d]+|[A-Z]+(?![a-z])")
+# A name such as has-sidebar or tag-social says something about an element, not what it is.
+_QUALIFIER = re.compile(r"(?:^|[-_])(?:category|has|no|show|tag|with|without)[-_].*")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+\b")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -193,7 +195,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
         return "", is_furniture
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)} - harmless
+    kinds = " ".join(_QUALIFIER.sub("", name) for name in names)
+    words = {word.lower() for word in _NAME_WORD.findall(kinds)} - harmless
     is_hidden = "hidden" in found or bool(_INVISIBLE.search(found.get("style", "")))
     name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
     return name, is_furniture or is_hidden or not FURNITURE_WORDS.isdisjoint(words)

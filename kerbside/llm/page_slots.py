@@ -93,8 +93,8 @@ def main_text(page: Page, template: Template) -> str:
     article = _article_slots(slots[ROOT])
     kept = [block for block in blocks if block.parent in article]
     if kept and not any(slots[block.parent].tag == "h1" for block in kept):
-        above = blocks[: blocks.index(kept[0])]
-        kept[:0] = [block for block in above if slots[block.parent].tag == "h1" and block.prose][-1:]
+        above = [block for block in blocks[: blocks.index(kept[0])] if block.prose]
+        kept[:0] = [block for block in above if slots[block.parent].tag == "h1"][-1:]
     return "\n".join(block.text for block in kept)
 
 
@@ -105,6 +105,7 @@ class _Slot:
     token: int
     tag: str
     in_template: bool
+    is_box: bool
     children: list["_Slot"] = field(default_factory=list)
     tags: set[str] = field(default_factory=set)
     weight: float = 0
@@ -136,7 +137,7 @@ def _furniture(page: Page) -> set[int]:
 
 def _slot_tree(page: Page, blocks: list[Block], template: Template) -> dict[int, _Slot]:
     slots = {
-        token: _Slot(token, element.tag, token in template.slots)
+        token: _Slot(token, element.tag, token in template.slots, element.tag in BOX_TAGS)
         for token, element in page.elements.items()
     }
     for block in blocks:
@@ -148,17 +149,15 @@ def _slot_tree(page: Page, blocks: list[Block], template: Template) -> dict[int,
 
     records = template.records
     if any(slot.tag in RECORD_TAGS and not slot.in_template for slot in slots.values()):
-        own = nest(
-            Member(token, element.parent, element.tag, page.counts[token], 1, page.counts[token], element.prose)
-            for token, element in page.elements.items()
-        )
-        unknown = {token: n for token, n in own.records.items() if token not in template.slots}
-        records = {**records, **unknown}
+        own = _own_template(page).records
+        records = {**records, **{token: own[token] for token in own.keys() - template.slots.keys()}}
     for token, slot in reversed(slots.items()):
         if token != ROOT and slot.characters:
             slot.tags.add(slot.tag)
             slot.weight /= records.get(token, 1)
             slot.has_records |= token in records
+            # Repeated boxes that hold nothing but text serve as paragraphs.
+            slot.is_box &= bool(slot.children) or page.counts[token] == 1
             parent = slots[page.elements[token].parent]
             parent.children.append(slot)
             parent.tags |= slot.tags
@@ -169,6 +168,15 @@ def _slot_tree(page: Page, blocks: list[Block], template: Template) -> dict[int,
     return slots
 
 
+def _own_template(page: Page) -> Template:
+    """What a single page shows of its template: there, a token's vector is just its count."""
+    return nest(
+        Member(token, element.parent, element.tag, count, 1, count, element.prose)
+        for token, count in page.counts.items()
+        if (element := page.elements.get(token))
+    )
+
+
 def _article_slots(root: _Slot) -> set[int]:
     """Descend into the boxes that hold the prose, and keep what flows where the descent ends."""
     kept, pending = set(), [(root, False)]
@@ -176,7 +184,7 @@ def _article_slots(root: _Slot) -> set[int]:
         slot, in_flow = pending.pop()
         kept.add(slot.token)
         children = [child for child in slot.children if not _is_menu(child, slot)]
-        boxes = [child for child in children if child.tag in BOX_TAGS]
+        boxes = [child for child in children if child.is_box]
         flow = slot.weight - sum(box.weight for box in boxes)
         heaviest = max([flow, *(box.weight for box in boxes)])
         titled = [box for box in boxes if _leads(box, heaviest)]
@@ -187,14 +195,20 @@ def _article_slots(root: _Slot) -> set[int]:
         elif flow == heaviest or slot.tag == "article":
             pending += [(child, True) for child in children if not _intrudes(child, slot, heaviest)]
         else:
-            pending += [(box, False) for box in boxes if box.weight >= RIVAL_SHARE * heaviest]
+            pending += [(box, False) for box in boxes if _is_part(box, slot, heaviest)]
             if flow >= RIVAL_SHARE * heaviest or any(child.tag == "h1" for child in children):
-                pending += [(child, True) for child in children if child.tag not in BOX_TAGS]
+                pending += [(child, True) for child in children if not child.is_box]
             else:
                 kept.remove(slot.token)
     return kept
 
 
+def _is_part(box: _Slot, parent: _Slot, heaviest: float) -> bool:
+    """Whether a box rivals the heaviest one, or is a section that the layout does not provide."""
+    is_own = not box.in_template and (box.tag == "section" or parent.tag == "main")
+    return box.weight >= RIVAL_SHARE * heaviest or is_own and not box.has_records
+
+
 def _leads(box: _Slot, heaviest: float) -> bool:
     """Whether a box declares itself the article, and has the prose to back that."""
     is_declared = not box.tags.isdisjoint(("article", "main"))

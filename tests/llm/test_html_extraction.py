@@ -27,7 +27,8 @@ LAYOUTS = {
     "opaque": """<div class="x1">{links}</div><div class="x2"><div class="x3"><p>{terms}</p>
         <p>{aside}</p></div><div class="x4"><h1>{title}</h1>{head}<p>Tell a friend about us.</p>
         <div class="x5">{aside}</div>{tail}</div><div class="x6">{comments}</div></div>""",
-    "untitled": """<div id="a">{terms}</div><div id="b">{head}{tail}</div><div id="c">{comments}</div>""",
+    "untitled": """<div id="a">{terms}</div><div id="b">{head}{tail}</div>
+        <div id="c">{comments}</div>""",
     "table": """<form><table><tr><td colspan=2 class=top>Site<tr><td class=l>{links}<td class=m>
         <h1>{title}</h1>{head}{tail}<td class=r>{aside}<tr><td class=end>{terms}</table></form>""",
 }
@@ -44,7 +45,8 @@ def page(random: Random, layout: str, paragraphs: list[str]) -> tuple[str, str]:
         aside=babble(random, 9),
         links="".join(f'<a href="/{n}">{babble(random, 2)}</a> ' for n in range(6)),
         comments="".join(
-            comment.format(babble(random, 2), babble(random, 40)) for _ in range(random.randrange(9))
+            comment.format(babble(random, 2), babble(random, 40))
+            for _ in range(random.randrange(9))
         ),
     )
     return html, "\n".join([title] * ("{title}" in LAYOUTS[layout]) + paragraphs)
@@ -60,12 +62,13 @@ def test_every_layout_gives_back_its_articles(spark):
             rows.append((len(rows), f"https://user@{layout}.Example.org:80/{number}", html))
             wanted.append((len(wanted), text))
     alone = "<article><p>Only this.</p></article><footer>Not this.</footer>"
-    odd = [(None, alone), ("", None), ("::", ""), *((f"//same.example/{n}", alone) for n in range(4))]
+    odd = [(None, alone), ("", None), ("::", "")]
+    odd += [(f"//same.example/{n}", f"{alone}<nav>{n}</nav>") for n in range(4)]
     rows += [(100 + n, *row) for n, row in enumerate(odd)] + rows[:1]
-    wanted += [(100 + n, "Only this." if html else "") for n, (_, html) in enumerate(odd)] + wanted[:1]
+    wanted += [(100 + n, "Only this." if html else "") for n, (_, html) in enumerate(odd)]
 
     found = extract_main_text(with_clashing_columns(frame(spark, rows, PAGES))).toArrow()
-    assert tuples(found, "page_id", "text") == sorted(wanted)
+    assert tuples(found, "page_id", "text") == sorted(wanted + wanted[:1])
     assert keeps_clashing_columns(records(found))
 
 
@@ -78,6 +81,10 @@ def test_every_layout_gives_back_its_articles(spark):
         ("<p>text<ul><li>one<li>two</ul><table><tr><td>a<td>b</table>", "text\none\ntwo\na\nb"),
         ("<p>text</p><ul><li><a href=a>one</a><li><a href=b>two</a></ul>", "text"),
         ("<div class='has-sidebar'><h1>Title</h1><p>text<div class=sidebar>no", "Title\ntext"),
+        ("<div class='sidebar-left'><h1>Title</h1><p>text<div id=sidebar>no", "Title\ntext"),
+        ("<div class='post tag-social'><p>text</p></div><div class=social>no</div>", "text"),
+        ("<div>one long part</div><h2>so</h2><div>two</div>", "one long part\nso\ntwo"),
+        ("<section id=a><p>one long part</section><section id=b><p>two", "one long part\ntwo"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("</div></p><p>cut <a href='", "cut"),
         pytest.param("<div>" * 20_000 + "deep" + "<b " * 20_000, "deep", id="deep"),
