@@ -10,13 +10,18 @@ item_words AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(len(words), 10) AS width
     FROM benchmark WHERE len(words) > 0),
 item_windows AS (
-    SELECT item_id, unnest(
-        [array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
+    SELECT item_id, unnest([array_to_string(words[i + 1:i + width], ' ')
+        FOR i IN range(len(words) - width + 1)]) AS run
     FROM item_words),
 doc_windows AS (
-    SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start, unnest(
-        [array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS run
-    FROM doc_words, (SELECT DISTINCT width FROM item_words)),
+    SELECT doc_id, width, start,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id, width ORDER BY start
+            ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS run
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word,
+            generate_subscripts(words, 1) - 1 AS start
+        FROM doc_words), (SELECT DISTINCT width FROM item_words)
+    QUALIFY start + width <= n_words),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
     FROM (

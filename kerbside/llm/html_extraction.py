@@ -149,8 +149,8 @@ def _steadiest_neighbours(occurrences: DataFrame, frequent: DataFrame) -> DataFr
     classes = frequent.select("host", "token", "class_id")
     in_order = "OVER (PARTITION BY host, page, class_id ORDER BY place)"
     return (
-        look_up(occurrences.select("host", "page", "place", "token"), classes, ["host", "token"], "inner")
-        .selectExpr("host", "token", f"array(lag(token) {in_order}, lead(token) {in_order}) AS both")
+        look_up(occurrences, classes, ["host", "token"], "inner")
+        .withColumn("both", expr(f"array(lag(token) {in_order}, lead(token) {in_order})"))
         .selectExpr("host", "token", "posexplode(both) AS (side, neighbour)")
         .groupBy("host", "token", "side", "neighbour")
         .count()

@@ -7,15 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, expr
+from pyspark.sql.functions import arrow_udf, broadcast, expr
 
 from kerbside.llm.batches import text_slices
 from kerbside.llm.columns import TEXT_BYTES, packed
 from kerbside.llm.context_trees import MAX_ORDER, ContextTree, grams_of
-from kerbside.operators.common.keyed import splittable_join
-from kerbside.sources.scratch import staged
+from kerbside.sources.scratch import staged_with
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 500
 
 _SLICE_BYTES = 2 << 20
 _HAS_LETTER = r"coalesce(text RLIKE '\\p{L}', false)"
@@ -51,6 +51,9 @@ def fit_language_model(
     The sample is bounded: each language gives distinct whole texts, in the order of their hashes,
     until it has ``sample_texts`` of them or has passed ``sample_bytes``. A tree has at most one
     leaf per sampled byte, so the model does not grow with the corpus.
+
+    Raises:
+        ValueError: If there are more than MAX_LANGUAGES labels, which cannot all be languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -95,7 +98,10 @@ def _sample(labelled: DataFrame, sample_texts: int, sample_bytes: int) -> DataFr
         .groupBy("lang")
         .agg(expr("max(draw) AS last_draw"))
     )
-    admitted = splittable_join(texts, staged(last_draws), ["lang"]).where("draw <= last_draw")
+    last_draws, languages = staged_with(last_draws, "count(*)")
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} different values")
+    admitted = texts.join(broadcast(last_draws), "lang").where("draw <= last_draw")
     return admitted.select("lang", "text").distinct()
 
 

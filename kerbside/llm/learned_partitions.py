@@ -14,7 +14,7 @@ _ROWS_AT_ONCE = 256
 _DIFFUSION_STEPS = 3
 _BALANCING_PASSES = 4
 
-# Both fits go on until this many rounds in a row have failed to gain this share.
+# Both fits go on until this many steps in a row have failed to gain this share.
 _PATIENCE = 3
 _MIN_GAIN = 1e-3
 

@@ -111,10 +111,10 @@ def fit_rates(profiles: DataFrame, domains: Sequence[str], recipe: Recipe) -> Mi
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row as often as its document has copies; a row without an id stays as it is."""
-    changed = mixture.rates.where("copies != 1").groupBy("doc_id").agg(expr("max(copies) AS copies"))
+    changed = mixture.rates.where("copies != 1").groupBy("doc_id")
     return (
         packed(docs, "doc_id")
-        .join(staged(changed), "doc_id", "left")
+        .join(staged(changed.agg(expr("max(copies) AS copies"))), "doc_id", "left")
         .selectExpr("row", "explode(array_repeat(true, coalesce(copies, 1)))")
         .select("row.*")
     )

@@ -92,7 +92,8 @@ def search(index: Index, queries: DataFrame) -> DataFrame:
     @arrow_udf("ARRAY<BIGINT>")
     def probed(batch: pa.Array) -> pa.Array:
         ranking = router.ranking(_matrix(batch, width))
-        counts = ((sizes[ranking].cumsum(axis=1) <= wanted).sum(axis=1) + 1).clip(probes, len(sizes))
+        too_few = (sizes[ranking].cumsum(axis=1) <= wanted).sum(axis=1)
+        counts = (too_few + 1).clip(probes, len(sizes))
         cells = ranking[np.arange(len(sizes)) < counts[:, None]]
         return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), cells)
 
@@ -143,7 +144,8 @@ def _best_in_block(queries: pa.Table, rows: pa.Table, width: int, wanted: int) -
     for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
         some = queries.slice(start, _QUERIES_AT_ONCE)
         allowed = some["id"].to_numpy()[:, None] != rows["id"].to_numpy()
-        askers, hits, scores = _top_products(_matrix(some["vector"], width), points, allowed, wanted)
+        asking = _matrix(some["vector"], width)
+        askers, hits, scores = _top_products(asking, points, allowed, wanted)
         found.append(
             pa.table(
                 {
@@ -183,7 +185,7 @@ def _best_overall(candidates: DataFrame, wanted: int) -> DataFrame:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    # Spark orders NaN above infinity.
+    # With a null component array_contains is never false, and Spark orders NaN above infinity.
     return vectors.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector").where(
         """id IS NOT NULL AND array_contains(vector, double('inf')) IS FALSE
         AND array_max(vector) < double('inf') AND array_min(vector) > double('-inf')

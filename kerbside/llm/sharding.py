@@ -206,7 +206,9 @@ def _transfers(
     return {(givers[i], takers[j]): int(flow[i, j]) for i, j in np.argwhere(flow)}
 
 
-def _fill_transfers(blocks: list[Block], transfers: Mapping[tuple[int, int], int], slack: float) -> None:
+def _fill_transfers(
+    blocks: list[Block], transfers: Mapping[tuple[int, int], int], slack: float
+) -> None:
     """Fill each transfer with whole buckets, largest first, and with parts of one if need be."""
     buckets: dict[int, dict[int, list[Block]]] = defaultdict(lambda: defaultdict(list))
     for block in blocks:

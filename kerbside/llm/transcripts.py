@@ -52,7 +52,8 @@ class TranscriptModel:
         """Role and text of each turn, without its marker and the blank lines around it."""
         if not (lines := read_lines(transcript)):
             return []
-        states = viterbi(self.transitions[_START], self.transitions[:_START], self.likelihoods(lines))
+        start, steps = self.transitions[_START], self.transitions[:_START]
+        states = viterbi(start, steps, self.likelihoods(lines))
         turns: list[tuple[str, list[str]]] = []
         for line, state in zip(lines, states, strict=True):
             role, continues = divmod(state, 2)
@@ -160,8 +161,8 @@ def _events(lines: Sequence[Line], openings: Sequence[dict]) -> Iterator[tuple[s
 
 def _estimate(counts: dict[tuple[str, str, int], int], speakers: Sequence[str]) -> TranscriptModel:
     def table(feature: str, names: Sequence[str]) -> np.ndarray:
-        seen = [[counts.get((feature, name, state), 0) for state in range(_STATES)] for name in names]
-        return np.array(seen, float)
+        seen = [counts.get((feature, name, state), 0) for name in names for state in range(_STATES)]
+        return np.array(seen, float).reshape(len(names), _STATES)
 
     emissions = {}
     for feature, names in {"speaker": speakers, **FEATURE_VALUES}.items():

@@ -9,10 +9,8 @@ from tests.builders import frame
 DOCS = "doc_id BIGINT, text STRING"
 
 # Names that the operators use for their own columns.
-CLASHING = (
-    "row", "key", "keep", "words", "count", "spans", "found", "label", "copies", "rate", "bucket",
-    "size", "part", "host", "template", "fingerprint", "id", "cell", "position", "domain",
-)
+CLASHING = """row key keep words count spans found label copies rate bucket size part host template
+    fingerprint id cell position domain""".split()
 
 
 def documents(spark: SparkSession, texts: list[str | None] | list[tuple]) -> DataFrame:

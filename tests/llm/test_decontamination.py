@@ -55,7 +55,8 @@ def benchmark(spark):
 def test_odd_documents_give_the_same_overlaps_in_any_number_of_passes(
     spark, benchmark, automaton_bytes
 ):
-    texts = [None, "", NINE, f"{NINE.upper()}\n-ten", "twelve AÑO", "x " * 200_000 + f"{TWELVE} año"]
+    long = "x " * 200_000 + f"{TWELVE} año"
+    texts = [None, "", NINE, f"{NINE.upper()}\n-ten", "twelve AÑO", long]
     docs = documents(spark, [*texts, (3, texts[3]), (None, "Nameless")])
     found = find_overlaps(docs, benchmark, Limits(automaton_bytes=automaton_bytes))
     assert tuples(found, "doc_id", "n_words", "n_hit", "longest_match", "item_ids") == [

@@ -91,8 +91,9 @@ def test_held_out_labels_are_predicted(spark, data_dir):
     docs, labels = queries.read_texts(spark, folder), queries.read_domain_labels(spark, folder)
     model = domains.fit_domain_model(docs, labels.where("doc_id % 3 > 0"))
     held_out = labels.where("doc_id % 3 = 0")
-    judged = domains.domain_posteriors(docs.join(held_out, "doc_id"), model).join(held_out, "doc_id")
-    pairs = [(domain, model.domains[np.argmax(p)]) for domain, p in tuples(judged, "domain", "posterior")]
+    posteriors = domains.domain_posteriors(docs.join(held_out, "doc_id"), model)
+    judged = tuples(posteriors.join(held_out, "doc_id"), "domain", "posterior")
+    pairs = [(domain, model.domains[np.argmax(posterior)]) for domain, posterior in judged]
     for domain in model.domains:
         assert np.mean([found == domain for true, found in pairs if true == domain]) > 0.6
     assert np.mean([found == true for true, found in pairs]) > 0.9

@@ -62,14 +62,16 @@ def test_clustered_vectors_with_a_hot_copy_need_few_probes(spark, clustered):
 def test_the_query_finds_nine_tenths_of_the_true_neighbours(spark, data_dir, extract):
     stored = run_sql(data_dir / extract, "SELECT embedding FROM embeddings ORDER BY vec_id")
     points = np.array(stored["embedding"].to_pylist())
-    assert recall(tuples(queries.nearest_neighbours(spark, str(data_dir / extract))), points, 20) >= 0.9
+    found = tuples(queries.nearest_neighbours(spark, str(data_dir / extract)))
+    assert recall(found, points, 20) >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, nan], [inf, 1], [-inf, 1]]
-    rows = [(1, [1, 1]), (4, [2, 0]), (3, [2]), (2, [0, 2]), (2, [0, 2]), (5, [-1, 0]), (None, [9, 9])]
-    table = vectors(spark, [*rows, *enumerate(unusable, start=10)])
-    found = neighbours.search(neighbours.build_index(table, 20), table.where("vec_id NOT IN (2, 3, 4, 5)"))
+    rows = [(1, [1, 1]), (4, [2, 0]), (3, [2]), (2, [0, 2]), (2, [0, 2]), (5, [-1, 0])]
+    table = vectors(spark, [*rows, (None, [9, 9]), *enumerate(unusable, start=10)])
+    asking = table.where("vec_id NOT IN (2, 3, 4, 5)")
+    found = neighbours.search(neighbours.build_index(table, 20), asking)
     assert tuples(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 2.0), (1, 4, 5, -1.0)]
 
 

@@ -85,4 +85,5 @@ def test_code_that_runs_on_executors_loads_without_the_package(tmp_path):
         transcripts.TranscriptModel,
     ]
     load = "import pickle, sys; sys.modules['kerbside'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
+    pickled = cloudpickle.dumps(shipped)
+    subprocess.run([sys.executable, "-c", load], input=pickled, cwd=tmp_path, check=True)

@@ -32,7 +32,8 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     supplies, room = np.bincount(givers, minlength=3), np.bincount(takers, minlength=4)
     costs = random.integers(9, size=(3, 4))
     flow = cheapest_flow(supplies, room, costs)
-    assert flow.min() >= 0 and (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= room).all()
+    assert flow.min() >= 0
+    assert (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= room).all()
     assert (flow * costs).sum() == min(costs[givers, to].sum() for to in permutations(takers, 5))
 
 
@@ -55,7 +56,8 @@ def test_all_documents_land_in_eight_equal_shards_with_their_copies(spark, sampl
 
 def test_a_hot_text_is_split_and_odd_rows_all_survive(spark, tmp_path):
     random = Random(1)
-    texts = [None, "", "é" * 4_000, *["hot " * 20] * 1_500, *(str(random.random()) for _ in range(900))]
+    texts = [None, "", "é" * 4_000, *["hot " * 20] * 1_500]
+    texts += [str(random.random()) for _ in range(900)]
     docs = documents(spark, [*texts, (1, ""), (None, "no id")]).selectExpr("*", "7 AS slot")
     plan = plan_resharding(docs, "nullif(doc_id % 2, 0) * 20", Target(8))
     placed = write_shards(docs, plan, str(tmp_path / "shards")).toArrow()

@@ -87,16 +87,19 @@ def test_every_document_gets_the_group_of_brute_force(spark, sample_folder, tmp_
     first = {groups.get(value, value): doc_id for doc_id, value in reversed(prints.items())}
     assert groups
     assert tuples(queries.simhash_components(spark, str(tmp_path))) == [
-        (doc_id, f"{value:016x}", first[groups.get(value, value)]) for doc_id, value in prints.items()
+        (doc_id, f"{value:016x}", first[groups.get(value, value)])
+        for doc_id, value in prints.items()
     ]
 
 
 def test_one_of_each_group_of_odd_documents_stays(spark):
     long = babble(Random(2), 100_000)
-    texts = [None, "", " \n", "Two words", "two\tWORDS", "Él", "él", "a\xa0b c d", long, f"{long} end"]
+    texts = [None, "", " \n", "Two words", "two\tWORDS", "Él", "él", "a\xa0b c d"]
+    texts += [long, f"{long} end"]
     docs = documents(spark, [*texts, (3, texts[3]), (None, "Él")])
     wanted = sorted((plain_fingerprint(text),) for text in [*texts, texts[3], "Él"])
-    assert sorted((n % 2**64,) for n, in tuples(simhash.fingerprints(docs), "fingerprint")) == wanted
+    signed = tuples(simhash.fingerprints(docs), "fingerprint")
+    assert sorted((value % 2**64,) for (value,) in signed) == wanted
     kept = simhash.drop_near_duplicates(docs).toArrow()
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, 0, 3, 3, 5, 6, 7, 8]
     assert keeps_clashing_columns(records(kept))

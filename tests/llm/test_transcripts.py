@@ -16,6 +16,7 @@ from tests.llm.corpus import babble, keeps_clashing_columns, with_clashing_colum
 OPENINGS = pa.list_(pa.struct({"line": pa.int32(), "role": pa.string()}))
 LABELLED = pa.schema({"transcript": pa.string(), "openings": OPENINGS})
 MARKERS = {"user": "Q: ", "assistant": "A: "}
+ANSWER_TAILS = ["", "\nNote: so it is.", "\n```\nQ: quoted\n```"]
 
 
 def chat(random: Random, length: int) -> tuple[dict, list[tuple[str, str]]]:
@@ -23,16 +24,19 @@ def chat(random: Random, length: int) -> tuple[dict, list[tuple[str, str]]]:
     turns, entries, openings = [], [], []
     for number in range(length):
         role = ("user", "assistant")[number % 2]
-        tail = random.choice(["", "\nNote: so it is.", "\n```\nQ: quoted\n```"]) if number % 2 else ""
+        tail = random.choice(ANSWER_TAILS) if number % 2 else ""
         turns.append((role, babble(random, 4 + 20 * (number % 2)) + "?."[number % 2] + tail))
-        marker = f"{babble(random, 1)}{random.randrange(999)}: " if random.random() < 0.1 else MARKERS[role]
+        marker = MARKERS[role]
+        if random.random() < 0.1:
+            marker = f"{babble(random, 1)}{random.randrange(999)}: "
         openings.append({"line": sum(entry.count("\n") + 2 for entry in entries), "role": role})
         entries.append(marker + turns[-1][1])
     return {"transcript": "\n\n".join(entries), "openings": openings}, turns
 
 
 def fit(spark, rows: list[dict]) -> transcripts.TranscriptModel:
-    return transcripts.fit_transcript_model(spark.createDataFrame(pa.Table.from_pylist(rows, LABELLED)))
+    labelled = spark.createDataFrame(pa.Table.from_pylist(rows, LABELLED))
+    return transcripts.fit_transcript_model(labelled)
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +49,14 @@ def model(spark):
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_finds_the_best_of_all_paths(seed):
     random = np.random.default_rng(seed)
-    start, steps, seen = random.normal(size=3), random.normal(size=(3, 3)), random.normal(size=(5, 3))
+    start, steps, seen = (random.normal(size=shape) for shape in (3, (3, 3), (5, 3)))
 
     def score(path: tuple[int, ...]) -> float:
-        return start[path[0]] + sum(steps[step] for step in pairwise(path)) + seen[range(5), path].sum()
+        moves = sum(steps[step] for step in pairwise(path))
+        return start[path[0]] + moves + seen[range(5), path].sum()
 
-    assert tuple(transcripts.viterbi(start, steps, seen)) == max(product(range(3), repeat=5), key=score)
+    best = max(product(range(3), repeat=5), key=score)
+    assert tuple(transcripts.viterbi(start, steps, seen)) == best
 
 
 @pytest.mark.parametrize(
