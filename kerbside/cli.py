@@ -66,7 +66,7 @@ _OPTIONS = {
     "--by-stop": {"action": "store_true", "help": "stops without a usable poll keep their rows"},
     "--answers": {"required": True, "help": "new folder for the answers"},
     "--inbox": {"action": "store_true", "help": "the rows are single questions, not transcripts"},
-    "--table": {"required": True, "choices": _APPEND_ONLY, "metavar": "NAME", "help": "%(choices)s"},
+    "--table": {"required": True, "choices": _APPEND_ONLY},
     "--keep-versions": {"type": int, "help": "how many versions of a table count as still in use"},
     "--override": {"default": "", "help": "comma-separated stops to poll instead"},
     "--channel": {"help": "read plain JSON lines that this front end wrote"},

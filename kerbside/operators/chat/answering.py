@@ -77,9 +77,11 @@ def answer_questions(
 def _reply() -> str:
     """A struct of the status and the text of the first case that fits the question."""
     about_line, label = "intent IN ('alert', 'frequency')", "answer.line_label"
-    alert = f"""concat_ws(' ', answer.alert_header,
-        if(answer.alert_cause IS NULL, NULL, {say("cause", alert_term("answer.alert_cause"))}),
-        if(answer.alert_effect IS NULL, NULL, {say("effect", alert_term("answer.alert_effect"))}))"""
+    details = (
+        f"if(answer.alert_{part} IS NULL, NULL, {say(part, alert_term(f'answer.alert_{part}'))})"
+        for part in ("cause", "effect")
+    )
+    alert = f"concat_ws(' ', answer.alert_header, {', '.join(details)})"
     window = f"if(day_window = 'weekday', {say('weekday')}, {say('weekend')})"
     cases = [
         ("intent = 'off_topic'", "refused", say("off_topic")),
@@ -115,7 +117,7 @@ def _places(stops: DataFrame) -> DataFrame:
 
 
 def _with_stops(asked: DataFrame, places: DataFrame, service: DataFrame) -> DataFrame:
-    """Add how many ``stops`` of the place have the line, and each one if they have ``same_lines``."""
+    """Add how many ``stops`` of the place have the line, and each if they have ``same_lines``."""
     name = "coalesce(nullif(stop_name, ''), stop_id)"
     names = places.groupBy("place").agg(
         expr(
@@ -134,6 +136,7 @@ def _with_stops(asked: DataFrame, places: DataFrame, service: DataFrame) -> Data
 
 def _boards(service: DataFrame) -> DataFrame:
     """Per stop, line and language, the text of the ``board`` and the ``labels`` on it."""
+    heading = say("stop", "stop_id", "min(stop_name)")
     listed = "sort_array(collect_list(struct(line_label, line_id, direction_id, entry))).entry"
     return (
         service.selectExpr("*", f"explode(array({literals(LANGUAGES)})) AS lang")
@@ -141,7 +144,7 @@ def _boards(service: DataFrame) -> DataFrame:
         .selectExpr("*", _BY_LINE)
         .groupBy("stop_id", "line_ref", "lang")
         .agg(
-            expr(f"concat_ws('\\n', {say('stop', 'stop_id', 'min(stop_name)')}, {listed}) AS board"),
+            expr(f"concat_ws('\\n', {heading}, {listed}) AS board"),
             expr("array_join(sort_array(collect_set(line_label)), ', ') AS labels"),
             expr("bool_or(has_upcoming_bus) AS has_bus"),
         )

@@ -58,15 +58,17 @@ def chat_questions(messages: DataFrame) -> DataFrame:
 
 def inbox_questions(inbox: DataFrame) -> DataFrame:
     """The rows of the table of waiting questions."""
-    return inbox.selectExpr("concat('inbox:', question_id) AS question_key", "question_text", "lang")
+    return inbox.selectExpr(
+        "concat('inbox:', question_id) AS question_key", "question_text", "lang"
+    )
 
 
 def routed(questions: DataFrame) -> DataFrame:
-    """Each row's ``intent``, ``stop_ref``, ``line_ref``, ``day_window``, ``reply_lang`` and ``text``.
+    """Each row's ``intent``, ``stop_ref``, ``line_ref``, ``day_window`` and ``reply_lang``.
 
     The intent is the first that fits of unsupported (fares, crowding, causes), alert, frequency,
     off_topic (no word about travelling), eta (a line is named), lines and board. The language is
-    the question's own if that is a known one, else guessed from the folded ``text``.
+    the question's own if that is a known one, else guessed. The folded ``text`` is kept too.
     """
     folded_questions = questions.selectExpr("*", f"coalesce({folded('question_text')}, '') AS text")
     return folded_questions.selectExpr("*", f"{leftmost(_LINE_REF)} AS line_ref").selectExpr(
@@ -91,7 +93,7 @@ def first_cue(cues: Mapping[str, str]) -> str:
 
 
 def leftmost(pattern: str) -> str:
-    """An expression for whichever of a pattern's two groups its leftmost match in ``text`` fills."""
+    """An expression for the group, of a pattern's two, that its first match in ``text`` fills."""
     groups = (f"regexp_extract(text, {literal(_decomposed(pattern))}, {n})" for n in (1, 2))
     return f"nullif(concat({', '.join(groups)}), '')"
 

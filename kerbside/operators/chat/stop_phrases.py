@@ -14,9 +14,7 @@ from kerbside.session import side_by_side
 from kerbside.sources.scratch import staged
 
 # Articles, prepositions and titles, which tell no stop from another.
-FILLER_WORDS = (
-    "LOS", "LAS", "DEL", "POR", "CON", "UNA", "QUE", "PARA", "DON", "DONA", "SAN", "SANTA",
-)
+FILLER_WORDS = "LOS LAS DEL POR CON UNA QUE PARA DON DONA SAN SANTA".split()
 SAME_LINES = "min(line_set) = max(line_set)"
 
 
@@ -44,7 +42,7 @@ def name_phrases(stops: DataFrame) -> DataFrame:
 
 
 def first_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Per ``question_key``, the longest ``phrase`` from the first word of ``text`` that starts one."""
+    """Each question's longest ``phrase`` from the first word of its ``text`` that starts one."""
     reaches = phrases.groupBy(expr("substring_index(phrase, ' ', 1) AS word")).agg(
         expr("max(size(split(phrase, ' '))) AS reach")
     )

@@ -97,4 +97,5 @@ def _first_names(texts: DataFrame, stops: DataFrame) -> DataFrame:
     keyed = texts.selectExpr("question_key AS text_id", "text")
     found = find_needles(keyed, needles.selectExpr("needle"), SHORTEST_NAME + 1)
     first = first_per_key(found, ["text_id"], "start, length(needle) DESC")
-    return look_up(first, needles, ["needle"], "inner").selectExpr("text_id AS question_key", "name")
+    named = look_up(first, needles, ["needle"], "inner")
+    return named.selectExpr("text_id AS question_key", "name")

@@ -16,7 +16,9 @@ from kerbside.settings import Zone
 
 THINNING_DEGREES = 0.00005
 _THINNING_BLOCK = 128
-_IS_READABLE = " AND ".join(f"{name} IS NOT NULL" for name in ("shape_id", "sequence", "lon", "lat"))
+_IS_READABLE = " AND ".join(
+    f"{name} IS NOT NULL" for name in ("shape_id", "sequence", "lon", "lat")
+)
 
 
 def _typed_points(feed_shapes: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ starts AS (
             ('LOS', 'LAS', 'DEL', 'POR', 'CON', 'UNA', 'QUE', 'PARA', 'DON', 'DONA', 'SAN', 'SANTA')
     GROUP BY question_key),
 tried AS (
-    SELECT DISTINCT question_key, array_to_string(words[first_word:first_word + more], ' ') AS phrase
+    SELECT DISTINCT question_key,
+        array_to_string(words[first_word:first_word + more], ' ') AS phrase
     FROM asked JOIN starts USING (question_key),
         (SELECT unnest(range(max(len(name_words)))) AS more FROM named)),
 found AS (

@@ -102,7 +102,8 @@ def tables_query_by_name(
     # A session of its own keeps the names from clashing with those of the caller.
     data = Extract(spark.newSession(), folder, settings)
     data.lake.name_in_sql(next_bus.CHAIN_TABLES)
-    landed, earlier = data.read("raw_arrivals"), replace(settings, as_of=settings.now() - EARLIER_RUN)
+    landed = data.read("raw_arrivals")
+    earlier = replace(settings, as_of=settings.now() - EARLIER_RUN)
     with suppress(EmptyResultError):
         early = landed.where(f"ingested_at < {literal(earlier.now())}")
         next_bus.run_chain(data.lake, data.feed, early, earlier)

@@ -11,7 +11,7 @@ INDEX_FILE = "_days.json"
 
 @dataclass(frozen=True)
 class CompactedDays:
-    """Per day, the ``version=N`` folder with its files, and the last batch in them per ``through``."""
+    """Per day, the version that holds its files, and the last batch in them per ``through``."""
 
     versions: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, dict[str, int]] = field(default_factory=dict)

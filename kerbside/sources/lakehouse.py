@@ -16,7 +16,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -142,7 +142,8 @@ class Lakehouse:
         folder = self._folder(table)
         if not table.partition:
             return list(filter(None, [self._newest_version(folder)]))
-        dated = [path for path in self._files.matching(f"{folder}/*=*") if _value(path) >= str(since)]
+        listed = self._files.matching(f"{folder}/*=*")
+        dated = [path for path in listed if _value(path) >= str(since)]
         return dated if table.append_only else list(filter(None, map(self._newest_version, dated)))
 
     def read(
@@ -157,11 +158,12 @@ class Lakehouse:
         if not scans:
             columns = ", ".join(_typed("NULL", field) for field in table.schema)
             return self.spark.sql(f"SELECT {columns} WHERE false")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
         if partitions:
-            scans = [s.where(f"{table.partition.column} IN ({literals(partitions)})") for s in scans]
+            rows = rows.where(f"{table.partition.column} IN ({literals(partitions)})")
         if since:
-            scans = [s.where(f"{table.partition.column} >= {literal(since)}") for s in scans]
-        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+            rows = rows.where(f"{table.partition.column} >= {literal(since)}")
+        return rows.selectExpr(*table.columns)
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that lie, in each partition, within the times of the given ones."""
@@ -260,8 +262,8 @@ class Lakehouse:
         before = self._compacted_days(table)
         stored = self._located(table, before)
         needed = f"ceil(rows / {rows_per_file})"
-        crowded = _files_per_day(stored).where(f"files > {needed}").selectExpr("day", "rows", needed)
-        if not (days := sorted(crowded.collect())):
+        crowded = _files_per_day(stored).where(f"files > {needed}")
+        if not (days := sorted(crowded.selectExpr("day", "rows", needed).collect())):
             return []
 
         files = f"map({literals(value for day, _, n in days for value in (day, n))})[day]"
@@ -287,7 +289,8 @@ class Lakehouse:
         """
         folder = self._folder(table)
         if not table.append_only:
-            versions = self._files.matching(f"{folder}{'/*=*' if table.partition else ''}/version=*")
+            parents = f"{folder}/*=*" if table.partition else folder
+            versions = self._files.matching(f"{parents}/version=*")
             histories = (list(paths) for _, paths in groupby(versions, dirname))
             return [path for paths in histories for path in paths[: -max(1, keep_versions)]]
         days, found = self._compacted_days(table), []
@@ -435,7 +438,9 @@ def _spans(table: Table, rows: DataFrame) -> tuple[list[date | str], str]:
 
 
 def _files_per_day(located: DataFrame) -> DataFrame:
-    return located.groupBy("day").agg(expr("count(*) AS rows"), expr("count(DISTINCT file) AS files"))
+    return located.groupBy("day").agg(
+        expr("count(*) AS rows"), expr("count(DISTINCT file) AS files")
+    )
 
 
 def _value(folder: str) -> str:

@@ -50,7 +50,7 @@ def read_vote_lines(spark: SparkSession, path: str, channel: str) -> DataFrame:
     """Log files of one front end, one JSON object per line, as rows of the vote log.
 
     A line is identified by its file, its text and how often that text occurs before it there, none
-    of which changes as the file grows. When a line was received is unknown. Blank lines are skipped.
+    of which changes as the file grows. When it was received is unknown. Blank lines are skipped.
     """
     return (
         spark.read.text(path)

@@ -16,6 +16,9 @@ from tests.odd_extract import write_odd_extract
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run much code on little data, which the quick compiler alone does fastest.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -28,7 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with a half-hour offset and its own clock changes: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

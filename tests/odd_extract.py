@@ -66,6 +66,7 @@ ETAS = [0, 29, 30, 59, 90, 90, -4, -90, "65", " 12.7 ", 238.5, 999999, "n/d", "3
 DESTINATIONS = ["Norte", "norte ", "RIO SUR", "Ri\u0301o Sur", "Cocheras", " ", None]
 BAD_TIMES = ["2026-02-30T10:00:00", "2026-10-26T25:00:00", "26/10/2026 08:56", "", None, 20261026]
 CLOCK_CHANGES = ["2026-03-29T02:30:00", "2026-10-25T02:30:00", "2026-10-25T02:30:00+01:00"]
+JUNK = [None, "junk", 7, [8]]
 BAD_PAYLOADS = [None, "", "<html>", "[]", "null", '{"datetime": "2026-10-26T09:59:00"} tail', "{}"]
 INTENTS = ["eta", "eta", "board", "search", "alert", "frequency", "shape", "ETA", None]
 SEARCHES = ["ALAMO", " plaza  álamo", "a", "%", "0% ri", ".*", "sol", "lejos", LONG_NAME[3:]]
@@ -199,7 +200,7 @@ def _poll(random: Random) -> dict:
     spellings = [f"{local:%FT%T}.9999999", f" {local:%F %T} ", f"{at:%FT%T}Z", local.isoformat()]
     payload = {
         "datetime": pick(spellings * 12 + BAD_TIMES + CLOCK_CHANGES),
-        "data": [_block(random) for _ in range(pick([0, 1, 1, 1, 2]))] + pick([[], [], [None, "junk"]]),
+        "data": [_block(random) for _ in range(pick([0, 1, 1, 1, 2]))] + pick([[], [], JUNK]),
     }
     text = json.dumps(payload, ensure_ascii=pick([True, False]))
     return reply(
@@ -232,8 +233,8 @@ def _block(random: Random) -> dict:
     ]
     info = {"lines": entries}
     return {
-        "Arrive": pick([arrivals] * 9 + [[None, *arrivals[:1], "junk", 7, [8], *arrivals[1:]], None]),
-        "StopInfo": pick([[info], [{}, info, 7, {"lines": ["junk", *entries]}], None]),
+        "Arrive": pick([arrivals] * 9 + [[*arrivals[:1], *JUNK, *arrivals[1:]], None]),
+        "StopInfo": pick([[info], [{}, info, *JUNK, {"lines": JUNK + entries}], None]),
     }
 
 
@@ -249,7 +250,7 @@ def _feeds(random: Random) -> list[dict]:
             }
             for stop in random.choices([*POLLED, 104, 105, "", None], k=12)
         ]
-        payload = {"data": [{"stops": stops[:5]}, {}, {"stops": [[], *stops[5:], 7]}]}
+        payload = {"data": [{"stops": stops[:5]}, {}, {"stops": JUNK + stops[5:]}]}
         status = pick([200] * 8 + [503])
         replies.append(reply("line_stops", key, payload, ago(pick([60, DAY])), http_status=status))
     replies.append(reply("line_stops", "40:1", {"data": []}))
@@ -257,7 +258,7 @@ def _feeds(random: Random) -> list[dict]:
     dates = ["23/10/2026", "25/10/2026", "26/10/2026", "31/11/2026", "1/10/2026", " 24/10/2026"]
     for _ in range(4):
         days = [{"date": pick(dates), "dayType": pick(["LA", "SA", "FE", "la"])} for _ in range(5)]
-        replies.append(reply("calendar", "20261023", {"data": ["junk", *days]}, ago(pick([60, DAY]))))
+        replies.append(reply("calendar", "20261023", {"data": JUNK + days}, ago(pick([60, DAY]))))
     now = int(NOW.timestamp())
     bounds = [now - 60, str(now - 600), now, now + 60, now + 600, None]
     for feed in ["north", "south", "east"] * 3:
@@ -271,7 +272,8 @@ def _feeds(random: Random) -> list[dict]:
             )
             for _ in range(6)
         ]
-        replies.append(snapshot(feed, ago(pick([300, 600])), 7, *alerts, landed=ago(pick([10, 20]))))
+        taken, landed = ago(pick([300, 600])), ago(pick([10, 20]))
+        replies.append(snapshot(feed, taken, *JUNK, *alerts, landed=landed))
     replies.append(reply("servicealerts", "east", {"header": {}}, ago(0.5)))
     replies.append(reply("servicealerts", "north", "<html>", ago(0)))
     return replies

@@ -28,8 +28,9 @@ def test_next_bus_commands(spark, run, lake, odd_folder, tmp_path):
 
     run("compact", "--table", "bronze_raw")
     run("stream-next-bus")
-    run("sql", "SELECT * FROM gold_stop_line_eta_latest", "--output", str(tmp_path / "board"))
-    assert_same(spark.read.parquet(str(tmp_path / "board")), expected("stream_gold_eta", odd_folder))
+    board = str(tmp_path / "board")
+    run("sql", "SELECT * FROM gold_stop_line_eta_latest", "--output", board)
+    assert_same(spark.read.parquet(board), expected("stream_gold_eta", odd_folder))
     assert len(run("list-superseded")["gold_stop_line_eta_latest"]) == 1
     assert run("export-map", "--feed", odd_folder)["markers"] == 10
 

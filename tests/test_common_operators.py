@@ -43,7 +43,8 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
 
 
 def test_an_entry_of_the_wrong_type_leaves_the_others_in_their_positions(spark):
-    texts = [json.dumps({"list": [{"x": 1}, junk, {"x": "2"}]}) for junk in ("junk", 7.5, [{}], True)]
+    lists = [[{"x": 1}, junk, {"x": "2"}] for junk in ("junk", 7.5, [{}], True)]
+    texts = [json.dumps({"list": entries}) for entries in lists]
     rows = frame(spark, [(text,) for text in texts], "text STRING")
     parsed = with_json_body(rows, "text", "list ARRAY<STRUCT<x STRING>>", "body.list.x AS xs")
     assert tuples(parsed, "xs") == [(["1", None, "2"],)] * 4
@@ -52,7 +53,8 @@ def test_an_entry_of_the_wrong_type_leaves_the_others_in_their_positions(spark):
 @pytest.mark.parametrize("flaw", ["", ', "list": [7]'])
 def test_numbers_read_as_they_are_spelled(spark, flaw):
     leaves = ["1e3", "1.50", "-0.0001", "12345678.0", "12", r'"x\": 1.50"']
-    rows = frame(spark, [(n, f'{{"a" : {leaf}{flaw}}}') for n, leaf in enumerate(leaves)], "n INT, text STRING")
+    texts = [f'{{"a" : {leaf}{flaw}}}' for leaf in leaves]
+    rows = frame(spark, list(enumerate(texts)), "n INT, text STRING")
     parsed = with_json_body(rows, "text", "a STRING, list ARRAY<STRUCT<x STRING>>", "body.a AS a")
     assert tuples(parsed, "n", "a") == list(enumerate([*leaves[:-1], 'x": 1.50']))
 

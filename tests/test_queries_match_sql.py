@@ -58,6 +58,7 @@ def test_streamed_bus_facts_are_one_real_arrival_per_key(spark, folder):
 
 def test_compaction_keeps_each_day_of_the_history_in_one_file(spark, folder):
     days = QUERIES["history_compaction"](spark, folder).toArrow()
-    assert_same(days.drop_columns(["files_before", "files_after"]), expected("history_days", folder))
+    wanted = expected("history_days", folder)
+    assert_same(days.drop_columns(["files_before", "files_after"]), wanted)
     assert set(days["files_after"].to_pylist()) == {1}
     assert max(days["files_before"].to_pylist()) == 4

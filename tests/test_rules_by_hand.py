@@ -141,12 +141,12 @@ def test_stop_resolution(spark):
 
 
 def test_votes(spark):
-    epoch = datetime.fromtimestamp(0, UTC)
+    epoch, named = datetime.fromtimestamp(0, UTC), {"message_id": "m"}
     cases = [
-        ("app", {"message_id": "m", "feedback_type": " Like ", "timestamp": 0}, "ok", "like", epoch),
-        ("app", {"message_id": "m", "feedback_type": "dislike", "timestamp": -1}, "ok", "dislike", NOW),
+        ("app", named | {"feedback_type": " Like ", "timestamp": 0}, "ok", "like", epoch),
+        ("app", named | {"feedback_type": "dislike", "timestamp": -1}, "ok", "dislike", NOW),
         ("app", {"message_id": " ", "feedback_type": "up"}, "missing_id", None, None),
-        ("kiosk", {"message_id": "m", "feedback_type": "up"}, "bad_type", None, None),
+        ("kiosk", named | {"feedback_type": "up"}, "bad_type", None, None),
         ("demo", {"feedback": "DOWN", "ts": "2026-10-26T09:59:00+01:00"}, "ok", "dislike", ago(60)),
         ("demo", {"feedback": "up", "ts": "2026-10-25T10:00:00"}, "ok", "like", NOW),
         ("demo", {"feedback": "like"}, "bad_type", None, None),
@@ -165,8 +165,8 @@ def test_day_types(spark):
 
     replies = [
         reply("calendar", 1, days(("23/10/2026", "FE"), ("24/10/2026", "FE")), ago(60)),
-        reply("calendar", 1, days(("23/10/2026", "LA"), ("23/10/2026", "SA"), ("24/10/2026", "la"))),
-        reply("calendar", 1, days(("31/11/2026", "LA"), ("1/10/2026", "LA"))),
+        reply("calendar", 1, days(("23/10/2026", "LA"), ("23/10/2026", "SA"))),
+        reply("calendar", 1, days(("24/10/2026", "la"), ("31/11/2026", "LA"), ("1/10/2026", "LA"))),
     ]
     schedule = [
         ("LA", *"1011111", "20261024", "20261027"),
@@ -194,7 +194,8 @@ def test_outages_start_after_180_seconds(spark):
 
 
 def test_a_poll_keeps_its_stop_fresh_for_180_seconds_with_both_ends(spark, stops):
-    seen = polls(spark, poll(101, ago(180)), poll(101, ago(180)), poll(102, ago(181)), poll(200, NOW))
+    times = [(101, 180), (101, 180), (102, 181), (200, 0)]
+    seen = polls(spark, *(poll(stop, ago(seconds)) for stop, seconds in times))
     assert tuples(monitoring.coverage(seen, stops, REPLAY)) == [
         *((ago(seconds), 2, 5, 0.4) for seconds in (180, 120, 60)),
         (NOW, 1, 5, 0.2),

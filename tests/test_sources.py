@@ -99,9 +99,10 @@ def test_a_vote_log_that_grows_on_a_later_day_adds_only_its_new_lines(lake, tmp_
 
 def test_shapes_are_read_by_each_files_own_header(spark, lake, tmp_path):
     files = {
-        "a.csv": '"shape_id",shape_pt_lat,shape_pt_lon,shape_pt_sequence\r\n" x ",1,2,10\r\nx,1,?,3\r\n',
-        "b.csv": 'shape_pt_sequence,note,shape_pt_lon,shape_pt_lat,shape_id\n9.7,"a,\n""b""",4,3,x\n'
-        '10,,2,1,x\n1,,6,5,"y,\nz"\n2,,6,5,\n7\n',
+        "a.csv": '"shape_id",shape_pt_lat,shape_pt_lon,shape_pt_sequence\r\n'
+        '" x ",1,2,10\r\nx,1,?,3\r\n',
+        "b.csv": 'shape_pt_sequence,note,shape_pt_lon,shape_pt_lat,shape_id\n'
+        '9.7,"a,\n""b""",4,3,x\n10,,2,1,x\n1,,6,5,"y,\nz"\n2,,6,5,\n7\n',
     }
     (tmp_path / "shapes.txt").mkdir()
     for name, text in files.items():

@@ -1,4 +1,4 @@
-"""Keeping stored tables usable for months: names, compaction, retention and the cost of a minute."""
+"""Tables that stay usable for months: names, compaction, retention and the cost of a minute."""
 
 from pathlib import Path
 
