@@ -15,13 +15,19 @@ class TextSlice(NamedTuple):
     offsets: np.ndarray
 
 
-def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[TextSlice]:
-    """Views of as many whole texts as fit the size, and of one at least. None may be null."""
-    _, ends, content = (wide := texts.cast(pa.large_binary())).buffers()
+def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the bytes of all texts, of which none may be null, and each one's bounds in it."""
+    wide = texts.cast(pa.large_binary())
+    _, ends, content = wide.buffers()
     offsets = np.frombuffer(ends, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    data = np.frombuffer(content or b"", np.uint8)
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[TextSlice]:
+    """Views of as many whole texts as fit the size, and of one at least."""
+    data, offsets = text_buffers(texts)
     first = 0
-    while first < len(wide):
+    while first < len(texts):
         start = offsets[first]
         last = max(first + 1, int(np.searchsorted(offsets, start + slice_bytes, "right")) - 1)
         yield TextSlice(

@@ -5,11 +5,13 @@ weighted by its number of different successors (method C; Moffat, 1990), and rul
 out of the shorter ones. A *gram* is a byte and its context in one integer, the byte lowest.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from kerbside.llm.batches import TextSlice
+from kerbside.llm.batches import text_buffers
 
 MAX_ORDER = 6
 
@@ -17,15 +19,23 @@ MAX_ORDER = 6
 BEFORE_START = 0xFF
 
 
-def grams_of(texts: TextSlice, order: int) -> np.ndarray:
-    """One gram for every byte of the texts; no context reaches into the text before."""
-    starts = texts.offsets[texts.offsets < len(texts.data)]
-    grams, earlier = texts.data.astype(np.int64), texts.data
-    for distance in range(1, order + 1):
-        earlier = np.roll(earlier, 1)
-        earlier[starts] = BEFORE_START
-        grams |= earlier.astype(np.int64) << (8 * distance)
-    return grams
+def gram_windows(
+    texts: pa.Array, order: int, window_bytes: int = 2 << 20
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One gram for every byte of the texts, a window at a time, however long a text is.
+
+    With each window come the bounds of every text in it. No context reaches into the text before.
+    """
+    data, offsets = text_buffers(texts)
+    for start in range(0, len(data), window_bytes):
+        first, stop = max(0, start - order), min(start + window_bytes, len(data))
+        text_starts = offsets[(offsets >= first) & (offsets < stop)] - first
+        grams, earlier = data[first:stop].astype(np.int64), data[first:stop]
+        for distance in range(1, order + 1):
+            earlier = np.roll(earlier, 1)
+            earlier[text_starts] = BEFORE_START
+            grams |= earlier.astype(np.int64) << (8 * distance)
+        yield grams[start - first :], offsets.clip(start, stop) - start
 
 
 class _Level(NamedTuple):

@@ -9,15 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
-from kerbside.llm.batches import text_slices
 from kerbside.llm.columns import TEXT_BYTES, packed
-from kerbside.llm.context_trees import MAX_ORDER, ContextTree, grams_of
+from kerbside.llm.context_trees import MAX_ORDER, ContextTree, gram_windows
 from kerbside.sources.scratch import staged_with
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
-_SLICE_BYTES = 2 << 20
 _HAS_LETTER = r"coalesce(text RLIKE '\\p{L}', false)"
 
 
@@ -31,15 +29,13 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (rows) takes in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
-        for part in text_slices(texts, _SLICE_BYTES):
-            grams = pa.array(grams_of(part, self.order)).dictionary_encode()
-            distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy().astype(np.intp)
-            filled = np.flatnonzero(np.diff(part.offsets))
+        for grams, bounds in gram_windows(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            present = np.flatnonzero(np.diff(bounds))
             for column, tree in enumerate(self.trees.values()):
                 costs = tree.code_lengths(distinct)[places]
-                bits[part.rows.start + filled, column] = np.add.reduceat(
-                    costs, part.offsets[filled]
-                )
+                bits[present, column] += np.add.reduceat(costs, bounds[present])
         return bits
 
 
@@ -62,8 +58,8 @@ def fit_language_model(
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in text_slices(texts, _SLICE_BYTES):
-                    grams, counts = np.unique(grams_of(part, order), return_counts=True)
+                for window, _ in gram_windows(texts, order):
+                    grams, counts = np.unique(window, return_counts=True)
                     yield pa.record_batch(
                         {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
                     )

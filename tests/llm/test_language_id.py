@@ -9,8 +9,7 @@ import pyarrow as pa
 import pytest
 
 from kerbside.llm import language_id, queries
-from kerbside.llm.batches import text_slices
-from kerbside.llm.context_trees import ContextTree, grams_of
+from kerbside.llm.context_trees import ContextTree, gram_windows
 from tests.builders import frame
 from tests.comparison import records, run_sql, tuples
 from tests.llm.corpus import babble, documents, keeps_clashing_columns
@@ -20,8 +19,8 @@ SYLLABLES = {"aa": "ka lo mi ne tu", "bb": "stra schw pf ö zg"}
 
 
 def tree_of(texts: list[bytes], order: int) -> ContextTree:
-    (part,) = text_slices(pa.array(texts), 1 << 20)
-    return ContextTree(*np.unique(grams_of(part, order), return_counts=True), order)
+    windows = [grams for grams, _ in gram_windows(pa.array(texts), order, window_bytes=5)]
+    return ContextTree(*np.unique(np.concatenate(windows), return_counts=True), order)
 
 
 def plain_code_length(training: list[bytes], text: bytes, order: int) -> float:

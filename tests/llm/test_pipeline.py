@@ -15,6 +15,7 @@ import corpus_pipeline
 from kerbside.llm import context_trees, page_slots, suffix_automaton, token_counts, transcripts
 from kerbside.sources.scratch import staged
 from tests.comparison import records
+from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
 
 LETTERLESS, NULL, ORIGINAL, COPY, NEAR_COPY, LEAK = range(10_000, 10_006)
 
@@ -34,11 +35,12 @@ def outputs(spark, data_dir, tmp_path_factory) -> dict[str, dict[int, dict]]:
     for name in ("benchmark", "labels"):
         shutil.copyfile(source / f"{name}.parquet", folder / f"{name}.parquet")
 
-    rows = spark.read.parquet(str(folder / "documents.parquet"))
+    rows = with_clashing_columns(spark.read.parquet(str(folder / "documents.parquet")))
     found = {"documents": records(rows)}
     for name, stage in corpus_pipeline.STAGES:
         rows = staged(stage(spark, rows, str(folder)))
         found[name] = records(rows)
+        assert keeps_clashing_columns(found[name])
         assert len(found[name]) == len({row["doc_id"] for row in found[name]})
     return {name: {row["doc_id"]: row for row in rows} for name, rows in found.items()}
 
@@ -76,6 +78,14 @@ def test_all_that_is_left_lies_in_eight_equal_shards(outputs):
     assert len(sizes) == 8 and max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_empty_tables_pass_through_every_stage(spark, data_dir, tmp_path):
+    for name in ("documents", "benchmark", "labels"):
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
+    shards = corpus_pipeline.run(spark, str(tmp_path))
+    assert shards.columns[-2:] == ["slot", "shard"] and records(shards) == []
+
+
 def test_code_that_runs_on_executors_loads_without_the_package(tmp_path):
     shipped = [
         context_trees.ContextTree,
