@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns that they were given. ``sf_dir`` holds documents, benchmark and labels.
-The operators' docstrings say what becomes of null, empty and repeated rows.
+
+Null and empty texts go in the first stage, and long ones are read whole. Rows that share an id stay
+or go together, and rows without one are never taken for surplus. Any other column may be null or
+have any name, and an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
