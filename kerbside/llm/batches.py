@@ -1,18 +1,38 @@
 """Working through Arrow batches inside a task, with bounded memory."""
 
 from collections.abc import Iterator
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
-class TextSlice(NamedTuple):
-    """Consecutive texts of a batch: text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
 
-    rows: slice
-    data: np.ndarray
-    offsets: np.ndarray
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, after bounding their session's Arrow batches unless its user has done so.
+
+    A batch of texts exists several times over outside the JVM's heap, and at Spark's default size
+    that takes more than an executor's usual memory overhead.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, str(BATCH_BYTES))
+    return texts
+
+
+def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least the given bytes, but for the last."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(own.nbytes for own in waiting) >= size:
+            joined, waiting = pa.concat_batches(waiting), []
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,19 +43,6 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[TextSlice]:
-    """Views of as many whole texts as fit the size, and of one at least."""
-    data, offsets = text_buffers(texts)
-    first = 0
-    while first < len(texts):
-        start = offsets[first]
-        last = max(first + 1, int(np.searchsorted(offsets, start + slice_bytes, "right")) - 1)
-        yield TextSlice(
-            slice(first, last), data[start : offsets[last]], offsets[first : last + 1] - start
-        )
-        first = last
-
-
 def values(column: pa.Array) -> Iterator[Any]:
     """The column's values as Python objects, of which only a few exist at a time."""
     for start in range(0, len(column), 256):

@@ -20,7 +20,7 @@ BEFORE_START = 0xFF
 
 
 def gram_windows(
-    texts: pa.Array, order: int, window_bytes: int = 2 << 20
+    texts: pa.Array, order: int, window_bytes: int = 1 << 20
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """One gram for every byte of the texts, a window at a time, however long a text is.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, col, expr
 
-from kerbside.llm.batches import values
+from kerbside.llm.batches import in_small_batches, values
 from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES, packed
 from kerbside.llm.suffix_automaton import Item, SuffixAutomaton
 from kerbside.sources.scratch import staged
@@ -130,7 +130,8 @@ def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
         }
         return pa.array(found, pa.struct(fields))
 
-    return texts.withColumn("found", scan("text")).select("key", "doc_id", "found.*")
+    scanned = in_small_batches(texts).withColumn("found", scan("text"))
+    return scanned.select("key", "doc_id", "found.*")
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, col, expr
 
 from kerbside.functions.text import captured
-from kerbside.llm.batches import values
+from kerbside.llm.batches import in_small_batches, values
 from kerbside.llm.columns import packed
 from kerbside.llm.html_tokens import read_page
 from kerbside.llm.page_slots import Member, Template, main_text, nest
@@ -23,7 +23,6 @@ from kerbside.operators.common.keyed import look_up
 from kerbside.sources.scratch import staged
 
 _HOST = captured("lower(url)", r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
-_PAGES_AT_ONCE = 500
 
 _OCCURRENCE = pa.struct(
     {
@@ -104,8 +103,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return pa.array(texts, pa.string())
 
     text = extract(expr("make_valid_utf8(row.html)"), "host", "template")
+    hosted = packed(in_small_batches(pages), f"{_HOST} AS host")
     return (
-        look_up(packed(pages, f"{_HOST} AS host"), templates.select("host", "template"), ["host"])
+        look_up(hosted, templates.select("host", "template"), ["host"])
         .select(col("row").withField("text", text).dropFields("html").alias("row"))
         .select("row.*")
     )
@@ -116,14 +116,13 @@ def _tokenised(pages: DataFrame) -> DataFrame:
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
-                some = batch.slice(start, _PAGES_AT_ONCE)
-                tokens = pa.array(map(_tokens, values(some["html"])), pa.list_(_OCCURRENCE))
-                yield some.drop_columns("html").append_column("tokens", tokens)
+            tokens = pa.array(map(_tokens, values(batch["html"])), pa.list_(_OCCURRENCE))
+            yield batch.drop_columns("html").append_column("tokens", tokens)
 
     occurrence = "token: BIGINT, parent: BIGINT, tag: STRING, prose: INT, count: INT"
     return (
-        pages.selectExpr(f"{_HOST} AS host", "make_valid_utf8(html) AS html")
+        in_small_batches(pages)
+        .selectExpr(f"{_HOST} AS host", "make_valid_utf8(html) AS html")
         .where("host IS NOT NULL AND html IS NOT NULL")
         .mapInArrow(tokenise, f"host STRING, tokens ARRAY<STRUCT<{occurrence}>>")
         .distinct()

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
+from kerbside.llm.batches import in_small_batches
 from kerbside.llm.columns import TEXT_BYTES, packed
 from kerbside.llm.context_trees import MAX_ORDER, ContextTree, gram_windows
 from kerbside.sources.scratch import staged_with
@@ -65,7 +66,7 @@ def fit_language_model(
                     )
 
     counted = (
-        _sample(labelled, sample_texts, sample_bytes)
+        _sample(in_small_batches(labelled), sample_texts, sample_bytes)
         .mapInArrow(count_grams, "lang STRING, gram BIGINT, count BIGINT")
         .groupBy("lang", "gram")
         .agg(expr("sum(count) AS count"))
@@ -109,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, one without a letter, and any text under a model without languages is 'und' with
     score 0. Rows are judged one by one, repeated ones too, and nothing is shuffled.
     """
-    judged = packed(docs, "text").select("row", _prediction(model).alias("found"))
+    judged = packed(in_small_batches(docs), "text").select("row", _prediction(model).alias("found"))
     row = judged["row"]
     for name in ("lang_pred", "score"):
         row = row.withField(name, judged["found"][name])
@@ -119,7 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows whose text is in a learned language, with at least the given score."""
     found = _prediction(model)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    is_identified = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+    return in_small_batches(docs).where(is_identified)
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 from xxhash import xxh64_intdigest
 
-from kerbside.llm.batches import values
+from kerbside.llm.batches import in_small_batches, values
 from kerbside.llm.columns import TEXT_BYTES, uniform
 from kerbside.llm.tiles import tiles
 from kerbside.llm.vantage_trees import ShardTree, close_pairs
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         prints = b"".join(_fingerprint(text, shingle_words) for text in values(texts))
         return pa.array(np.frombuffer(prints, np.int64))
 
-    return docs.select("doc_id", simhash(expr(TEXT_BYTES)).alias("fingerprint"))
+    return in_small_batches(docs).select("doc_id", simhash(expr(TEXT_BYTES)).alias("fingerprint"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

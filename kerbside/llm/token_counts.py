@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 from tokenizers import Tokenizer
 
-from kerbside.llm.batches import TextSlice, text_slices, values
+from kerbside.llm.batches import in_small_batches, joined_batches, text_buffers, values
 from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES
 from kerbside.operators.common.keyed import splittable_join
 from kerbside.sources.scratch import staged
@@ -47,9 +47,8 @@ class Splitter:
         contents = sorted((token.content for token in added), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, contents)) or "(?!)")
 
-        (probe,) = text_slices(pa.array([_PROBE_TEXT]), _SLICE_BYTES)
-        in_words = self.pretokens(_words(probe)[0]).flatten()
-        if in_words != self.pretokens(pa.array([_PROBE_TEXT.encode()])).flatten():
+        probe = pa.array([_PROBE_TEXT.encode()])
+        if self.pretokens(_words(probe)[0]).flatten() != self.pretokens(probe).flatten():
             raise ValueError("the tokenizer's pre-tokens reach across the ends of words")
 
     def pretokens(self, texts: pa.Array) -> pa.ListArray:
@@ -127,16 +126,14 @@ def _frequencies(texts: DataFrame, splitter: Splitter) -> DataFrame:
     """How often each document holds each pre-token, as one row per pre-token and slice of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy()
-            for part in text_slices(batch["text"], _SLICE_BYTES):
-                yield _slice_frequencies(keys[part.rows], part, splitter)
+        for batch in joined_batches(batches, _SLICE_BYTES):
+            yield _slice_frequencies(batch["key"].to_numpy(), batch["text"], splitter)
 
     schema = "pretoken STRING, keys ARRAY<BIGINT>, counts ARRAY<INT>"
-    return texts.select("key", "text").mapInArrow(count, schema)
+    return in_small_batches(texts).select("key", "text").mapInArrow(count, schema)
 
 
-def _slice_frequencies(keys: np.ndarray, texts: TextSlice, splitter: Splitter) -> pa.RecordBatch:
+def _slice_frequencies(keys: np.ndarray, texts: pa.Array, splitter: Splitter) -> pa.RecordBatch:
     words, first_words = _words(texts)
     words = words.dictionary_encode()
     of_word = splitter.pretokens(words.dictionary)
@@ -156,15 +153,15 @@ def _slice_frequencies(keys: np.ndarray, texts: TextSlice, splitter: Splitter) -
     )
 
 
-def _words(texts: TextSlice) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut where white space starts, and the place of each text's first word."""
-    data = texts.data
+    data, offsets = text_buffers(texts)
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     before = data[gaps - 1]
     maybe_space = (before <= ord(" ")) | ((before > 127) & np.isin(data[gaps - 2], _IN_WIDE_SPACES))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[~maybe_space]] = is_cut[texts.offsets] = True
+    is_cut[gaps[~maybe_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return words, np.searchsorted(cuts, texts.offsets)
+    return words, np.searchsorted(cuts, offsets)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 
 from kerbside.functions.literals import literal, literals
-from kerbside.llm.batches import values
+from kerbside.llm.batches import in_small_batches, values
 from kerbside.llm.transcript_lines import FEATURE_VALUES, NO_SPEAKER, Line, read_lines
 from kerbside.sources.scratch import staged
 
@@ -98,7 +98,8 @@ def fit_transcript_model(
                 yield pa.record_batch(list(map(list, columns)), ["feature", "value", "state", "n"])
 
     counts = staged(
-        labelled.select("transcript", "openings")
+        in_small_batches(labelled)
+        .select("transcript", "openings")
         .mapInArrow(count, "feature STRING, value STRING, state BIGINT, n BIGINT")
         .groupBy("feature", "value", "state")
         .agg(expr("sum(n) AS n"))
@@ -130,7 +131,8 @@ def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFra
         turns = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
         return pa.array(map(model.turns, values(texts)), turns)
 
-    return transcripts.withColumn("turns", parse(expr("make_valid_utf8(transcript)")))
+    parsed = parse(expr("make_valid_utf8(transcript)"))
+    return in_small_batches(transcripts).withColumn("turns", parsed)
 
 
 def render_turns(parsed: DataFrame) -> DataFrame:
