@@ -1,7 +1,11 @@
-"""Expressions that several operators need."""
+"""Expressions and steps that several operators need."""
 
 from pyspark.sql import DataFrame
 
+from kerbside.sources.scratch import staged_with
+
+MAX_BROADCAST_ENTRIES = 500_000
+
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
 
 # A row without an id goes by its text.
@@ -16,3 +20,13 @@ def uniform(column: str, seed: int) -> str:
 def packed(rows: DataFrame, *expressions: str) -> DataFrame:
     """The expressions beside a struct ``row`` of all columns, whose names then cannot clash."""
     return rows.selectExpr("struct(*) AS row", *expressions)
+
+
+def for_joining_to_texts(decisions: DataFrame, entries: str = "1") -> DataFrame:
+    """Stage decisions about documents, of so many short ``entries`` each, and choose their join.
+
+    Few are broadcast; they are counted, as their files compress too well to judge by. Beyond the
+    bound the texts are shuffled to them, but not sorted.
+    """
+    rows, total = staged_with(decisions, f"sum({entries})")
+    return rows.hint("broadcast" if (total or 0) <= MAX_BROADCAST_ENTRIES else "shuffle_hash")

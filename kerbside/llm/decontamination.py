@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, col, expr
 
 from kerbside.llm.batches import in_small_batches, values
-from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES, packed
+from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES, for_joining_to_texts, packed
 from kerbside.llm.suffix_automaton import Item, SuffixAutomaton
 from kerbside.sources.scratch import staged
 
@@ -62,7 +62,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     such passage. A column ``n_chars`` follows the new text. Copies of a row are treated alike.
     """
     rows = packed(docs, f"{DOCUMENT_KEY} AS key")
-    hits = staged(_overlaps(docs, benchmark, limits).where("n_hit > 0"))
+    overlaps = _overlaps(docs, benchmark, limits).select("key", "n_words", "n_hit", "spans")
+    hits = for_joining_to_texts(overlaps.where("n_hit > 0"), "1 + size(spans)")
     mendable = hits.where(f"n_hit <= {limits.document_coverage} * n_words").select("key", "spans")
 
     row = col("row").withField("text", col("text"))

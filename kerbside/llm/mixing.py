@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from kerbside.functions.literals import literal
-from kerbside.llm.columns import packed, uniform
+from kerbside.llm.columns import for_joining_to_texts, packed, uniform
 from kerbside.llm.domains import DomainModel, domain_posteriors
 from kerbside.sources.scratch import staged
 
@@ -114,7 +114,7 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     changed = mixture.rates.where("copies != 1").groupBy("doc_id")
     return (
         packed(docs, "doc_id")
-        .join(staged(changed.agg(expr("max(copies) AS copies"))), "doc_id", "left")
+        .join(for_joining_to_texts(changed.agg(expr("max(copies) AS copies"))), "doc_id", "left")
         .selectExpr("row", "explode(array_repeat(true, coalesce(copies, 1)))")
         .select("row.*")
     )

@@ -12,7 +12,7 @@ from pyspark.sql.functions import arrow_udf, expr
 from xxhash import xxh64_intdigest
 
 from kerbside.llm.batches import in_small_batches, values
-from kerbside.llm.columns import TEXT_BYTES, uniform
+from kerbside.llm.columns import TEXT_BYTES, for_joining_to_texts, uniform
 from kerbside.llm.tiles import tiles
 from kerbside.llm.vantage_trees import ShardTree, close_pairs
 from kerbside.operators.common.graphs import component_labels
@@ -92,7 +92,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group; its copies and rows without an id stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance, layout)
-    surplus = staged(groups.where("doc_id != component_id").select("doc_id"))
+    surplus = for_joining_to_texts(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
