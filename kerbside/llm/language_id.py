@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 
 from kerbside.llm.batches import in_small_batches
-from kerbside.llm.columns import TEXT_BYTES, packed
+from kerbside.llm.columns import TEXT_BYTES, packed, uniform
 from kerbside.llm.context_trees import MAX_ORDER, ContextTree, gram_windows
 from kerbside.sources.scratch import staged_with
 
@@ -80,26 +80,24 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, sample_texts: int, sample_bytes: int) -> DataFrame:
-    """Find each language's last admitted hash first, so that only sampled texts are shuffled."""
+    """Count each language's texts first, so that hardly more than the sample is ever shuffled."""
     texts = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").selectExpr(
-        "CAST(lang AS STRING) AS lang", f"{TEXT_BYTES} AS text", "xxhash64(text) AS draw"
+        "CAST(lang AS STRING) AS lang", f"{TEXT_BYTES} AS text", f"{uniform('text', 0)} AS draw"
     )
+    counted = texts.groupBy("lang").agg(expr("approx_count_distinct(draw) AS texts"))
+    counts, languages = staged_with(counted, "count(*)")
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} different values")
     in_order = "OVER (PARTITION BY lang ORDER BY draw)"
-    last_draws = (
-        texts.selectExpr("lang", "draw", "length(text) AS size")
+    return (
+        texts.join(broadcast(counts), "lang")
+        .where(f"draw * texts < {1.2 * sample_texts + 20}")
         .distinct()
         .withColumn("place", expr(f"row_number() {in_order}"))
-        .where(f"place <= {sample_texts}")
-        .withColumn("bytes_before", expr(f"sum(size) {in_order} - size"))
-        .where(f"bytes_before < {sample_bytes}")
-        .groupBy("lang")
-        .agg(expr("max(draw) AS last_draw"))
+        .withColumn("bytes_before", expr(f"sum(length(text)) {in_order} - length(text)"))
+        .where(f"place <= {sample_texts} AND bytes_before < {sample_bytes}")
+        .select("lang", "text")
     )
-    last_draws, languages = staged_with(last_draws, "count(*)")
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has {languages} different values")
-    admitted = texts.join(broadcast(last_draws), "lang").where("draw <= last_draw")
-    return admitted.select("lang", "text").distinct()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
