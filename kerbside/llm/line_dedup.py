@@ -109,7 +109,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         .withField("n_lines", expr(f"CAST(size({lines}) AS BIGINT)"))
         .withField("n_dropped", expr(f"coalesce({dropped}, 0L)"))
     )
-    joined = packed(docs, "doc_id").join(bitmaps.select("doc_id", "keep"), "doc_id", "left")
+    # Most documents have a bitmap, and bitmaps are far larger in memory than in their files.
+    unbroadcast = bitmaps.select("doc_id", "keep").hint("shuffle_hash")
+    joined = packed(docs, "doc_id").join(unbroadcast, "doc_id", "left")
     return joined.select(row.alias("row")).select("row.*")
 
 
