@@ -7,19 +7,19 @@ rates stay on the executors: each step of the fit brings back only a few sums pe
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
+from math import inf
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from kerbside.functions.literals import literal
+from kerbside.functions.literals import literals
 from kerbside.llm.columns import for_joining_to_texts, packed, uniform
 from kerbside.llm.domains import DomainModel, domain_posteriors
 from kerbside.sources.scratch import staged
 
-# With the gradient scaled as below, a step of 1 never raises the loss; longer ones often gain more.
-_STEP_SIZES = (1, 1.5, 2, 4, 8, 32, 256)
-_STEPS_PER_STAGING = 12
+# Each step tries the plain gradient, and the gradient scaled by the curvature under these dampings.
+_DAMPINGS = (1e-1, 1e-2, 1e-3, 1e-4, 1e-6)
 
 
 @dataclass(frozen=True)
@@ -63,49 +63,43 @@ def fit_mixture(docs: DataFrame, model: DomainModel, recipe: Recipe) -> Mixture:
 def fit_rates(profiles: DataFrame, domains: Sequence[str], recipe: Recipe) -> Mixture:
     """Projected gradient descent on the squared misses of the targets, each over its supply.
 
+    A step moves every rate against its gradient and clips it to its bounds. As overlapping domains
+    make plain steps crawl, scaled ones (Bertsekas, 1982) are tried in the same pass.
+
     All rates start at the budget, and stay there if no wanted domain has tokens. ``copies`` is the
     rate rounded up or down by a hash of ``doc_id``. Every row counts, so repeated rows get equal
     rates and copies. A row without tokens is rated like others of its posterior but adds nothing.
     """
-    (supplies,) = _expected_tokens(profiles, ["1"], len(domains))
-    targets = _targets(domains, supplies, recipe)
-    start = min(recipe.budget, recipe.max_rate)
-    rated = profiles.withColumn("rate", expr(literal(float(start))))
-    totals = [start * supply for supply in supplies]
-
-    def misses(tokens: Sequence[float]) -> list[float]:
-        return [total - target for total, target in zip(tokens, targets, strict=True)]
-
-    def gradient(tokens: Sequence[float]) -> list[float]:
-        return [miss / (supply or 1) for miss, supply in zip(misses(tokens), supplies, strict=True)]
-
-    def loss(tokens: Sequence[float]) -> float:
-        return sum(a * b for a, b in zip(misses(tokens), gradient(tokens), strict=True))
-
-    for steps in count():
-        if all(abs(miss) <= recipe.tolerance * sum(targets) for miss in misses(totals)):
-            break
-        slope = " + ".join(
-            f"posterior[{place}] * {literal(value)}" for place, value in enumerate(gradient(totals))
+    start, ceiling = min(recipe.budget, recipe.max_rate), recipe.max_rate
+    unsampled = profiles.selectExpr("n_tokens", "posterior", "0 AS trial", "1D AS rate")
+    ((supplies, curvature),) = _outcomes(unsampled, 1, len(domains), inf)
+    targets, scale = _targets(domains, supplies, recipe), np.where(supplies > 0, supplies, 1)
+    totals, steps = start * supplies, []
+
+    def loss(tokens: np.ndarray) -> float:
+        return np.sum((tokens - targets) ** 2 / scale)
+
+    while np.abs(totals - targets).max(initial=0) > recipe.tolerance * targets.sum():
+        metrics = [np.diag(scale), *(curvature + np.diag(damping * scale) for damping in _DAMPINGS)]
+        trials = [np.linalg.solve(metric, totals - targets) for metric in metrics]
+        tried = (
+            _rated(profiles, start, steps, ceiling)
+            .selectExpr("*", f"posexplode({_matrix(trials)}) AS (trial, step)")
+            .withColumn("rate", expr(_stepped(ceiling)))
         )
-        trials = [
-            f"least(greatest(rate - {size}D * ({slope}), 0D), double('{recipe.max_rate}'))"
-            for size in _STEP_SIZES
-        ]
-        outcomes = dict(zip(trials, _expected_tokens(rated, trials, len(domains)), strict=True))
-        best = min(trials, key=lambda trial: loss(outcomes[trial]))
-        if loss(outcomes[best]) >= (1 - recipe.min_gain) * loss(totals):
+        outcomes = _outcomes(tried, len(trials), len(domains), ceiling)
+        best = np.argmin([loss(tokens) for tokens, _ in outcomes])
+        if loss(outcomes[best][0]) >= (1 - recipe.min_gain) * loss(totals):
             break
-        rated, totals = rated.withColumn("rate", expr(best)), outcomes[best]
-        if (steps + 1) % _STEPS_PER_STAGING == 0:
-            rated = staged(rated)
+        steps.append(trials[best])
+        totals, curvature = outcomes[best]
 
     copies = f"CAST(floor(rate + {uniform('doc_id', recipe.seed)}) AS INT)"
     return Mixture(
-        rated.withColumn("copies", expr(copies)),
-        dict(zip(domains, targets, strict=True)),
-        dict(zip(domains, totals, strict=True)),
-        steps,
+        _rated(profiles, start, steps, ceiling).withColumn("copies", expr(copies)),
+        dict(zip(domains, targets.tolist(), strict=True)),
+        dict(zip(domains, totals.tolist(), strict=True)),
+        len(steps),
     )
 
 
@@ -120,21 +114,41 @@ def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _targets(domains: Sequence[str], supplies: Sequence[float], recipe: Recipe) -> list[float]:
-    pairs = zip(domains, supplies, strict=True)
-    weights = [recipe.weights.get(domain, 0.0) if supply else 0.0 for domain, supply in pairs]
-    if not any(weights):
-        return [recipe.budget * supply for supply in supplies]
-    return [recipe.budget * sum(supplies) * weight / sum(weights) for weight in weights]
+def _targets(domains: Sequence[str], supplies: np.ndarray, recipe: Recipe) -> np.ndarray:
+    weights = np.array([recipe.weights.get(domain, 0.0) for domain in domains]) * (supplies > 0)
+    if not weights.any():
+        return recipe.budget * supplies
+    return recipe.budget * supplies.sum() * weights / weights.sum()
+
+
+def _stepped(ceiling: float) -> str:
+    """A document's ``rate`` after a ``step``, which has one number per domain."""
+    slope = "aggregate(zip_with(posterior, step, (p, x) -> p * x), 0D, (sum, x) -> sum + x)"
+    return f"least(greatest(rate - {slope}, 0D), double('{ceiling}'))"
+
+
+def _rated(profiles: DataFrame, start: float, steps: list[np.ndarray], ceiling: float) -> DataFrame:
+    rate = f"aggregate({_matrix(steps)}, double({start}), (rate, step) -> {_stepped(ceiling)})"
+    return profiles.selectExpr("doc_id", "n_tokens", "posterior", f"{rate} AS rate")
 
 
-def _expected_tokens(profiles: DataFrame, rates: Sequence[str], domains: int) -> list[list[float]]:
-    """Each domain's expected tokens under each of the given rates, in one pass."""
-    if not domains:
-        return [[] for _ in rates]
+def _matrix(rows: list[np.ndarray]) -> str:
+    """As one constant, so that Spark runs every step with the same generated code."""
+    arrays = ", ".join(f"array({literals(row.tolist())})" for row in rows)
+    return f"CAST(array({arrays}) AS ARRAY<ARRAY<DOUBLE>>)"
 
-    def totals(rate: str) -> str:
-        sums = (f"sum(({rate}) * n_tokens * posterior[{place}])" for place in range(domains))
-        return f"array({', '.join(f'coalesce({total}, 0D)' for total in sums)})"
 
-    return list(profiles.selectExpr(*map(totals, rates)).first())
+def _outcomes(
+    tried: DataFrame, trials: int, domains: int, ceiling: float
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per ``trial``, each domain's expected tokens, and the curvature from rates within bounds."""
+    pairs = np.triu_indices(domains)
+    sums = [f"sum(rate * n_tokens * posterior[{a}])" for a in range(domains)]
+    sums += [f"sum(free * posterior[{a}] * posterior[{b}])" for a, b in zip(*pairs, strict=True)]
+    free = f"if(rate > 0 AND rate < double('{ceiling}'), n_tokens, 0)"
+    found = tried.withColumn("free", expr(free)).groupBy("trial")
+    totals, curvatures = np.zeros((trials, domains)), np.zeros((trials, domains, domains))
+    for trial, *values in found.agg(*map(expr, sums)).collect() if sums else []:
+        totals[trial] = values[:domains]
+        curvatures[trial][pairs] = curvatures[trial].T[pairs] = values[domains:]
+    return list(zip(totals, curvatures, strict=True))

@@ -34,6 +34,7 @@ def test_soft_memberships_add_up_to_the_targets(profiles):
     rows = records(mixture.rates)
     wanted = sum(row["n_tokens"] for row in rows) * np.array([1, 2, 1]) / 8
 
+    assert mixture.steps < 15
     assert 0 <= min(row["rate"] for row in rows) < 1e-3
     assert 1.7 - 1e-3 < max(row["rate"] for row in rows) <= 1.7
     assert tokens_per_domain(rows, "rate") == pytest.approx(wanted, rel=1e-3)
