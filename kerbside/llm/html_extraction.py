@@ -88,7 +88,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Templates are deduced from the pages unless given. Left out are a template's own texts, the
     slots beside the article, lists of links, and whatever the markup calls a menu, advert, form,
     comment or the like. A page without a url, or of a host without a template, is judged by its
-    own structure. Null html gives an empty text. Repeated rows are all returned.
+    own structure. Prose that a few articles, or the revisions of one, have in common stays. Null
+    html gives an empty text. Repeated rows are all returned.
     """
     templates = staged(deduce_templates(pages)) if templates is None else templates
 

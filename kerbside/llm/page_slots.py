@@ -18,6 +18,9 @@ RIVAL_SHARE = 0.5
 HEADLINE_SHARE = 0.25
 MENU_SHARE = 0.7
 
+# Fewer articles than this may all hold the same paragraph by chance.
+CONVINCING_PAGES = 8
+
 
 class Member(NamedTuple):
     """A token of an equivalence class, with its totals over a host's pages. Text has no tag."""
@@ -59,9 +62,13 @@ def nest(members: Iterable[Member]) -> Template:
     valid = {class_id for class_id, around in enclosing.items() if len(around - {class_id}) <= 1}
 
     fixed, slots, nested = set(), {}, [by_token[ROOT]] if ROOT in by_token else []
+    in_article = set()
     for element in nested:
         inside = [child for child in children[element.token] if child.class_id in valid]
         texts = [child for child in inside if not child.tag]
+        if element.tag == "article" or element.parent in in_article:
+            in_article.add(element.token)
+            texts = _notices(element, texts)
         fixed.update(text.token for text in texts)
         slots[element.token] = (element.prose - sum(text.prose for text in texts)) / element.pages
         nested += [child for child in inside if child.tag]
@@ -78,6 +85,22 @@ def nest(members: Iterable[Member]) -> Template:
     return Template(frozenset(fixed), slots, records)
 
 
+def _notices(element: Member, texts: list[Member]) -> list[Member]:
+    """Of the recurring texts of an element inside an article, those that the layout puts there.
+
+    The headline never is one. Nor is a text amid varying paragraphs if only a few pages show it,
+    or if such texts are most of the prose, as in the revisions of one article.
+    """
+    if element.tag == "h1":
+        return []
+    recurring = sum(text.prose for text in texts)
+    if recurring == element.prose:
+        return texts
+    if 2 * recurring > element.prose:
+        return []
+    return [text for text in texts if text.pages >= CONVINCING_PAGES]
+
+
 def main_text(page: Page, template: Template) -> str:
     """The blocks of the page's article, one per line.
 

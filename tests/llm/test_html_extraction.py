@@ -72,6 +72,28 @@ def test_every_layout_gives_back_its_articles(spark):
     assert keeps_clashing_columns(records(found))
 
 
+def test_prose_that_all_articles_of_a_host_share_is_no_template(spark):
+    random, notice = Random(2), "Tell a friend about us."
+
+    def prose(paragraphs: int) -> list[str]:
+        return [babble(random, 30) for _ in range(paragraphs)]
+
+    quote, first_draft = prose(1), prose(6)
+    hosts = {
+        "few-quote-alike": [prose(3 + number) + quote for number in range(3)],
+        "revisions": [first_draft + prose(1) for _ in range(12)],
+        "many-with-notice": [[*prose(2 + number % 3), notice] for number in range(12)],
+    }
+    rows, wanted = [], []
+    for host, articles in hosts.items():
+        for title, *paragraphs in articles:
+            html = f"<div>{TERMS}</div><article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}"
+            rows.append((len(rows), f"https://{host}.example/{len(rows)}", html))
+            wanted.append("\n".join(text for text in (title, *paragraphs) if text != notice))
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert tuples(found, "page_id", "text") == list(enumerate(wanted))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
