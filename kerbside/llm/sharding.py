@@ -32,12 +32,14 @@ class Target:
 
     ``cost`` prices a byte's way from an old shard to a new one, in whole numbers. Among the plans
     that move the fewest bytes, the cheapest is taken. Capacities are met to within ``tolerance``
-    of the largest, as far as blocks allow, and there are about ``buckets`` blocks per shard.
+    of the largest, as far as blocks allow. There are about ``buckets`` blocks per shard, or more
+    where that keeps them near ``block_bytes``, since one task sorts a block.
     """
 
     shards: int | Sequence[int]
     cost: Callable[[int, int], int] = lambda old, new: 1
     buckets: int = 1024
+    block_bytes: int = 1 << 30
     tolerance: float = 0.005
 
     def capacities(self, total: int) -> list[int]:
@@ -87,12 +89,13 @@ def plan_resharding(docs: DataFrame, old_shard: str, target: Target) -> Plan:
 
     Rows whose old shard is null, or not among the new ones, all move. Equal texts of one old shard
     stay together, unless their group is too large to move or stay whole. Only the blocks' sizes
-    are fetched, whose number follows that of the shards and not that of the rows.
+    are fetched: some ``buckets`` per shard, and one more per ``block_bytes`` of the corpus.
     """
     measured = staged(docs.selectExpr(*_block_keys(old_shard, target.buckets), f"{SIZE} AS size"))
     (total,) = measured.selectExpr("coalesce(sum(size), 0)").first()
     capacities = target.capacities(total)
-    block_size = max(1, ceil(4 * min(total, max(capacities)) / target.buckets))
+    largest = min(total, max(capacities))
+    block_size = max(1, min(target.block_bytes, ceil(4 * largest / target.buckets)))
     parts = measured.groupBy("old_shard", "bucket").agg(
         expr(f"ceil(sum(size) / {block_size}) AS parts")
     )
@@ -104,7 +107,7 @@ def plan_resharding(docs: DataFrame, old_shard: str, target: Target) -> Plan:
     blocks = [Block(*row, shard=row.old_shard) for row in sorted(counted.collect())]
 
     transfers = _transfers(_loads(blocks), capacities, target.cost)
-    slack = target.tolerance * min(total, max(capacities))
+    slack = target.tolerance * largest
     _fill_transfers(blocks, transfers, slack)
     _settle_leftovers(blocks, capacities, slack)
     filled: Counter[int] = Counter()

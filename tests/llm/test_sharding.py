@@ -68,6 +68,14 @@ def test_a_hot_text_is_split_and_odd_rows_all_survive(spark, tmp_path):
     assert keeps_clashing_columns(records(placed))
 
 
+def test_blocks_stay_small_however_large_the_shards_are(spark):
+    docs = documents(spark, [f"text {number:04}" for number in range(4_000)])
+    plan = plan_resharding(docs, "0", Target(2, buckets=4, block_bytes=1_000))
+    assert sum(block.size for block in plan.blocks) == 40_000
+    assert max(block.size for block in plan.blocks) < 1_500
+    assert abs(plan.moved_bytes() - 20_000) < 1_000
+
+
 def test_only_the_surplus_moves_and_only_its_shards_are_rewritten(spark, tmp_path):
     docs = documents(spark, [f"text {number:04}" for number in range(300)])
     first = plan_resharding(docs, "doc_id % 3", Target(3))
