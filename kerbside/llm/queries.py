@@ -4,7 +4,6 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from kerbside.functions.literals import literals
 from kerbside.llm import (
@@ -116,7 +115,7 @@ def document_token_counts(
 ) -> DataFrame:
     """Each document's bytes and tokens; the tokenizer's folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counts = token_counts.count_tokens(read_texts(spark, folder), Tokenizer.from_file(path))
+    counts = token_counts.count_tokens(read_texts(spark, folder), token_counts.load_tokenizer(path))
     return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 

@@ -9,8 +9,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kerbside.llm.batches import in_small_batches, joined_batches, text_buffers, values
@@ -24,6 +26,9 @@ MAX_COMMON_PRETOKEN_BYTES = 32
 _SPECIAL = ""
 _SLICE_BYTES = 16 << 20
 
+# What SentencePiece writes for a space.
+_SPACE_MARK = "▁"
+
 # The last but one UTF-8 byte of every white-space character beyond ASCII is one of these.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xC2)
 _PROBE_TEXT = "It's  1,024 Días  of\tthe sea.\n\n Then (more)!\nAnd on and on "
@@ -51,6 +56,10 @@ class Splitter:
         if self.pretokens(_words(probe)[0]).flatten() != self.pretokens(probe).flatten():
             raise ValueError("the tokenizer's pre-tokens reach across the ends of words")
 
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are to be cut into words."""
+        return texts
+
     def pretokens(self, texts: pa.Array) -> pa.ListArray:
         """The normalised pre-tokens of each UTF-8 text."""
         normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -74,19 +83,66 @@ class Splitter:
         return pa.array(counts, pa.int64())
 
 
+class SentencePieceSplitter:
+    """The same for a SentencePiece model, whose pre-token is a word with the white space before it.
+
+    Raises ValueError for a model that rewrites texts, lacks byte fallback, or has pieces that run
+    on into the white space after a word.
+    """
+
+    def __init__(self, model: SentencePieceProcessor) -> None:
+        self._model = model
+        ids, probe = range(model.vocab_size()), f"{_PROBE_TEXT}ﬁ"
+        if model.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
+            raise ValueError("the model does more to a text than put a space before it")
+        if not any(map(model.is_byte, ids)):
+            raise ValueError("the model has no byte fallback")
+        pieces = map(model.id_to_piece, ids)
+        if any("\n" in piece or _SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
+            raise ValueError("the model's pieces reach across the ends of words")
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model sees them: its mark is a space, and a space leads each one."""
+        spaced = pc.replace_substring(texts.cast(pa.binary()), _SPACE_MARK, " ")
+        led = pc.binary_join_element_wise(b" ", spaced, b"")
+        return pc.if_else(pc.equal(pc.binary_length(spaced), 0), spaced, led)
+
+    def pretokens(self, words: pa.Array) -> pa.ListArray:
+        """Each UTF-8 word as its own only pre-token."""
+        found = ([word.decode(errors="replace")] for word in values(words))
+        return pa.array(found, pa.list_(pa.string()))
+
+    def piece_counts(self, pretokens: pa.Array) -> pa.Array:
+        """Into how many pieces the model cuts each pre-token."""
+        # A line feed is in no piece, so it keeps the leading space away from the pre-token.
+        cut = self._model.encode
+        lead = len(cut("\n"))
+        return pa.array((len(cut(f"\n{text}")) - lead for text in values(pretokens)), pa.int64())
+
+
+AnySplitter = Splitter | SentencePieceSplitter
+
+
+def load_tokenizer(path: str) -> Tokenizer | SentencePieceProcessor:
+    """The SentencePiece model in a ``.model`` file, or the ``tokenizers`` one in any other."""
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path)
+    return Tokenizer.from_file(path)
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer: Tokenizer, common_pretokens: int = 200_000
+    docs: DataFrame, tokenizer: Tokenizer | SentencePieceProcessor, common_pretokens: int = 200_000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each document; copies of a row give one row.
 
     The count is that of encoding the whole text without added special tokens, truncation or
-    padding. A special token's string inside a text is one token. Null and empty texts count 0.
-    Rows without an id give one row per distinct text.
+    padding. A special token's string inside a text is one token, but plain text to SentencePiece.
+    Null and empty texts count 0. Rows without an id give one row per distinct text.
 
     The piece counts of at most ``common_pretokens`` short pre-tokens are broadcast, which keeps
     all hot keys and most frequencies out of the shuffle. All others are joined by a shuffle.
     """
-    splitter = Splitter(tokenizer)
+    splitter = (Splitter if isinstance(tokenizer, Tokenizer) else SentencePieceSplitter)(tokenizer)
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "doc_id", f"{TEXT_BYTES} AS text")
     frequencies = staged(_frequencies(texts, splitter))
     vocabulary = staged(_vocabulary(frequencies, splitter))
@@ -113,7 +169,7 @@ def count_tokens(
     )
 
 
-def _vocabulary(frequencies: DataFrame, splitter: Splitter) -> DataFrame:
+def _vocabulary(frequencies: DataFrame, splitter: AnySplitter) -> DataFrame:
     @arrow_udf("BIGINT")
     def pieces(pretokens: pa.Array) -> pa.Array:
         return splitter.piece_counts(pretokens)
@@ -122,7 +178,7 @@ def _vocabulary(frequencies: DataFrame, splitter: Splitter) -> DataFrame:
     return distinct.withColumn("pieces", pieces("pretoken"))
 
 
-def _frequencies(texts: DataFrame, splitter: Splitter) -> DataFrame:
+def _frequencies(texts: DataFrame, splitter: AnySplitter) -> DataFrame:
     """How often each document holds each pre-token, as one row per pre-token and slice of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +189,8 @@ def _frequencies(texts: DataFrame, splitter: Splitter) -> DataFrame:
     return in_small_batches(texts).select("key", "text").mapInArrow(count, schema)
 
 
-def _slice_frequencies(keys: np.ndarray, texts: pa.Array, splitter: Splitter) -> pa.RecordBatch:
-    words, first_words = _words(texts)
+def _slice_frequencies(keys: np.ndarray, texts: pa.Array, splitter: AnySplitter) -> pa.RecordBatch:
+    words, first_words = _words(splitter.prepared(texts))
     words = words.dictionary_encode()
     of_word = splitter.pretokens(words.dictionary)
     pretokens = of_word.values.dictionary_encode()

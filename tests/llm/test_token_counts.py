@@ -4,6 +4,7 @@ import os
 from random import Random
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer, models
 
 from kerbside.llm import queries, token_counts
@@ -15,23 +16,27 @@ SCRAPS = [
     *"  \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u200b\u0301\0",
     *["It's", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "é", "2026", "½", "🚌", "버스", "...", "word", "Ā"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>"],
+    *["<s>", "</s>", "<unk>", "<0x0A>", "▁", " " * 20],
 ]
 
 
-def load(name: str) -> Tokenizer:
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+def load(name: str) -> Tokenizer | SentencePieceProcessor:
+    return token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-def encoded(tokenizer: Tokenizer, rows: list[tuple]) -> list[tuple]:
+def encoded(tokenizer: Tokenizer | SentencePieceProcessor, rows: list[tuple]) -> list[tuple]:
     texts = [text or "" for _, text in rows]
-    encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    if isinstance(tokenizer, Tokenizer):
+        encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    else:
+        encodings = tokenizer.encode(texts)
     return [
         (doc_id, len(text.encode()), len(encoding))
         for (doc_id, _), text, encoding in zip(rows, texts, encodings, strict=True)
     ]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_odd_texts_count_as_the_tokenizer_counts_them(spark, name):
     random, tokenizer = Random(1), load(name)
     texts = ["".join(random.choices(SCRAPS, k=random.randrange(30))) for _ in range(600)]
