@@ -61,6 +61,12 @@ def test_rows_with_and_without_a_bus_take_one_parse_and_one_shuffle(odd):
     assert "SortMergeJoin" not in plan
 
 
+def test_arrivals_are_never_shuffled_by_their_few_dates(odd):
+    plan = odd.frequencies()._jdf.queryExecution().executedPlan().toString()
+    assert re.search("BroadcastHashJoin .*service_date", plan)
+    assert not re.search("Exchange hashpartitioning.*service_date", plan)
+
+
 def test_passages_shuffle_the_sightings_once_and_then_only_their_chains(spark, odd_folder):
     assert executed_plan(QUERIES["bus_passages"](spark, odd_folder)).count("Exchange hash") == 2
 
