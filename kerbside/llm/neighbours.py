@@ -6,19 +6,21 @@ Copies of a row count once, and no query finds its own id. Results hold ``query_
 1, ``vec_id`` and the exact ``score`` in double precision; ties go to the smaller id.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf, expr
 
 from kerbside.llm.batches import ranks_in_runs
 from kerbside.llm.columns import uniform
 from kerbside.llm.learned_partitions import Router, fit_router
 from kerbside.llm.tiles import tiles
+from kerbside.sources.files import Files
 from kerbside.sources.scratch import staged
 
 _CANDIDATES = "query_id BIGINT, vec_id BIGINT, score DOUBLE, cell BIGINT"
@@ -80,6 +82,30 @@ def build_index(
     )
 
 
+def save_index(index: Index, folder: str) -> None:
+    """Store an index in a new folder. Its description comes last, so a cut one never loads."""
+    index.rows.write.parquet(f"{folder}/rows")
+    description = {
+        "weights": index.router.weights.tolist(),
+        "bias": index.router.bias.tolist(),
+        "sizes": index.sizes.tolist(),
+        "neighbours": index.neighbours,
+        "probes": index.probes,
+        "recall": index.recall,
+        "block_rows": index.block_rows,
+    }
+    files = Files(index.rows.sparkSession, folder)
+    files.write_text(f"{folder}/index.json", json.dumps(description))
+
+
+def load_index(spark: SparkSession, folder: str) -> Index:
+    """The index that ``save_index`` stored in the folder."""
+    stored = json.loads(Files(spark, folder).read_text(f"{folder}/index.json"))
+    router = Router(*(np.array(stored.pop(name), np.float32) for name in ("weights", "bias")))
+    sizes = np.array(stored.pop("sizes"))
+    return Index(spark.read.parquet(f"{folder}/rows"), router, sizes, **stored)
+
+
 def search(index: Index, queries: DataFrame) -> DataFrame:
     """Each query's nearest rows in its most probable parts.
 
