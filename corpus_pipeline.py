@@ -8,9 +8,14 @@ or go together, and rows without one are never taken for surplus. Any other colu
 have any name, and an empty table passes through.
 """
 
+import argparse
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.llm import decontamination, domains, language_id, mixing, queries, sharding, simhash
+from kerbside.session import build_session
+from kerbside.sources.files import Files
 from kerbside.sources.scratch import scratch_folder, staged
 
 # No document is repeated, so the weights are reached by leaving some out.
@@ -40,9 +45,13 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def balance_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` and ``slot``: equal bytes, with the fewest away from their source's shard."""
+    return _write_shards(docs, f"{scratch_folder(spark)}/shards")
+
+
+def _write_shards(docs: DataFrame, folder: str) -> DataFrame:
     by_source = sharding.hash_shard("source", queries.SHARDS)
     plan = sharding.plan_resharding(docs, by_source, sharding.Target(queries.SHARDS))
-    return sharding.write_shards(docs, plan, f"{scratch_folder(spark)}/shards")
+    return sharding.write_shards(docs, plan, folder)
 
 
 STAGES = [
@@ -55,8 +64,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents; each result is written as Parquet and read back."""
+    """Apply the stages to the documents; each result is written as Parquet, once, and reread."""
     docs = queries.read_texts(spark, sf_dir)
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        kept = stage(spark, docs, sf_dir)
+        docs = kept if stage is balance_shards else staged(kept)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> str:
+    """Like ``run``, but keep each stage's result in the folder; return the path of the shards.
+
+    A result gets its stage's name only when it is whole. After a failure, even of the whole
+    application, the same call goes on behind the last such result. New input needs a new folder.
+    """
+    files, source = Files(spark, folder), f"{sf_dir}/documents.parquet"
+    for name, stage in STAGES:
+        result, draft = f"{folder}/{name}", f"{folder}/drafts/{name}-{uuid4().hex}"
+        if not files.exists(result):
+            docs = spark.read.parquet(source)
+            if stage is balance_shards:
+                _write_shards(docs, draft)
+            else:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.publish(draft, result)
+        source = result
+    return source
+
+
+def main() -> None:
+    """Run the pipeline, or go on with it, and print where the shards are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents, benchmark and labels")
+    parser.add_argument("output", help="the folder for the results of all stages")
+    args = parser.parse_args()
+    print(run_into(build_session(), args.tables, args.output))
+
+
+if __name__ == "__main__":
+    main()

@@ -86,6 +86,29 @@ def test_empty_tables_pass_through_every_stage(spark, data_dir, tmp_path):
     assert shards.columns[-2:] == ["slot", "shard"] and records(shards) == []
 
 
+def test_a_failed_run_goes_on_behind_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
+    tables, calls = data_dir / "sf0.001", []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_at_first(spark, docs, sf_dir):
+        calls.append("shaky")
+        return docs.where(f"assert_true({len(calls)} > 2 OR doc_id < 50) IS NULL")
+
+    stages = [("even", keep_even), ("shaky", fail_at_first), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_into(spark, str(tables), str(tmp_path))
+    shards = pq.read_table(corpus_pipeline.run_into(spark, str(tables), str(tmp_path)))
+
+    ids = pq.read_table(tables / "documents.parquet")["doc_id"].to_pylist()
+    assert calls == ["even", "shaky", "shaky"]
+    assert sorted(shards["doc_id"].to_pylist()) == sorted(n for n in ids if n % 2 == 0)
+    assert set(shards["shard"].to_pylist()) == set(range(8))
+
+
 def test_code_that_runs_on_executors_loads_without_the_package(tmp_path):
     shipped = [
         context_trees.ContextTree,
