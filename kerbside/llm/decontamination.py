@@ -12,7 +12,7 @@ from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, col, expr
+from pyspark.sql.functions import arrow_udf, col, expr, length, when
 
 from kerbside.llm.batches import in_small_batches, values
 from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES, for_joining_to_texts, packed
@@ -60,19 +60,52 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
 
     A document goes whole if it exceeds the coverage limit, or if its cut ends join up into another
     such passage. A column ``n_chars`` follows the new text. Copies of a row are treated alike.
+
+    If one automaton takes the whole benchmark, the corpus is read once and nothing is shuffled.
     """
+    if _count_parts(benchmark, limits) > 1:
+        return _cut_after_all_parts(docs, benchmark, limits)
+    return _cut_while_reading(docs, _automaton(_items(benchmark), limits), limits)
+
+
+def _cut_while_reading(docs: DataFrame, automaton: SuffixAutomaton, limits: Limits) -> DataFrame:
+    def judge(text: bytes) -> tuple[bool, str | None]:
+        """Whether the document stays, and its new text if it needs one."""
+        words = _words(text)
+        if not (spans := automaton.overlap(words).spans):
+            return True, None
+        if sum(end - start for start, end in spans) > limits.document_coverage * len(words):
+            return False, None
+        rest = _cut(text, spans)
+        return not automaton.overlap(_words(rest.encode())).spans, rest
+
+    @arrow_udf("stays BOOLEAN, text STRING")
+    def verdicts(texts: pa.Array) -> pa.Array:
+        verdict = pa.struct({"stays": pa.bool_(), "text": pa.string()})
+        return pa.array([judge(text) for text in values(texts)], verdict)
+
+    # Otherwise Spark would scan each text once for the filter and once more for the result.
+    judged_once = verdicts.asNondeterministic()
+    new_text = col("verdict.text")
+    row = when(new_text.isNull(), col("row")).otherwise(_row_with_text(docs, new_text))
+    return (
+        packed(in_small_batches(docs))
+        .withColumn("verdict", judged_once(expr("CAST(coalesce(row.text, '') AS BINARY)")))
+        .where("verdict.stays")
+        .select(row.alias("row"))
+        .select("row.*")
+    )
+
+
+def _cut_after_all_parts(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     rows = packed(docs, f"{DOCUMENT_KEY} AS key")
     overlaps = _overlaps(docs, benchmark, limits).select("key", "n_words", "n_hit", "spans")
     hits = for_joining_to_texts(overlaps.where("n_hit > 0"), "1 + size(spans)")
-    mendable = hits.where(f"n_hit <= {limits.document_coverage} * n_words").select("key", "spans")
-
-    row = col("row").withField("text", col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", expr("length(text)").cast(docs.schema["n_chars"].dataType))
+    mendable = hits.where(f"n_hit <= {limits.document_coverage}D * n_words").select("key", "spans")
     mended = staged(
         rows.join(mendable, "key")
         .withColumn("text", _without_spans(expr("CAST(row.text AS BINARY)"), col("spans")))
-        .select(row.alias("row"), "key")
+        .select(_row_with_text(docs, col("text")).alias("row"), "key")
     )
     rescanned = _overlaps(mended.selectExpr("key AS doc_id", "row.text"), benchmark, limits)
     return (
@@ -82,6 +115,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     )
 
 
+def _row_with_text(docs: DataFrame, text: Column) -> Column:
+    row = col("row").withField("text", text)
+    if "n_chars" not in docs.columns:
+        return row
+    return row.withField("n_chars", length(text).cast(docs.schema["n_chars"].dataType))
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "doc_id", f"{TEXT_BYTES} AS text")
     passes = [staged(_scan(texts, automaton)) for automaton in _automata(benchmark, limits)]
@@ -103,17 +143,28 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFram
 
 def _automata(benchmark: DataFrame, limits: Limits) -> Iterator[SuffixAutomaton]:
     """One automaton per part of the benchmark; only one part is fetched at a time."""
-    items = benchmark.selectExpr(
+    parts = _count_parts(benchmark, limits)
+    for part in range(parts):
+        own = _items(benchmark).where(f"pmod(xxhash64(item_id, text), {parts}) = {part}")
+        yield _automaton(own, limits)
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.selectExpr(
         "coalesce(CAST(item_id AS STRING), '') AS item_id", f"{TEXT_BYTES} AS text"
     )
-    (size,) = items.selectExpr("sum(length(text) + length(item_id))").first()
-    parts = max(1, ceil((size or 0) / limits.automaton_bytes))
-    for part in range(parts):
-        own = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").distinct().collect()
-        worded = ((item_id, _words(bytes(text))) for item_id, text in own)
-        yield SuffixAutomaton(
-            Item(item_id, words, limits.window(len(words))) for item_id, words in worded
-        )
+
+
+def _count_parts(benchmark: DataFrame, limits: Limits) -> int:
+    (size,) = _items(benchmark).selectExpr("sum(length(text) + length(item_id))").first()
+    return max(1, ceil((size or 0) / limits.automaton_bytes))
+
+
+def _automaton(part: DataFrame, limits: Limits) -> SuffixAutomaton:
+    worded = ((item_id, _words(bytes(text))) for item_id, text in part.distinct().collect())
+    return SuffixAutomaton(
+        Item(item_id, words, limits.window(len(words))) for item_id, words in worded
+    )
 
 
 def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
@@ -142,13 +193,14 @@ def _words(text: bytes) -> list[bytes]:
 def _without_spans(text: Column, spans: Column) -> Column:
     @arrow_udf("STRING")
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        return pa.array(map(_cut, values(texts), values(span_lists)), pa.string())
+        ranges = ([(span["start"], span["end"]) for span in own] for own in values(span_lists))
+        return pa.array(map(_cut, values(texts), ranges), pa.string())
 
     return cut(text, spans)
 
 
-def _cut(text: bytes, spans: list[dict[str, int]]) -> str:
-    hit = {position for span in spans for position in range(span["start"], span["end"])}
+def _cut(text: bytes, spans: list[tuple[int, int]]) -> str:
+    hit = {position for span in spans for position in range(*span)}
     kept, resume = [], 0
     for position, word in enumerate(_WORD.finditer(text)):
         if position in hit:

@@ -1,5 +1,7 @@
 """Benchmark passages, against comparing every window."""
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,3 +95,25 @@ def test_empty_tables_hold_no_overlap(spark, benchmark):
     assert records(find_overlaps(documents(spark, []), benchmark)) == []
     found = find_overlaps(documents(spark, [TWELVE]), frame(spark, [], ITEMS))
     assert tuples(found, "n_words", "n_hit") == [(12, 0)]
+
+
+def test_one_automaton_cuts_like_several_but_in_one_pass_without_a_shuffle(spark):
+    random = Random(5)
+
+    def text(words: int) -> str:
+        return " ".join(random.choices(["a", "B,", "c", "é", "e\n", "f"], k=words))
+
+    items = [(str(number), text(random.randint(2, 8))) for number in range(8)]
+    benchmark = frame(spark, items, "item_id STRING, text STRING")
+    texts = [None, "", *(text(random.randrange(30)) for _ in range(300))]
+    docs = documents(spark, texts)
+    whole, in_parts = (
+        decontaminate(docs, benchmark, Limits(span_words=3, automaton_bytes=size))
+        for size in (1 << 20, 80)
+    )
+    kept = tuples(whole, "doc_id", "text")
+    assert kept == tuples(in_parts, "doc_id", "text")
+    assert 2 < len(set(kept) & set(enumerate(texts))) < len(kept) < len(texts)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (whole, in_parts)]
+    assert plans[0].count("ArrowEvalPython") == 1
+    assert ["Exchange" in plan for plan in plans] == [False, True]
