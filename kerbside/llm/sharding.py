@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import broadcast, col, expr
 
-from kerbside.llm.columns import packed
+from kerbside.llm.columns import MAX_BROADCAST_ENTRIES, packed
 from kerbside.llm.transport import cheapest_flow
 from kerbside.sources.scratch import staged
 
@@ -33,7 +33,8 @@ class Target:
     ``cost`` prices a byte's way from an old shard to a new one, in whole numbers. Among the plans
     that move the fewest bytes, the cheapest is taken. Capacities are met to within ``tolerance``
     of the largest, as far as blocks allow. There are about ``buckets`` blocks per shard, or more
-    where that keeps them near ``block_bytes``, since one task sorts a block.
+    where that keeps them near ``block_bytes``, since one task sorts a block. The list of blocks is
+    fetched and broadcast, so they grow where there would be more than ``max_blocks`` in all.
     """
 
     shards: int | Sequence[int]
@@ -41,6 +42,7 @@ class Target:
     buckets: int = 1024
     block_bytes: int = 1 << 30
     tolerance: float = 0.005
+    max_blocks: int = MAX_BROADCAST_ENTRIES
 
     def capacities(self, total: int) -> list[int]:
         """Each new shard's capacity for a corpus of that many bytes."""
@@ -50,6 +52,18 @@ class Target:
             return [-(-total // self.shards)] * self.shards
         return list(self.shards)
 
+    def grain(self, total: int, old_shards: int) -> tuple[int, int]:
+        """The hash buckets of an old shard, and the bytes at which a bucket is cut into blocks.
+
+        Each bucket is one block and each cut adds one, so both get half of ``max_blocks``.
+        """
+        half = self.max_blocks // 2
+        if max(old_shards, 1) > half:
+            raise ValueError(f"max_blocks is too small for {old_shards} old shards")
+        largest = min(total, max(self.capacities(total)))
+        wanted = min(self.block_bytes, ceil(4 * largest / self.buckets))
+        return min(self.buckets, half // max(old_shards, 1)), max(1, wanted, ceil(total / half))
+
 
 @dataclass
 class Block:
@@ -89,13 +103,15 @@ def plan_resharding(docs: DataFrame, old_shard: str, target: Target) -> Plan:
 
     Rows whose old shard is null, or not among the new ones, all move. Equal texts of one old shard
     stay together, unless their group is too large to move or stay whole. Only the blocks' sizes
-    are fetched: some ``buckets`` per shard, and one more per ``block_bytes`` of the corpus.
+    are fetched, which are at most ``max_blocks`` however many bytes and shards there are.
     """
-    measured = staged(docs.selectExpr(*_block_keys(old_shard, target.buckets), f"{SIZE} AS size"))
-    (total,) = measured.selectExpr("coalesce(sum(size), 0)").first()
+    sizes = staged(docs.selectExpr(*_row_keys(old_shard), f"{SIZE} AS size"))
+    total, old_shards = sizes.selectExpr(
+        "coalesce(sum(size), 0)", "count(DISTINCT old_shard)"
+    ).first()
     capacities = target.capacities(total)
-    largest = min(total, max(capacities))
-    block_size = max(1, min(target.block_bytes, ceil(4 * largest / target.buckets)))
+    buckets, block_size = target.grain(total, old_shards)
+    measured = _with_bucket(sizes, buckets)
     parts = measured.groupBy("old_shard", "bucket").agg(
         expr(f"ceil(sum(size) / {block_size}) AS parts")
     )
@@ -107,14 +123,14 @@ def plan_resharding(docs: DataFrame, old_shard: str, target: Target) -> Plan:
     blocks = [Block(*row, shard=row.old_shard) for row in sorted(counted.collect())]
 
     transfers = _transfers(_loads(blocks), capacities, target.cost)
-    slack = target.tolerance * largest
+    slack = target.tolerance * min(total, max(capacities))
     _fill_transfers(blocks, transfers, slack)
     _settle_leftovers(blocks, capacities, slack)
     filled: Counter[int] = Counter()
     for block in sorted(blocks, key=lambda block: block.shard != block.old_shard):
         block.first_slot = filled[block.shard]
         filled[block.shard] += block.rows
-    return Plan(old_shard, target.buckets, transfers, blocks)
+    return Plan(old_shard, buckets, transfers, blocks)
 
 
 def write_shards(docs: DataFrame, plan: Plan, folder: str) -> DataFrame:
@@ -133,7 +149,7 @@ def write_shards(docs: DataFrame, plan: Plan, folder: str) -> DataFrame:
         .withField("slot", expr(f"first_slot + {place} - 1"))
         .withField("shard", expr("CAST(shard AS INT)"))
     )
-    keyed = packed(docs, *_block_keys(plan.old_shard, plan.buckets), "xxhash64(text) AS text_hash")
+    keyed = _with_bucket(packed(docs, *_row_keys(plan.old_shard)), plan.buckets)
     placed = (
         _with_part(keyed, parts)
         .join(broadcast(blocks), ["old_shard", "bucket", "part"])
@@ -174,14 +190,18 @@ def read_shards(spark: SparkSession, manifest: Manifest) -> DataFrame:
     return shards[0]
 
 
-def _block_keys(old_shard: str, buckets: int) -> list[str]:
+def _row_keys(old_shard: str) -> list[str]:
     return [
         f"coalesce(CAST({old_shard} AS BIGINT), {NO_SHARD}) AS old_shard",
-        f"pmod(xxhash64(text), {buckets}) AS bucket",
+        "xxhash64(text) AS text_hash",
         "xxhash64(doc_id) AS id_hash",
     ]
 
 
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", expr(f"pmod(text_hash, {buckets})"))
+
+
 def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
     joined = rows.join(broadcast(parts), ["old_shard", "bucket"])
     return joined.withColumn("part", expr("pmod(id_hash, parts)"))

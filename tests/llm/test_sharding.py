@@ -76,6 +76,22 @@ def test_blocks_stay_small_however_large_the_shards_are(spark):
     assert abs(plan.moved_bytes() - 20_000) < 1_000
 
 
+@pytest.mark.parametrize("old_shards", [1, 30, 200])
+def test_a_plan_stays_within_its_blocks_however_many_shards_there_are(spark, tmp_path, old_shards):
+    docs = documents(spark, [f"text {number:04}" for number in range(4_000)])
+    plan = plan_resharding(docs, f"doc_id % {old_shards}", Target(4, max_blocks=400))
+    placed = write_shards(docs, plan, str(tmp_path / "shards")).toArrow()
+
+    assert len(plan.blocks) <= 400
+    assert tuples(placed, "doc_id", "text") == tuples(docs, "doc_id", "text")
+    assert all(abs(size - 10_000) <= 200 for size in shard_sizes(records(placed)).values())
+
+
+def test_more_old_shards_than_a_plan_can_list_are_refused(spark):
+    with pytest.raises(ValueError, match="too small for 9 old shards"):
+        plan_resharding(documents(spark, ["text"] * 9), "doc_id", Target(2, max_blocks=16))
+
+
 def test_only_the_surplus_moves_and_only_its_shards_are_rewritten(spark, tmp_path):
     docs = documents(spark, [f"text {number:04}" for number in range(300)])
     first = plan_resharding(docs, "doc_id % 3", Target(3))
