@@ -1,5 +1,6 @@
 """Working through Arrow batches inside a task, with bounded memory."""
 
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+WORD_SLICE_BYTES = 1 << 18
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
@@ -49,6 +53,19 @@ def values(column: pa.Array) -> Iterator[Any]:
         yield from column.slice(start, 256).to_pylist()
 
 
+def word_slices(text: bytes) -> Iterator[list[bytes]]:
+    """All words between ASCII white space, a slice of the text at a time.
+
+    As Python objects, words take some ten times the bytes of their text.
+    """
+    start = 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + WORD_SLICE_BYTES)
+        stop = gap.end() if gap else len(text)
+        yield text[start:stop].split()
+        start = stop
+
+
 def ranks_in_runs(ordered: np.ndarray) -> np.ndarray:
     """For each value of a sorted array, how many equal ones stand before it."""
     return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

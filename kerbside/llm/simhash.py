@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 from xxhash import xxh64_intdigest
 
-from kerbside.llm.batches import in_small_batches, values
+from kerbside.llm.batches import in_small_batches, values, word_slices
 from kerbside.llm.columns import TEXT_BYTES, for_joining_to_texts, uniform
 from kerbside.llm.tiles import tiles
 from kerbside.llm.vantage_trees import ShardTree, close_pairs
@@ -55,12 +55,24 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted, strict=False))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).tobytes()
+    votes, voters = np.zeros(64, np.uint32), 0
+    for shingles in _shingle_slices(text.lower(), shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return np.packbits(votes > voters // 2).tobytes()
+
+
+def _shingle_slices(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """Every shingle of the text, a slice at a time; a slice starts with the last one's end."""
+    words, total = [], 0
+    for more in word_slices(text):
+        words = words[max(0, len(words) - shingle_words + 1) :] + more
+        total += len(more)
+        shifted = (islice(words, start, None) for start in range(shingle_words))
+        yield map(b" ".join, zip(*shifted, strict=False))
+    if 0 < total < shingle_words:
+        yield [b" ".join(words)]
 
 
 def near_duplicate_groups(

@@ -10,6 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from kerbside.llm import queries, simhash
+from kerbside.llm.batches import WORD_SLICE_BYTES
 from kerbside.llm.vantage_trees import ShardTree, close_pairs
 from kerbside.operators.common.graphs import component_labels
 from tests.builders import frame, table
@@ -105,5 +106,13 @@ def test_one_of_each_group_of_odd_documents_stays(spark):
     assert keeps_clashing_columns(records(kept))
 
 
+def test_shingles_reach_across_the_slices_of_a_long_text(spark):
+    gap, long_word = " " * (2 * WORD_SLICE_BYTES), "x" * (2 * WORD_SLICE_BYTES)
+    texts = [gap, *(gap.join("abcde"[:words]) + gap for words in range(1, 6))]
+    texts += [f"a {long_word} b {long_word} c", babble(Random(3), 120_000)]
+    signed = tuples(simhash.fingerprints(documents(spark, texts)))
+    assert [value % 2**64 for _, value in signed] == list(map(plain_fingerprint, texts))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert records(simhash.near_duplicate_groups(documents(spark, []))) == []
