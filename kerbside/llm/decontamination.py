@@ -8,13 +8,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, col, expr, length, when
 
-from kerbside.llm.batches import in_small_batches, values
+from kerbside.llm.batches import in_small_batches, values, word_slices
 from kerbside.llm.columns import DOCUMENT_KEY, TEXT_BYTES, for_joining_to_texts, packed
 from kerbside.llm.suffix_automaton import Item, SuffixAutomaton
 from kerbside.sources.scratch import staged
@@ -71,10 +72,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
 def _cut_while_reading(docs: DataFrame, automaton: SuffixAutomaton, limits: Limits) -> DataFrame:
     def judge(text: bytes) -> tuple[bool, str | None]:
         """Whether the document stays, and its new text if it needs one."""
-        words = _words(text)
-        if not (spans := automaton.overlap(words).spans):
+        n_words, spans, *_ = automaton.overlap(_words(text))
+        if not spans:
             return True, None
-        if sum(end - start for start, end in spans) > limits.document_coverage * len(words):
+        if sum(end - start for start, end in spans) > limits.document_coverage * n_words:
             return False, None
         rest = _cut(text, spans)
         return not automaton.overlap(_words(rest.encode())).spans, rest
@@ -161,7 +162,7 @@ def _count_parts(benchmark: DataFrame, limits: Limits) -> int:
 
 
 def _automaton(part: DataFrame, limits: Limits) -> SuffixAutomaton:
-    worded = ((item_id, _words(bytes(text))) for item_id, text in part.distinct().collect())
+    worded = ((item_id, list(_words(bytes(text)))) for item_id, text in part.distinct().collect())
     return SuffixAutomaton(
         Item(item_id, words, limits.window(len(words))) for item_id, words in worded
     )
@@ -173,7 +174,7 @@ def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
         longest_match BIGINT"""
     )
     def scan(batch: pa.Array) -> pa.Array:
-        found = [(len(words), *automaton.overlap(words)) for words in map(_words, values(batch))]
+        found = [automaton.overlap(_words(text)) for text in values(batch)]
         fields = {
             "n_words": pa.int64(),
             "spans": _SPANS,
@@ -186,8 +187,8 @@ def _scan(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
     return scanned.select("key", "doc_id", "found.*")
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISED).split()
+def _words(text: bytes) -> Iterator[bytes]:
+    return chain.from_iterable(word_slices(text.translate(_NORMALISED)))
 
 
 def _without_spans(text: Column, spans: Column) -> Column:

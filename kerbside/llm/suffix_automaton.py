@@ -19,6 +19,7 @@ class Item(NamedTuple):
 class Overlap(NamedTuple):
     """What a text shares with the items. Spans count words, and exclude their ends."""
 
+    n_words: int
     spans: list[tuple[int, int]]
     item_ids: list[str]
     longest_match: int
@@ -54,7 +55,7 @@ class SuffixAutomaton:
         edges, links, lengths, shortest = self._edges, self._links, self._lengths, self._shortest
         spans: list[tuple[int, int]] = []
         seen: set[tuple[int, int]] = set()
-        state = matched = longest = 0
+        state = matched = longest = end = 0
         for end, word in enumerate(words, 1):
             while state and word not in edges[state]:
                 state = links[state]
@@ -72,7 +73,7 @@ class SuffixAutomaton:
                     start = min(start, spans.pop()[0])
                 spans.append((start, end))
         owners = {item_id for window in seen for item_id in self._owners[window]}
-        return Overlap(spans, sorted(owners), longest)
+        return Overlap(end, spans, sorted(owners), longest)
 
     def _extend(self, last: int, word: bytes) -> int:
         if word in self._edges[last]:

@@ -37,6 +37,7 @@ def test_the_automaton_finds_what_brute_force_finds(specs, text):
     found = SuffixAutomaton(items).overlap(text)
     hit = sorted({start + step for _, start, length in windows for step in range(length)})
     assert [place for span in found.spans for place in range(*span)] == hit
+    assert found.n_words == len(text)
     assert found.item_ids == sorted({item.item_id for item, _, _ in windows})
     assert found.longest_match == max((length for _, _, length in runs), default=0)
 
