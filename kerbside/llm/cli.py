@@ -150,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-rate", type=float, default=mixing.Recipe.max_rate, help="copies of a document")
 
     option = options_of(count_tokens)
-    option("--tokenizer", required=True, help="a tokenizers .json or SentencePiece .model file")
+    option("--tokenizer", required=True, help="a .json, .model or .tiktoken vocabulary file")
 
     option = options_of(reshard)
     option("--shards", required=True, type=int)

@@ -5,14 +5,19 @@ running ones. So the model sees each once, and a document's count is a sum of pr
 """
 
 import re
+from base64 import b64decode
 from collections.abc import Iterator
+from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf, broadcast, expr
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from kerbside.llm.batches import in_small_batches, joined_batches, text_buffers, values
@@ -22,6 +27,9 @@ from kerbside.sources.scratch import staged
 
 MAX_COMMON_PRETOKEN_BYTES = 32
 
+# The usual pre-tokens of byte-level BPE; a rank file does not state its own.
+BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Stands for any special token: it is one piece, and no real pre-token is empty.
 _SPECIAL = ""
 _SLICE_BYTES = 16 << 20
@@ -51,10 +59,7 @@ class Splitter:
             raise ValueError("the tokenizer's added tokens depend on the text around them")
         contents = sorted((token.content for token in added), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, contents)) or "(?!)")
-
-        probe = pa.array([_PROBE_TEXT.encode()])
-        if self.pretokens(_words(probe)[0]).flatten() != self.pretokens(probe).flatten():
-            raise ValueError("the tokenizer's pre-tokens reach across the ends of words")
+        _check_word_ends(self)
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         """The texts as they are to be cut into words."""
@@ -120,29 +125,80 @@ class SentencePieceSplitter:
         return pa.array((len(cut(f"\n{text}")) - lead for text in values(pretokens)), pa.int64())
 
 
-AnySplitter = Splitter | SentencePieceSplitter
+@dataclass(frozen=True)
+class RankedPieces:
+    """A tiktoken vocabulary: the rank of each piece, and the pattern that finds pre-tokens."""
+
+    ranks: dict[bytes, int]
+    pattern: str = BYTE_BPE_PATTERN
+
+
+class RankSplitter:
+    """The same for a tiktoken vocabulary.
+
+    Raises ValueError for a pattern whose matches run on into the white space after a word.
+    """
+
+    def __init__(self, vocabulary: RankedPieces) -> None:
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._unsplit = Encoding(
+            "unsplit", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
+        )
+        _check_word_ends(self)
+
+    def prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as they are to be cut into words."""
+        return texts
+
+    def pretokens(self, texts: pa.Array) -> pa.ListArray:
+        """The pattern's matches in each UTF-8 text."""
+        found = (self._pattern.finditer(text.decode(errors="replace")) for text in values(texts))
+        return pa.array(([match[0] for match in own] for own in found), pa.list_(pa.string()))
+
+    def piece_counts(self, pretokens: pa.Array) -> pa.Array:
+        """Into how many pieces the merges cut each pre-token."""
+        return pa.array(map(len, map(self._unsplit.encode_ordinary, values(pretokens))), pa.int64())
+
+
+AnyTokenizer = Tokenizer | SentencePieceProcessor | RankedPieces
+AnySplitter = Splitter | SentencePieceSplitter | RankSplitter
+
+
+def _check_word_ends(splitter: AnySplitter) -> None:
+    probe = pa.array([_PROBE_TEXT.encode()])
+    if splitter.pretokens(_words(probe)[0]).flatten() != splitter.pretokens(probe).flatten():
+        raise ValueError("the tokenizer's pre-tokens reach across the ends of words")
+
+
+def _splitter(tokenizer: AnyTokenizer) -> AnySplitter:
+    if isinstance(tokenizer, SentencePieceProcessor):
+        return SentencePieceSplitter(tokenizer)
+    return RankSplitter(tokenizer) if isinstance(tokenizer, RankedPieces) else Splitter(tokenizer)
 
 
-def load_tokenizer(path: str) -> Tokenizer | SentencePieceProcessor:
-    """The SentencePiece model in a ``.model`` file, or the ``tokenizers`` one in any other."""
+def load_tokenizer(path: str) -> AnyTokenizer:
+    """A SentencePiece ``.model`` file, a ``.tiktoken`` rank file, or else a ``tokenizers`` one."""
     if path.endswith(".model"):
         return SentencePieceProcessor(model_file=path)
+    if path.endswith(".tiktoken"):
+        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        return RankedPieces({b64decode(piece): int(rank) for piece, rank in lines})
     return Tokenizer.from_file(path)
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: Tokenizer | SentencePieceProcessor, common_pretokens: int = 200_000
+    docs: DataFrame, tokenizer: AnyTokenizer, common_pretokens: int = 200_000
 ) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of each document; copies of a row give one row.
 
     The count is that of encoding the whole text without added special tokens, truncation or
-    padding. A special token's string inside a text is one token, but plain text to SentencePiece.
+    padding. A special token's string inside a text is one token to ``tokenizers``, else plain text.
     Null and empty texts count 0. Rows without an id give one row per distinct text.
 
     The piece counts of at most ``common_pretokens`` short pre-tokens are broadcast, which keeps
     all hot keys and most frequencies out of the shuffle. All others are joined by a shuffle.
     """
-    splitter = (Splitter if isinstance(tokenizer, Tokenizer) else SentencePieceSplitter)(tokenizer)
+    splitter = _splitter(tokenizer)
     texts = docs.selectExpr(f"{DOCUMENT_KEY} AS key", "doc_id", f"{TEXT_BYTES} AS text")
     frequencies = staged(_frequencies(texts, splitter))
     vocabulary = staged(_vocabulary(frequencies, splitter))

@@ -4,7 +4,7 @@ import os
 from random import Random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import AddedToken, Tokenizer, models
 
 from kerbside.llm import queries, token_counts
@@ -20,14 +20,18 @@ SCRAPS = [
 ]
 
 
-def load(name: str) -> Tokenizer | SentencePieceProcessor:
+def load(name: str) -> token_counts.AnyTokenizer:
     return token_counts.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-def encoded(tokenizer: Tokenizer | SentencePieceProcessor, rows: list[tuple]) -> list[tuple]:
+def encoded(tokenizer: token_counts.AnyTokenizer, rows: list[tuple]) -> list[tuple]:
     texts = [text or "" for _, text in rows]
     if isinstance(tokenizer, Tokenizer):
         encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+    elif isinstance(tokenizer, token_counts.RankedPieces):
+        encodings = Encoding(
+            "whole", pat_str=tokenizer.pattern, mergeable_ranks=tokenizer.ranks, special_tokens={}
+        ).encode_ordinary_batch(texts)
     else:
         encodings = tokenizer.encode(texts)
     return [
@@ -36,7 +40,16 @@ def encoded(tokenizer: Tokenizer | SentencePieceProcessor, rows: list[tuple]) ->
     ]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "word_bpe_49k.json",
+        "byte_bpe_50k.json",
+        "piece_bpe_32k.model",
+        "byte_bpe_50k.tiktoken",
+        "byte_bpe_multi_50k.tiktoken",
+    ],
+)
 def test_odd_texts_count_as_the_tokenizer_counts_them(spark, name):
     random, tokenizer = Random(1), load(name)
     texts = ["".join(random.choices(SCRAPS, k=random.randrange(30))) for _ in range(600)]
@@ -60,6 +73,9 @@ def test_an_empty_table_has_no_counts(spark):
 def test_tokenizers_that_would_be_miscounted_are_refused():
     with pytest.raises(ValueError, match="across the ends of words"):
         token_counts.Splitter(Tokenizer(models.BPE()))
+    ranks = load("byte_bpe_50k.tiktoken").ranks
+    with pytest.raises(ValueError, match="across the ends of words"):
+        token_counts.RankSplitter(token_counts.RankedPieces(ranks, r"\S+\s*|\s+"))
     greedy = load("byte_bpe_50k.json")
     greedy.add_special_tokens([AddedToken("<mask>", lstrip=True)])
     with pytest.raises(ValueError, match="text around them"):
