@@ -7,7 +7,8 @@ def cheapest_flow(supplies: np.ndarray, room: np.ndarray, costs: np.ndarray) ->
     """How much each giver (rows) sends to each taker (columns), at the least total cost.
 
     All of the supplies are sent, and no taker gets more than its room. Amounts and costs per unit
-    are whole numbers, none of them negative.
+    are whole numbers, none of them negative. Single edges that cost as little as a shortest path
+    are shortest paths too and are filled along with it, so few prices need few searches.
     """
     supplies, room = supplies.astype(np.int64), room.astype(np.int64)
     if supplies.sum() > room.sum():
@@ -21,9 +22,23 @@ def cheapest_flow(supplies: np.ndarray, room: np.ndarray, costs: np.ndarray) ->
         flow[undone] -= amount
         supplies[givers[-1]] -= amount
         room[takers[0]] -= amount
+        price = costs[givers, takers].sum() - costs[undone].sum()
+        _fill_edges((costs == price) & (room > 0), supplies, room, flow)
     return flow
 
 
+def _fill_edges(
+    edges: np.ndarray, supplies: np.ndarray, room: np.ndarray, flow: np.ndarray
+) -> None:
+    """Send along the marked edges all that their ends allow."""
+    for giver in np.flatnonzero((supplies > 0) & edges.any(axis=1)):
+        free = room * edges[giver]
+        sent = np.clip(supplies[giver] - (free.cumsum() - free), 0, free)
+        flow[giver] += sent
+        supplies[giver] -= sent.sum()
+        room -= sent
+
+
 def _shortest_path(
     supplies: np.ndarray, room: np.ndarray, costs: np.ndarray, flow: np.ndarray
 ) -> tuple[list[int], list[int]]:

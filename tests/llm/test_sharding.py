@@ -37,6 +37,19 @@ def test_no_assignment_is_cheaper_than_the_flow(seed):
     assert (flow * costs).sum() == min(costs[givers, to].sum() for to in permutations(takers, 5))
 
 
+def test_between_thousands_of_shards_only_a_zones_surplus_leaves_it():
+    random = np.random.default_rng(0)
+    supplies = random.integers(1, 1 << 36, size=3_000)
+    room = np.full(600, supplies.sum() // 600 + 1)
+    old_zones, new_zones = random.integers(3, size=3_000), random.integers(3, size=600)
+    crosses = old_zones[:, None] != new_zones
+    flow = cheapest_flow(supplies, room, 1 + 9 * crosses)
+    surpluses = [supplies[old_zones == z].sum() - room[new_zones == z].sum() for z in range(3)]
+    assert flow.min() >= 0
+    assert (flow.sum(axis=1) == supplies).all() and (flow.sum(axis=0) <= room).all()
+    assert flow[crosses].sum() == sum(surplus for surplus in surpluses if surplus > 0)
+
+
 def test_capacities_that_are_too_small_are_refused():
     with pytest.raises(ValueError, match="cannot hold"):
         cheapest_flow(np.array([3]), np.array([2]), np.ones((1, 1)))
