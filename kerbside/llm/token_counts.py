@@ -6,7 +6,7 @@ running ones. So the model sees each once, and a document's count is a sum of pr
 
 import re
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -59,7 +59,7 @@ class Splitter:
             raise ValueError("the tokenizer's added tokens depend on the text around them")
         contents = sorted((token.content for token in added), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, contents)) or "(?!)")
-        _check_word_ends(self)
+        _check_word_ends(self.pretokens)
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         """The texts as they are to be cut into words."""
@@ -144,7 +144,7 @@ class RankSplitter:
         self._unsplit = Encoding(
             "unsplit", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
         )
-        _check_word_ends(self)
+        _check_word_ends(self.pretokens)
 
     def prepared(self, texts: pa.Array) -> pa.Array:
         """The texts as they are to be cut into words."""
@@ -164,9 +164,9 @@ AnyTokenizer = Tokenizer | SentencePieceProcessor | RankedPieces
 AnySplitter = Splitter | SentencePieceSplitter | RankSplitter
 
 
-def _check_word_ends(splitter: AnySplitter) -> None:
+def _check_word_ends(pretokens: Callable[[pa.Array], pa.ListArray]) -> None:
     probe = pa.array([_PROBE_TEXT.encode()])
-    if splitter.pretokens(_words(probe)[0]).flatten() != splitter.pretokens(probe).flatten():
+    if pretokens(_words(probe)[0]).flatten() != pretokens(probe).flatten():
         raise ValueError("the tokenizer's pre-tokens reach across the ends of words")
 
 
