@@ -23,7 +23,7 @@ RECIPE = mixing.Recipe(queries.DOMAIN_WEIGHTS, budget=0.8, max_rate=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that fit no language of the documents' labels."""
+    """Drop texts without letters and, if any document has a ``lang``, those that fit none."""
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 

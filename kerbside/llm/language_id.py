@@ -116,7 +116,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose text is in a learned language, with at least the given score."""
+    """The rows whose text is in a learned language, with at least the given score.
+
+    A model without languages has no evidence against any text, so all with a letter stay.
+    """
+    if not model.trees:
+        return docs.where(_HAS_LETTER)
     found = _prediction(model)
     is_identified = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
     return in_small_batches(docs).where(is_identified)

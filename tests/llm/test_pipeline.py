@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from kerbside.llm import context_trees, page_slots, suffix_automaton, token_counts, transcripts
 from kerbside.sources.scratch import staged
-from tests.comparison import records
-from tests.llm.corpus import keeps_clashing_columns, with_clashing_columns
+from tests.comparison import records, tuples
+from tests.llm.corpus import documents, keeps_clashing_columns, with_clashing_columns
 
 LETTERLESS, NULL, ORIGINAL, COPY, NEAR_COPY, LEAK = range(10_000, 10_006)
 
@@ -50,6 +50,14 @@ def test_only_texts_without_a_language_go_first(outputs):
     assert {LETTERLESS, NULL} <= gone and len(gone) < 10
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, sample_folder):
+    docs = documents(spark, [None, "", "1 2 3", "kalo mitu", "버스"])
+    unlabelled = docs.selectExpr("*", "CAST(NULL AS STRING) AS lang")
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, sample_folder)
+    assert kept.columns == unlabelled.columns
+    assert tuples(kept, "doc_id") == [(3,), (4,)]
+
+
 def test_one_of_each_group_of_copies_stays(outputs):
     kept = outputs["simhash_near_dedup"]
     assert kept.keys() & {ORIGINAL, COPY, NEAR_COPY} == {ORIGINAL}
@@ -114,6 +122,7 @@ def test_code_that_runs_on_executors_loads_without_the_package(tmp_path):
         context_trees.ContextTree,
         page_slots.main_text,
         suffix_automaton.SuffixAutomaton,
+        token_counts.RankSplitter,
         token_counts.Splitter,
         transcripts.TranscriptModel,
     ]
