@@ -27,16 +27,16 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at least the given bytes, but for the last."""
+def joined_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The same rows, uncopied, in tables of at least the given bytes, but for the last."""
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         waiting.append(batch)
         if sum(own.nbytes for own in waiting) >= size:
-            joined, waiting = pa.concat_batches(waiting), []
+            joined, waiting = pa.Table.from_batches(waiting), []
             yield joined
     if waiting:
-        yield pa.concat_batches(waiting)
+        yield pa.Table.from_batches(waiting)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

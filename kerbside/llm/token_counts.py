@@ -33,6 +33,8 @@ BYTE_BPE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Stands for any special token: it is one piece, and no real pre-token is empty.
 _SPECIAL = ""
 _SLICE_BYTES = 16 << 20
+_TEXTS_AT_ONCE = 512
+_PRETOKENS_AT_ONCE = 4096
 
 # What SentencePiece writes for a space.
 _SPACE_MARK = "▁"
@@ -238,31 +240,71 @@ def _frequencies(texts: DataFrame, splitter: AnySplitter) -> DataFrame:
     """How often each document holds each pre-token, as one row per pre-token and slice of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in joined_batches(batches, _SLICE_BYTES):
-            yield _slice_frequencies(batch["key"].to_numpy(), batch["text"], splitter)
+        for rows in joined_batches(batches, _SLICE_BYTES):
+            yield from _slice_frequencies(rows, splitter)
+            pa.default_memory_pool().release_unused()
 
     schema = "pretoken STRING, keys ARRAY<BIGINT>, counts ARRAY<INT>"
     return in_small_batches(texts).select("key", "text").mapInArrow(count, schema)
 
 
-def _slice_frequencies(keys: np.ndarray, texts: pa.Array, splitter: AnySplitter) -> pa.RecordBatch:
-    words, first_words = _words(splitter.prepared(texts))
-    words = words.dictionary_encode()
-    of_word = splitter.pretokens(words.dictionary)
-    pretokens = of_word.values.dictionary_encode()
-    running = pa.ListArray.from_arrays(of_word.offsets, pretokens.indices).take(words.indices)
-
-    pairs = running.values.to_numpy().astype(np.int64) * len(keys)
-    pairs += np.repeat(np.arange(len(keys)), np.diff(running.offsets.to_numpy()[first_words]))
-    pairs, counts = np.unique(pairs, return_counts=True)
-    starts = np.searchsorted(pairs, np.arange(len(pretokens.dictionary) + 1) * len(keys))
-    return pa.record_batch(
-        {
-            "pretoken": pretokens.dictionary,
-            "keys": pa.ListArray.from_arrays(starts, keys[pairs % len(keys)]),
-            "counts": pa.ListArray.from_arrays(starts, counts.astype(np.int32)),
-        }
+def _slice_frequencies(rows: pa.Table, splitter: AnySplitter) -> Iterator[pa.RecordBatch]:
+    """Count a few texts at a time, and merge those counts for a few pre-tokens at a time."""
+    keys = rows["key"].to_numpy()
+    pretokens, runs = _counted_pairs(rows, splitter)
+    for first in range(0, len(pretokens), _PRETOKENS_AT_ONCE):
+        some = pretokens.slice(first, _PRETOKENS_AT_ONCE)
+        bounds = np.arange(first, first + len(some) + 1) * len(keys)
+        own = [run[:, slice(*np.searchsorted(run[0], bounds[[0, -1]]))] for run in runs]
+        pairs, counts = np.hstack(own)
+        order = np.argsort(pairs, kind="stable")
+        starts = np.searchsorted(pairs, bounds, sorter=order)
+        yield pa.record_batch(
+            {
+                "pretoken": some,
+                "keys": pa.ListArray.from_arrays(starts, keys[pairs[order] % len(keys)]),
+                "counts": pa.ListArray.from_arrays(starts, counts.astype(np.int32)[order]),
+            }
+        )
+
+
+def _counted_pairs(rows: pa.Table, splitter: AnySplitter) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct pre-tokens, and runs of sorted pairs above their counts.
+
+    A pair is the place of a pre-token times the number of rows, plus the place of a row.
+    """
+    cut = (_words(splitter.prepared(batch["text"])) for batch in rows.to_batches(_TEXTS_AT_ONCE))
+    parts = [(words.dictionary_encode(), first_words) for words, first_words in cut]
+    distinct = _numbered(pa.concat_arrays([words.dictionary for words, _ in parts]))
+    pretokens, of_word = _numbered_pretokens(distinct.dictionary, splitter)
+
+    runs, first_row, first_entry = [], 0, 0
+    for words, first_words in parts:
+        running = of_word.take(distinct.indices.slice(first_entry).take(words.indices))
+        sizes = np.diff(running.offsets.to_numpy()[first_words])
+        pairs = running.values.to_numpy().astype(np.int64) * rows.num_rows
+        pairs += np.repeat(first_row + np.arange(len(sizes)), sizes)
+        runs.append(np.stack(np.unique(pairs, return_counts=True)))
+        first_row += len(sizes)
+        first_entry += len(words.dictionary)
+    return pretokens, runs
+
+
+def _numbered_pretokens(words: pa.Array, splitter: AnySplitter) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct pre-tokens of the words, and the places of each word's among them."""
+    starts = range(0, len(words) + 1, _PRETOKENS_AT_ONCE)
+    of_word = pa.concat_arrays(
+        [splitter.pretokens(words.slice(start, _PRETOKENS_AT_ONCE)) for start in starts]
     )
+    coded = _numbered(of_word.values)
+    return coded.dictionary, pa.ListArray.from_arrays(of_word.offsets, coded.indices)
+
+
+def _numbered(strings: pa.Array) -> pa.DictionaryArray:
+    """Number the distinct strings, and free the hash table's memory, which Arrow would keep."""
+    coded = strings.dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    return coded
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
