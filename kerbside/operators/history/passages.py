@@ -12,6 +12,7 @@ from kerbside.functions.times import (
     plus_seconds,
     utc_date,
 )
+from kerbside.operators.common.sizing import tasks_for
 from kerbside.operators.common.timeline import with_previous_time
 from kerbside.settings import Settings
 
@@ -29,12 +30,14 @@ def passages(facts: DataFrame) -> DataFrame:
     """One row per approach of a bus to a stop that ended with its arrival.
 
     Every sighting starts as an approach of its own. They are chained within each day first and
-    across midnight afterwards, so no task sorts more than a day of one bus's sightings.
+    across midnight afterwards, so a bus's sightings can be dealt out by day, to more tasks the
+    more facts there are.
     """
+    tasks = tasks_for(facts)
     single_sightings = (
         facts.where("map_ok AND line_id IS NOT NULL AND bus_id IS NOT NULL AND eta_seconds >= 0")
         .selectExpr("*", f"{utc_date('datetime_polling')} AS day")
-        .repartition(*_BUS_AT_STOP, "day")
+        .repartition(tasks, *_BUS_AT_STOP, "day")
         .groupBy(*_BUS_AT_STOP, "day", expr("datetime_polling AS first_seen_at"))
         .agg(
             expr("min(eta_seconds) AS first_eta_seconds"),
@@ -48,8 +51,16 @@ def passages(facts: DataFrame) -> DataFrame:
             "1L AS sightings",
         )
     )
-    approaches = _chained(_chained(single_sightings, [*_BUS_AT_STOP, "day"]), _BUS_AT_STOP)
-    return approaches.where(f"last_eta_seconds <= {ARRIVED_WITHIN_S}").selectExpr(
+    arrived = f"last_eta_seconds <= {ARRIVED_WITHIN_S}"
+    # Away from midnight an approach is complete, so one that did not arrive is of no further use.
+    near_midnight = (
+        f"{utc_date(plus_seconds('first_seen_at', -APPROACH_BREAK_S))} < day"
+        f" OR {utc_date(plus_seconds('last_seen_at', APPROACH_BREAK_S))} > day"
+    )
+    daily = _chained(single_sightings, [*_BUS_AT_STOP, "day"])
+    candidates = daily.where(f"{arrived} OR {near_midnight}").repartition(tasks, *_BUS_AT_STOP)
+    approaches = _chained(candidates, _BUS_AT_STOP)
+    return approaches.where(arrived).selectExpr(
         *_BUS_AT_STOP,
         "first_seen_at",
         "direction_id",
