@@ -5,6 +5,7 @@ from pyspark.sql.functions import expr
 
 from kerbside.functions.keys import POLL_FACT_SUBJECT, row_key
 from kerbside.functions.times import MINUTE_S, slot_start, utc_date
+from kerbside.operators.common.sizing import tasks_for
 from kerbside.operators.history.headways import QUANTILE_ACCURACY
 from kerbside.operators.network.served import STOP_LINE_KEY
 
@@ -105,9 +106,14 @@ def wait_percentiles(facts: DataFrame) -> DataFrame:
 
 
 def day_totals(facts: DataFrame) -> DataFrame:
-    """Figures per UTC date of polling that show whether any row was lost, repeated or changed."""
+    """Figures per UTC date of polling that show whether any row was lost, repeated or changed.
+
+    Nearly all rows differ, so they are dealt out before they are grouped. Otherwise each task of
+    the scan would hold all rows of its files.
+    """
     return (
-        facts.groupBy(*facts.columns)
+        facts.repartition(tasks_for(facts), *facts.columns)
+        .groupBy(*facts.columns)
         .agg(expr("count(*) AS copies"))
         .groupBy(expr(f"{utc_date('datetime_polling')} AS poll_date"))
         .agg(

@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
-from itertools import groupby
+from itertools import accumulate, groupby
 from posixpath import basename, dirname
 from uuid import uuid4
 
@@ -266,9 +266,8 @@ class Lakehouse:
         if not (days := sorted(crowded.selectExpr("day", "rows", needed).collect())):
             return []
 
-        files = f"map({literals(value for day, _, n in days for value in (day, n))})[day]"
         taken = stored.where(f"day IN ({literals(day for day, *_ in days)})")
-        dealt = taken.repartition("day", expr(f"pmod(xxhash64(file, place), {files})"))
+        dealt = _one_task_per_file(taken, {day: files for day, _, files in days})
         draft = self._write(table, dealt.selectExpr("row.*"))
         written = self.spark.read.load(draft.folder, table.format).groupBy(table.partition.column)
         if dict(written.count().collect()) != {day: rows for day, rows, _ in days}:
@@ -443,6 +442,17 @@ def _files_per_day(located: DataFrame) -> DataFrame:
     )
 
 
+def _one_task_per_file(located: DataFrame, files: dict[date, int]) -> DataFrame:
+    """Deal each day's rows out to its number of files, so that no task sorts more than one."""
+
+    def of_day(numbers: Iterable[int]) -> str:
+        return f"map_from_arrays(array({literals(files)}), array({literals(numbers)}))[day]"
+
+    *firsts, tasks = accumulate(files.values(), initial=0)
+    task = f"{of_day(firsts)} + pmod(xxhash64(file, place), {of_day(files.values())})"
+    return located.repartitionById(tasks, expr(f"int({task})"))
+
+
 def _value(folder: str) -> str:
     return folder.rpartition("=")[2]
 

@@ -4,11 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators.history import passages
+from kerbside.operators.history import passages, rollups
 from kerbside.sources.landing import HISTORY
 from tests.builders import ago, frame
 from tests.comparison import tuples
 from tests.test_boundaries import fact
+from tests.test_sources import DDL, LOG
 
 
 def long_history(spark: SparkSession, rows: int = 100_000_000) -> DataFrame:
@@ -51,3 +52,20 @@ def test_sightings_far_from_arrival_still_count_across_midnight(spark):
     ]
     found = passages.passages(frame(spark, facts, HISTORY))
     assert tuples(found, "bus_id", "sightings", "first_eta_seconds") == [("arrives", 2, 200)]
+
+
+def test_day_totals_group_no_rows_before_they_are_dealt_out(spark):
+    plan = plan_of(rollups.day_totals(long_history(spark)))
+    assert fact_tasks(plan) == {200}
+    assert "Aggregate" not in plan.partition("REPARTITION_BY_NUM")[2]
+
+
+def test_compaction_gives_each_file_a_task_of_its_own(spark, lake):
+    rows = frame(spark, [(n, ago(n % 2 * 86_400), "") for n in range(200)], DDL)
+    for _ in range(3):
+        lake.append(LOG, rows)
+    assert len(lake.compact(LOG, rows_per_file=150)) == 2
+    assert tuples(lake.files_per_day(LOG), "rows", "files") == [(300, 2), (300, 2)]
+    compacted = [file for file in lake.read(LOG).inputFiles() if "/_compacted/" in file]
+    assert len({re.search(r"/part-\d+", file)[0] for file in compacted}) == 4
+    assert lake.compact(LOG, rows_per_file=150) == []
