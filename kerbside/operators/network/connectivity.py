@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from kerbside.operators.common.graphs import STEPS_PER_JOB, contractions
-from kerbside.operators.common.keyed import look_up, splittable_join
+from kerbside.operators.common.keyed import look_up
 from kerbside.sources.scratch import staged, staged_with
 
 
@@ -62,8 +62,9 @@ def rides_from_busiest_stop(stop_lines: DataFrame) -> DataFrame:
 
 
 def _one_more_ride(lines: DataFrame, transfers: DataFrame) -> DataFrame:
-    at_stops = _fewest(splittable_join(transfers, lines, ["line_id"]), "stop_id")
-    onward = splittable_join(transfers, at_stops, ["stop_id"])
+    """Only what was just reached may be broadcast, never the whole network at every ride."""
+    at_stops = _fewest(look_up(transfers, lines, ["line_id"], "inner"), "stop_id")
+    onward = look_up(transfers, at_stops, ["stop_id"], "inner")
     return onward.selectExpr("line_id", "rides + 1 AS rides")
 
 

@@ -5,7 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.history import passages, rollups
+from kerbside.operators.network import connectivity
 from kerbside.sources.landing import HISTORY
+from kerbside.sources.scratch import staged_with
 from tests.builders import ago, frame
 from tests.comparison import tuples
 from tests.test_boundaries import fact
@@ -69,3 +71,18 @@ def test_compaction_gives_each_file_a_task_of_its_own(spark, lake):
     compacted = [file for file in lake.read(LOG).inputFiles() if "/_compacted/" in file]
     assert len({re.search(r"/part-\d+", file)[0] for file in compacted}) == 4
     assert lake.compact(LOG, rows_per_file=150) == []
+
+
+def test_rides_never_broadcast_the_transfers(spark, monkeypatch):
+    plans = []
+
+    def recording(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
+        plans.append(plan_of(rows))
+        return staged_with(rows, aggregate)
+
+    monkeypatch.setattr(connectivity, "staged_with", recording)
+    chain = [(line + end, str(line)) for line in range(4) for end in (0, 1)]
+    pairs = frame(spark, chain, "stop_id BIGINT, line_id STRING")
+    rides = connectivity.rides_from_busiest_stop(pairs)
+    assert tuples(rides, "stop_id", "rides") == [(0, 1), (1, 0), (2, 1), (3, 2), (4, 3)]
+    assert plans and "BuildLeft" not in "".join(plans)
