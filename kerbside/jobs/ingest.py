@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 
 def append_polls(lake: Lakehouse, replies: DataFrame) -> dict[str, int]:
     """Append the new successful polls to bronze and the new failed calls to their own table."""
-    polls = accepted_polls(replies).dropDuplicates(["ingest_id"])
+    unstored = lake.unstored(tables.BRONZE_POLLS, accepted_polls(replies))
+    # Copies are rare, so seeking them before the shuffle too would only sort and spill payloads.
+    polls = unstored.repartition("ingest_id").dropDuplicates(["ingest_id"])
     stored, failed = side_by_side(
         lake.spark,
         lambda: lake.append_new(tables.BRONZE_POLLS, polls),

@@ -1,8 +1,11 @@
 """Checks that a job runs on the stored tables before and after its work."""
 
+from pyspark.sql.functions import xxhash64
+
 from kerbside.errors import DuplicateKeyError, MissingTableError
-from kerbside.operators.common.keyed import repeated_keys
+from kerbside.operators.common.keyed import look_up, repeated_keys
 from kerbside.sources.lakehouse import Lakehouse, Table
+from kerbside.sources.scratch import cached
 
 
 def require_written(lake: Lakehouse, *needed: Table) -> None:
@@ -13,7 +16,14 @@ def require_written(lake: Lakehouse, *needed: Table) -> None:
 
 
 def require_unique_keys(lake: Lakehouse, table: Table) -> None:
-    """Raise ``DuplicateKeyError``, with an example, if the table holds any key twice."""
-    example = repeated_keys(lake.read(table), table.key).first()
+    """Raise ``DuplicateKeyError``, with an example, if the table holds any key twice.
+
+    Keys are long, so their hashes are shuffled, and only keys that share a hash are compared.
+    """
+    keys = lake.read(table).select(*table.key, xxhash64(*table.key).alias("_hash"))
+    with cached(repeated_keys(keys, ["_hash"])) as shared:
+        if not shared.count():
+            return
+        example = repeated_keys(look_up(keys, shared, ["_hash"], "left_semi"), table.key).first()
     if example is not None:
         raise DuplicateKeyError(f"{table.name} holds a key more than once: {example.asDict()}")

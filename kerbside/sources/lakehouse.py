@@ -170,6 +170,18 @@ class Lakehouse:
         partitions, times = _spans(table, rows)
         return self.read(table, partitions).where(times)
 
+    def unstored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored yet, for wide rows that are cheap to read twice.
+
+        Keys alone tell the times in which such rows lie, and only rows of those are shuffled whole.
+        """
+        if not self.is_written(table):
+            return rows
+        key = list(table.key)
+        missing = rows.join(self.read_around(table, rows), key, "left_anti")
+        partitions, times = _spans(table, missing)
+        return rows.where(times).join(self.read(table, partitions).where(times), key, "left_anti")
+
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table as they are appended."""
         self.create(table)

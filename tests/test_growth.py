@@ -3,12 +3,16 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import lit
 
+from kerbside.jobs import integrity
+from kerbside.jobs.ingest import append_polls
 from kerbside.operators.history import passages, rollups
 from kerbside.operators.network import connectivity
-from kerbside.sources.landing import HISTORY
+from kerbside.sources import tables
+from kerbside.sources.landing import HISTORY, REPLIES
 from kerbside.sources.scratch import staged_with
-from tests.builders import ago, frame
+from tests.builders import ago, frame, poll
 from tests.comparison import tuples
 from tests.test_boundaries import fact
 from tests.test_sources import DDL, LOG
@@ -86,3 +90,27 @@ def test_rides_never_broadcast_the_transfers(spark, monkeypatch):
     rides = connectivity.rides_from_busiest_stop(pairs)
     assert tuples(rides, "stop_id", "rides") == [(0, 1), (1, 0), (2, 1), (3, 2), (4, 3)]
     assert plans and "BuildLeft" not in "".join(plans)
+
+
+def test_polls_that_are_offered_again_are_not_written_again(spark, lake, monkeypatch):
+    stored = [poll(1, ago(seconds)) for seconds in range(600, 200_000, 10_000)]
+    append_polls(lake, frame(spark, stored, REPLIES))
+    write, written = lake._write, []
+
+    def recording(table: tables.Table, rows: DataFrame):
+        draft = write(table, rows)
+        written.append((table, draft.rows))
+        return draft
+
+    monkeypatch.setattr(lake, "_write", recording)
+    recent, late = poll(1, ago(0)), poll(2, ago(100_600))
+    offered = frame(spark, [*stored, recent, recent, late], REPLIES)
+    assert [append_polls(lake, offered)["polls"] for _ in range(2)] == [2, 0]
+    assert [rows for table, rows in written if table == tables.BRONZE_POLLS] == [2, 0]
+    assert lake.read(tables.BRONZE_POLLS).count() == len(stored) + 2
+
+
+def test_keys_that_only_share_a_hash_are_not_repeated(spark, lake, monkeypatch):
+    monkeypatch.setattr(integrity, "xxhash64", lambda *_: lit(0))
+    lake.replace(tables.STOPS, frame(spark, [{"stop_id": 4}, {"stop_id": 5}], tables.STOPS.ddl))
+    integrity.require_unique_keys(lake, tables.STOPS)
