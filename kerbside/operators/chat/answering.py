@@ -58,8 +58,10 @@ def answer_questions(
         ["line_id", "day_window"],
     )
     located = _with_stops(with_headway, places, service)
+    # Unless it is stored, Spark takes this text for as small as its source and broadcasts it.
+    boards = staged(_boards(service))
     return (
-        look_up(located, _boards(service), ["stop_id", "line_ref", "lang"])
+        look_up(located, boards, ["stop_id", "line_ref", "lang"])
         .selectExpr("*", f"{_reply()} AS reply")
         .selectExpr(
             "question_key",

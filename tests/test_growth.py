@@ -9,9 +9,11 @@ from kerbside.jobs import integrity
 from kerbside.jobs.ingest import append_polls
 from kerbside.operators.history import passages, rollups
 from kerbside.operators.network import connectivity
+from kerbside.plans.chat import queries as chat
+from kerbside.plans.extract import Extract
 from kerbside.sources import tables
 from kerbside.sources.landing import HISTORY, REPLIES
-from kerbside.sources.scratch import staged_with
+from kerbside.sources.scratch import staged, staged_with
 from tests.builders import ago, frame, poll
 from tests.comparison import tuples
 from tests.test_boundaries import fact
@@ -43,6 +45,27 @@ def fact_tasks(*plans: str) -> set[int]:
     return {int(tasks) for plan in plans for tasks in re.findall(sized, plan)}
 
 
+def staged_plans(monkeypatch, module) -> list[str]:
+    """The plans of what a module stages from now on, which are recorded instead of being run."""
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return staged(rows.limit(0))
+
+    monkeypatch.setattr(module, "staged", recording)
+    return plans
+
+
+def use_long_history(monkeypatch) -> None:
+    read = Extract.read
+
+    def reading(data: Extract, name: str) -> DataFrame:
+        return long_history(data.spark) if name == "arrival_history" else read(data, name)
+
+    monkeypatch.setattr(Extract, "read", reading)
+
+
 def test_a_longer_history_is_chained_by_more_tasks(spark):
     for rows, tasks in ((100_000_000, 200), (300_000_000, 600)):
         assert fact_tasks(plan_of(passages.passages(long_history(spark, rows)))) == {tasks}
@@ -60,6 +83,14 @@ def test_sightings_far_from_arrival_still_count_across_midnight(spark):
     assert tuples(found, "bus_id", "sightings", "first_eta_seconds") == [("arrives", 2, 200)]
 
 
+def test_chat_answers_bound_their_tasks_and_join_stored_boards(spark, odd_folder, monkeypatch):
+    use_long_history(monkeypatch)
+    plans = staged_plans(monkeypatch, chat)
+    answers = chat.question_batch_answering(spark, odd_folder)
+    assert fact_tasks(*plans) == {200}
+    assert re.search(r"FileScan parquet \[[^]]*board#", plan_of(answers))
+
+
 def test_day_totals_group_no_rows_before_they_are_dealt_out(spark):
     plan = plan_of(rollups.day_totals(long_history(spark)))
     assert fact_tasks(plan) == {200}
