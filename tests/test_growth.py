@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import lit
 
-from kerbside.jobs import integrity
+from kerbside.jobs import integrity, scoring
 from kerbside.jobs.ingest import append_polls
 from kerbside.operators.history import passages, rollups
 from kerbside.operators.network import connectivity
@@ -14,7 +14,7 @@ from kerbside.plans.extract import Extract
 from kerbside.sources import tables
 from kerbside.sources.landing import HISTORY, REPLIES
 from kerbside.sources.scratch import staged, staged_with
-from tests.builders import ago, frame, poll
+from tests.builders import NOW, ago, frame, poll
 from tests.comparison import tuples
 from tests.test_boundaries import fact
 from tests.test_sources import DDL, LOG
@@ -83,6 +83,12 @@ def test_sightings_far_from_arrival_still_count_across_midnight(spark):
     assert tuples(found, "bus_id", "sightings", "first_eta_seconds") == [("arrives", 2, 200)]
 
 
+def test_training_examples_come_from_tasks_of_bounded_size(spark, lake, monkeypatch):
+    plans = staged_plans(monkeypatch, scoring)
+    scoring.correct_etas(lake, long_history(spark), NOW)
+    assert fact_tasks(*plans) == {200}
+
+
 def test_chat_answers_bound_their_tasks_and_join_stored_boards(spark, odd_folder, monkeypatch):
     use_long_history(monkeypatch)
     plans = staged_plans(monkeypatch, chat)
