@@ -10,7 +10,7 @@ from kerbside.jobs.ingest import append_polls
 from kerbside.operators.history import passages, rollups
 from kerbside.operators.network import connectivity
 from kerbside.plans.chat import queries as chat
-from kerbside.plans.extract import Extract
+from kerbside.plans.extract import REPLAY, Extract
 from kerbside.sources import tables
 from kerbside.sources.landing import HISTORY, REPLIES
 from kerbside.sources.scratch import staged, staged_with
@@ -89,6 +89,11 @@ def test_training_examples_come_from_tasks_of_bounded_size(spark, lake, monkeypa
     assert fact_tasks(*plans) == {200}
 
 
+def test_headways_come_from_tasks_of_bounded_size(spark):
+    headways = passages.line_headways(passages.passages(long_history(spark)), REPLAY)
+    assert fact_tasks(plan_of(headways)) == {200}
+
+
 def test_chat_answers_bound_their_tasks_and_join_stored_boards(spark, odd_folder, monkeypatch):
     use_long_history(monkeypatch)
     plans = staged_plans(monkeypatch, chat)
