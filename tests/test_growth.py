@@ -102,6 +102,13 @@ def test_chat_answers_bound_their_tasks_and_join_stored_boards(spark, odd_folder
     assert re.search(r"FileScan parquet \[[^]]*board#", plan_of(answers))
 
 
+def test_inbox_answers_bound_their_tasks(spark, odd_folder, monkeypatch):
+    use_long_history(monkeypatch)
+    plans = staged_plans(monkeypatch, chat)
+    chat.inbox_question_answering(spark, odd_folder)
+    assert fact_tasks(*plans) == {200}
+
+
 def test_day_totals_group_no_rows_before_they_are_dealt_out(spark):
     plan = plan_of(rollups.day_totals(long_history(spark)))
     assert fact_tasks(plan) == {200}
