@@ -4,6 +4,7 @@ A light parse of every payload decides which few are worth flattening, resolving
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from kerbside.functions.numbers import integer
 from kerbside.functions.times import poll_time
@@ -11,13 +12,21 @@ from kerbside.operators.common.json_objects import flattened, with_json_body
 from kerbside.operators.common.keyed import look_up
 from kerbside.operators.polls.arrivals import poll_times
 from kerbside.operators.polls.replies import newest_per_stop
+from kerbside.sources.scratch import staged
 
 _POLLED_AT = f"{poll_time('body.datetime')} AS polled_at"
 
 
 def latest_poll_times(polls: DataFrame) -> DataFrame:
-    """The time of each stop's newest poll. A stop whose newest poll has none is left out."""
-    return poll_times(newest_per_stop(polls))
+    """The time of each stop's newest poll. A stop whose newest poll has none is left out.
+
+    The landing times are compared first, so a task sorts only the payloads that landed last.
+    """
+    last_landings = staged(
+        polls.groupBy(expr("request_stop_id AS _stop")).agg(expr("max(ingested_at) AS _landed_at"))
+    )
+    landed_last = expr("request_stop_id <=> _stop AND ingested_at <=> _landed_at")
+    return poll_times(newest_per_stop(polls.join(last_landings, landed_last, "left_semi")))
 
 
 def simultaneous_polls(polls: DataFrame, latest: DataFrame) -> DataFrame:

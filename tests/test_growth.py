@@ -9,6 +9,9 @@ from kerbside.jobs import integrity, scoring
 from kerbside.jobs.ingest import append_polls
 from kerbside.operators.history import passages, rollups
 from kerbside.operators.network import connectivity
+from kerbside.operators.polls import latest
+from kerbside.operators.polls.arrivals import poll_times
+from kerbside.operators.polls.replies import accepted_polls, newest_per_stop
 from kerbside.plans.chat import queries as chat
 from kerbside.plans.extract import REPLAY, Extract
 from kerbside.sources import tables
@@ -109,6 +112,23 @@ def test_inbox_answers_bound_their_tasks(spark, odd_folder, monkeypatch):
     assert fact_tasks(*plans) == {200}
 
 
+def test_only_the_payloads_that_landed_last_are_sorted(spark, monkeypatch):
+    sorted_polls = []
+
+    def recording(polls: DataFrame) -> DataFrame:
+        sorted_polls.append(polls.count())
+        return newest_per_stop(polls)
+
+    monkeypatch.setattr(latest, "newest_per_stop", recording)
+    landed = [poll(stop, ago(stop + 60 * minutes)) for stop in (1, 2) for minutes in range(20)]
+    undated = {**poll(3, ago(0)), "ingested_at": None}
+    polls = accepted_polls(frame(spark, [*landed, landed[0], undated], REPLIES))
+    found = sorted(latest.latest_poll_times(polls).collect())
+    assert len(found) == 3
+    assert found == sorted(poll_times(newest_per_stop(polls)).collect())
+    assert sorted_polls == [4]
+
+
 def test_day_totals_group_no_rows_before_they_are_dealt_out(spark):
     plan = plan_of(rollups.day_totals(long_history(spark)))
     assert fact_tasks(plan) == {200}
